@@ -24,11 +24,12 @@ PRECISION = 15
 # The powers of ten that a double holds exactly.
 _EXACT_TENS = array_of(float(10**power) for power in range(23))
 
+_BASES = range(2, 17)
 
-def _power(base: int, exponent: str) -> str:
-    """``base`` to the power of ``exponent`` as a bigint, or null where that does not fit."""
-    powers = (base**power for power in range(63) if base**power < 2**63)
-    return f"get({array_of(powers)}, {exponent})"
+
+def _powers(base: int) -> str:
+    """An array of the powers of ``base`` that a bigint holds."""
+    return array_of(base**power for power in range(63) if base**power < 2**63)
 
 
 def is_usable(value: str) -> Column:
@@ -89,22 +90,33 @@ def trimmed_length(significand: str) -> Column:
 
 def leading_number(significand: str, length: str) -> Column:
     """A 15-digit significand cut or zero-filled to ``length`` digits; null beyond 64 bits."""
-    power = _power(10, f"abs({length} - {PRECISION})")
+    power = f"get({_powers(10)}, abs({length} - {PRECISION}))"
     return F.expr(
         f"IF({length} <= {PRECISION}, {significand} div {power},"
         f" try_multiply({significand}, {power}))"
     )
 
 
-def leading_digit(number: str, base: int) -> Column:
-    """The first digit of a positive bigint written in ``base``.
+def leading_prefix(significand: str, length: str) -> Column:
+    """The first three digits of a 15-digit significand, or the first ``length`` if that is less."""
+    cut = [f"{significand} div {10 ** (PRECISION - kept)}" for kept in (1, 2, 3)]
+    return F.expr(f"int(CASE {length} WHEN 1 THEN {cut[0]} WHEN 2 THEN {cut[1]} ELSE {cut[2]} END)")
+
+
+def leading_digit(number: str, base: int | str) -> Column:
+    """The first digit of a positive bigint in ``base``: a number or a column, from 2 to 16.
 
     The logarithm is nudged down, so the place it gives is right or, at a power of the base and
     just above, one too low. The quotient is then the base itself, and the digit is 1.
     """
-    place = f"int(ln({number}) * {literal(1 / math.log(base))} - 1e-9)"
-    digit = f"int({number} div {_power(base, place)}) % {base}"
-    return F.expr(f"greatest({digit}, int(sign({place} + 1)))")
+    logarithms = array_of(math.log(each) for each in _BASES)
+    place = f"int(ln({number}) / get({logarithms}, {base} - {_BASES.start}) - 1e-9)"
+    if base in (8, 16):
+        quotient = f"shiftright({number}, {base.bit_length() - 1} * {place})"
+    else:
+        powers = f"array({', '.join(map(_powers, _BASES))})"
+        quotient = f"{number} div get(get({powers}, {base} - {_BASES.start}), {place})"
+    return F.expr(f"(int({quotient}) - 1) % ({base} - 1) + 1")
 
 
 def exact_digit_string(value: str, scale: int) -> Column:

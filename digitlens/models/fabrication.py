@@ -10,12 +10,12 @@ import logging
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digitlens.dimensions import D1, D2
 from digitlens.functions.tally import TALLY, Tally
-from digitlens.operators.conformity import goodness_of_fit
+from digitlens.operators.conformity import goodness_of_fit, judge
 from digitlens.operators.histogram import histogram
 from digitlens.operators.ordered import Running, SortedRanges
 from digitlens.operators.ranking import latest, top_per_group
@@ -31,7 +31,8 @@ LEAST_IN_CASE = 30
 
 # Second digits run from 0, so this tally is filled with the digit plus one.
 _SECOND = Tally("second_n", tuple(f"second_c{digit}" for digit in D2.digits), D2.probabilities)
-_HELD_OUT = "quote_year % 4 = 0"
+_FOLD = """CASE WHEN fabricated IS NULL THEN 'unlabelled'
+                WHEN quote_year % 4 = 0 THEN 'test' ELSE 'train' END"""
 
 
 def case_labels(audits: DataFrame) -> DataFrame:
@@ -78,11 +79,10 @@ def fabrication_classifier(
     findings there is nothing to learn, and every score is 0.5.
     """
     labels = case_labels(read_table(spark, data_dir, "audits"))
-    fold = f"CASE WHEN fabricated IS NULL THEN 'unlabelled' WHEN {_HELD_OUT} THEN 'test' ELSE 'train' END"
     cases = materialize(
         case_features(read_table(spark, data_dir, "quotes"))
         .join(labels, CASE, "left")
-        .selectExpr(*CASE, "n", "features", f"{fold} AS fold", "double(int(fabricated)) AS label")
+        .selectExpr(*CASE, "n", "features", f"{_FOLD} AS fold", "double(int(fabricated)) AS label")
     )
     mixed = dict(cases.groupBy("fold").agg(F.expr("min(label) < max(label)")).collect())
     if not mixed.get("train"):
@@ -130,16 +130,42 @@ def best_cutoffs(cases: DataFrame) -> DataFrame:
     return top_per_group(curve, ["dimension"], [index.desc(), F.desc("cutoff")], 1).drop("place")
 
 
+def _case_tests(quotes: DataFrame) -> DataFrame:
+    return goodness_of_fit(histogram(_case_readings(quotes), CASE), CASE)
+
+
 def mad_cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn for each dimension the deviation that best separates made-up from natural volumes.
 
     Deviations are rounded to nine decimals, so that equal ones stay equal however they were summed.
     """
-    readings = _case_readings(read_table(spark, data_dir, "quotes"))
     cases = (
-        goodness_of_fit(histogram(readings, CASE), CASE)
-        .selectExpr("*", f"max(n) OVER (PARTITION BY {', '.join(CASE)}) AS case_n")
+        _case_tests(read_table(spark, data_dir, "quotes"))
+        .withColumn("case_n", F.max("n").over(Window.partitionBy(*CASE)))
         .where(f"case_n >= {LEAST_IN_CASE} AND n > 0")
         .join(case_labels(read_table(spark, data_dir, "audits")), CASE)
     )
     return best_cutoffs(cases.withColumn("mad", F.round("mad", 9)))
+
+
+def verdict_audit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the fixed verdict rules can be trusted, by the audit findings on their cases.
+
+    For each verdict, null being undecided, ``fabricated_share`` is the share of its audited cases
+    that were found made up.
+    """
+    judged = judge(_case_tests(read_table(spark, data_dir, "quotes")), CASE)
+    return (
+        judged.where(f"n >= {LEAST_IN_CASE}")
+        .join(case_labels(read_table(spark, data_dir, "audits")), CASE, "left")
+        .groupBy("final_grade")
+        .agg(
+            F.expr("count(*) AS cases"),
+            F.expr("count(fabricated) AS audited"),
+            F.expr("count_if(fabricated) AS found_fabricated"),
+            F.expr("avg(int(fabricated)) AS fabricated_share"),
+        )
+    )
+
+
+JOBS = (fabrication_classifier, mad_cutoff_calibration, verdict_audit_agreement)

@@ -1,6 +1,6 @@
 """The results of ``fabrication`` that DuckDB SQL can state."""
 
-from digitlens.plans.inputs_sql import VOLUMES, fit_figures, seven_digits
+from digitlens.plans.inputs_sql import VOLUMES, fit_figures, seven_digits, verdicts
 
 LABELLED_CASES = f"""
     SELECT symbol, quote_year, n,
@@ -37,3 +37,11 @@ MAD_CUTOFF_CALIBRATION = f"""
     QUALIFY row_number() OVER (PARTITION BY dimension
         ORDER BY true_flags * negatives - false_flags * positives DESC, cutoff DESC) = 1
 """
+
+VERDICT_AUDIT_AGREEMENT = f"""
+    SELECT final_grade, count(*) AS cases, count(fabricated) AS audited,
+           count(*) FILTER (fabricated) AS found_fabricated,
+           found_fabricated / nullif(audited, 0) AS fabricated_share
+    FROM ({verdicts(VOLUMES, "symbol, quote_year")})
+    JOIN ({LABELLED_CASES}) USING (symbol, quote_year) GROUP BY final_grade
+"""

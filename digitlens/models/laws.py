@@ -134,3 +134,6 @@ def learned_sector_law(
         F.expr("try_divide(-sum(test * ln(standard_p)), sum(test)) AS standard_loss"),
     )
     return losses.where("test_n > 0")
+
+
+JOBS = (generalized_law_fit, contamination_mixture, learned_sector_law)

@@ -124,3 +124,6 @@ def profile_anomaly_scores(
     score = " + ".join(f"{axis} * {axis}" for axis in axes)
     scored = profiles.withColumns(axes).selectExpr("symbol", "n", f"{score} AS score")
     return scored.withColumn("unusual", F.col("score") > CHI_SQUARE_5_PERCENT)
+
+
+JOBS = (profile_clusters, profile_anomaly_scores)

@@ -63,3 +63,6 @@ def trim_to_conform(spark: SparkSession, data_dir: str, max_steps: int = 10) ->
     """
     brokers = amount_tallies(read_table(spark, data_dir, "trades"), ["exchange", "broker_id"])
     return trim_pools(brokers, "exchange", "broker_id", max_steps)
+
+
+JOBS = (trim_to_conform,)

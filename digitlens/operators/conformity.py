@@ -7,9 +7,9 @@ statistic. A short series thus costs a few dozen rows rather than 1,041.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitlens.dimensions import D1, D123, DIMENSIONS, Dimension
@@ -24,46 +24,55 @@ from digitlens.operators.series import read_digits
 
 TEST_FIGURES = ("n", "k", "df", "chi_stat", "p_value", "mad")
 
+_GAP = "(observed - n * expected_p)"
 _SUMS_OVER_OCCUPIED_BINS = {
     "_occupied": "count(digit)",
     "_covered": "sum(expected_p)",
-    "_squares": "sum((observed - expected) * (observed - expected) / expected)",
-    "_gaps": "sum(abs(observed - expected))",
+    "_squares": f"sum({_GAP} * {_GAP} / (n * expected_p))",
+    "_gaps": f"sum(abs({_GAP}))",
 }
 
 
-def _with_figures(sums: DataFrame) -> DataFrame:
+def _with_figures(sums: DataFrame, k: Column) -> DataFrame:
     # Exactly 0 when all bins are occupied: a huge n must not magnify the rounding error of a sum.
     unseen = "IF(_occupied = k, 0, 1 - _covered)"
-    return (
-        sums.withColumn("k", bin_count())
-        .selectExpr(
-            "*",
-            "k - 1 AS df",
-            f"_squares + n * {unseen} AS chi_stat",
-            f"(try_divide(_gaps, n) + {unseen}) / k AS mad",
-        )
-        .withColumn("p_value", chi_square_tail())
+    return sums.withColumn("k", k).selectExpr(
+        f"* EXCEPT ({', '.join(_SUMS_OVER_OCCUPIED_BINS)})",
+        "k - 1 AS df",
+        f"_squares + n * {unseen} AS chi_stat",
+        f"(try_divide(_gaps, n) + {unseen}) / k AS mad",
     )
 
 
-def goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Test a histogram against Benford's law: one row for each series and dimension.
+def fit_bins(bins: DataFrame, keys: Sequence[str], k: Column) -> DataFrame:
+    """Test each group of occupied ``bins``, which have a digit, observed, expected_p and n.
 
-    ``n`` counts the values that have the digit and ``k`` the possible digits. ``chi_stat`` is
-    Pearson's statistic, ``p_value`` its upper tail at ``df`` degrees of freedom and ``mad`` the
-    mean absolute deviation of the shares. These three are null where ``n`` is 0.
+    ``n`` counts the group's values and ``k`` its possible digits. ``chi_stat`` is Pearson's
+    statistic, ``p_value`` its upper tail at ``df`` degrees of freedom and ``mad`` the mean absolute
+    deviation of the shares. These three are null where ``n`` is 0.
     """
     sums = (F.expr(f"{total} AS {name}") for name, total in _SUMS_OVER_OCCUPIED_BINS.items())
-    tests = with_expectation(counts, keys).groupBy(*keys, "dimension", "n").agg(*sums)
-    return _with_figures(tests).select(*keys, "dimension", *TEST_FIGURES)
+    tests = _with_figures(bins.groupBy(*keys, "n").agg(*sums), k)
+    return tests.withColumn("p_value", chi_square_tail()).select(*keys, *TEST_FIGURES)
+
+
+def goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Test a histogram against Benford's law: a row of ``fit_bins`` per series and dimension."""
+    return fit_bins(with_expectation(counts, keys), [*keys, "dimension"], bin_count())
 
 
 def with_goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``with_expectation``, each with the figures of its dimension's test."""
     per_test = Window.partitionBy(*keys, "dimension")
-    sums = {name: F.expr(total).over(per_test) for name, total in _SUMS_OVER_OCCUPIED_BINS.items()}
-    return _with_figures(with_expectation(counts, keys).withColumns(sums)).drop(*sums)
+    totals = {**_SUMS_OVER_OCCUPIED_BINS, "_last": "max(digit)"}
+    sums = {name: F.expr(total).over(per_test) for name, total in totals.items()}
+    # The p-value is costly, so one bin of each test works it out for all.
+    return (
+        _with_figures(with_expectation(counts, keys).withColumns(sums), bin_count())
+        .withColumn("p_value", F.when(F.expr("digit = _last"), chi_square_tail()))
+        .withColumn("p_value", F.max("p_value").over(per_test))
+        .drop("_last")
+    )
 
 
 def compare_readings(
@@ -163,23 +172,28 @@ def fit_to_laws(counts: DataFrame, keys: Sequence[str], laws: DataFrame) -> Data
     )
 
 
-def judge(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each tested series: ``n``, ``mad_1``, its seven ``grades`` and ``final_grade``.
+def _figure(name: str, dimension: Dimension) -> str:
+    return f"max(IF(dimension = '{dimension.id}', {name}, NULL))"
 
-    Verdicts rest on deviations alone. A chi-square statistic grows with the number of values, so
-    it would reject nearly every long series.
-    """
 
-    def figure(name: str, dimension: Dimension) -> str:
-        return f"max(IF(dimension = '{dimension.id}', {name}, NULL))"
+def series_grades(level: str = "severity") -> Column:
+    """An aggregate for a series' string of grades, over its one row for each dimension."""
+    return grade_letters([_figure(level, each) for each in DIMENSIONS])
+
 
+def judge(tests: DataFrame, keys: Sequence[str], scale: Callable[[], Column] = severity) -> DataFrame:
+    """One row for each tested series: ``n``, ``mad_1``, its seven ``grades`` and ``final_grade``.
+
+    Verdicts rest on deviations alone, graded by ``scale``. A chi-square statistic grows with the
+    number of values, so it would reject nearly every long series.
+    """
     return (
-        tests.withColumn("severity", severity())
+        tests.withColumn("severity", scale())
         .groupBy(*keys)
         .agg(
-            F.expr(f"{figure('n', D1)} AS n"),
-            F.expr(f"{figure('mad', D1)} AS mad_1"),
-            grade_letters([figure("severity", each) for each in DIMENSIONS]).alias("grades"),
+            F.expr(f"{_figure('n', D1)} AS n"),
+            F.expr(f"{_figure('mad', D1)} AS mad_1"),
+            series_grades().alias("grades"),
         )
         .withColumn("final_grade", verdict())
     )
@@ -197,7 +211,7 @@ def digit_tests(
     measures: Sequence[str],
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> DataFrame:
-    """Test every series of ``table``, in one scan. See ``goodness_of_fit`` for the figures."""
+    """Test every series of ``table``, in one scan. See ``fit_bins`` for the figures."""
     series = [*keys, "measure"]
     counts = histogram(read_digits(table, keys, measures), series, dimensions)
     return goodness_of_fit(counts, series)

@@ -90,7 +90,8 @@ def fill_domain(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give the rows of ``with_expectation`` a row for every possible digit, with 0 where unseen.
 
     Each row also stands in for the unseen digits up to the next row, so no grid of series and
-    digits has to be built and joined. Further columns must be constant within a dimension.
+    digits has to be built and joined. Further columns must be constant within a dimension. A
+    series' rows come out together, by dimension and then in domain order.
     """
     rising = Window.partitionBy(*keys, "dimension").orderBy("digit")
     lowest = per_dimension(lambda each: each.digits.start)
@@ -104,6 +105,7 @@ def fill_domain(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     observed = F.expr("IF(digit = _digit, observed, 0)")
     return (
         stretches.where("_from < _until")
+        .sortWithinPartitions(*keys, "dimension", "digit")
         .selectExpr("*", "explode(sequence(_from, _until - 1)) AS _digit")
         .withColumns({"observed": observed, "digit": F.col("_digit")})
         .drop("_from", "_until", "_digit")

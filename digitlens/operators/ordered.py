@@ -61,10 +61,9 @@ class SortedRanges:
         Spark finds the cuts by sampling. They are fixed by a checkpoint, so that every later pass,
         and any task that is run again, sees the same ranges.
         """
-        range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = rows.repartitionByRange(range_count, *keys, *order)
-        numbered = ranged.withColumn("_range", F.spark_partition_id())
-        return cls(materialize(numbered), keys, order, range_count)
+        spread = rows.repartitionByRange(*keys, *order)
+        ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
+        return cls(ranged, keys, order, max(1, ranged.rdd.getNumPartitions()))
 
     @property
     def rows(self) -> DataFrame:

@@ -48,11 +48,11 @@ def _measure_types(
         raise ValueError("name at least one measure")
     if unfit := [key for key in keys if key.lower() in RESERVED_NAMES or "." in key]:
         raise ValueError(f"rename these key columns before the analysis: {', '.join(unfit)}")
-    kinds = {measure: table.schema[measure].dataType for measure in measures}
-    for measure, kind in kinds.items():
-        if not isinstance(kind, (DoubleType, FloatType, DecimalType, IntegralType)):
-            raise TypeError(f"measure {measure} is {kind.simpleString()}, not a number")
-    return kinds
+    kinds = {field.name: field.dataType for field in table.schema}
+    numeric = (DoubleType, FloatType, DecimalType, IntegralType)
+    if unfit := [measure for measure in measures if not isinstance(kinds.get(measure), numeric)]:
+        raise ValueError(f"these measures are not numeric columns: {', '.join(unfit)}")
+    return {measure: kinds[measure] for measure in measures}
 
 
 def _stack(table: DataFrame, keys: Sequence[str], cells: Mapping[str, str], name: str) -> DataFrame:
@@ -126,7 +126,7 @@ def with_signature(rows: DataFrame, value: str = "value") -> DataFrame:
         .withColumns(
             {
                 "digits": F.expr(f"rpad(string(significand), {length}, '0')"),
-                "prefix": digits.leading_number("significand", f"least({length}, 3)").cast("int"),
+                "prefix": digits.leading_prefix("significand", length),
                 "whole": digits.leading_number("significand", length),
             }
         )

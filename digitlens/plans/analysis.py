@@ -190,3 +190,6 @@ def quotes_to_verdicts(
     quotes = read_table(spark, data_dir, "quotes").where(has_valid_close())
     output_path = f"{output_folder(spark, output_dir)}/verdicts"
     return export_verdicts(quotes, ["symbol"], QUOTE_MEASURES, output_path)
+
+
+JOBS = (quote_analysis, results_preview, downloads_to_results, summary_stats, quotes_to_verdicts)

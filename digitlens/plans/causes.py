@@ -12,10 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from digitlens.functions.grades import NONCONFORMING
+from digitlens.functions.grades import ACCEPTABLE_BELOW, NONCONFORMING, severity, verdict
 from digitlens.functions.literals import literal
-from digitlens.functions.statistics import LEAST_FOR_CHI_SQUARE, chance_mad
-from digitlens.operators.conformity import judge
+from digitlens.operators.conformity import series_grades
 from digitlens.operators.series import with_signature
 from digitlens.plans.inputs import SERIES, quote_tests, quote_values, with_listing
 from digitlens.sources.tables import read_table
@@ -30,60 +29,66 @@ class Cause(NamedTuple):
     figure: str
 
 
-# Lognormal values whose decimal logarithms vary by less than this fail on their range alone.
+# The logarithms of lognormal values that fail on their range alone vary by less than this.
 NARROW_BELOW = 0.35
 
-# In order of precedence. A deviation below twice that of chance is one that chance often gives.
-INNOCENT_CAUSES = (
-    Cause(
-        "too_few_values",
-        f"n < {LEAST_FOR_CHI_SQUARE} OR (n < 1000 AND mad_1 < 2 * chance_mad)",
-        "with only %d values, chance alone can give such a deviation",
-        "n",
-    ),
-    Cause(
-        "stale_prices",
-        "stale_share >= 0.3",
-        "%.0f%% of days repeat the figure of the day before",
-        "100 * stale_share",
-    ),
-    Cause(
-        "round_lots",
-        "round_share >= 0.5",
-        "%.0f%% of values have no more than two significant digits",
-        "100 * round_share",
-    ),
-    Cause(
-        "narrow_range",
-        f"log_spread < {NARROW_BELOW} OR (measure = 'close' AND daily_step < 0.1)",
-        "most values lie within a factor of %.1f, too little to visit all first digits evenly",
-        "pow(10, 2 * log_spread)",
-    ),
+TOO_FEW = Cause(
+    "too_few_values",
+    "n < 30 OR least_p >= 0.001",
+    "with n = %d, chance alone can fail these tests",
+    "n",
 )
-
-# A slip by a power of ten keeps the decimal digits, so it does not clear a series of suspicion
-# unless slips are common.
-UNIT_SLIPS = Cause(
+STALE = Cause(
+    "stale_prices",
+    "stale_share >= 0.3",
+    "%.0f%% of days repeat the figure of the day before",
+    "100 * stale_share",
+)
+ROUND = Cause(
+    "round_lots",
+    "round_share >= 0.5",
+    "%.0f%% of values have no more than two significant digits",
+    "100 * round_share",
+)
+NARROW = Cause(
+    "narrow_range",
+    f"log_spread < {NARROW_BELOW}",
+    "most values lie within a factor of %.1f, too little to span the first digits",
+    "pow(10, 2 * log_spread)",
+)
+SLOW = Cause(
+    "narrow_range",
+    f"log_spread >= {NARROW_BELOW} AND creep_share >= 0.9",
+    "%.0f%% of days stay close to the day before, so the values dwell at a few levels",
+    "100 * creep_share",
+)
+COMMON_SLIPS = Cause(
     "unit_slips",
-    "slip_days > 0",
-    "on %d days a figure is about 100 or 1,000 times that of the days around it",
+    "slip_days >= 0.05 * days",
+    "%d of the days are off by a factor of about 100 or 1,000 from the days around them",
     "slip_days",
 )
+INNOCENT_CAUSES = (TOO_FEW, STALE, ROUND, COMMON_SLIPS, NARROW, SLOW)
+
 MADE_UP = Cause(
     "made_up_figures",
-    f"NOT ({' OR '.join(f'({cause.holds})' for cause in INNOCENT_CAUSES)})",
-    "the deviation is %.1f times that of chance although the values are many and varied",
-    "mad_1 / chance_mad",
+    " AND ".join(f"NOT ({cause.holds})" for cause in INNOCENT_CAUSES),
+    "the values are varied, yet chance gives such digits only with probability %.1e",
+    "least_p",
 )
-_SLIPS_ARE_COMMON = "slip_days >= 0.05 * days"
+# A few slips are worth knowing of, but too few to fail a series or to clear it of suspicion.
+RARE_SLIPS = COMMON_SLIPS._replace(holds=f"slip_days > 0 AND NOT ({COMMON_SLIPS.holds})")
+
+# In order of precedence.
+CAUSES = (*INNOCENT_CAUSES, MADE_UP, RARE_SLIPS)
 
 
 def series_evidence(quotes: DataFrame) -> DataFrame:
     """Describe how each series of quotes moves, from one summary row for each of its days.
 
-    ``log_spread`` is the standard deviation of the decimal logarithms and ``daily_step`` their mean
-    change from day to day. A slip is a day that stands out from both neighbours by a factor near
-    100 or 1,000, while they agree with each other.
+    ``log_spread`` is the standard deviation of the decimal logarithms and ``creep_share`` the
+    share of days within about 25% of the day before. A slip is a day that stands out from both its
+    neighbours by a factor near 100 or 1,000.
     """
     days = (
         with_signature(quote_values(quotes, ["symbol", "date"]))
@@ -110,45 +115,51 @@ def series_evidence(quotes: DataFrame) -> DataFrame:
     return steps.groupBy(*SERIES).agg(
         F.expr("count(*) AS days"),
         F.expr(f"sqrt(greatest({variance}, 0)) AS log_spread"),
-        F.expr("coalesce(avg(abs(rise)), 0) AS daily_step"),
+        F.expr("coalesce(avg(int(abs(rise) < 0.1)), 0) AS creep_share"),
         F.expr("coalesce(avg(int(rise = 0)), 0) AS stale_share"),
         F.expr("sum(round_values) / sum(n) AS round_share"),
         F.expr(f"count_if({slipped}) AS slip_days"),
     )
 
 
-def _finding(cause: Cause, also: str = "true") -> str:
-    words = f"format_string({literal(cause.wording)}, {cause.figure})"
-    return f"IF(({cause.holds}) AND {also}, struct('{cause.name}' AS name, {words} AS words), NULL)"
-
-
 def deviation_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each failing series fails, with the evidence and the symbol's listing.
 
     A series fails if its first digits do, or if its verdict is nonconformity. ``cause`` is the
-    first of all the ``causes`` that hold, and ``explanation`` puts them in words.
+    first of all the ``causes`` that hold, and ``explanation`` puts them in words. ``least_p`` is
+    the smallest p-value among the failed dimensions.
     """
     quotes = read_table(spark, data_dir, "quotes")
-    failing = judge(quote_tests(quotes), SERIES).where(
-        f"startswith(grades, 'N') OR final_grade = {literal(NONCONFORMING)}"
+    failing = (
+        quote_tests(quotes)
+        .withColumn("severity", severity())
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("max(n) AS n"),
+            F.expr("max(IF(dimension = 'd1', mad, NULL)) AS mad_1"),
+            F.expr(f"min(IF(mad >= {ACCEPTABLE_BELOW}, p_value, NULL)) AS least_p"),
+            series_grades().alias("grades"),
+        )
+        .withColumn("final_grade", verdict())
+        .where(f"startswith(grades, 'N') OR final_grade = {literal(NONCONFORMING)}")
+    )
+    names = (f"IF({cause.holds}, '{cause.name}', NULL)" for cause in CAUSES)
+    words = (
+        f"IF({cause.holds}, format_string({literal(cause.wording)}, {cause.figure}), NULL)"
+        for cause in CAUSES
     )
-    findings = [
-        *map(_finding, INNOCENT_CAUSES),
-        _finding(UNIT_SLIPS, _SLIPS_ARE_COMMON),
-        _finding(MADE_UP, f"NOT {_SLIPS_ARE_COMMON}"),
-        _finding(UNIT_SLIPS, f"NOT {_SLIPS_ARE_COMMON}"),
-    ]
     return (
         failing.join(series_evidence(quotes), list(SERIES))
         .transform(with_listing, read_table(spark, data_dir, "listings"), "issuer", "sector")
-        .withColumn("chance_mad", chance_mad(dimension="'d1'"))
-        .withColumn("findings", F.expr(f"array_compact(array({', '.join(findings)}))"))
+        .withColumn("causes", F.expr(f"concat_ws(',', {', '.join(names)})"))
         .selectExpr(
-            *SERIES,
-            *("issuer", "sector", "n", "mad_1", "chance_mad", "grades", "final_grade"),
-            "findings[0].name AS cause",
-            "array_join(findings.name, ',') AS causes",
-            "array_join(findings.words, '; ') AS explanation",
-            *("log_spread", "stale_share", "round_share", "slip_days"),
+            *(*SERIES, "issuer", "sector", "n", "mad_1", "grades", "final_grade"),
+            "substring_index(causes, ',', 1) AS cause",
+            "causes",
+            f"concat_ws('; ', {', '.join(words)}) AS explanation",
+            *("least_p", "log_spread", "stale_share", "round_share", "slip_days"),
         )
     )
+
+
+JOBS = (deviation_cause_report,)

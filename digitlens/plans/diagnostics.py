@@ -7,13 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import D2, D3
+from digitlens.dimensions import D1, D2, D3
 from digitlens.functions.digits import PRECISION, is_usable, leading_digit
-from digitlens.functions.laws import per_dimension
-from digitlens.functions.literals import literal
-from digitlens.functions.statistics import chance_mad, z_score
-from digitlens.functions.tally import Tally
-from digitlens.operators.conformity import compare_readings, fit_to_laws
+from digitlens.functions.grades import severity, verdict
+from digitlens.functions.laws import bin_count, per_dimension
+from digitlens.functions.literals import array_of, literal
+from digitlens.functions.statistics import SMALLEST_P_VALUE, chance_mad, z_score
+from digitlens.operators.conformity import compare_readings, fit_bins, fit_to_laws, series_grades
 from digitlens.operators.histogram import fill_domain, with_expectation
 from digitlens.operators.ordered import Running, SortedRanges
 from digitlens.operators.series import stack_measures, with_rounding, with_signature
@@ -90,6 +90,29 @@ def excess_mad(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def adjusted_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each series' verdict beside one that allows for its length and for the number of bins.
+
+    On the common scale short series fail by chance, and the first three digits can never fail,
+    because a deviation cannot exceed 2 / bins. The adjusted grades are for the part of a deviation
+    that exceeds chance, scaled to the nine bins for which the cut-offs were made.
+    """
+    beyond_chance = F.greatest(F.col("mad") - chance_mad(), F.lit(0.0))
+    adjusted = F.when(F.expr("n > 0"), beyond_chance * bin_count() / len(D1.digits))
+    return (
+        quote_tests(read_table(spark, data_dir, "quotes"))
+        .withColumn("adjusted", adjusted)
+        .withColumns({"severity": severity(), "adjusted_severity": severity("adjusted")})
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("max(n) AS n"),
+            series_grades().alias("grades"),
+            series_grades("adjusted_severity").alias("adjusted_grades"),
+        )
+        .withColumns({"final_grade": verdict(), "adjusted_grade": verdict("adjusted_grades")})
+    )
+
+
 def with_q_values(tests: DataFrame, keys: list[str]) -> DataFrame:
     """Add the Benjamini-Hochberg ``q_value`` to one family of tests, which ``keys`` tell apart.
 
@@ -147,23 +170,66 @@ def mantissa_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mantissa_arc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say in which direction each series leaves the law, and around which figures it gathers.
+
+    The logarithms of the significands are laid on a circle, which the law fills evenly. ``pull``
+    is how far their centre of gravity lies from the middle, from 0 to 1, ``p_value`` is Rayleigh's
+    for that, and ``favourite`` is the significand it points to. ``distortion`` is how much the mean
+    significand exceeds the law's, so figures that are inflated make it positive.
+    """
+    natural_mean = literal(9 / math.log(10))
+    return (
+        with_rounding(quote_values(read_table(spark, data_dir, "quotes")))
+        .selectExpr(*SERIES, f"significand / 1e{PRECISION - 1} AS s")
+        .selectExpr("*", "2 * pi() * log10(s) AS angle")
+        .groupBy(*SERIES)
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(cos(angle)) AS x"),
+            F.expr("avg(sin(angle)) AS y"),
+            F.expr(f"avg(s) / {natural_mean} - 1 AS distortion"),
+        )
+        .selectExpr(
+            *SERIES,
+            "n",
+            "hypot(x, y) AS pull",
+            "exp(-n * (x * x + y * y)) AS p_value",
+            "pow(10, pmod(atan2(y, x) / (2 * pi()), 1)) AS favourite",
+            "distortion",
+        )
+        .withColumn("p_value", F.expr(f"IF(p_value < {SMALLEST_P_VALUE}, 0, p_value)"))
+    )
+
+
 def radix_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the true first digit of each volume's integer part in every base from 3 to 16."""
-    counts = tuple(f"c{digit}" for digit in range(1, max(SWEPT_BASES)))
-    digits = F.array(*(leading_digit("whole", base) for base in SWEPT_BASES))
-    tallies = (
+    bases = f"explode({array_of(SWEPT_BASES)}) AS base"
+    bins = (
         usable_volumes(read_table(spark, data_dir, "quotes"))
         .where(f"volume >= 1 AND volume < {literal(2.0**63)}")
-        .selectExpr("symbol", "bigint(volume) AS whole")
-        .select("symbol", F.posexplode(digits).alias("place", "d1"))
-        .groupBy("symbol", F.expr(f"place + {SWEPT_BASES.start} AS base"))
-        .agg(*Tally("n", counts).count())
+        .selectExpr("symbol", "bigint(volume) AS whole", bases)
+        .groupBy("symbol", "base", leading_digit("whole", "base").alias("digit"))
+        .agg(F.expr("count(*) AS observed"))
+        .selectExpr(
+            "*",
+            "sum(observed) OVER (PARTITION BY symbol, base) AS n",
+            "log(base, 1 + 1 / digit) AS expected_p",
+        )
     )
-    figures = []
-    for base in SWEPT_BASES:
-        law = tuple(math.log(1 + 1 / digit, base) for digit in range(1, base))
-        tally = Tally("n", counts[: base - 1], law)
-        both = F.struct(tally.chi_square().alias("chi_stat"), tally.mad().alias("mad"))
-        figures.append(F.when(F.expr(f"base = {base}"), both))
-    tested = tallies.withColumn("figures", F.coalesce(*figures))
-    return tested.select("symbol", "base", "n", "figures.*")
+    tests = fit_bins(bins, ["symbol", "base"], k=F.expr("base - 1"))
+    return tests.select("symbol", "base", "n", "chi_stat", "mad")
+
+
+JOBS = (
+    series_suitability,
+    custom_law_fit,
+    padding_effect,
+    excess_mad,
+    adjusted_verdicts,
+    false_discovery_screen,
+    digit_spikes,
+    mantissa_distance,
+    mantissa_arc,
+    radix_sweep,
+)

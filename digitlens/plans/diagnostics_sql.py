@@ -8,6 +8,7 @@ from digitlens.plans.inputs_sql import (
     SERIES,
     VOLUMES,
     fit_figures,
+    judged,
     seven_digits,
     upper_tail,
 )
@@ -61,6 +62,18 @@ EXCESS_MAD = f"""
         FROM ({QUOTE_BINS}) WHERE n > 0 GROUP BY ALL)
 """
 
+_ADJUSTED_TESTS = f"""
+    SELECT {SERIES}, dimension, n, greatest(excess, 0) * k / 9 AS mad
+    FROM ({EXCESS_MAD}) JOIN ({QUOTE_TESTS}) USING ({SERIES}, dimension, n)
+"""
+
+ADJUSTED_VERDICTS = f"""
+    SELECT {SERIES}, n, plain.grades, adjusted.grades AS adjusted_grades,
+           plain.final_grade, adjusted.final_grade AS adjusted_grade
+    FROM ({judged(QUOTE_TESTS, SERIES)}) plain
+    JOIN ({judged(_ADJUSTED_TESTS, SERIES)}) adjusted USING ({SERIES}, n)
+"""
+
 FALSE_DISCOVERY_SCREEN = f"""
     SELECT {SERIES}, dimension, p_value, min(adjusted) OVER (ORDER BY p_value DESC) AS q_value,
            q_value <= 0.05 AS flagged
@@ -89,6 +102,16 @@ MANTISSA_DISTANCE = f"""
         FROM ({SIGNIFICANDS}) GROUP BY ALL)
 """
 
+MANTISSA_ARC = f"""
+    SELECT {SERIES}, n, sqrt(x ** 2 + y ** 2) AS pull,
+           IF(exp(-n * pull ** 2) < 1e-300, 0, exp(-n * pull ** 2)) AS p_value,
+           10 ** (atan2(y, x) / (2 * pi()) + (y < 0)::INT) AS favourite, distortion
+    FROM (
+        SELECT {SERIES}, n, avg(cos(2 * pi() * log10(s))) AS x, avg(sin(2 * pi() * log10(s))) AS y,
+               avg(s) * ln(10) / 9 - 1 AS distortion
+        FROM ({SIGNIFICANDS}) GROUP BY ALL)
+"""
+
 RADIX_SWEEP = f"""
     WITH written AS (
         SELECT symbol, b::INT AS base, count(*) AS copies,

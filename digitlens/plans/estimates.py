@@ -161,3 +161,14 @@ def similar_digit_profiles(spark: SparkSession, data_dir: str, min_values: int =
     tallies = volume_tallies(read_table(spark, data_dir, "quotes")).where(f"n >= {min_values}")
     profiles = tallies.selectExpr("symbol AS id", f"array({', '.join(TALLY.shares)}) AS vector")
     return nearest_neighbours(profiles).withColumnRenamed("id", "symbol")
+
+
+JOBS = (
+    sampled_conformity,
+    bootstrap_mad_interval,
+    small_sample_pvalue,
+    approx_significand_deciles,
+    approx_distinct_digit_strings,
+    frequent_digit_strings,
+    similar_digit_profiles,
+)

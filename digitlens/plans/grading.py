@@ -73,3 +73,6 @@ def chi_square_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mad_summaries").select(
         "label", "dimension", "chi_stat", "df", chi_square_tail().alias("p_value")
     )
+
+
+JOBS = (summary_grading, mad_grade, grade_pivot, chi_square_pvalue)

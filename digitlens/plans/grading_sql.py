@@ -19,11 +19,9 @@ PARSED_MAD = r"""
          THEN mad::DOUBLE END
 """
 
-SUMMARY_PROJECT = f"SELECT label, dimension, {PARSED_MAD} AS mad FROM mad_summaries"
-
 GRADED_ROWS = f"""
-    SELECT label, coalesce(english, dimension) AS dimension, mad, {GRADE} AS mad_grade, id
-    FROM ({SUMMARY_PROJECT})
+    SELECT * REPLACE (coalesce(english, dimension) AS dimension), {GRADE} AS mad_grade
+    FROM (SELECT * REPLACE ({PARSED_MAD} AS mad) FROM mad_summaries)
     LEFT JOIN ({DIMENSION_NAMES}) ON replace(dimension, 'ᑴ', '制') IN (english, chinese)
     WHERE label <> ''
 """
@@ -39,7 +37,7 @@ def grade_cells(rows: str) -> str:
     return f"SELECT label, {', '.join(cells)} FROM ({rows}) GROUP BY label"
 
 
-MAD_GRADE = f"SELECT * EXCLUDE (id) FROM ({GRADED_ROWS})"
+MAD_GRADE = f"SELECT label, dimension, mad, mad_grade FROM ({GRADED_ROWS})"
 
 GRADE_PIVOT = f"""
     SELECT *, {failures(DIMENSION_ORDER)} AS total_n, {failures(DIMENSION_ORDER[1:3])} AS sec_n,

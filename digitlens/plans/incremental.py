@@ -35,6 +35,23 @@ log = logging.getLogger(__name__)
 DEFAULT_REFRESH_FROM = dt.datetime(2025, 12, 1)
 
 
+def _in_months_of(quotes: DataFrame) -> str:
+    """SQL for whether ``date`` lies in a month that ``quotes`` touch.
+
+    It is a few spans of dates, by which Parquet can skip the rest of a long history.
+    """
+    numbered = quotes.selectExpr("year(date) * 12 + month(date) - 1").distinct()
+    months = sorted(month for (month,) in numbered.collect())
+    firsts = (month for month in months if month - 1 not in months)
+    ends = (month + 1 for month in months if month + 1 not in months)
+
+    def first_day(month: int) -> str:
+        return f"make_date({month // 12}, {month % 12 + 1}, 1)"
+
+    spans = (f"date >= {first_day(a)} AND date < {first_day(b)}" for a, b in zip(firsts, ends))
+    return " OR ".join(spans) or "false"
+
+
 class CurrentBars:
     """A stored table of the latest version of each symbol's bar for each day.
 
@@ -52,7 +69,10 @@ class CurrentBars:
         """
         version = f"struct({', '.join(VERSION_ORDER)})"
         measures = f"struct({', '.join(QUOTE_MEASURES)})"
-        stored = self.table.read() if self.table.batch_ids() else quotes.limit(0)
+        finished = self.table.batch_ids()
+        if batch_id in finished:
+            return
+        stored = self.table.read().where(_in_months_of(quotes)) if finished else quotes.limit(0)
         held = stored.selectExpr(*DAY, f"{version} AS held_version", f"{measures} AS replaced")
         newer = (
             current_quotes(quotes)
@@ -231,3 +251,6 @@ def yearly_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     yearly = YearlyVerdicts(spark, f"{output_folder(spark, output_dir)}/yearly_verdicts")
     yearly.backfill(read_table(spark, data_dir, "quotes"))
     return yearly.read()
+
+
+JOBS = (quotes_upsert, histogram_merge, results_refresh, yearly_backfill)

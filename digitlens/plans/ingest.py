@@ -6,10 +6,12 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.joins import Lookup
+from digitlens.plans.inputs import SERIES, quote_tallies
 from digitlens.sources.feeds import (
     HISTORY_START,
     clean_bars,
@@ -72,6 +74,15 @@ def download_status(
     )
 
 
+def quote_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The bars of the three feeds by name, uncleaned."""
+    return {
+        "downloads": download_lines(watched_downloads(spark, data_dir)),
+        "price_frames": frame_bars(read_table(spark, data_dir, "price_frames")),
+        "quotes": read_table(spark, data_dir, "quotes"),
+    }
+
+
 def stack_feeds(feeds: Mapping[str, DataFrame], start: dt.date = HISTORY_START) -> DataFrame:
     """The clean bars of all ``feeds``, each tagged with its feed's name. Nothing is merged."""
     tagged = (
@@ -119,13 +130,39 @@ def union_batches(
 
     Only the downloads are limited to watched symbols. Returns the table as read back.
     """
-    feeds = {
-        "downloads": download_lines(watched_downloads(spark, data_dir)),
-        "price_frames": frame_bars(read_table(spark, data_dir, "price_frames")),
-        "quotes": read_table(spark, data_dir, "quotes"),
-    }
     store = Store(f"{output_folder(spark, output_dir)}/combined_quotes")
-    return store.publish(stack_feeds(feeds, start))
+    return store.publish(stack_feeds(quote_feeds(spark, data_dir), start))
+
+
+def feed_comparison(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
+    """Test whether a feed gives a series other first digits than the remaining feeds do.
+
+    A feed that rounds, adjusts or garbles its figures would make a verdict depend on the source.
+    Only the months in which several feeds have the series are compared, because prices drift.
+    ``gap`` is the mean difference of the nine shares, and ``chi_stat`` Pearson's for homogeneity.
+    """
+    bars = stack_feeds(quote_feeds(spark, data_dir), start)
+    dated = bars.withColumn("month", F.trunc("date", "month"))
+    monthly = quote_tallies(dated, ["symbol", "feed", "month"])
+    together = Tally.named("all_")
+    per_series = Window.partitionBy(*SERIES)
+    totals = {
+        total: F.sum(count).over(per_series) for count, total in zip(TALLY.columns, together.columns)
+    }
+    return (
+        monthly.repartition(*SERIES)
+        .withColumn("feeds", F.count("*").over(Window.partitionBy(*SERIES, "month")))
+        .where("feeds > 1")
+        .groupBy(*SERIES, "feed")
+        .agg(F.expr("count(*) AS months"), *TALLY.pool())
+        .withColumns(totals)
+        .select(
+            *(*SERIES, "feed", "months", "n"),
+            F.expr("all_n - n AS other_n"),
+            TALLY.mad(against=together - TALLY).alias("gap"),
+            TALLY.homogeneity(together).alias("chi_stat"),
+        )
+    )
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +191,6 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     symbols = per_symbol.selectExpr("false AS is_total", "*")
     return symbols.unionByName(total, allowMissingColumns=True)
+
+
+JOBS = (quotes_ingest, ingest_status, ohlcv_project, union_batches, feed_comparison, row_counts)

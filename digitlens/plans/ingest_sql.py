@@ -1,6 +1,6 @@
 """The results of ``ingest`` in DuckDB SQL."""
 
-from digitlens.plans.inputs_sql import VALID_QUOTES
+from digitlens.plans.inputs_sql import SERIES, VALID_QUOTES, first_digit_bins, values_of
 
 
 def _number(place: int) -> str:
@@ -66,3 +66,25 @@ ROW_COUNTS = """
     FROM (SELECT *, close > 0 AND NOT isnan(close) AS clean FROM quotes)
     GROUP BY ROLLUP (symbol)
 """
+
+VALUES_IN_SHARED_MONTHS = f"""
+    SELECT * FROM ({values_of(UNION_BATCHES)})
+    QUALIFY count(DISTINCT feed) OVER (PARTITION BY {SERIES}, date_trunc('month', date)) > 1
+"""
+
+FEED_COMPARISON = f"""
+    SELECT {SERIES}, feed, months, n, other_n, avg(abs(share - others / other_n)) AS gap,
+           sum((observed - n * pooled) ** 2 / (n * pooled)
+               + (others - other_n * pooled) ** 2 / (other_n * pooled)) FILTER (pooled > 0)
+           AS chi_stat
+    FROM (
+        SELECT *, (sum(n) OVER one_digit - n)::BIGINT AS other_n,
+               sum(observed) OVER one_digit - observed AS others,
+               (observed + others) / (n + other_n) AS pooled
+        FROM ({first_digit_bins(VALUES_IN_SHARED_MONTHS, f"{SERIES}, feed")})
+        WINDOW one_digit AS (PARTITION BY {SERIES}, digit))
+    JOIN (
+        SELECT {SERIES}, feed, count(DISTINCT date_trunc('month', date)) AS months
+        FROM ({VALUES_IN_SHARED_MONTHS}) GROUP BY ALL) USING ({SERIES}, feed)
+    GROUP BY ALL
+"""

@@ -147,16 +147,21 @@ VERDICT = _first_decided(
 )
 
 
-def verdicts(rows: str, keys: str) -> str:
-    """The verdict on each group of rows that have ``digits``."""
-    cells = (f"max({GRADE}) FILTER (dimension = '{name}') AS {name}" for name in DIMENSION_ORDER)
+def judged(tests: str, keys: str, grade: str = GRADE) -> str:
+    """The verdict on each group of rows of ``fit_figures``."""
+    cells = (f"max({grade}) FILTER (dimension = '{name}') AS {name}" for name in DIMENSION_ORDER)
     letters = " || ".join(f"coalesce(left({name}, 1), '-')" for name in DIMENSION_ORDER)
     return f"""
         SELECT {keys}, n, mad_1, {letters} AS grades, {VERDICT} AS final_grade
         FROM (
             SELECT {keys}, max(n) AS n, max(mad) FILTER (dimension = 'd1') AS mad_1,
                    {", ".join(cells)}
-            FROM ({fit_figures(seven_digits(rows), keys)}) GROUP BY ALL)"""
+            FROM ({tests}) GROUP BY ALL)"""
+
+
+def verdicts(rows: str, keys: str) -> str:
+    """The verdict on each group of rows that have ``digits``."""
+    return judged(fit_figures(seven_digits(rows), keys), keys)
 
 
 def first_digit_bins(rows: str, keys: str) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from digitlens.functions.digits import leading_number
 from digitlens.functions.grades import severity, verdict
 from digitlens.functions.literals import array_of, literal
-from digitlens.operators.conformity import compare_readings
-from digitlens.operators.histogram import signature_columns
+from digitlens.operators.conformity import compare_readings, goodness_of_fit, judge
+from digitlens.operators.histogram import histogram, signature_columns
 from digitlens.operators.series import with_radix_digits, with_signature
 from digitlens.operators.summaries import agreed_grades, graded_rows
 from digitlens.plans.inputs import SERIES, quote_values
@@ -76,6 +76,13 @@ def legacy_digit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_readings(both, SERIES, "legacy_")
 
 
+def legacy_quote_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every series of quotes wholly in the earlier way, to reproduce a verdict on file."""
+    readings = with_signature(quote_values(read_table(spark, data_dir, "quotes")))
+    counts = histogram(with_legacy_signature(readings), SERIES)
+    return judge(goodness_of_fit(counts, SERIES), SERIES, scale=legacy_severity)
+
+
 def legacy_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which verdicts on the submitted summaries would differ on the scale of earlier runs."""
     return (
@@ -86,3 +93,6 @@ def legacy_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("label", verdict().alias("final_grade"), verdict("legacy").alias("legacy_grade"))
         .withColumn("changed", F.expr("final_grade IS DISTINCT FROM legacy_grade"))
     )
+
+
+JOBS = (legacy_digit_changes, legacy_quote_verdicts, legacy_grade_changes)

@@ -3,11 +3,13 @@
 from digitlens.plans.grading_sql import GRADED_ROWS, SUMMARY_GRADING, grade_cells
 from digitlens.plans.inputs_sql import (
     DIMENSION_ORDER,
+    GRADE,
     QUOTE_DIGITS,
     QUOTE_TESTS,
     SERIES,
     VERDICT,
     fit_figures,
+    judged,
 )
 
 LEGACY_STRINGS = rf"""
@@ -45,13 +47,15 @@ LEGACY_DIGIT_CHANGES = f"""
         FROM ({LEGACY_DIGITS}), range(1, 8) t(i) GROUP BY ALL) USING ({SERIES}, dimension)
 """
 
-LEGACY_GRADED_ROWS = f"""
-    SELECT * REPLACE (
-        IF(mad < 1e-4 OR mad IN (1e-4, 2e-4, 3e-4, 4e-4, 5e-4, 6e-4, 7e-4, 8e-4, 9e-4, 1e-2),
-           'Nonconformity (unnatural)', mad_grade) AS mad_grade)
-    FROM ({GRADED_ROWS})
+LEGACY_GRADE = f"""
+    IF(mad < 1e-4 OR mad IN (1e-4, 2e-4, 3e-4, 4e-4, 5e-4, 6e-4, 7e-4, 8e-4, 9e-4, 1e-2),
+       'Nonconformity (unnatural)', {GRADE})
 """
 
+LEGACY_QUOTE_VERDICTS = judged(fit_figures(LEGACY_DIGITS, SERIES), SERIES, LEGACY_GRADE)
+
+LEGACY_GRADED_ROWS = f"SELECT * REPLACE ({LEGACY_GRADE} AS mad_grade) FROM ({GRADED_ROWS})"
+
 LEGACY_GRADE_CHANGES = f"""
     SELECT *, final_grade IS DISTINCT FROM legacy_grade AS changed
     FROM ({SUMMARY_GRADING})

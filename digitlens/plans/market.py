@@ -120,3 +120,12 @@ def renamed_history_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("min(symbol) AS family"), F.expr("count(*) AS members"), *TALLY.pool())
     )
     return with_band(families.where("n > 0")).select("family", "members", "n", "mad", "band")
+
+
+JOBS = (
+    market_cube,
+    worst_series_by_sector,
+    peer_divergence,
+    currency_invariance,
+    renamed_history_bands,
+)

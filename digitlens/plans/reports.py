@@ -61,8 +61,7 @@ def decimal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A series' rows come together and in domain order. The series themselves are in no order.
     """
     bins = _chart_data(read_table(spark, data_dir, "quotes"), DECIMAL_DIMENSIONS)
-    page = bins.select(*SERIES, "dimension", *_CHART_COLUMNS)
-    return page.sortWithinPartitions(*SERIES, "dimension", "x")
+    return bins.select(*SERIES, "dimension", *_CHART_COLUMNS)
 
 
 def base_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def base_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bins = _chart_data(read_table(spark, data_dir, "quotes"), FIRST_DIGIT_DIMENSIONS)
     base = per_dimension(lambda each: each.base).alias("base")
-    return bins.select(*SERIES, base, *_CHART_COLUMNS).sortWithinPartitions(*SERIES, "base", "x")
+    return bins.select(*SERIES, base, *_CHART_COLUMNS)
 
 
 def report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +101,15 @@ def first_digit_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every series of quotes in one of four bands by its first-digit deviation."""
     tallies = quote_tallies(read_table(spark, data_dir, "quotes"))
     return with_band(tallies).select(*SERIES, "n", "mad", "band")
+
+
+JOBS = (
+    digit_extraction,
+    exact_digit_extraction,
+    dense_histogram,
+    decimal_report,
+    base_comparison,
+    report_text,
+    symbol_lookup,
+    first_digit_band,
+)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digitlens.functions.digits import is_usable
-from digitlens.functions.statistics import CHI_SQUARE_5_PERCENT
+from digitlens.functions.statistics import CHI_SQUARE_5_PERCENT, chi_square_tail
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.conformity import with_band
 from digitlens.operators.ordered import sliding_tallies
@@ -23,6 +23,7 @@ from digitlens.plans.inputs import (
     VERSION_ORDER,
     current_quotes,
     quote_tallies,
+    quote_values,
     volume_digits,
     volume_tallies,
     with_quote_year,
@@ -136,7 +137,7 @@ def daily_return_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the first digits of each symbol's day-to-day price changes.
 
     Changes span more magnitudes than prices do, so they suit the law better. A change is relative
-    to the last day with a usable close, however long ago. Days without one count as flat.
+    to the last day with a usable close, however long ago. Days that do not change are flat.
     """
     days = current_quotes(read_table(spark, data_dir, "quotes")).where(is_usable("close"))
     previous = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
@@ -153,6 +154,33 @@ def daily_return_conformity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def digit_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct each series' first-digit test for its habit of keeping a digit from day to day.
+
+    The chi-square test assumes independent values, which prices are not. ``persistence`` is how
+    much more often a day repeats the digit of the day before than the series' own shares explain,
+    from 0 to 1. The days then weigh as much as ``effective_n`` independent values, at least one,
+    and ``p_value`` is for the statistic scaled down to that number.
+    """
+    days = quote_values(current_quotes(read_table(spark, data_dir, "quotes")), DAY)
+    previous = F.lag("d1").over(Window.partitionBy(*SERIES).orderBy("date"))
+    by_chance = f"({' + '.join(f'{share} * {share}' for share in TALLY.shares)})"
+    beyond_chance = f"try_divide(repeat_share - {by_chance}, 1 - {by_chance})"
+    return (
+        with_first_digit(days)
+        .withColumn("previous", previous)
+        .groupBy(*SERIES)
+        .agg(*TALLY.count(), F.expr("avg(int(d1 = previous)) AS repeat_share"))
+        .withColumn("chi_stat", TALLY.chi_square())
+        .selectExpr(
+            *(*SERIES, "n", "chi_stat", "repeat_share"),
+            f"greatest(coalesce({beyond_chance}, 1), 0) AS persistence",
+        )
+        .selectExpr("*", "greatest(n * (1 - persistence) / (1 + persistence), 1) AS effective_n")
+        .withColumn("p_value", chi_square_tail("(chi_stat * effective_n / n)", df="8"))
+    )
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how corrections change each series, by comparing first and latest versions.
 
@@ -186,3 +214,15 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             "digit_changes",
         )
     )
+
+
+JOBS = (
+    daily_cross_section,
+    rolling_conformity,
+    band_transitions,
+    nonconforming_spells,
+    digit_changepoint,
+    daily_return_conformity,
+    digit_persistence,
+    revision_impact,
+)

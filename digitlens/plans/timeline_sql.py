@@ -10,6 +10,7 @@ from digitlens.plans.inputs_sql import (
     first_digit,
     first_digit_bins,
     first_digit_figures,
+    upper_tail,
     values_of,
 )
 
@@ -98,3 +99,20 @@ REVISION_IMPACT = f"""
         SELECT {SERIES}, count(*) AS changes FROM earliest JOIN latest USING ({SERIES}, date)
         WHERE earliest.first_digit <> latest.first_digit GROUP BY ALL) USING ({SERIES})
 """
+
+DIGIT_PERSISTENCE = f"""
+    WITH days AS (
+        SELECT *, lag(first_digit) OVER (PARTITION BY {SERIES} ORDER BY date) AS previous,
+               count(*) OVER (PARTITION BY {SERIES}, first_digit)
+               / count(*) OVER (PARTITION BY {SERIES}) AS own_share
+        FROM ({values_of(QUOTES_UPSERT)})),
+    habits AS (
+        SELECT {SERIES}, avg((first_digit = previous)::INT) AS repeat_share, avg(own_share) AS chance
+        FROM days GROUP BY ALL)
+    SELECT *, {upper_tail("(chi_stat * effective_n / n)", "8")} AS p_value
+    FROM (
+        SELECT {SERIES}, n, chi_stat, repeat_share,
+               IF(chance = 1, 1, greatest((repeat_share - chance) / (1 - chance), 0)) AS persistence,
+               greatest(n * (1 - persistence) / (1 + persistence), 1) AS effective_n
+        FROM ({first_digit_figures("FROM days", SERIES)}) JOIN habits USING ({SERIES}))
+"""

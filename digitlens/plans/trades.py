@@ -180,3 +180,14 @@ def last_two_digits(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
     )
+
+
+JOBS = (
+    broker_verdicts,
+    suspicious_slices,
+    suspect_trades,
+    duplicate_amounts,
+    summation_shares,
+    second_order_digits,
+    last_two_digits,
+)

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from digitlens.dimensions import DIMENSIONS
 from digitlens.functions.digits import is_usable
+from digitlens.functions.literals import array_of
 from digitlens.operators.joins import Lookup
-from digitlens.operators.summaries import HAS_LABEL, conflicting_slots, in_cell, with_grades
+from digitlens.operators.summaries import (
+    HAS_LABEL,
+    conflicting_slots,
+    graded_rows,
+    in_cell,
+    with_grades,
+)
 from digitlens.sources.folders import materialize, output_folder
 from digitlens.sources.stores import Store
 from digitlens.sources.tables import read_checked_table, read_table
@@ -19,6 +26,9 @@ log = logging.getLogger(__name__)
 
 QUOTE_RULES = ("bad_close", "bad_volume", "out_of_range", "repeated")
 
+# Submitted figures are rounded, so one may miss its bound by this factor.
+_ROUNDING_SLACK = 1.05
+
 
 def check_quotes(quotes: DataFrame) -> DataFrame:
     """Each quote once, with its number of ``copies`` and the rules it breaks as ``reasons``.
@@ -101,3 +111,32 @@ def summary_validation(
     )
     Store(f"{output_folder(spark, output_dir)}/quarantined_summaries").replace(faulty)
     return labels.drop("conflicting_slots")
+
+
+def impossible_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the submitted rows whose figures no digit test can have produced, with the ``faults``.
+
+    With k bins, the degrees of freedom are k - 1, and the deviation is greatest when all values
+    have the rarest digit. By the Cauchy-Schwarz inequality the chi-square statistic is at least
+    n * (k * mad) ** 2. Grading looks at the deviation alone, and would notice none of this.
+    """
+    k = f"get({array_of(len(each.digits) for each in DIMENSIONS)}, slot)"
+    rarest = f"get({array_of(min(each.probabilities) for each in DIMENSIONS)}, slot)"
+    rules = {
+        "bad_n": "n < 1",
+        "wrong_df": f"df <> {k} - 1",
+        "bad_mad": f"mad < 0 OR mad > {_ROUNDING_SLACK} * 2 * (1 - {rarest}) / {k}",
+        "bad_chi": "chi_stat < 0 OR chi_stat >= double('inf')",
+        "chi_too_small": "chi_stat >= 0 AND mad BETWEEN 0 AND 1"
+        f" AND {_ROUNDING_SLACK} * chi_stat < n * pow({k} * mad, 2)",
+    }
+    faults = F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in rules.items()))
+    return (
+        graded_rows(read_table(spark, data_dir, "mad_summaries"))
+        .where("slot IS NOT NULL")
+        .select("label", "dimension", "n", "chi_stat", "df", "mad", faults.alias("faults"))
+        .where("faults <> ''")
+    )
+
+
+JOBS = (quote_validation, summary_validation, impossible_summaries)

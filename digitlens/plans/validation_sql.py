@@ -1,6 +1,7 @@
 """The results of ``validation`` in DuckDB SQL."""
 
 from digitlens.plans.grading_sql import GRADED_ROWS
+from digitlens.plans.inputs_sql import LAW
 
 QUOTE_VALIDATION = """
     SELECT quote_id, symbol, date, copies, concat_ws(',',
@@ -27,3 +28,18 @@ SUMMARY_VALIDATION = f"""
             FROM ({GRADED_ROWS}) GROUP BY ALL)
         GROUP BY label)
 """
+
+IMPOSSIBLE_SUMMARIES = f"""
+    SELECT label, dimension, n, chi_stat, df, mad, concat_ws(',',
+        CASE WHEN n < 1 THEN 'bad_n' END,
+        CASE WHEN df + 1 <> k THEN 'wrong_df' END,
+        CASE WHEN mad NOT BETWEEN 0 AND 1.05 * most THEN 'bad_mad' END,
+        CASE WHEN chi_stat < 0 OR NOT isfinite(chi_stat) THEN 'bad_chi' END,
+        CASE WHEN chi_stat >= 0 AND mad BETWEEN 0 AND 1 AND 1.05 * chi_stat < n * (k * mad) ** 2
+             THEN 'chi_too_small' END) AS faults
+    FROM ({GRADED_ROWS})
+    JOIN (
+        SELECT dimension AS id, count(*) AS k, max(2 * (1 - expected_p)) / k AS most
+        FROM ({LAW}) GROUP BY dimension) USING (id)
+    WHERE faults <> ''
+"""

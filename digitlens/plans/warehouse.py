@@ -67,3 +67,6 @@ def column_screening(
         .fillna({"n": 0, "grades": UNKNOWN_GRADE * len(DIMENSIONS)})
         .withColumnRenamed("measure", "column_name")
     )
+
+
+JOBS = (event_type_bands, supplier_ledger_verdicts, column_screening)

@@ -1,10 +1,9 @@
 """In DuckDB SQL, the table that each streaming job holds once it has seen all its input."""
 
-from digitlens.plans.grading_sql import DIMENSION_NAMES, PARSED_MAD, grade_cells
+from digitlens.plans.grading_sql import GRADED_ROWS, grade_cells
 from digitlens.plans.ingest_sql import CLEAN_LINES
 from digitlens.plans.inputs_sql import (
     EVENT_VALUES,
-    GRADE,
     QUOTE_VALUES,
     SERIES,
     TRADE_AMOUNTS,
@@ -24,11 +23,7 @@ STREAM_RUNNING_VERDICTS = verdicts(f"SELECT DISTINCT * FROM ({QUOTE_VALUES})", S
 
 WINNING_SUMMARY_ROWS = f"""
     SELECT *, min(received_at) OVER (PARTITION BY label, id) AS known_at
-    FROM (
-        SELECT label, id, received_at, {GRADE} AS mad_grade
-        FROM (SELECT * REPLACE ({PARSED_MAD} AS mad) FROM mad_summaries)
-        JOIN ({DIMENSION_NAMES}) ON replace(dimension, 'ᑴ', '制') IN (english, chinese)
-        WHERE label <> '' AND mad IS NOT NULL)
+    FROM ({GRADED_ROWS}) WHERE id IS NOT NULL AND mad IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY label, id ORDER BY received_at DESC, instr('NAC', left(mad_grade, 1))) = 1
 """

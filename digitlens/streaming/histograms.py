@@ -95,3 +95,6 @@ def stream_event_daily_tests(
     """Run all seven digit tests on each event type's values for every day of the event stream."""
     job = DailyEventTests(spark, f"{output_folder(spark, output_dir)}/daily_event_tests")
     return job.replay(read_table(spark, data_dir, "events"))
+
+
+JOBS = (stream_running_verdicts, stream_event_daily_tests)

@@ -68,18 +68,23 @@ class StreamJob(ABC):
     def replay(self, table: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Feed a landed ``table`` to the job in its order of arrival, and return the result.
 
-        Each batch is written under a hidden name and then renamed into the folder that the stream
-        watches, so it appears whole. A replay that has stopped goes on where it was.
+        While the job works on one batch, the next is written under a hidden name. It is then
+        renamed into the folder that the stream watches, so it appears whole. A replay that has
+        stopped goes on where it was.
         """
         rows = table.select(self.arrival, *self.columns)
         inbox = Folder(self.spark, f"{self.folder}/inbox")
         inbox.mark("_opened")
-        reader = self.spark.readStream.schema(rows.schema)
-        stream = reader.option("recursiveFileLookup", "true").parquet(inbox.path)
-        for number, batch in enumerate(arrival_batches(rows, self.arrival, batches)):
-            name, hidden = f"batch-{number:05d}", f"_landing-{uuid.uuid4().hex}"
-            if name not in inbox.names():
-                batch.write.parquet(f"{inbox.path}/{hidden}")
-                inbox.rename(hidden, name)
-            self.start(stream).awaitTermination()
+        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        query = self.start(reader.parquet(inbox.path), processingTime="0 seconds")
+        try:
+            for number, batch in enumerate(arrival_batches(rows, self.arrival, batches)):
+                name, hidden = f"batch-{number:05d}", f"_landing-{uuid.uuid4().hex}"
+                if name not in inbox.names():
+                    batch.write.parquet(f"{inbox.path}/{hidden}")
+                    query.processAllAvailable()
+                    inbox.rename(hidden, name)
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return self.result()

@@ -196,3 +196,6 @@ def stream_sector_drift(
     job = SectorDrift(spark, f"{output_folder(spark, output_dir)}/sector_drift", listings, since)
     job.store_baselines(quotes)
     return job.replay(quotes)
+
+
+JOBS = (stream_quotes_ingest, stream_first_alarm, stream_sector_drift)

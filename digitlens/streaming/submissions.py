@@ -58,3 +58,6 @@ def stream_summary_grading(
     """Grade the submitted summaries as they arrive, revising a verdict on resubmission."""
     job = SummaryGrading(spark, f"{output_folder(spark, output_dir)}/summary_grading")
     return job.replay(read_table(spark, data_dir, "mad_summaries"))
+
+
+JOBS = (stream_summary_grading,)

@@ -164,3 +164,6 @@ def stream_broker_sessions(
     """Score the first digits of each burst of a broker's trading, open sessions included."""
     job = BrokerSessions(spark, f"{output_folder(spark, output_dir)}/broker_sessions")
     return job.replay(read_table(spark, data_dir, "trades"))
+
+
+JOBS = (stream_hourly_conformity, stream_sliding_alerts, stream_broker_sessions)
