@@ -52,26 +52,30 @@ def scaled(value: str, exponent: str, precision: int = PRECISION) -> Column:
     return F.expr(f"IF({shift} >= 0, {value} * {factor}, {value} / {factor})")
 
 
-def printed_if_in_doubt(
-    value: str, exponent: str, scaled_value: str, precision: int = PRECISION
-) -> Column:
-    """The double in scientific notation where rounding ``scaled_value`` could err, else null.
+def rounded(value: str, exponent: str, scaled_value: str, precision: int = PRECISION) -> Column:
+    """``scaled_value`` rounded as the exact ``value`` would be, or null if that is in doubt.
 
-    Scaling can land on a half but never cross one. So rounding is safe unless it landed on a half
-    that the value itself is not on, or the result has the wrong number of digits.
+    Scaling can land on a half but never cross one. After a division, the exact remainder tells
+    which side of the half the value is on; after a multiplication nothing does.
     """
     unit = f"get({_EXACT_TENS}, {exponent} - {precision - 1})"
-    safe = f"""
-        {scaled_value} >= 1e{precision - 1} AND {scaled_value} < {literal(10**precision - 0.5)}
-        AND (abs({scaled_value} - rint({scaled_value})) < 0.5D OR {value} % {unit} = {unit} / 2)"""
+    on_half = f"abs({scaled_value} - rint({scaled_value})) = 0.5D"
+    nudge = f"IF({on_half}, sign({value} % {unit} - {unit} / 2) / 4, 0)"
+    low, high = literal(10.0 ** (precision - 1)), literal(10**precision - 0.5)
+    in_range = f"{scaled_value} >= {low} AND {scaled_value} < {high}"
+    return F.expr(f"IF({in_range}, bigint(rint({scaled_value} + {nudge})), NULL)")
+
+
+def printed_if_in_doubt(value: str, rounded_value: str, precision: int = PRECISION) -> Column:
+    """The double in scientific notation where ``rounded_value`` is null, and otherwise null."""
     pattern = "0." + "0" * (precision - 1) + "E0"
-    return F.expr(f"IF({safe}, NULL, format_number({value}, '{pattern}'))")
+    return F.expr(f"IF({rounded_value} IS NULL, format_number({value}, '{pattern}'), NULL)")
 
 
-def rounded_significand(scaled_value: str, printed: str) -> Column:
+def rounded_significand(rounded_value: str, printed: str) -> Column:
     """The significant digits of a double as a bigint, trailing zeros included."""
     from_text = f"bigint(replace(substring_index({printed}, 'E', 1), '.'))"
-    return F.expr(f"IF({printed} IS NULL, bigint(rint({scaled_value})), {from_text})")
+    return F.expr(f"coalesce({rounded_value}, {from_text})")
 
 
 def rounded_exponent(exponent: str, printed: str) -> Column:

@@ -28,12 +28,12 @@ def trim_pools(members: DataFrame, pool: str, member: str, max_steps: int) -> Da
     together, and each candidate is judged by subtracting its tally from its pool's.
     """
     members = materialize(members)
-    pools = materialize(
-        members.groupBy(pool).agg(*_POOL.pool(TALLY)).withColumn("mad", _POOL.mad())
-    )
+    whole = members.groupBy(pool).agg(*_POOL.pool(TALLY))
+    pools = materialize(whole.withColumns({"mad": _POOL.mad(), "removed": F.array()}))
     small = fits_broadcast(pools)
     rest = _POOL - TALLY
     remaining = [f"{count} AS {name}" for count, name in zip(rest.columns, _POOL.columns)]
+    removed = f"concat(removed, array({member})) AS removed"
     best_first = [F.round("rest_mad", _DECIMALS), member]
 
     steps = [pools.selectExpr(pool, "0 AS step", f"NULL AS {member}", "pool_n AS n", "mad")]
@@ -44,13 +44,13 @@ def trim_pools(members: DataFrame, pool: str, member: str, max_steps: int) -> Da
         candidates = (
             Lookup(failing, [pool], small)
             .join(members, [member])
-            .where("n < pool_n")
+            .where(f"n < pool_n AND NOT array_contains(removed, {member})")
             .withColumn("rest_mad", rest.mad())
         )
         pools = materialize(
             top_per_group(candidates, [pool], best_first, 1)
             .where(f"round(rest_mad, {_DECIMALS}) < round(mad, {_DECIMALS})")
-            .selectExpr(pool, member, *remaining, "rest_mad AS mad")
+            .selectExpr(pool, member, *remaining, removed, "rest_mad AS mad")
         )
         steps.append(pools.selectExpr(pool, f"{step} AS step", member, "pool_n AS n", "mad"))
     return reduce(DataFrame.unionByName, steps)

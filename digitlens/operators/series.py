@@ -81,18 +81,18 @@ def with_rounding(
     The significand is an integer of exactly ``precision`` digits: 12.5 has the significand
     125000000000000 and the exponent 1.
     """
-    printed = digits.printed_if_in_doubt(value, "exponent", "_scaled", precision)
     return (
         rows.withColumn("exponent", digits.estimated_exponent(value))
         .withColumn("_scaled", digits.scaled(value, "exponent", precision))
-        .withColumn("_printed", printed)
+        .withColumn("_rounded", digits.rounded(value, "exponent", "_scaled", precision))
+        .withColumn("_printed", digits.printed_if_in_doubt(value, "_rounded", precision))
         .withColumns(
             {
-                "significand": digits.rounded_significand("_scaled", "_printed"),
+                "significand": digits.rounded_significand("_rounded", "_printed"),
                 "exponent": digits.rounded_exponent("exponent", "_printed"),
             }
         )
-        .drop("_scaled", "_printed")
+        .drop("_scaled", "_rounded", "_printed")
     )
 
 

@@ -49,7 +49,11 @@ class Store:
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The stored rows. Without a schema, CSV columns are text and named by the header."""
-        return spark.read.load(self.path, self.format, schema, **self._all_options())
+        options = self._all_options()
+        if self.format == "csv" and schema is not None:
+            # An empty cell is null anyway. By default a quoted empty string would be null too.
+            options.setdefault("nullValue", "\0")
+        return spark.read.load(self.path, self.format, schema, **options)
 
     def replace(self, rows: DataFrame) -> int:
         """Put ``rows`` in place of the stored table, and report and return how many there are.

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from digitlens.operators.joins import BROADCAST_LIMIT_SETTING
 from digitlens.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +55,26 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_large(settings):
+    """Make small tables take the paths of large ones: no broadcast lookups, and several ranges."""
+    settings(
+        {
+            BROADCAST_LIMIT_SETTING: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request):
+    """Each set of tables in turn."""
+    return request.getfixturevalue(request.param)

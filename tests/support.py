@@ -68,3 +68,22 @@ def assert_same_rows(actual, expected):
 def tuples(rows):
     """The rows of a small DataFrame as a list of tuples, in a fixed order."""
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is None, v) for v in row])
+
+
+def first_digit_counts(data_dir, rows, keys, at_least=1):
+    """By DuckDB, the nine first-digit counts of each group that has ``at_least`` values."""
+    counts = ", ".join(f"count(*) FILTER (first_digit = {digit})" for digit in range(1, 10))
+    sql = f"SELECT {keys}, [{counts}] FROM ({rows}) GROUP BY ALL HAVING count(*) >= {at_least}"
+    groups = (tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist())
+    return {group[:-1]: np.array(group[-1]) for group in groups}
+
+
+def mad(counts):
+    """The first-digit deviation of nine counts, or of each row of them."""
+    return np.abs(counts / counts.sum(axis=-1, keepdims=True) - FIRST_DIGIT_LAW).mean(axis=-1)
+
+
+def chi_square(counts):
+    """Pearson's statistic of nine counts, or of each row of them."""
+    expected = counts.sum(axis=-1, keepdims=True) * FIRST_DIGIT_LAW
+    return ((counts - expected) ** 2 / expected).sum(axis=-1)
