@@ -38,8 +38,12 @@ def is_usable(value: str) -> Column:
 
 
 def estimated_exponent(value: str) -> Column:
-    """The power of ten that a double falls in. It may be one too high just below such a power."""
-    return F.expr(f"int(floor(ln({value}) * {literal(1 / math.log(10))} + 1e-12))")
+    """The power of ten that a double falls in.
+
+    It may be one too high just below a power of ten that no double holds exactly.
+    """
+    guess = f"int(floor(ln({value}) * {literal(1 / math.log(10))} + 1e-12))"
+    return F.expr(f"{guess} - IF({value} < get({_EXACT_TENS}, {guess}), 1, 0)")
 
 
 def scaled(value: str, exponent: str, precision: int = PRECISION) -> Column:

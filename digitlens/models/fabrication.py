@@ -99,7 +99,9 @@ def fabrication_classifier(
         log.info("model %s: area under the ROC curve of the test fold is %.4f", path, area)
     else:
         log.warning("model %s: the test fold lacks one of the two findings, so has no curve", path)
-    return scored.select(*CASE, "n", "fold", vector_to_array("probability")[1].alias("score"))
+    # The last digits would show in which order the tasks of the training happened to finish.
+    score = F.round(vector_to_array("probability")[1], 8)
+    return scored.select(*CASE, "n", "fold", score.alias("score"))
 
 
 def best_cutoffs(cases: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def bootstrap_mad_interval(
     interval = bootstrap_mad_quantiles((0.05, 0.95), resamples, seed)
     # Tallies are small but costly, so by size alone Spark would give them too few tasks.
     return (
-        tallies.repartition(spark.sparkContext.defaultParallelism, *SERIES)
+        tallies.repartition(spark.sparkContext.defaultParallelism)
         .withColumns({"mad": TALLY.mad(), "ends": interval})
         .selectExpr(*SERIES, "n", "mad", "ends[0] AS mad_low", "ends[1] AS mad_high")
     )

@@ -196,11 +196,11 @@ class YearlyVerdicts:
 
     def read(self) -> DataFrame:
         """The verdicts of the finished years."""
-        empty = self.spark.createDataFrame([], self.SCHEMA)
         if not (years := self.finished_years()):
-            return empty
+            return self.spark.createDataFrame([], self.SCHEMA)
         stored = self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        return stored.where(F.col("quote_year").isin(years)).select(*empty.columns)
+        finished = stored.where(F.col("quote_year").isin(years))
+        return finished.selectExpr("quote_year", "* EXCEPT (quote_year)")
 
 
 def quotes_upsert(

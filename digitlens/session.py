@@ -11,6 +11,20 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Let Spark remove the checkpoints that it wrote once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Shuffled counts are small for the work that follows them, so merge partitions less eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Many jobs share their first stages, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+LOCAL_SETTINGS = {
+    # On a local disk, the default manager starts shell commands for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -18,7 +32,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without a ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("digitlens")
+    builder = SparkSession.builder.appName("digitlens").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,13 +1,16 @@
 """What all streaming jobs share: starting, resuming, and replaying a landed table.
 
 The jobs count a row however late it comes, so they set no watermark: Spark would drop late rows
-behind it. Their state is keyed by ids or by small groups, never by a whole symbol's history.
+behind it. A job that ignores redeliveries therefore remembers every id. Its state is spread evenly
+by id, and kept in RocksDB, on disk, unless the session chooses another state store.
 """
 
 from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,27 @@ from pyspark.sql.streaming import StreamingQuery
 from digitlens.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from digitlens.sources.folders import Folder
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a while. A streaming query keeps those that it started with."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its stored tables, all under one folder.
@@ -50,14 +74,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it takes what is available and ends."""
-        return (
+        writer = (
             self.plan(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._take_batch)
-            .start()
         )
+        with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+            return writer.start()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store(batch, batch_id):

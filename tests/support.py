@@ -35,7 +35,7 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _sorted(table):
