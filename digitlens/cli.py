@@ -18,7 +18,7 @@ from digitlens import models, plans, streaming
 from digitlens.plans.analysis import AnalysisStores, analyse_downloads, export_verdicts
 from digitlens.plans.grading import grade_summary_csv
 from digitlens.session import build_session
-from digitlens.sources.feeds import HISTORY_START
+from digitlens.sources.feeds import HISTORY_START, read_history_files
 from digitlens.sources.stores import Store, WriteFailed
 from digitlens.sources.tables import SCHEMAS
 
@@ -55,7 +55,10 @@ def _grade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    downloads = Store(args.downloads).read(spark, SCHEMAS["downloads"])
+    if args.format == "csv":
+        downloads = read_history_files(spark, args.downloads)
+    else:
+        downloads = Store(args.downloads, args.format).read(spark, SCHEMAS["downloads"])
     stores = AnalysisStores.under(args.output_dir)
     return analyse_downloads(downloads, args.symbols, stores, args.start).results
 
@@ -104,8 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     grade.set_defaults(run=_grade)
 
     analyse = commands.add_parser("analyse", help="go from downloaded histories to stored results")
-    analyse.add_argument("downloads", help="the Parquet table of download attempts")
+    analyse.add_argument("downloads", help="a folder of SYMBOL.csv files, or a downloads table")
     analyse.add_argument("output_dir")
+    analyse.add_argument("--format", default="csv", help="csv for files, else that of the table")
     analyse.add_argument("--symbols", nargs="+", required=True)
     analyse.add_argument("--start", type=dt.date.fromisoformat, default=HISTORY_START)
     analyse.set_defaults(run=_analyse)

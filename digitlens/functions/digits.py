@@ -150,8 +150,8 @@ def dimension_digit_sql(dimension: Dimension, reading: str = "") -> str:
     columns of a second signature in the same row start with ``reading``.
     """
     prefix = f"{reading}prefix"
-    first_two = f"CASE WHEN {prefix} >= 100 THEN {prefix} div 10 WHEN {prefix} >= 10 THEN {prefix} END"
-    first_three = f"CASE WHEN {prefix} >= 100 THEN {prefix} END"
+    first_two = f"IF({prefix} >= 100, {prefix} div 10, IF({prefix} >= 10, {prefix}, NULL))"
+    first_three = f"IF({prefix} >= 100, {prefix}, NULL)"
     digit = {
         "d1": f"coalesce({first_two} div 10, {prefix})",
         "d12": first_two,

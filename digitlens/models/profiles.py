@@ -21,7 +21,7 @@ from digitlens.sources.tables import read_table
 SHARES = tuple(f"share{digit}" for digit in D1.digits)
 
 # The shapes that clustering starts from: the law, flat, and low, middle and high digits only.
-START_CENTRES = np.vstack([D1.probabilities, np.full(9, 1 / 9), np.repeat(np.eye(3), 3, axis=1) / 3])
+START_CENTRES = np.vstack([D1.probabilities, [1 / 9] * 9, np.repeat(np.eye(3), 3, axis=1) / 3])
 
 _EQUALLY_NEAR = 1e-12
 # Added to every variance, so that few or identical profiles still give an invertible covariance.
@@ -118,8 +118,8 @@ def profile_anomaly_scores(
     centred = [f"({share} - {literal(usual)})" for share, usual in zip(shares, mean)]
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     axes = {
-        f"axis{row}": F.expr(" + ".join(f"{literal(w)} * {gap}" for w, gap in zip(weights, centred)))
-        for row, weights in enumerate(whitening)
+        f"axis{number}": F.expr(" + ".join(f"{literal(w)} * {gap}" for w, gap in zip(row, centred)))
+        for number, row in enumerate(whitening)
     }
     score = " + ".join(f"{axis} * {axis}" for axis in axes)
     scored = profiles.withColumns(axes).selectExpr("symbol", "n", f"{score} AS score")

@@ -181,7 +181,9 @@ def series_grades(level: str = "severity") -> Column:
     return grade_letters([_figure(level, each) for each in DIMENSIONS])
 
 
-def judge(tests: DataFrame, keys: Sequence[str], scale: Callable[[], Column] = severity) -> DataFrame:
+def judge(
+    tests: DataFrame, keys: Sequence[str], scale: Callable[[], Column] = severity
+) -> DataFrame:
     """One row for each tested series: ``n``, ``mad_1``, its seven ``grades`` and ``final_grade``.
 
     Verdicts rest on deviations alone, graded by ``scale``. A chi-square statistic grows with the

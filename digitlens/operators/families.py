@@ -20,9 +20,9 @@ def chain_roots(links: DataFrame) -> DataFrame:
     so a chain of length L takes about log2(L) passes. Meeting the same least node in two stretches
     in a row proves a loop.
     """
-    walks = materialize(
-        links.selectExpr("node", "successor AS ahead", "node AS least", "IF(false, node, NULL) root")
-    )
+    unknown = F.lit(None).cast(links.schema["node"].dataType)
+    starts = links.selectExpr("node", "successor AS ahead", "node AS least")
+    walks = materialize(starts.withColumn("root", unknown))
     small = fits_broadcast(walks)
     while not walks.where("root IS NULL").isEmpty():
         onward = walks.selectExpr("node AS ahead", "struct(ahead, least, root) AS onward")

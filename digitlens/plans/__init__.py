@@ -2,5 +2,7 @@
 
 A function that takes ``(spark, data_dir)`` reads the tables in that folder. If it stores anything,
 it also takes an ``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``.
+Each module lists these functions in ``JOBS``, which the command line offers.
+
 Each ``*_sql`` module states the results of its namesake in plain DuckDB SQL, for the tests.
 """

@@ -41,9 +41,9 @@ def _in_months_of(quotes: DataFrame) -> str:
     It is a few spans of dates, by which Parquet can skip the rest of a long history.
     """
     numbered = quotes.selectExpr("year(date) * 12 + month(date) - 1").distinct()
-    months = sorted(month for (month,) in numbered.collect())
-    firsts = (month for month in months if month - 1 not in months)
-    ends = (month + 1 for month in months if month + 1 not in months)
+    months = {month for (month,) in numbered.collect()}
+    firsts = sorted(month for month in months if month - 1 not in months)
+    ends = sorted(month + 1 for month in months if month + 1 not in months)
 
     def first_day(month: int) -> str:
         return f"make_date({month // 12}, {month % 12 + 1}, 1)"
@@ -83,7 +83,8 @@ class CurrentBars:
 
     def read(self) -> DataFrame:
         """The days whose latest version has a valid close."""
-        return self.table.read().where(has_valid_close()).select(*DAY, "quote_id", *BAR_MEASURES)
+        valid = self.table.read().where(has_valid_close())
+        return valid.select("symbol", "date", "quote_id", *BAR_MEASURES)
 
 
 class CurrentHistogram:

@@ -134,10 +134,12 @@ def union_batches(
     return store.publish(stack_feeds(quote_feeds(spark, data_dir), start))
 
 
-def feed_comparison(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
+def feed_comparison(
+    spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START
+) -> DataFrame:
     """Test whether a feed gives a series other first digits than the remaining feeds do.
 
-    A feed that rounds, adjusts or garbles its figures would make a verdict depend on the source.
+    Rounded, adjusted or garbled figures in one feed would make a verdict depend on the source.
     Only the months in which several feeds have the series are compared, because prices drift.
     ``gap`` is the mean difference of the nine shares, and ``chi_stat`` Pearson's for homogeneity.
     """
@@ -146,9 +148,7 @@ def feed_comparison(spark: SparkSession, data_dir: str, start: dt.date = HISTORY
     monthly = quote_tallies(dated, ["symbol", "feed", "month"])
     together = Tally.named("all_")
     per_series = Window.partitionBy(*SERIES)
-    totals = {
-        total: F.sum(count).over(per_series) for count, total in zip(TALLY.columns, together.columns)
-    }
+    totals = {f"all_{count}": F.sum(count).over(per_series) for count in TALLY.columns}
     return (
         monthly.repartition(*SERIES)
         .withColumn("feeds", F.count("*").over(Window.partitionBy(*SERIES, "month")))

@@ -25,7 +25,8 @@ TRADE_MEASURES = ("shares", "amount")
 
 # The keys of a series of quotes. Symbols compare exactly: case and blanks matter.
 SERIES = ("symbol", "measure")
-DAY = ("symbol", "date")
+# The keys of a bar. The date comes first, so that bars sorted by them are stored in date order.
+DAY = ("date", "symbol")
 VERSION_ORDER = ("fetched_at", "quote_id")
 
 UNKNOWN = "unknown"

@@ -9,15 +9,18 @@ VALID_QUOTES = "SELECT * FROM quotes WHERE close > 0 AND NOT isnan(close)"
 
 CURRENT_QUOTES = """
     SELECT * FROM quotes
-    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, quote_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, date ORDER BY fetched_at DESC, quote_id DESC) = 1
 """
 
 LAW = """
     SELECT 'd1' AS dimension, d::INT AS digit, log10(1 + 1 / d) AS expected_p FROM range(1, 10) t(d)
     UNION ALL SELECT 'd12', d::INT, log10(1 + 1 / d) FROM range(10, 100) t(d)
     UNION ALL SELECT 'd123', d::INT, log10(1 + 1 / d) FROM range(100, 1000) t(d)
-    UNION ALL SELECT 'd2', (d % 10)::INT, sum(log10(1 + 1 / d)) FROM range(10, 100) t(d) GROUP BY 2
-    UNION ALL SELECT 'd3', (d % 10)::INT, sum(log10(1 + 1 / d)) FROM range(100, 1000) t(d) GROUP BY 2
+    UNION ALL SELECT 'd2', (d % 10)::INT, sum(log10(1 + 1 / d))
+              FROM range(10, 100) t(d) GROUP BY 2
+    UNION ALL SELECT 'd3', (d % 10)::INT, sum(log10(1 + 1 / d))
+              FROM range(100, 1000) t(d) GROUP BY 2
     UNION ALL SELECT 'oct1', d::INT, ln(1 + 1 / d) / ln(8) FROM range(1, 8) t(d)
     UNION ALL SELECT 'hex1', d::INT, ln(1 + 1 / d) / ln(16) FROM range(1, 16) t(d)
 """
@@ -54,7 +57,8 @@ def exact_digit_string(value: str) -> str:
 def values_of(table: str, measures: tuple[str, ...] = ("close", "volume")) -> str:
     """The rows of ``table`` once for each usable measure, with its value and digit string."""
     stacked = " UNION ALL ".join(
-        f"SELECT *, '{name}' AS measure, {name}::DOUBLE AS value FROM ({table})" for name in measures
+        f"SELECT *, '{name}' AS measure, {name}::DOUBLE AS value FROM ({table})"
+        for name in measures
     )
     return f"""SELECT *, {digit_string("value")} AS digits, {first_digit("value")} AS first_digit
                FROM ({stacked}) WHERE value > 0 AND isfinite(value)"""
@@ -107,7 +111,8 @@ def upper_tail(chi_stat: str, df: str) -> str:
     fraction = f"list_reduce(range(80, 0, -1), lambda f, j: sqrt({x}) + j / 2 / f, sqrt({x}))"
     erfc = f"IF({x} < 4, 1 - {terms('60', '0.5')}, exp(-{x}) / sqrt(pi()) / {fraction})"
     tail = f"{terms(f'{df} // 2', f'{df} % 2 / 2')} + IF({df} % 2 = 1, {erfc}, 0)"
-    return f"""CASE WHEN ({chi_stat} >= 0 AND NOT isnan({chi_stat}) AND {df} >= 1) IS NOT TRUE THEN NULL
+    defined = f"{chi_stat} >= 0 AND NOT isnan({chi_stat}) AND {df} >= 1"
+    return f"""CASE WHEN ({defined}) IS NOT TRUE THEN NULL
                     WHEN {chi_stat} = 0 THEN 1
                     WHEN isinf({chi_stat}) THEN 0
                     ELSE list_transform([{tail}], lambda p: IF(p < 1e-300, 0, p))[1] END"""
@@ -131,15 +136,19 @@ def failures(dimensions: list[str]) -> str:
 
 
 def _first_decided(rules: dict[str, str], otherwise: str) -> str:
-    cases = (f"WHEN {rule} THEN '{to}' WHEN ({rule}) IS NULL THEN NULL" for to, rule in rules.items())
+    cases = (
+        f"WHEN {rule} THEN '{outcome}' WHEN ({rule}) IS NULL THEN NULL"
+        for outcome, rule in rules.items()
+    )
     return f"CASE {' '.join(cases)} ELSE '{otherwise}' END"
 
 
+_ALL_CLOSE = " AND ".join(f"{name} LIKE 'C%'" for name in DIMENSION_ORDER)
 _SECONDARY, _NORMAL = failures(DIMENSION_ORDER[1:3]), failures(DIMENSION_ORDER[3:])
 
 VERDICT = _first_decided(
     {
-        "Close conformity (highly natural)": " AND ".join(f"{d} LIKE 'C%'" for d in DIMENSION_ORDER),
+        "Close conformity (highly natural)": _ALL_CLOSE,
         "Severe nonconformity (severely unnatural)": f"d1 LIKE 'N%' AND {_SECONDARY} = 2",
         "Acceptable (natural)": f"d1 NOT LIKE 'N%' AND {_SECONDARY} < 2 AND {_NORMAL} < 3",
     },
@@ -202,7 +211,8 @@ TRADE_AMOUNTS = f"""
 """
 
 TRADE_VALUES = " UNION ALL ".join(
-    f"""SELECT DISTINCT trade_id, broker_id, '{name}' AS measure, {exact_digit_string(name)} AS digits
+    f"""SELECT DISTINCT trade_id, broker_id, '{name}' AS measure,
+               {exact_digit_string(name)} AS digits
         FROM trades WHERE {name} > 0"""
     for name in ("shares", "amount")
 )

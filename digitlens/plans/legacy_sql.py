@@ -13,13 +13,14 @@ from digitlens.plans.inputs_sql import (
 )
 
 LEGACY_STRINGS = rf"""
-    SELECT *, ltrim(replace(IF(length(scientific) < length(plain), scientific, plain), '.', ''), '0')
-              AS text
+    SELECT *, IF(length(scientific) < length(plain), scientific, plain) AS printed,
+           ltrim(replace(printed, '.', ''), '0') AS text
     FROM (
         SELECT *, regexp_replace(printf('%.14e', value), '\.?0*e', 'e') AS scientific,
                substr(printf('%.14e', value), 18)::INT AS e,
                CASE WHEN e < 0 THEN '0.' || repeat('0', -e - 1) || digits
-                    ELSE rtrim(left(digits, e + 1) || '.' || substr(digits, e + 2), '.') END AS plain
+                    ELSE rtrim(left(digits, e + 1) || '.' || substr(digits, e + 2), '.')
+               END AS plain
         FROM ({QUOTE_DIGITS}))
 """
 

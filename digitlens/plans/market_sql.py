@@ -29,8 +29,8 @@ MARKET_CUBE = f"""
 
 WORST_SERIES_BY_SECTOR = f"""
     SELECT sector, measure,
-           (row_number() OVER (PARTITION BY sector, measure ORDER BY round(mad, 9) DESC, symbol))::INT
-           AS place,
+           (row_number() OVER (
+               PARTITION BY sector, measure ORDER BY round(mad, 9) DESC, symbol))::INT AS place,
            symbol, n, mad
     FROM ({with_sector(first_digit_figures(QUOTE_VALUES, SERIES))})
     WHERE n >= 100 QUALIFY place <= 10
@@ -84,7 +84,8 @@ RENAMED_HISTORY_BANDS = f"""
     reached AS (
         SELECT symbol, symbol AS member FROM listings
         UNION SELECT symbol, b FROM reached JOIN links ON member = a),
-    families AS (SELECT symbol, min(member) AS family, count(*) AS members FROM reached GROUP BY ALL)
+    families AS (
+        SELECT symbol, min(member) AS family, count(*) AS members FROM reached GROUP BY ALL)
     SELECT family, members, n, mad, {BAND} AS band
     FROM ({first_digit_figures(_FAMILY_VOLUMES, "family, members")})
 """

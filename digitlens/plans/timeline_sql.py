@@ -61,11 +61,13 @@ DIGIT_CHANGEPOINT = f"""
         WINDOW rising AS (PARTITION BY symbol, digit ORDER BY date),
                falling AS (PARTITION BY symbol, digit ORDER BY date DESC))
     SELECT * FROM (
-        SELECT symbol, date AS change_date, n_before::BIGINT AS n_before, n_after::BIGINT AS n_after,
+        SELECT symbol, date AS change_date,
+               n_before::BIGINT AS n_before, n_after::BIGINT AS n_after,
                sum((earlier - n_before * pooled) ** 2 / (n_before * pooled)
                    + (later - n_after * pooled) ** 2 / (n_after * pooled)) AS chi_stat
         FROM sides WHERE n_before >= 50 AND n_after >= 50 AND pooled > 0 GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY round(chi_stat, 6) DESC, change_date) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol ORDER BY round(chi_stat, 6) DESC, change_date) = 1
 """
 
 DAILY_RETURNS = f"""
@@ -79,7 +81,8 @@ DAILY_RETURNS = f"""
 """
 
 DAILY_RETURN_CONFORMITY = f"""
-    SELECT symbol, n, flat_days, mad FROM ({first_digit_figures(DAILY_RETURNS, "symbol, flat_days")})
+    SELECT symbol, n, flat_days, mad
+    FROM ({first_digit_figures(DAILY_RETURNS, "symbol, flat_days")})
 """
 
 FIRST_VERSIONS = """
@@ -107,12 +110,14 @@ DIGIT_PERSISTENCE = f"""
                / count(*) OVER (PARTITION BY {SERIES}) AS own_share
         FROM ({values_of(QUOTES_UPSERT)})),
     habits AS (
-        SELECT {SERIES}, avg((first_digit = previous)::INT) AS repeat_share, avg(own_share) AS chance
+        SELECT {SERIES}, avg((first_digit = previous)::INT) AS repeat_share,
+               avg(own_share) AS chance
         FROM days GROUP BY ALL)
     SELECT *, {upper_tail("(chi_stat * effective_n / n)", "8")} AS p_value
     FROM (
         SELECT {SERIES}, n, chi_stat, repeat_share,
-               IF(chance = 1, 1, greatest((repeat_share - chance) / (1 - chance), 0)) AS persistence,
+               IF(chance = 1, 1, greatest((repeat_share - chance) / (1 - chance), 0))
+               AS persistence,
                greatest(n * (1 - persistence) / (1 + persistence), 1) AS effective_n
         FROM ({first_digit_figures("FROM days", SERIES)}) JOIN habits USING ({SERIES}))
 """

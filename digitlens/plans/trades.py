@@ -164,6 +164,7 @@ def last_two_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     endings = trades.selectExpr("*", f"int(shares % {_ENDINGS}) AS ending")
     unseen = f"({_ENDINGS} - count(*))"
+    favour = f"IF(ending > 0, observed * {_ENDINGS} - ending, NULL)"
     return (
         once_each(endings, "broker_id", "ending")
         .groupBy("broker_id", "ending")
@@ -175,9 +176,7 @@ def last_two_digits(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"(sum(surplus * surplus) + {unseen}) * n / {_ENDINGS} AS chi_stat"),
             F.expr(f"(sum(abs(surplus)) + {unseen}) / {_ENDINGS**2} AS mad"),
             F.expr("sum(IF(ending = 0, observed, 0)) / n AS round_share"),
-            F.expr(
-                f"max_by(ending, IF(ending > 0, observed * {_ENDINGS} - ending, NULL)) AS top_ending"
-            ),
+            F.expr(f"max_by(ending, {favour}) AS top_ending"),
         )
     )
 

@@ -46,7 +46,8 @@ DUPLICATE_AMOUNTS = f"""
     SELECT broker_id,
            (row_number() OVER (PARTITION BY broker_id ORDER BY occurrences DESC, amount DESC))::INT
            AS place,
-           amount, occurrences, occurrences / sum(occurrences) OVER (PARTITION BY broker_id) AS share
+           amount, occurrences,
+           occurrences / sum(occurrences) OVER (PARTITION BY broker_id) AS share
     FROM (
         SELECT broker_id, amount, count(*) AS occurrences
         FROM ({TRADE_AMOUNTS}) WHERE broker_id IS NOT NULL GROUP BY ALL)
@@ -76,7 +77,8 @@ SECOND_ORDER_DIGITS = f"""
 
 LAST_TWO_DIGITS = """
     SELECT broker_id, n, sum((observed - n / 100) ** 2 / (n / 100)) AS chi_stat,
-           avg(abs(observed / n - 0.01)) AS mad, max(observed / n) FILTER (ending = 0) AS round_share,
+           avg(abs(observed / n - 0.01)) AS mad,
+           max(observed / n) FILTER (ending = 0) AS round_share,
            first(ending::INT ORDER BY observed DESC, ending) FILTER (ending > 0 AND observed > 0)
            AS top_ending
     FROM (

@@ -58,8 +58,8 @@ def quote_validation(
 
     accepted = checked.where("reasons IN ('', 'repeated')").drop("copies", "reasons")
     Store(f"{folder}/accepted_quotes").replace(accepted)
-    faulty = checked.where("reasons <> ''").select("quote_id", "symbol", "date", "copies", "reasons")
-    quarantine = Store(f"{folder}/quarantined_quotes").publish(faulty)
+    findings = checked.select("quote_id", "symbol", "date", "copies", "reasons")
+    quarantine = Store(f"{folder}/quarantined_quotes").publish(findings.where("reasons <> ''"))
 
     per_rule = (f"count_if(find_in_set('{rule}', reasons) > 0) AS {rule}" for rule in QUOTE_RULES)
     log.info("quarantined quotes by reason: %s", quarantine.selectExpr(*per_rule).first().asDict())

@@ -29,7 +29,8 @@ WAREHOUSE_CELLS = """
 
 COLUMN_SCREENING = f"""
     SELECT * REPLACE (coalesce(n, 0) AS n, coalesce(grades, '-------') AS grades)
-    FROM (SELECT table_name, column_name, count(*) AS row_count FROM ({WAREHOUSE_CELLS}) GROUP BY ALL)
+    FROM (
+        SELECT table_name, column_name, count(*) AS row_count FROM ({WAREHOUSE_CELLS}) GROUP BY ALL)
     LEFT JOIN ({verdicts(values_of(WAREHOUSE_CELLS, ("cell",)), "table_name, column_name")})
     USING (table_name, column_name)
 """

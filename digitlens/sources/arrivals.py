@@ -14,7 +14,9 @@ def arrived_before(arrival: str, moment: dt.datetime) -> str:
     return f"{arrival} < TIMESTAMP_NTZ'{moment.isoformat()}'"
 
 
-def arrival_batches(table: DataFrame, arrival: str, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
+def arrival_batches(
+    table: DataFrame, arrival: str, count: int = DEFAULT_BATCHES
+) -> list[DataFrame]:
     """Split ``table`` into ``count`` equal spans of its timestamp column ``arrival``, in order.
 
     Every row is in exactly one batch, and one without a time is in the last. The same table is

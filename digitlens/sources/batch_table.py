@@ -55,7 +55,8 @@ class BatchTable:
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([p for p in self._parts() if p[:2] == (batch_id, _CHANGES)]).drop(BATCH_ID)
+        parts = [part for part in self._parts() if part[:2] == (batch_id, _CHANGES)]
+        return self._scan(parts).drop(BATCH_ID)
 
     def read(self) -> DataFrame:
         """The table after its last finished batch."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitlens.functions.text import parse_date, parse_number
@@ -46,6 +46,19 @@ def clean_bars(bars: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
     )
 
 
+def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files named ``<symbol>.csv`` under ``folder`` as a table of successful downloads."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS download_id",
+        f"regexp_replace({name}, '[.]csv$', '') AS symbol",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",
+        "string(NULL) AS error",
+        "value AS body",
+    )
+
+
 def download_lines(downloads: DataFrame) -> DataFrame:
     """One row for each data line of each successful download, with its fields parsed.
 

@@ -65,8 +65,8 @@ SESSION_TRADES = f"""
         SELECT *, max(IF(continues, NULL, traded_at))
                   OVER (PARTITION BY broker_id ORDER BY traded_at) AS first_trade
         FROM (
-            SELECT *, traded_at - INTERVAL 30 MINUTE
-                      <= lag(traded_at) OVER (PARTITION BY broker_id ORDER BY traded_at) AS continues
+            SELECT *, lag(traded_at) OVER (PARTITION BY broker_id ORDER BY traded_at)
+                      >= traded_at - INTERVAL 30 MINUTE AS continues
             FROM ({TRADE_AMOUNTS}) WHERE broker_id IS NOT NULL))
 """
 
@@ -94,11 +94,14 @@ _MONTHLY_VOLUMES = f"""
     SELECT *, date_trunc('month', date)::DATE AS month_start FROM ({with_sector(VOLUMES)})
 """
 
+_RECENT_VOLUMES = f"{_MONTHLY_VOLUMES} WHERE quote_year >= 2020"
+_BASELINE_VOLUMES = f"{_MONTHLY_VOLUMES} WHERE quote_year < 2020"
+
 STREAM_SECTOR_DRIFT = f"""
     SELECT sector, month_start, m.n, coalesce(b.n, 0) AS baseline_n,
            avg(abs(m.share - b.share)) AS drift
-    FROM ({first_digit_bins(f"{_MONTHLY_VOLUMES} WHERE quote_year >= 2020", "sector, month_start")}) m
-    LEFT JOIN ({first_digit_bins(f"{_MONTHLY_VOLUMES} WHERE quote_year < 2020", "sector")}) b
+    FROM ({first_digit_bins(_RECENT_VOLUMES, "sector, month_start")}) m
+    LEFT JOIN ({first_digit_bins(_BASELINE_VOLUMES, "sector")}) b
     USING (sector, digit)
     GROUP BY ALL
 """

@@ -49,7 +49,7 @@ class RunningTests(StreamJob):
 
 
 class RunningVerdicts(RunningTests):
-    """The verdict on every series of quotes. A redelivery is ignored; a correction is a new value."""
+    """The verdict on every series of quotes. Redeliveries are ignored; corrections count."""
 
     arrival = "fetched_at"
     columns = ("quote_id", "symbol", *QUOTE_MEASURES)

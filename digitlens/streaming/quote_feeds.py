@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from digitlens.dimensions import D1
 from digitlens.functions.statistics import CHI_SQUARE_1_PER_MILLE
 from digitlens.functions.tally import TALLY, Tally
+from digitlens.operators.joins import Lookup
 from digitlens.operators.ordered import Running, SortedRanges
 from digitlens.plans.ingest import corrupt_lines, downloads_of, watched_symbols
 from digitlens.plans.inputs import (
@@ -65,61 +66,76 @@ class DownloadIngest(StreamJob):
 class BlockAlarms(StreamJob):
     """Cuts each symbol's volumes into blocks as they arrive, and tests every finished block.
 
-    Batches must come in the order of ``fetched_at`` and ``quote_id``. A symbol's stored row holds
-    its totals and the tally of its unfinished block. A batch is numbered by sorted ranges, so a
-    symbol that fills much of it is still spread over all tasks.
+    A symbol's stored row holds its totals, the tally of its unfinished block and the last quote it
+    has seen. Batches must come in the order of ``fetched_at`` and ``quote_id``, so any quote up to
+    that one is a redelivery, and no ids need to be remembered. A batch is numbered by sorted
+    ranges, so a symbol that fills much of it is still spread over all tasks.
     """
 
     arrival = "fetched_at"
     columns = ("quote_id", "symbol", *QUOTE_MEASURES)
 
+    _VERSION = f"struct({', '.join(VERSION_ORDER)})"
+
     def __init__(self, spark: SparkSession, folder: str, block_size: int = 100):
         super().__init__(spark, folder)
         self.block_size = block_size
         self.symbols = KeyedTable(spark, f"{folder}/symbols", ["symbol"])
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        values = volume_digits(stream).selectExpr("symbol", *VERSION_ORDER, "d1", "1L AS weight")
-        return values.dropDuplicates(["quote_id"])
+        return volume_digits(stream).select("symbol", *VERSION_ORDER, "d1")
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        values, earlier = materialize(batch), None
+        values = batch.distinct().selectExpr("*", "1L AS weight")
         if self.symbols.batch_ids():
-            earlier = materialize(self.symbols.read(matching=values.select("symbol")))
-            # Without a time, the digits of the unfinished block sort before all new values.
-            digits = ", ".join(f"{digit}, {count}" for digit, count in zip(D1.digits, TALLY.counts))
-            waiting = earlier.selectExpr("symbol", f"stack(9, {digits}) AS (d1, weight)")
-            values = values.unionByName(waiting.where("weight > 0"), allowMissingColumns=True)
-
-        blocks = self._tested_blocks(values)
-        if earlier is not None:
+            earlier = materialize(self.symbols.read(matching=batch.select("symbol")))
+            blocks = self._tested_blocks(self._continued(values, earlier))
             blocks = blocks.unionByName(earlier.selectExpr("*", "-1L AS block"))
-        first_alarm = "min_by(first_alarm_id, IF(alarms > 0, block, NULL)) AS first_alarm_id"
-        totals = ("sum(blocks) AS blocks", "sum(alarms) AS alarms", first_alarm)
-        self.symbols.commit(batch_id, blocks.groupBy("symbol").agg(*map(F.expr, totals), *TALLY.pool()))
-        return True
+        else:
+            blocks = self._tested_blocks(values)
+        waiting = (f"sum(IF(block >= 0 AND blocks = 0, {c}, 0)) AS {c}" for c in TALLY.columns)
+        totals = blocks.groupBy("symbol").agg(
+            F.expr("sum(blocks) AS blocks"),
+            F.expr("sum(alarms) AS alarms"),
+            F.expr("min_by(first_alarm_id, IF(alarms > 0, block, NULL)) AS first_alarm_id"),
+            F.expr("max(last_seen) AS last_seen"),
+            *map(F.expr, waiting),
+        )
+        return self.symbols.commit(batch_id, totals)
+
+    def _continued(self, values: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The unseen values, and the unfinished blocks' digits, which have no time and so lead."""
+        unseen = (
+            Lookup(earlier.select("symbol", "last_seen"), ["symbol"])
+            .join(values, ["quote_id"], "left")
+            .where(f"last_seen IS NULL OR {self._VERSION} > last_seen")
+            .drop("last_seen")
+        )
+        digits = ", ".join(f"{digit}, {count}" for digit, count in zip(D1.digits, TALLY.counts))
+        waiting = earlier.selectExpr("symbol", f"stack(9, {digits}) AS (d1, weight)")
+        return unseen.unionByName(waiting.where("weight > 0"), allowMissingColumns=True)
 
     def _tested_blocks(self, values: DataFrame) -> DataFrame:
         """One row for each block, in the shape of a symbol's stored row."""
         ranges = SortedRanges.cut(values, ["symbol"], [*VERSION_ORDER, "d1"])
-        finished = f"(n = {self.block_size})"
+        last = (F.expr(f"max_by({column}, place) AS {column}") for column in VERSION_ORDER)
+        finished = f"n = {self.block_size}"
         return (
             ranges.with_running({"place": Running("sum", "weight")})
             .rows.groupBy("symbol", F.expr(f"place div {self.block_size} AS block"))
-            .agg(*TALLY.count(weight="weight"), F.expr("max_by(quote_id, place) AS last_id"))
+            .agg(*TALLY.count(weight="weight"), *last)
             .withColumn("chi_stat", TALLY.chi_square())
             .selectExpr(
-                "symbol",
-                "block",
+                *("symbol", "block", *TALLY.columns),
                 f"bigint({finished}) AS blocks",
                 f"bigint({finished} AND chi_stat > {CHI_SQUARE_1_PER_MILLE}) AS alarms",
-                "last_id AS first_alarm_id",
-                *(f"IF({finished}, 0, {count}) AS {count}" for count in TALLY.columns),
+                "quote_id AS first_alarm_id",
+                f"{self._VERSION} AS last_seen",
             )
         )
 
     def result(self) -> DataFrame:
-        return self.symbols.read().where("blocks > 0").drop(*TALLY.columns)
+        return self.symbols.read().where("blocks > 0").drop("last_seen", *TALLY.columns)
 
 
 class SectorDrift(StreamJob):

@@ -19,6 +19,16 @@ def test_verdicts_on_a_csv_file(tmp_path, capsys):
     assert "north net amount" in written and "Severe nonconformity" in written
 
 
+def test_analysis_of_a_folder_of_history_files(spark, tmp_path):
+    symbols = ["A+B C%", "BRK.B", "^IDX"]
+    (tmp_path / "landed").mkdir()
+    for symbol in [*symbols, "UNASKED"]:
+        (tmp_path / "landed" / f"{symbol}.csv").write_text("Date,\r\n2020-01-02,1,1,1,7,1,0\r\n")
+    assert main(["analyse", f"{tmp_path}/landed", f"{tmp_path}/out", "--symbols", *symbols]) == 0
+    results = spark.read.json(f"{tmp_path}/out/results")
+    assert sorted(row.symbol for row in results.collect()) == symbols
+
+
 def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path):
     options = ["--places", "1", "--output-dir", str(tmp_path)]
     assert main(["run", "worst_series_by_sector", tiny_dir, *options]) == 0
