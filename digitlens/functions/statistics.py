@@ -60,6 +60,18 @@ def chance_mad(n: str = "n", dimension: str = "dimension") -> Column:
     return F.try_divide(per_dimension(of_one_value, dimension), F.sqrt(n))
 
 
+def slipped_decades(level: str, before: str, after: str) -> Column:
+    """By how many powers of ten a value is in the wrong unit, or null if it seems right.
+
+    The arguments are decimal logarithms. A slip stands out from the values ``before`` and ``after``
+    it alike, by a factor within about 12% of 100 or 1,000.
+    """
+    decades = f"rint({level} - {before})"
+    misses = ", ".join(f"abs({level} - {side} - {decades})" for side in (before, after))
+    slipped = f"{after} IS NOT NULL AND abs({decades}) IN (2, 3) AND greatest({misses}) < 0.05"
+    return F.expr(f"IF({slipped}, {decades}, NULL)")
+
+
 def maximizer(slope: Callable[[str], str], low: float, high: float) -> Column:
     """For each row, where a function with one peak is greatest between ``low`` and ``high``.
 

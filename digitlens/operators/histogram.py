@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import DIMENSIONS, Dimension
+from digitlens.dimensions import D1, DIMENSIONS, FIRST_DIGIT_DIMENSIONS, Dimension
 from digitlens.functions.digits import dimension_digit_sql
 from digitlens.functions.laws import bin_label, bin_place, expected_probability, per_dimension
 from digitlens.functions.literals import array_of, quoted
@@ -36,6 +36,9 @@ def count_signatures(
     weight: str = "1",
 ) -> DataFrame:
     """How often each signature is ``observed`` in each series. Such counts can be added up."""
+    if D1 in dimensions and set(dimensions) <= set(FIRST_DIGIT_DIMENSIONS):
+        # Later digits would only multiply the signatures.
+        readings = readings.withColumn("prefix", F.expr(dimension_digit_sql(D1)))
     grouped = readings.groupBy(*keys, *signature_columns(dimensions))
     return grouped.agg(F.expr(f"sum({weight}) AS observed"))
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitlens.dimensions import D1
+from digitlens.functions.literals import array_of, quoted
 from digitlens.functions.tally import TALLY
 from digitlens.sources.folders import materialize
 
@@ -72,7 +74,7 @@ class SortedRanges:
 
     def with_running(self, figures: Mapping[str, Running]) -> SortedRanges:
         """Add a column for each of ``figures``."""
-        within = Window.partitionBy("_range", *self.keys).orderBy(*self.order)
+        within = Window.partitionBy(*self.keys, "_range").orderBy(*self.order)
         local = self.ranged.repartitionById(self.range_count, "_range").withColumns(
             {
                 name: F.expr(f"{each.aggregate}({each.of})").over(within.rowsBetween(*each.frame))
@@ -107,6 +109,17 @@ class SortedRanges:
         return spread.where("_ranges > 1")
 
 
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all ``rows`` from 0 in ``order``: each range counts on from the sizes before it."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Such an id holds the partition's number above its lower 33 bits, and the row's within them.
+    numbered = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    range_id, within = f"int({name} div {2**33})", f"{name} % {2**33}"
+    sizes = dict(numbered.groupBy(F.expr(range_id)).count().collect())
+    starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
+    return numbered.withColumn(name, F.expr(f"get({array_of(starts)}, {range_id}) + {within}"))
+
+
 def sliding_tallies(
     rows: DataFrame,
     keys: Sequence[str],
@@ -116,23 +129,24 @@ def sliding_tallies(
 ) -> DataFrame:
     """Each row that ends a full window of ``width`` rows, with the ``TALLY`` of their ``d1``.
 
-    A group is worked on in blocks, each of which also gets a copy of the last rows of the block
-    before. The counts are running sums of the digit that enters less the digit that leaves, so
-    the cost of a row does not depend on ``width``.
+    The sorted rows are worked on in blocks, each of which also gets a copy of the last rows of the
+    block before. The counts are running sums of the digit that enters less the digit that leaves,
+    so the cost of a row does not depend on ``width``.
     """
     block_size = max(block_size, width)
-    numbered = SortedRanges.cut(rows, keys, order).with_running({"_place": Running("sum", "1")})
     blocks = f"sequence(_place div {block_size}, (_place + {width - 1}) div {block_size})"
-    window = f"PARTITION BY {', '.join(keys)}, _block ORDER BY _place"
+    window = f"PARTITION BY {', '.join(['_block', *map(quoted, keys)])} ORDER BY _place"
     counts = (
         f"sum(int(d1 = {digit}) - int(_leaving = {digit}))"
         f" OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}"
         for digit, name in zip(D1.digits, TALLY.counts)
     )
     return (
-        numbered.rows.selectExpr("*", f"explode({blocks}) AS _block")
+        with_position(rows, [*keys, *order], "_place")
+        .selectExpr("*", f"explode({blocks}) AS _block")
         .selectExpr("*", f"lag(d1, {width}, 0) OVER ({window}) AS _leaving")
-        .selectExpr("*", f"bigint({width}) AS n", *counts)
-        .where(f"_block = _place div {block_size} AND _place >= {width - 1}")
-        .drop("_place", "_block", "_leaving")
+        .selectExpr("*", *counts)
+        .withColumn("n", F.expr(" + ".join(TALLY.counts)))
+        .where(f"_block = _place div {block_size} AND n = {width}")
+        .select(*rows.columns, *TALLY.columns)
     )

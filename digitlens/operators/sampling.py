@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digitlens.functions.literals import quoted
@@ -22,13 +22,15 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     shortest times are made: while ``c`` of them wait, the next finishes ``c`` times as fast as one.
     """
     content = ", ".join(map(quoted, rows.columns))
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, {content}, _turn), 12) + 0.5D) / {2**52}"
-    turns = (
-        rows.groupBy(*rows.columns)
-        .agg(F.expr("count(*) AS _copies"))
-        .selectExpr("*", f"explode(sequence(0L, least(_copies, {size}) - 1)) AS _turn")
-    )
-    in_turn = Window.partitionBy(*rows.columns).orderBy("_turn")
-    waited = F.expr(f"sum(-ln({uniform}) / (_copies - _turn))").over(in_turn)
-    drawn = top_per_group(turns.withColumn("_time", waited), keys, ["_time"], size)
-    return drawn.select(*rows.columns)
+
+    def wait(turn: str) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {content}, {turn}), 12) + 0.5D) / {2**52}"
+        return f"-ln({uniform}) / (_copies - {turn})"
+
+    last_turn = f"least(_copies, {size}) - 1"
+    times = f"""IF({last_turn} = 0, array({wait("0L")}),
+        aggregate(sequence(1L, {last_turn}), array({wait("0L")}),
+                  (_times, _turn) -> array_append(_times, _times[_turn - 1] + {wait("_turn")})))"""
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    timed = counted.selectExpr("*", f"explode({times}) AS _time")
+    return top_per_group(timed, keys, ["_time"], size).select(*rows.columns)

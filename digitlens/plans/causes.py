@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from digitlens.functions.grades import ACCEPTABLE_BELOW, NONCONFORMING, severity, verdict
 from digitlens.functions.literals import literal
+from digitlens.functions.statistics import slipped_decades
 from digitlens.operators.conformity import series_grades
 from digitlens.operators.series import with_signature
 from digitlens.plans.inputs import SERIES, quote_tests, quote_values, with_listing
@@ -87,8 +88,7 @@ def series_evidence(quotes: DataFrame) -> DataFrame:
     """Describe how each series of quotes moves, from one summary row for each of its days.
 
     ``log_spread`` is the standard deviation of the decimal logarithms and ``creep_share`` the
-    share of days within about 25% of the day before. A slip is a day that stands out from both its
-    neighbours by a factor near 100 or 1,000.
+    share of days within about 25% of the day before.
     """
     days = (
         with_signature(quote_values(quotes, ["symbol", "date"]))
@@ -104,21 +104,16 @@ def series_evidence(quotes: DataFrame) -> DataFrame:
     )
     by_date = Window.partitionBy(*SERIES).orderBy("date")
     steps = days.withColumns(
-        {
-            "rise": F.col("level") - F.lag("level").over(by_date),
-            "fall": F.col("level") - F.lead("level").over(by_date),
-        }
+        {"before": F.lag("level").over(by_date), "after": F.lead("level").over(by_date)}
     )
-    slipped = """rint(abs(rise)) IN (2, 3)
-        AND greatest(abs(rise - rint(rise)), abs(fall - rint(rise))) < 0.05"""
     variance = "sum(squares) / sum(n) - pow(sum(levels) / sum(n), 2)"
     return steps.groupBy(*SERIES).agg(
         F.expr("count(*) AS days"),
         F.expr(f"sqrt(greatest({variance}, 0)) AS log_spread"),
-        F.expr("coalesce(avg(int(abs(rise) < 0.1)), 0) AS creep_share"),
-        F.expr("coalesce(avg(int(rise = 0)), 0) AS stale_share"),
+        F.expr("coalesce(avg(int(abs(level - before) < 0.1)), 0) AS creep_share"),
+        F.expr("coalesce(avg(int(level = before)), 0) AS stale_share"),
         F.expr("sum(round_values) / sum(n) AS round_share"),
-        F.expr(f"count_if({slipped}) AS slip_days"),
+        F.count(slipped_decades("level", "before", "after")).alias("slip_days"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,10 +160,16 @@ class YearlyVerdicts:
         self.spark = spark
         self.path = path
         self._finished = Folder(spark, f"{path}/_finished")
+        self._reopened = Folder(spark, f"{path}/_reopened")
 
     def finished_years(self) -> list[int]:
-        """The years whose folders are complete."""
-        return sorted(map(int, self._finished.names()))
+        """The years whose folders are complete, and that have not been reopened since."""
+        standing = set(self._finished.names()).difference(self._reopened.names())
+        return sorted(map(self._year_of, standing))
+
+    @staticmethod
+    def _year_of(marker: str) -> int:
+        return int(marker.rpartition("-")[0])
 
     def backfill(
         self, quotes: DataFrame, years_per_step: int = 16, redo: Collection[int] = ()
@@ -172,9 +179,13 @@ class YearlyVerdicts:
         A step scans the quotes once for several years, replaces those years' folders and then
         records them as finished, so a stop costs one step at most.
         """
+        for marker in self._finished.names():
+            if self._year_of(marker) in redo:
+                self._reopened.mark(marker)
         dated = with_quote_year(quotes.where(has_valid_close()))
         years = {row.quote_year for row in dated.select("quote_year").distinct().collect()}
-        pending = sorted(years.difference(self.finished_years()).union(redo))
+        years.update(map(self._year_of, self._reopened.names()))
+        pending = sorted(years.difference(self.finished_years()))
         for start in range(0, len(pending), years_per_step):
             self._grade_years(dated, pending[start : start + years_per_step])
         return pending
@@ -192,7 +203,7 @@ class YearlyVerdicts:
         writer = graded.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="quote_year")
         for year in years:
-            self._finished.mark(str(year))
+            self._finished.mark(f"{year}-{uuid.uuid4().hex}")
         log.info("finished the years %s in %s", years, self.path)
 
     def read(self) -> DataFrame:

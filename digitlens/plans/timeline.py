@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digitlens.functions.digits import is_usable
-from digitlens.functions.statistics import CHI_SQUARE_5_PERCENT, chi_square_tail
+from digitlens.functions.statistics import CHI_SQUARE_5_PERCENT, chi_square_tail, slipped_decades
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.conformity import with_band
 from digitlens.operators.ordered import sliding_tallies
@@ -181,6 +181,25 @@ def digit_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unit_slip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current closes that seem to be in the wrong unit, each with a ``likely_close``.
+
+    Such a close differs from those of the days on both sides by about the same ``factor``, of 100
+    or 1,000 either way. It keeps its decimal digits, so the decimal tests cannot find it.
+    """
+    days = current_quotes(read_table(spark, data_dir, "quotes")).where(is_usable("close"))
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    return (
+        days.withColumn("level", F.log10("close"))
+        .withColumns(
+            {"before": F.lag("level").over(by_date), "after": F.lead("level").over(by_date)}
+        )
+        .withColumn("factor", F.pow(10.0, slipped_decades("level", "before", "after")))
+        .where("factor IS NOT NULL")
+        .selectExpr("quote_id", "symbol", "date", "close", "factor", "close / factor likely_close")
+    )
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how corrections change each series, by comparing first and latest versions.
 
@@ -224,5 +243,6 @@ JOBS = (
     digit_changepoint,
     daily_return_conformity,
     digit_persistence,
+    unit_slip_quotes,
     revision_impact,
 )

@@ -121,3 +121,13 @@ DIGIT_PERSISTENCE = f"""
                greatest(n * (1 - persistence) / (1 + persistence), 1) AS effective_n
         FROM ({first_digit_figures("FROM days", SERIES)}) JOIN habits USING ({SERIES}))
 """
+
+UNIT_SLIP_QUOTES = f"""
+    SELECT quote_id, symbol, date, close, factor, close / factor AS likely_close
+    FROM (
+        SELECT *, lag(close) OVER days AS earlier, lead(close) OVER days AS later
+        FROM ({CURRENT_QUOTES}) WHERE close > 0 AND isfinite(close)
+        WINDOW days AS (PARTITION BY symbol ORDER BY date)),
+        unnest([1e-3, 1e-2, 1e2, 1e3]) t(factor)
+    WHERE abs(log10(likely_close / earlier)) < 0.05 AND abs(log10(likely_close / later)) < 0.05
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,32 @@ def suspect_trades(
     return once_each(suspects, "broker_id", "amount", "d12", "z")
 
 
+def limit_bunching(spark: SparkSession, data_dir: str, z_above: float = 3.0) -> DataFrame:
+    """Find brokers whose amounts crowd just under a round limit, as if to stay clear of it.
+
+    The limits are 1 and 5 times each power of ten. The trades within a tenth ``below`` a limit are
+    set against those within a tenth ``above`` it; the limit itself is merely a round amount. Under
+    the law 52.5% of them are below, whatever the broker's usual size of trade.
+    """
+    trades = read_table(spark, data_dir, "trades").where(_BROKERED)
+    decade = "int(floor(log10(amount) + 0.1))"
+    nearest = f"IF(log10(amount) - {decade} < 0.4, '1e', '5e') || {decade}"
+    near = with_pinned(trades, {"round_limit": F.expr(nearest).cast("decimal(25,4)")}).where(
+        "10 * amount BETWEEN 9 * round_limit AND 11 * round_limit AND amount <> round_limit"
+    )
+    natural = literal(math.log(10 / 9) / math.log(11 / 9))
+    return (
+        once_each(near, "broker_id", "round_limit", "amount")
+        .groupBy("broker_id", "round_limit")
+        .agg(
+            F.expr("count_if(amount < round_limit) AS below"),
+            F.expr("count_if(amount > round_limit) AS above"),
+        )
+        .withColumn("z", z_score("below", "(below + above)", natural))
+        .where(f"z > {literal(z_above)}")
+    )
+
+
 def duplicate_amounts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List each broker's most often repeated amounts, the usual cause of a digit spike."""
     brokered = read_table(spark, data_dir, "trades").where(_BROKERED)
@@ -185,6 +213,7 @@ JOBS = (
     broker_verdicts,
     suspicious_slices,
     suspect_trades,
+    limit_bunching,
     duplicate_amounts,
     summation_shares,
     second_order_digits,

@@ -87,3 +87,17 @@ LAST_TWO_DIGITS = """
         WHERE broker_id IS NOT NULL AND shares >= 100 GROUP BY ALL)
     GROUP BY ALL
 """
+
+LIMIT_BUNCHING = f"""
+    WITH limits AS (
+        SELECT (leading_digit || 'e' || decade)::DECIMAL(25, 4) AS round_limit
+        FROM unnest([1, 5]) d(leading_digit), range(-4, 21) e(decade)),
+    sides AS (
+        SELECT broker_id, round_limit, ln(1 / 0.9) / ln(1.1 / 0.9) AS p,
+               count(*) FILTER (amount < round_limit) AS below,
+               count(*) FILTER (amount > round_limit) AS above
+        FROM ({TRADE_AMOUNTS}) JOIN limits ON abs(amount - round_limit) * 10 <= round_limit
+        WHERE broker_id IS NOT NULL AND amount <> round_limit GROUP BY broker_id, round_limit)
+    SELECT * EXCLUDE (p), (below - (below + above) * p) / sqrt((below + above) * p * (1 - p)) AS z
+    FROM sides WHERE z > 3
+"""

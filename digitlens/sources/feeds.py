@@ -48,9 +48,9 @@ def clean_bars(bars: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
 
 def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files named ``<symbol>.csv`` under ``folder`` as a table of successful downloads."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return files.selectExpr(
+    return reader.text(folder, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS download_id",
         f"regexp_replace({name}, '[.]csv$', '') AS symbol",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at",

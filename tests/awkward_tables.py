@@ -23,6 +23,7 @@ ODD_MADS = ["0", "0.007", "0.015", "0.0100", "5e-04", " 0.0081 ", "-0.002", "NaN
 ODD_MADS += [None, "0,0071", "1.2%", "Infinity", "1e999", ".5", "0.002d", "0.002\n", "+0.00051"]
 ODD_LABELS = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', "成交量", "back\\slash\\", "#hash"]
 ODD_LABELS += ["two\nlines", "two\r\nlines", "cr\rhere", "null", '""', "tab\t"]
+ODD_BODIES = [None, "", "<html>"]
 ODD_LINES = [
     "",
     " ",
@@ -54,7 +55,7 @@ def _quotes(rng):
         fetched_at = dt.datetime.combine(date + dt.timedelta(delay), dt.time(rng.choice([0, 22])))
         high, low = (_sometimes(rng, 0.1, ODD_DOUBLES, close) for _ in range(2))
         bar = {"date": date, "high": high, "low": low, "close": close, "volume": volume}
-        rows.append({"quote_id": 2**40 - len(rows), "symbol": symbol, "fetched_at": fetched_at, **bar})
+        rows.append(dict(bar, quote_id=2**40 - len(rows), symbol=symbol, fetched_at=fetched_at))
 
     for symbol in SYMBOLS:
         start = dt.date(rng.choice([1999, 2014, 2019]), 8, 20)
@@ -67,6 +68,8 @@ def _quotes(rng):
                     volume = rng.randrange(5000, 9999)
                 bar = (_sometimes(rng, 0.06, ODD_DOUBLES, float(v)) for v in (close, volume))
                 add(symbol, start + dt.timedelta(day), *bar)
+    for day, close in enumerate([12.5, 1260.0, 12.7, 0.0128, 12.9, 1300.0], start=1):
+        add("SLIPS", dt.date(2021, 3, day), close, 100.0)
     add("ONCE", dt.date(2025, 12, 24), 3.0, None)
     add("NEVER", dt.date(2025, 12, 1), math.nan, 100.0)
     add("ENDLESS", dt.date(2020, 1, 1), math.inf, 100.0)
@@ -80,11 +83,12 @@ def _listings(rng):
     successors = {"ACME": "acme", "acme": "ACME ", "ACME ": "acme", "FLAT": "FLAT", "FAKE": "STRAY"}
     successors |= {f"CHAIN{link}": f"CHAIN{link + 1}" for link in range(20)}
     successors |= {"CHAIN20": "～", "😀": "CHAIN7", "UNQUOTED": "STRAY"}
+    sectors = ["energy", "energy", "mining ", None]
     return [
         {
             "symbol": symbol,
             "exchange": rng.choice(["NORTH", "SOUTH", None, "unknown"]),
-            "sector": "alone" if symbol == "Ünï" else rng.choice(["energy", "energy", "mining ", None]),
+            "sector": "alone" if symbol == "Ünï" else rng.choice(sectors),
             "currency": rng.choice(["AAA", "AAA", "BBB", "CCC", None]),
             "watched": {"acme": False, "FLAT": None}.get(symbol, True),
             "successor": successors.get(symbol),
@@ -107,7 +111,7 @@ def _downloads(rng):
             "symbol": symbol,
             "fetched_at": dt.datetime(2025, 1, rng.randint(1, 4)),
             "error": _sometimes(rng, 1 if symbol == "ACME" else 0.3, ["", f"no\n{number}"], None),
-            "body": _sometimes(rng, 0.2, [None, "", "<html>"], rng.choice(["\n", "\r\n"]).join(lines)),
+            "body": _sometimes(rng, 0.2, ODD_BODIES, rng.choice(["\n", "\r\n"]).join(lines)),
         }
 
 

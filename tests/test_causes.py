@@ -10,7 +10,7 @@ from tests.support import write_table
 
 def test_planted_causes_are_named(spark, tmp_path):
     rng = np.random.default_rng(8)
-    days = 1500
+    start, days = dt.date(2015, 1, 1), 1500
     natural = (10 ** rng.uniform(3, 9, days)).round()
     steady = rng.uniform(50_000, 52_000, days).round()
     planted = {
@@ -22,7 +22,7 @@ def test_planted_causes_are_named(spark, tmp_path):
         "made_up_figures": (rng.uniform(4, 10, days) * 10.0 ** rng.integers(3, 7, days)).round(),
     }
     quotes = [
-        {"symbol": symbol, "date": dt.date.fromordinal(735_000 + day), "close": 1.0, "volume": value}
+        {"symbol": symbol, "date": start + dt.timedelta(day), "close": 1.0, "volume": value}
         for symbol, values in {**planted, "sound": natural}.items()
         for day, value in enumerate(map(float, values))
     ]

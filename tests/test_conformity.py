@@ -77,7 +77,7 @@ def test_a_whole_table_can_be_one_series(spark):
 
 
 def test_figures_stay_precise_for_trillions_of_values(spark):
-    counts = [round(3e12 * p) + 100_000 * (digit - 5) for digit, p in enumerate(D1.probabilities, 1)]
+    counts = [round(3e12 * p) + 10**5 * (digit - 5) for digit, p in enumerate(D1.probabilities, 1)]
     rows = [("d1", digit, count) for digit, count in enumerate(counts, 1)]
     histogram = frame(spark, "dimension string, digit int, observed bigint", rows)
     n = sum(counts)

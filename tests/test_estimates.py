@@ -81,6 +81,19 @@ def test_distinct_digit_strings_are_within_five_percent(spark, any_dir):
     )
 
 
+def test_repeated_rows_do_not_move_a_distinct_estimate(spark, tmp_path):
+    quotes = spark.range(1, 200_001).selectExpr(
+        "make_date(2020 + id % 2, 1, 1) AS date", "double(id) AS close"
+    )
+    found = []
+    for name, table in {"once": quotes, "twice": quotes.union(quotes).repartition(5)}.items():
+        table.write.parquet(f"{tmp_path}/{name}/quotes.parquet")
+        estimated = estimates.approx_distinct_digit_strings(spark, f"{tmp_path}/{name}")
+        found.append(tuples(estimated.select("quote_year", "distinct_estimate")))
+    assert found[0] == found[1]
+    assert dict(found[0]) == pytest.approx({2020: 100_000, 2021: 100_000, None: 200_000}, rel=0.05)
+
+
 def test_frequent_digit_strings_are_all_found(spark, any_dir):
     found = {row[:3]: row[3] for row in estimates.frequent_digit_strings(spark, any_dir).collect()}
     assert found

@@ -34,7 +34,8 @@ def test_running_figures_equal_plain_windows(skewed, as_if_large):
         "highest": Running("max", "d1 * id"),
         "size": Running("sum", "1", whole_group=True),
     }
-    earlier = "OVER (PARTITION BY key ORDER BY -id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = """OVER (PARTITION BY key ORDER BY id DESC
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     plain = skewed.selectExpr(
         "*",
         f"coalesce(sum(d1) {earlier}, 0) AS total",
@@ -106,7 +107,8 @@ def test_chain_roots_equal_a_walk_along_the_links(spark):
 
 def test_nearest_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(3)
-    vectors = np.vstack([rng.dirichlet(np.ones(9), 800), np.tile(np.eye(9)[0], (400, 1)), [[9] * 9]])
+    copies, outlier = np.tile(np.eye(9)[0], (400, 1)), np.full(9, 9)
+    vectors = np.vstack([rng.dirichlet(np.ones(9), 800), copies, outlier])
     rows = [(str(place), vector.tolist()) for place, vector in enumerate(vectors)]
     found = nearest_neighbours(frame(spark, "id string, vector array<double>", rows), cell_size=40)
     distances = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
@@ -122,7 +124,8 @@ def test_nearest_neighbours_equal_brute_force(spark):
 @pytest.mark.parametrize(("count", "pairs"), [(0, 0), (1, 0), (2, 2)])
 def test_a_neighbour_needs_two_points(spark, count, pairs):
     rows = [(str(place), [float(place)]) for place in range(count)]
-    assert nearest_neighbours(frame(spark, "id string, vector array<double>", rows)).count() == pairs
+    points = frame(spark, "id string, vector array<double>", rows)
+    assert nearest_neighbours(points).count() == pairs
 
 
 def test_samples_give_every_row_the_same_chance_even_among_copies(spark):

@@ -115,7 +115,10 @@ def test_a_backfill_skips_finished_years_and_redoes_only_those_asked(spark, tmp_
     assert tuples(yearly.read().select("quote_year", "n")) == [(2020, 1), (2021, 1), (2022, 1)]
 
     revised = quotes.union(quotes).where("year(date) <> 2022")
-    assert yearly.backfill(revised, redo=[2021, 2022]) == [2021, 2022]
+    with stop_before_commit(1):
+        yearly.backfill(revised, redo=[2021, 2022])
+    assert yearly.finished_years() == [2020]
+    assert yearly.backfill(revised) == [2021, 2022]
     assert tuples(yearly.read().select("quote_year", "n")) == [(2020, 1), (2021, 2)]
     assert files(2020) == untouched
 

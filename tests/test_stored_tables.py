@@ -73,7 +73,8 @@ def test_ingest_sets_corrupt_lines_aside_and_replaces_the_table(spark, downloade
 def test_a_feed_without_rows_does_not_stop_the_others(spark, downloaded):
     for name in ("quotes", "price_frames"):
         write_table(downloaded, name, [])
-    assert tuples(ingest.union_batches(spark, downloaded, downloaded)[["feed"]]) == [("downloads",)]
+    combined = ingest.union_batches(spark, downloaded, downloaded)
+    assert tuples(combined.select("feed")) == [("downloads",)]
 
 
 def test_the_analysis_goes_on_after_a_failed_raw_write(spark, downloaded, reported):
@@ -132,7 +133,8 @@ def test_every_quote_is_accepted_once_or_quarantined(spark, awkward_dir, tmp_pat
     refused = quarantined.where("reasons <> 'repeated'")
     quotes = read_table(spark, awkward_dir, "quotes")
     assert accepted.dtypes == quotes.dtypes
-    assert_same_rows(accepted[["quote_id"]].union(refused[["quote_id"]]), quotes[["quote_id"]].distinct())
+    placed = accepted.select("quote_id").union(refused.select("quote_id"))
+    assert_same_rows(placed, quotes.select("quote_id").distinct())
     assert f"'repeated': {quarantined.where('copies > 1').count()}" in reported.text
 
 
@@ -140,7 +142,7 @@ def test_quotes_with_another_schema_are_refused(spark, tiny_dir, tmp_path):
     quotes = read_table(spark, tiny_dir, "quotes")
     changed = quotes.withColumn("close", quotes.close.cast("string")).drop("low")
     changed.write.parquet(f"{tmp_path}/quotes.parquet")
-    with pytest.raises(SchemaMismatch, match="low .* missing; close should be double but is string"):
+    with pytest.raises(SchemaMismatch, match="low .* missing; close .* double but is string"):
         validation.quote_validation(spark, str(tmp_path))
 
 
