@@ -19,10 +19,6 @@ from digitlens.functions.digits import dimension_digit_sql
 from digitlens.functions.laws import bin_label, bin_place, expected_probability, per_dimension
 from digitlens.functions.literals import array_of, quoted
 
-# While counting, a dimension and a digit share one integer. The last slot is for "no digit".
-_SLOTS = 1024
-_NO_DIGIT = _SLOTS - 1
-
 
 def signature_columns(dimensions: Sequence[Dimension] = DIMENSIONS) -> list[str]:
     """The parts of the signature that ``dimensions`` depend on."""
@@ -53,20 +49,16 @@ def deal_to_dimensions(
     """
     names = [quoted(key) for key in keys]
     bins = ", ".join(
-        f"{place * _SLOTS} + coalesce({dimension_digit_sql(each)}, {_NO_DIGIT})"
+        f"struct({place} AS place, {dimension_digit_sql(each)} AS digit)"
         for place, each in enumerate(dimensions)
     )
+    dimension = f"get({array_of(each.id for each in dimensions)}, bin.place) AS dimension"
     return (
         signatures.repartition(*keys)
         .selectExpr(*names, f"stack({len(dimensions)}, {bins}) AS bin", "observed")
         .groupBy(*keys, "bin")
         .agg(F.expr("sum(observed) AS observed"))
-        .selectExpr(
-            *names,
-            f"get({array_of(each.id for each in dimensions)}, int(bin div {_SLOTS})) AS dimension",
-            f"IF(bin % {_SLOTS} = {_NO_DIGIT}, NULL, bin % {_SLOTS}) AS digit",
-            "observed",
-        )
+        .selectExpr(*names, dimension, "bin.digit", "observed")
     )
 
 

@@ -8,29 +8,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digitlens.functions.literals import quoted
+from digitlens.operators.joins import Lookup
 from digitlens.operators.ranking import top_per_group
+from digitlens.sources.folders import materialize
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows from each group without replacement, or all if it has no more.
-
-    Every row waits for a random, exponentially distributed time, and the first to finish are
-    drawn. The times come from hashing a row's content, so the sample depends on the seed but not
-    on the order or partitioning of the input, and a task that is run again draws the same rows.
+def _with_random_time(rows: DataFrame, most_copies: int, seed: int) -> DataFrame:
+    """Give each row an exponentially distributed ``_time`` that depends only on content and seed.
 
-    Identical rows must not share a time. They are counted instead, and only their ``size``
-    shortest times are made: while ``c`` of them wait, the next finishes ``c`` times as fast as one.
+    Identical rows must not share a time. They are counted instead, and only their ``most_copies``
+    shortest times are made: while c of them wait, the next finishes c times as fast as one would.
     """
     content = ", ".join(map(quoted, rows.columns))
 
     def wait(turn: str) -> str:
-        uniform = f"(shiftrightunsigned(xxhash64({seed}, {content}, {turn}), 12) + 0.5D) / {2**52}"
+        uniform = f"(shiftrightunsigned(xxhash64(_seed, {turn}), 12) + 0.5D) / {2**52}"
         return f"-ln({uniform}) / (_copies - {turn})"
 
-    last_turn = f"least(_copies, {size}) - 1"
+    last_turn = f"least(_copies, {most_copies}) - 1"
     times = f"""IF({last_turn} = 0, array({wait("0L")}),
         aggregate(sequence(1L, {last_turn}), array({wait("0L")}),
-                  (_times, _turn) -> array_append(_times, _times[_turn - 1] + {wait("_turn")})))"""
-    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    timed = counted.selectExpr("*", f"explode({times}) AS _time")
-    return top_per_group(timed, keys, ["_time"], size).select(*rows.columns)
+                  (done, turn) -> array_append(done, done[turn - 1] + {wait("turn")})))"""
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.expr("count(*) AS _copies"), F.expr(f"xxhash64({seed}, {content}) AS _seed"))
+        .selectExpr("*", f"{times} AS _times")
+        .select(*rows.columns, F.explode_outer("_times").alias("_time"))
+    )
+
+
+def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Draw ``size`` rows from each group without replacement, and add the group's row count ``n``.
+
+    A group that has no more rows is taken whole. In the others every row waits for a random time,
+    and the first to finish are drawn. The sample does not depend on the order or partitioning of
+    the input, and a task that is run again draws the same rows.
+    """
+    # Unlike single columns, structs join even where a key is null.
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    sizes = materialize(grouped.groupBy("_group").agg(F.expr("count(*) AS n")))
+    sized = Lookup(sizes, ["_group"]).join(grouped, rows.columns).drop("_group")
+
+    # About 2 * size + 100 rows finish by this time, and too few do with a chance below 1e-40.
+    # The rest need not be sorted.
+    in_time = f"-expm1(-_time) * n <= {2 * size + 100}"
+    timed = _with_random_time(sized.where(f"n > {size}"), size, seed).where(in_time)
+    drawn = top_per_group(timed, keys, ["_time"], size).select(*sized.columns)
+    return sized.where(f"n <= {size}").union(drawn)

@@ -11,15 +11,10 @@ from digitlens.functions.digits import PRECISION
 from digitlens.functions.literals import array_of, literal
 from digitlens.functions.resampling import bootstrap_mad_quantiles, simulated_tail
 from digitlens.functions.statistics import LEAST_FOR_CHI_SQUARE
-from digitlens.functions.tally import TALLY
+from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.neighbours import nearest_neighbours
 from digitlens.operators.sampling import sample_per_group
-from digitlens.operators.series import (
-    read_digits,
-    tally_first_digits,
-    with_rounding,
-    with_signature,
-)
+from digitlens.operators.series import read_digits, with_first_digit, with_rounding, with_signature
 from digitlens.plans.inputs import (
     SERIES,
     TRADE_MEASURES,
@@ -53,10 +48,9 @@ def sampled_conformity(
     values = quote_values(read_table(spark, data_dir, "quotes"))
     store = Store(f"{output_folder(spark, output_dir)}/sampled_values")
     sample = store.publish(sample_per_group(values, SERIES, size, seed))
-    estimates = tally_first_digits(sample, SERIES).select(
-        *SERIES, F.expr("n AS sample_n"), TALLY.mad().alias("sample_mad")
-    )
-    return values.groupBy(*SERIES).agg(F.expr("count(*) AS n")).join(estimates, list(SERIES))
+    drawn = Tally.named("sample_")
+    tallies = with_first_digit(sample).groupBy(*SERIES, "n").agg(*drawn.count())
+    return tallies.select(*SERIES, "n", "sample_n", drawn.mad().alias("sample_mad"))
 
 
 def bootstrap_mad_interval(

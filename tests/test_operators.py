@@ -130,13 +130,14 @@ def test_a_neighbour_needs_two_points(spark, count, pairs):
 
 def test_samples_give_every_row_the_same_chance_even_among_copies(spark):
     values = [0] * 30 + [1] * 10 + list(range(2, 22))
-    rows = frame(spark, "key int, value int", [(key, v) for key in range(1000) for v in values])
+    keys = [*range(999), None]
+    rows = frame(spark, "key int, value int", [(key, value) for key in keys for value in values])
     sample = tuples(sample_per_group(rows, ["key"], size=12, seed=5))
 
-    assert set(Counter(key for key, _ in sample).values()) == {12}
-    drawn = Counter(sample)
+    assert Counter((key, n) for key, _, n in sample) == {(key, 60): 12 for key in keys}
+    drawn = Counter((key, value) for key, value, _ in sample)
     assert all(count <= values.count(value) for (_, value), count in drawn.items())
-    zeros = [drawn[key, 0] for key in range(1000)]
+    zeros = [drawn[key, 0] for key in keys]
     # The mean and variance of a hypergeometric draw of 12 from 60, half of which are zeros.
     assert np.mean(zeros) == pytest.approx(6, abs=0.2)
     assert np.var(zeros) == pytest.approx(3 * 48 / 59, abs=0.4)
