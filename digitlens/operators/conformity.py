@@ -9,17 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import D1, D123, DIMENSIONS, Dimension
-from digitlens.functions.digits import dimension_digit_sql
+from digitlens.dimensions import D1, DIMENSIONS, Dimension
 from digitlens.functions.grades import band, grade_letters, severity, verdict
-from digitlens.functions.laws import bin_count, expected_probability
+from digitlens.functions.laws import bin_count
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.functions.tally import TALLY
-from digitlens.operators.histogram import histogram, signature_columns, with_expectation
-from digitlens.operators.joins import Lookup
+from digitlens.operators.histogram import bins_of_test, histogram, with_expectation
 from digitlens.operators.series import read_digits
 
 TEST_FIGURES = ("n", "k", "df", "chi_stat", "p_value", "mad")
@@ -63,7 +61,7 @@ def goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``with_expectation``, each with the figures of its dimension's test."""
-    per_test = Window.partitionBy(*keys, "dimension")
+    per_test = bins_of_test(keys)
     totals = {**_SUMS_OVER_OCCUPIED_BINS, "_last": "max(digit)"}
     sums = {name: F.expr(total).over(per_test) for name, total in totals.items()}
     # The p-value is costly, so one bin of each test works it out for all.
@@ -75,103 +73,6 @@ def with_goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_readings(
-    readings: DataFrame,
-    keys: Sequence[str],
-    other: str,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
-) -> DataFrame:
-    """Test two ways of reading the same values side by side, in one scan.
-
-    ``readings`` has a second signature in columns that start with ``other``. For each series and
-    dimension, the result has ``n`` and ``mad``, the same from the other reading, and how many
-    values ``changed`` their digit, or gained or lost it.
-    """
-    parts = [f"{way}{part}" for way in ("", other) for part in signature_columns(dimensions)]
-    pairs = ", ".join(
-        f"'{each.id}', {dimension_digit_sql(each)}, {dimension_digit_sql(each, other)}"
-        for each in dimensions
-    )
-    # A value that keeps its digit is one row for both readings; one that changes it is two.
-    sides = """inline(IF(own <=> others, array((own AS digit, true AS in_own, true AS in_other)),
-        array((own AS digit, true AS in_own, false AS in_other),
-              (others AS digit, false AS in_own, true AS in_other))))"""
-    counts = (
-        readings.groupBy(*keys, *parts)
-        .agg(F.expr("count(*) AS weight"))
-        .repartition(*keys)
-        .selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, own, others)")
-        .selectExpr("*", sides)
-        .groupBy(*keys, "dimension", "digit")
-        .agg(
-            F.expr("sum(IF(in_own, weight, 0)) AS own"),
-            F.expr("sum(IF(in_other, weight, 0)) AS others"),
-            F.expr("sum(IF(in_other, 0, weight)) AS changed"),
-        )
-    )
-    per_test = Window.partitionBy(*keys, "dimension")
-    ways = {"": "own", other: "others"}
-    totals = {
-        f"{way}n": F.expr(f"sum(IF(digit IS NULL, 0, {observed}))").over(per_test)
-        for way, observed in ways.items()
-    }
-    deviations = (
-        F.expr(f"""(sum(abs(try_divide({observed}, {way}n) - expected_p)) + 1 - sum(expected_p)) / k
-                   AS {way}mad""")
-        for way, observed in ways.items()
-    )
-    return (
-        counts.withColumns({**totals, "expected_p": expected_probability(), "k": bin_count()})
-        .groupBy(*keys, "dimension", "k", *totals)
-        .agg(*deviations, F.expr("sum(changed) AS changed"))
-        .select(*keys, "dimension", "n", "mad", f"{other}n", f"{other}mad", "changed")
-    )
-
-
-def fit_to_laws(counts: DataFrame, keys: Sequence[str], laws: DataFrame) -> DataFrame:
-    """Test a histogram against the caller's ``laws``: law, dimension, digit and expected_p.
-
-    A law's bins are its rows with a probability, which is used as given. ``total`` counts the
-    values in those bins and ``mad`` covers them all. The chi-square test can use only the ``k``
-    bins with a positive probability, which hold ``n`` values.
-    """
-    outlines = (
-        laws.where("expected_p IS NOT NULL")
-        .groupBy("law", "dimension")
-        .agg(
-            F.expr("count(*) AS _bins"),
-            F.expr("sum(abs(expected_p)) AS _mass"),
-            F.expr("int(count_if(expected_p > 0)) AS k"),
-            F.expr("sum(greatest(expected_p, 0)) AS _support"),
-            F.expr(f"""map_from_entries(collect_list(struct(digit, expected_p))
-                       FILTER (WHERE digit BETWEEN 0 AND {D123.digits[-1]})) AS _chances"""),
-        )
-    )
-    per_test = Window.partitionBy(*keys, "law", "dimension")
-    bins = (
-        Lookup(outlines, ["dimension"])
-        .join(counts, spread_by=keys)
-        .withColumn("_p", F.expr("try_element_at(_chances, digit)"))
-        .withColumns(
-            {
-                "total": F.expr("sum(IF(_p IS NULL, 0, observed))").over(per_test),
-                "n": F.expr("sum(IF(_p > 0, observed, 0))").over(per_test),
-            }
-        )
-    )
-    chi_stat = """IF(n > 0 AND k >= 2,
-        sum(IF(_p > 0, pow(observed - n * _p, 2) / (n * _p), 0))
-        + n * IF(count_if(_p > 0) = k, 0, _support - sum(greatest(_p, 0))), NULL)"""
-    mad = """(sum(abs(try_divide(observed, total) - _p))
-        + IF(count(_p) = _bins, 0, greatest(_mass - sum(abs(_p)), 0))) / _bins"""
-    return (
-        bins.groupBy(*keys, "law", "dimension", "total", "n", "k", "_bins", "_mass", "_support")
-        .agg(F.expr(f"{chi_stat} AS chi_stat"), F.expr(f"{mad} AS mad"))
-        .withColumn("p_value", chi_square_tail(df="(k - 1)"))
-        .select(*keys, "law", "dimension", "total", "n", "k", "chi_stat", "p_value", "mad")
-    )
-
-
 def _figure(name: str, dimension: Dimension) -> str:
     return f"max(IF(dimension = '{dimension.id}', {name}, NULL))"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from digitlens.dimensions import D1, DIMENSIONS, FIRST_DIGIT_DIMENSIONS, Dimension
@@ -69,11 +69,19 @@ def histogram(
     return deal_to_dimensions(count_signatures(readings, keys, dimensions), keys, dimensions)
 
 
+def bins_of_test(keys: Sequence[str]) -> WindowSpec:
+    """A window over all bins of one series and dimension.
+
+    It leaves them sorted by digit, so that later sums of doubles are the same in every run.
+    """
+    in_order = Window.partitionBy(*keys, "dimension").orderBy("digit")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_expectation(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram its dimension's total ``n``, and each bin's ``expected_p`` and count."""
     total = F.expr("sum(IF(digit IS NULL, 0, observed))")
-    per_test = Window.partitionBy(*keys, "dimension")
-    return counts.withColumn("n", total.over(per_test)).transform(_with_law)
+    return counts.withColumn("n", total.over(bins_of_test(keys))).transform(_with_law)
 
 
 def _with_law(bins: DataFrame) -> DataFrame:

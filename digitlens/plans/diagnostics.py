@@ -13,7 +13,8 @@ from digitlens.functions.grades import severity, verdict
 from digitlens.functions.laws import bin_count, per_dimension
 from digitlens.functions.literals import array_of, literal
 from digitlens.functions.statistics import SMALLEST_P_VALUE, chance_mad, z_score
-from digitlens.operators.conformity import compare_readings, fit_bins, fit_to_laws, series_grades
+from digitlens.operators.alternatives import compare_readings, fit_to_laws
+from digitlens.operators.conformity import fit_bins, series_grades
 from digitlens.operators.histogram import fill_domain, with_expectation
 from digitlens.operators.ordered import Running, SortedRanges
 from digitlens.operators.series import stack_measures, with_rounding, with_signature

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from digitlens.functions.digits import leading_number
 from digitlens.functions.grades import severity, verdict
 from digitlens.functions.literals import array_of, literal
-from digitlens.operators.conformity import compare_readings, goodness_of_fit, judge
+from digitlens.operators.alternatives import compare_readings
+from digitlens.operators.conformity import goodness_of_fit, judge
 from digitlens.operators.histogram import histogram, signature_columns
 from digitlens.operators.series import with_radix_digits, with_signature
 from digitlens.operators.summaries import agreed_grades, graded_rows

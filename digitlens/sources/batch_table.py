@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,16 +15,20 @@ from digitlens.operators.ranking import latest
 from digitlens.sources.folders import Folder
 
 BATCH_ID = "batch_id"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class _Part(NamedTuple):
-    """A finished folder: the changes of one batch, or the whole table after that batch."""
+    """A finished folder: one batch at level 0, else a merger of batches up to ``batch_id``."""
 
     batch_id: int
-    kind: str
+    level: int
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        batch_id, level, _ = name.split("-")
+        return cls(int(batch_id), int(level), name)
+
 
 class BatchTable:
     """Rows appended in numbered batches, by one writer.
@@ -37,11 +42,12 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self._markers = Folder(spark, f"{path}/_finished")
+        self._known: set[_Part] = set()
         self._schema: StructType | None = None
 
     def batch_ids(self) -> list[int]:
         """The finished batches, in order."""
-        return [part.batch_id for part in self._parts() if part.kind == _CHANGES]
+        return [part.batch_id for part in self._parts() if part.level == 0]
 
     def commit(self, batch_id: int, rows: DataFrame) -> bool:
         """Store ``rows`` as a batch. Returns false, and does nothing, if it is already stored."""
@@ -50,27 +56,37 @@ class BatchTable:
             return False
         if finished and batch_id < finished[-1]:
             raise ValueError(f"batch {batch_id} cannot follow batch {finished[-1]} in {self.path}")
-        self._write(batch_id, _CHANGES, rows)
+        self._write(rows, batch_id, level=0)
         return True
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        parts = [part for part in self._parts() if part[:2] == (batch_id, _CHANGES)]
+        parts = [part for part in self._parts() if part.batch_id == batch_id and part.level == 0]
         return self._scan(parts).drop(BATCH_ID)
 
     def read(self) -> DataFrame:
         """The table after its last finished batch."""
         return self._scan(self._live_parts()).drop(BATCH_ID)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no read needs any more, for whoever decides how long data is kept."""
+        needed, last = set(self._live_parts()), max(self.batch_ids(), default=0)
+        spare = (part for part in self._parts() if part not in needed and part.batch_id < last)
+        return [f"{self.path}/{part.name}" for part in spare]
+
     def _parts(self) -> list[_Part]:
-        fields = ((name, *name.split("-")) for name in self._markers.names())
-        return sorted(_Part(int(number), kind, name) for name, number, kind, _ in fields)
+        if self._markers.size() != len(self._known):
+            self._known = set(map(_Part.named, self._markers.names()))
+        return sorted(self._known)
 
     def _live_parts(self) -> list[_Part]:
-        """The latest snapshot, if there is one, and the changes since."""
-        parts = self._parts()
-        snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOT]
-        return parts[max(snapshots, default=0) :]
+        """The parts that have not been merged into a later one of a higher level."""
+        live: list[_Part] = []
+        for part in self._parts():
+            while live and live[-1].level < part.level:
+                live.pop()
+            live.append(part)
+        return live
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -78,46 +94,50 @@ class BatchTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
 
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        name = f"{batch_id:09d}-{kind}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, batch_id: int, level: int) -> None:
+        name = f"{batch_id:09d}-{level}-{uuid.uuid4().hex}"
         stamped = rows.selectExpr("*", f"bigint({batch_id}) AS {BATCH_ID}")
         stamped.write.parquet(f"{self.path}/{name}")
         self._markers.mark(name)
+        self._known.add(_Part.named(name))
         self._schema = stamped.schema
 
 
 class KeyedTable(BatchTable):
     """A table with one row for each value of ``keys``: a batch's row replaces the stored one.
 
-    Changes are resolved on reading. Every ``compact_every`` batches the resolved table is written
-    out, so that a read never has more than that many batches to resolve.
+    Changes are resolved on reading. Whenever ``merge_every`` folders of one level have gathered,
+    they are merged into one of the next. A read thus opens few folders, and a row is rewritten
+    only a logarithmic number of times.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 16):
         super().__init__(spark, path)
+        if merge_every < 2:
+            raise ValueError("a merge needs at least two folders")
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.merge_every = merge_every
 
     def commit(self, batch_id: int, rows: DataFrame) -> bool:
-        stored = super().commit(batch_id, rows)
-        if stored and len(self._live_parts()) > self.compact_every:
-            self._write(batch_id, _SNAPSHOT, self.read())
-        return stored
+        if not super().commit(batch_id, rows):
+            return False
+        for level in itertools.count():
+            gathered = [part for part in self._live_parts() if part.level == level]
+            if len(gathered) < self.merge_every:
+                return True
+            self._write(self._resolve(self._scan(gathered)), batch_id, level + 1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
         rows = self._scan(self._live_parts())
-        columns = [column for column in rows.columns if column != BATCH_ID]
         if matching is not None:
             same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
             wanted = matching.distinct().alias("wanted")
             rows = rows.alias("stored").join(wanted, F.expr(same), "left_semi")
-        return self._resolve(rows).select(*columns)
+        return self._resolve(rows)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, [BATCH_ID])
+        return latest(rows, self.keys, [BATCH_ID]).drop(BATCH_ID)
 
 
 class CountsTable(KeyedTable):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,16 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _entries(self) -> Sequence:
+        return self._files.listStatus(self._root) if self._files.exists(self._root) else ()
+
+    def size(self) -> int:
+        """How many entries the folder has. That is much cheaper to learn than their names."""
+        return len(self._entries())
+
     def names(self) -> list[str]:
         """The names of the folder's entries in sorted order; none if it does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._entries())
 
     def mark(self, name: str) -> None:
         """Create an empty file. It exists or it does not, so it can record a finished step."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,22 +41,24 @@ def stop_before_commit(number):
     assert len(commits) == number
 
 
-def test_keyed_and_counts_tables_across_compactions(spark, tmp_path):
+def test_keyed_and_counts_tables_across_merges(spark, tmp_path):
     def opened():
         kinds = (KeyedTable, CountsTable)
         return [kind(spark, f"{tmp_path}/{kind.__name__}", ["key"], 2) for kind in kinds]
 
-    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", -1)], [(None, 5)]]
+    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", -1)], [("c", 4)], [(None, 5), ("c", -4)]]
     for batch_id, rows in enumerate(batches):
         for table in opened():
             assert table.commit(batch_id, frame(spark, "key string, figure bigint", rows))
             assert not table.commit(batch_id, spark.range(1))
 
     keyed, counts = opened()
-    assert list(tmp_path.glob("*/*-snapshot-*"))
-    assert tuples(keyed.read()) == [("a", -1), ("b", 2), (None, 5)]
+    # The first four batches were merged in pairs, and those two mergers once more.
+    superseded = [Path(folder).name.split("-") for folder in keyed.superseded_folders()]
+    assert sorted(level for _, level, _ in superseded) == ["0", "0", "0", "0", "1", "1"]
+    assert tuples(keyed.read()) == [("a", -1), ("b", 2), ("c", -4), (None, 5)]
     assert tuples(counts.read()) == [("b", 2), (None, 6)]
-    assert tuples(counts.read(matching=counts.changes(3).select("key"))) == [(None, 6)]
+    assert tuples(counts.read(matching=counts.changes(4).select("key"))) == [(None, 6)]
     with pytest.raises(ValueError, match="cannot follow"):
         keyed.commit(-1, keyed.read())
 
