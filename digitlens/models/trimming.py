@@ -43,7 +43,7 @@ def trim_pools(members: DataFrame, pool: str, member: str, max_steps: int) -> Da
             break
         candidates = (
             Lookup(failing, [pool], small)
-            .join(members, [member])
+            .join(members)
             .where(f"n < pool_n AND NOT array_contains(removed, {member})")
             .withColumn("rest_mad", rest.mad())
         )

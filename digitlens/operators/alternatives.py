@@ -42,7 +42,7 @@ def fit_to_laws(counts: DataFrame, keys: Sequence[str], laws: DataFrame) -> Data
     per_test = bins_of_test([*keys, "law"])
     occupied = (
         Lookup(_outline(laws), ["dimension"])
-        .join(counts, spread_by=keys)
+        .join(counts)
         .withColumn("_p", F.expr("try_element_at(_chances, digit)"))
         .withColumns(
             {

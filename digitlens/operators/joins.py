@@ -36,23 +36,20 @@ class Lookup:
         self.keys = list(keys)
         self.small = fits_broadcast(table) if small is None else small
 
-    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows`` (the left side) to the table. ``spread_by`` must vary within a hot key."""
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, as the left side, to the table."""
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-        repeated = self.table.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+        # A hot key fills many partitions. Their numbers tell even identical rows apart and, unlike
+        # random salts, are the same when a task is run again.
+        salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        repeated = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
         return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def as_of_join(
-    rows: DataFrame,
-    history: DataFrame,
-    key: str,
-    on: str,
-    valid_from: str,
-    spread_by: Sequence[str],
+    rows: DataFrame, history: DataFrame, key: str, on: str, valid_from: str
 ) -> DataFrame:
     """Give each row the entry of ``history`` that was in force for its ``key`` on the date ``on``.
 
@@ -83,8 +80,8 @@ def as_of_join(
     dated = rows.selectExpr(
         "*", f"unix_date({on}) AS _day", f"{period(f'unix_date({on})')} AS _period"
     )
-    matched = Lookup(ended, [key, "_period"]).join(dated, spread_by, "left")
-    matched = Lookup(current, [key]).join(matched, spread_by, "left")
+    matched = Lookup(ended, [key, "_period"]).join(dated, "left")
+    matched = Lookup(current, [key]).join(matched, "left")
     in_force = """IF(_day >= _from, _entry,
         get(filter(_ended, span -> span._from <= _day AND _day < span._until), 0)._entry)"""
     return matched.withColumn("_entry", F.expr(in_force)).select(*rows.columns, "_entry.*")

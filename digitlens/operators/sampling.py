@@ -47,7 +47,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     # Unlike single columns, structs join even where a key is null.
     grouped = rows.withColumn("_group", F.struct(*keys))
     sizes = materialize(grouped.groupBy("_group").agg(F.expr("count(*) AS n")))
-    sized = Lookup(sizes, ["_group"]).join(grouped, rows.columns).drop("_group")
+    sized = Lookup(sizes, ["_group"]).join(grouped).drop("_group")
 
     # About 2 * size + 100 rows finish by this time, and too few do with a chance below 1e-40.
     # The rest need not be sorted.

@@ -134,7 +134,7 @@ class CurrentResults:
         """
         if arrived is not None:
             touched = Lookup(arrived.select("symbol").distinct(), ["symbol"])
-            history = touched.join(history, ["quote_id"], "left_semi")
+            history = touched.join(history, "left_semi")
         results = results_table(history, run_time)
         stored = self.table.read() if self.table.batch_ids() else results.limit(0)
         known = stored.select(*self.table.keys, F.lit("updated").alias("outcome"))

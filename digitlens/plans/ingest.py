@@ -32,7 +32,7 @@ def watched_symbols(listings: DataFrame) -> DataFrame:
 
 def downloads_of(downloads: DataFrame, symbols: DataFrame) -> DataFrame:
     """The download attempts, as a table or a stream, that were made for one of ``symbols``."""
-    return Lookup(symbols, ["symbol"]).join(downloads, ["download_id"], "left_semi")
+    return Lookup(symbols, ["symbol"]).join(downloads, "left_semi")
 
 
 def watched_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

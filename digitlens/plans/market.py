@@ -62,7 +62,7 @@ def peer_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = sector - TALLY
     return (
         Lookup(pools, ["sector", "measure"])
-        .join(own, ["symbol"])
+        .join(own)
         .withColumns({"peer_n": F.expr(peers.n), "peer_mad": TALLY.mad(against=peers)})
         .select(*SERIES, "sector", "n", "peer_n", "peer_mad")
     )
@@ -78,9 +78,8 @@ def currency_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
     currencies = read_table(spark, data_dir, "listings").select("symbol", "currency")
     rates = read_table(spark, data_dir, "fx_rates").where(is_usable("rate"))
 
-    spread_by = ["date", "close"]
-    listed = Lookup(currencies, ["symbol"]).join(quotes, spread_by, "left")
-    priced = as_of_join(listed, rates, "currency", "date", "fixed_on", spread_by)
+    listed = Lookup(currencies, ["symbol"]).join(quotes, "left")
+    priced = as_of_join(listed, rates, "currency", "date", "fixed_on")
     product = "(close * rate)"
     digits = (
         priced.withColumn("converted", F.when(is_usable(product), F.expr(product)))
@@ -109,7 +108,7 @@ def renamed_history_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_table(spark, data_dir, "listings")
     listed = Lookup(listings.selectExpr("symbol AS successor"), ["successor"])
     renames = listings.where("successor IS NOT NULL").selectExpr("symbol AS node", "successor")
-    roots = chain_roots(listed.join(renames, ["node"], "left_semi"))
+    roots = chain_roots(listed.join(renames, "left_semi"))
 
     tallies = volume_tallies(read_table(spark, data_dir, "quotes"))
     families = (

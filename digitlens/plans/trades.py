@@ -81,7 +81,7 @@ def suspect_trades(
         .where(f"n >= {min_trades} AND z > {literal(z_above)} AND observed >= {min_in_spike}")
         .select("broker_id", "d12", "z")
     )
-    suspects = Lookup(spikes, ["broker_id", "d12"]).join(brokered, ["trade_id"])
+    suspects = Lookup(spikes, ["broker_id", "d12"]).join(brokered)
     return once_each(suspects, "broker_id", "amount", "d12", "z")
 
 

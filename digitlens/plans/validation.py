@@ -105,7 +105,7 @@ def summary_validation(
                       WHEN array_contains(conflicting_slots, slot) THEN 'conflicting' END"""
     faulty = (
         Lookup(conflicts, ["label"])
-        .join(graded, ["sent"], "left")
+        .join(graded, "left")
         .selectExpr("sent.*", f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )

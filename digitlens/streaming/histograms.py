@@ -15,7 +15,7 @@ from digitlens.sources.batch_table import CountsTable, KeyedTable
 from digitlens.sources.feeds import has_valid_close
 from digitlens.sources.folders import output_folder
 from digitlens.sources.tables import read_table
-from digitlens.streaming.job import StreamJob
+from digitlens.streaming.job import StreamJob, without_redeliveries
 
 
 class RunningTests(StreamJob):
@@ -56,7 +56,8 @@ class RunningVerdicts(RunningTests):
     series = finding_keys = SERIES
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        once = stream.where(has_valid_close()).dropDuplicates(["quote_id"])
+        valid = stream.where(has_valid_close()).select(*self.columns)
+        once = without_redeliveries(valid, "quote_id")
         return with_signature(quote_values(once)).select(*SERIES, *signature_columns())
 
     def conclude(self, tests: DataFrame) -> DataFrame:

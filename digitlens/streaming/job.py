@@ -13,6 +13,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,6 +43,20 @@ def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
+def without_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """The first row of ``stream`` for each id, however late its copies come.
+
+    Unlike an aggregation, streaming deduplication combines nothing before its shuffle, so a row
+    that is redelivered in a loop would flood one task. So each task first thins its own rows.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its stored tables, all under one folder.
 

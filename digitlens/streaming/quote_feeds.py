@@ -107,7 +107,7 @@ class BlockAlarms(StreamJob):
         """The unseen values, and the unfinished blocks' digits, which have no time and so lead."""
         unseen = (
             Lookup(earlier.select("symbol", "last_seen"), ["symbol"])
-            .join(values, ["quote_id"], "left")
+            .join(values, "left")
             .where(f"last_seen IS NULL OR {self._VERSION} > last_seen")
             .drop("last_seen")
         )

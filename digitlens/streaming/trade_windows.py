@@ -12,12 +12,13 @@ from digitlens.plans.inputs import UNKNOWN, amount_digits
 from digitlens.sources.batch_table import BatchTable, CountsTable, KeyedTable
 from digitlens.sources.folders import output_folder
 from digitlens.sources.tables import read_table
-from digitlens.streaming.job import StreamJob
+from digitlens.streaming.job import StreamJob, without_redeliveries
 
 
 def _brokered_once(stream: DataFrame) -> DataFrame:
     trades = amount_digits(stream.where("broker_id IS NOT NULL"))
-    return trades.select("trade_id", "broker_id", "traded_at", "d1").dropDuplicates(["trade_id"])
+    needed = trades.select("trade_id", "broker_id", "traded_at", "d1")
+    return without_redeliveries(needed, "trade_id")
 
 
 class HourlyConformity(StreamJob):
@@ -38,7 +39,7 @@ class HourlyConformity(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         is_late = F.expr(f"received_at > traded_at + INTERVAL {self.late_after_minutes} MINUTES")
-        once = amount_digits(stream).dropDuplicates(["trade_id"])
+        once = without_redeliveries(amount_digits(stream), "trade_id")
         return once.fillna(UNKNOWN, "exchange").withColumn("is_late", is_late)
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:

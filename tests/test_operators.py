@@ -63,7 +63,14 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, settings, skewed, how,
     names = frame(spark, "key string, name string", [("hot", "a"), ("hot", "b"), ("k1", None)])
     lookup = Lookup(names, ["key"])
     assert lookup.small is small
-    assert_same_rows(lookup.join(skewed, ["id"], how), skewed.join(names, "key", how))
+    assert_same_rows(lookup.join(skewed, how), skewed.join(names, "key", how))
+
+
+def test_salts_spread_even_identical_rows(spark, as_if_large):
+    copies = spark.range(0, 3200, numPartitions=32).selectExpr("id div 3200 AS key")
+    joined = Lookup(spark.range(5).toDF("key"), ["key"]).join(copies)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3200 and max(per_task) <= 800
 
 
 def test_as_of_join_takes_the_entry_in_force(spark):
@@ -79,7 +86,6 @@ def test_as_of_join_takes_the_entry_in_force(spark):
         "key",
         on="date",
         valid_from="since",
-        spread_by=["date"],
     )
     assert tuples(joined) == [
         (key, day(number), max((s for s in starts.get(key, ()) if s <= number), default=None))
