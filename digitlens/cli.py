@@ -19,6 +19,7 @@ from digitlens.plans.analysis import AnalysisStores, analyse_downloads, export_v
 from digitlens.plans.grading import grade_summary_csv
 from digitlens.session import build_session
 from digitlens.sources.feeds import HISTORY_START, read_history_files
+from digitlens.sources.folders import require_apart
 from digitlens.sources.stores import Store, WriteFailed
 from digitlens.sources.tables import SCHEMAS
 
@@ -45,6 +46,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def _verdicts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    require_apart(spark, args.input, args.output)
     options = {"inferSchema": "true"} if args.format == "csv" else {}
     table = Store(args.input, args.format, options).read(spark)
     return export_verdicts(table, args.keys, args.measures, args.output)

@@ -10,7 +10,7 @@ from digitlens.dimensions import DIMENSIONS, Role
 from digitlens.functions.grades import failure_count, grade_of, severity_wording
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.operators.summaries import graded_rows, judge_labels
-from digitlens.sources.folders import materialize, output_folder
+from digitlens.sources.folders import materialize, output_folder, require_apart
 from digitlens.sources.stores import Store
 from digitlens.sources.tables import read_table
 
@@ -30,6 +30,7 @@ def grade_summary_csv(
     at ``conflicts_path``, by default beside the output. The summaries and the verdicts can be
     queried afterwards as ``digit_summaries`` and ``digit_verdicts``.
     """
+    require_apart(spark, input_path, output_path)
     summaries = Store(input_path, "csv").read(spark).select("label", "dimension", "mad")
     summaries.createOrReplaceTempView(SUMMARIES_VIEW)
     judged = materialize(judge_labels(graded_rows(summaries)))

@@ -31,6 +31,12 @@ class Folder:
         """The names of the folder's entries in sorted order; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def holds(self, path: str) -> bool:
+        """Whether ``path`` is this folder or lies inside it, however the two are spelt."""
+        other = self._to_path(path)
+        inner = other.getFileSystem(self._files.getConf()).makeQualified(other).toString()
+        return f"{inner}/".startswith(f"{self._files.makeQualified(self._root).toString()}/")
+
     def mark(self, name: str) -> None:
         """Create an empty file. It exists or it does not, so it can record a finished step."""
         self._files.create(self._to_path(self._root, name), True).close()
@@ -42,6 +48,12 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
 
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output folder whose replacement would take the job's own input with it."""
+    if Folder(spark, output_path).holds(input_path):
+        raise ValueError(f"the output {output_path} would replace the input {input_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
 

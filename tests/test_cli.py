@@ -41,6 +41,13 @@ def test_a_missing_input_is_reported(tmp_path, capsys):
     assert "absent.csv" in capsys.readouterr().err
 
 
+def test_an_output_may_not_replace_its_input(tmp_path, capsys):
+    (tmp_path / "part-0.csv").write_text("label,dimension,mad\n")
+    assert main(["grade", f"{tmp_path}/part-0.csv", f"file://{tmp_path}/"]) == 1
+    assert "would replace the input" in capsys.readouterr().err
+    assert (tmp_path / "part-0.csv").exists()
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
