@@ -26,7 +26,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     small = fits_broadcast(walks)
     while not walks.where("root IS NULL").isEmpty():
         onward = walks.selectExpr("node AS ahead", "struct(ahead, least, root) AS onward")
-        joined = Lookup(onward, ["ahead"], small).join(walks, "left")
+        joined = Lookup(onward, ["ahead"], small).join(walks, "left", salts=2)
         root = """coalesce(root, onward.root,
             CASE WHEN onward IS NULL THEN ahead WHEN onward.least = least THEN least END)"""
         walks = materialize(

@@ -13,7 +13,6 @@ SALTS_SETTING = "spark.digitlens.joinSalts"
 DEFAULT_SALTS = 32
 
 _BYTES_PER_HASH_ENTRY = 48
-_DAYS_PER_PERIOD = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -36,11 +35,14 @@ class Lookup:
         self.keys = list(keys)
         self.small = fits_broadcast(table) if small is None else small
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the table."""
+    def join(self, rows: DataFrame, how: str = "inner", salts: int | None = None) -> DataFrame:
+        """Join ``rows``, as the left side, to the table.
+
+        Pass few ``salts`` if the table is not much smaller than the rows, and so dear to repeat.
+        """
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        salts = salts or int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
         # A hot key fills many partitions. Their numbers tell even identical rows apart and, unlike
         # random salts, are the same when a task is run again.
         salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
@@ -54,34 +56,19 @@ def as_of_join(
     """Give each row the entry of ``history`` that was in force for its ``key`` on the date ``on``.
 
     That is the entry with the latest ``valid_from`` on or before the date, however old; its columns
-    are null if there is none. Each entry is listed under every period of 32 days that it covers,
-    so a row is compared only with the few entries of its own period. A key's last entry never
-    ends, and is joined by the key alone.
+    are null if there is none. The history is spelt out day by day up to each key's last entry,
+    which also stands for all later days. Two equi-joins then do, and the rows need no sorting.
     """
     payload = [column for column in history.columns if column not in (key, valid_from)]
     entries = history.groupBy(key, F.unix_date(valid_from).alias("_from")).agg(
         F.max(F.struct(*payload)).alias("_entry")
     )
-    spans = entries.withColumn(
-        "_until", F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))
+    following = F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))
+    daily = entries.withColumn("_next", following).select(
+        key, "_entry", F.expr("explode(sequence(_from, coalesce(_next - 1, _from))) AS _day")
     )
+    last_days = history.groupBy(key).agg(F.unix_date(F.max(valid_from)).alias("_last"))
 
-    def period(day: str) -> str:
-        return f"floor(({day}) / {_DAYS_PER_PERIOD})"
-
-    periods = f"IF(_until IS NULL, NULL, sequence({period('_from')}, {period('_until - 1')}))"
-    ended = (
-        spans.selectExpr("*", f"explode({periods}) AS _period")
-        .groupBy(key, "_period")
-        .agg(F.expr("collect_list(struct(_from, _until, _entry)) AS _ended"))
-    )
-    current = spans.where("_until IS NULL").select(key, "_from", "_entry")
-
-    dated = rows.selectExpr(
-        "*", f"unix_date({on}) AS _day", f"{period(f'unix_date({on})')} AS _period"
-    )
-    matched = Lookup(ended, [key, "_period"]).join(dated, "left")
-    matched = Lookup(current, [key]).join(matched, "left")
-    in_force = """IF(_day >= _from, _entry,
-        get(filter(_ended, span -> span._from <= _day AND _day < span._until), 0)._entry)"""
-    return matched.withColumn("_entry", F.expr(in_force)).select(*rows.columns, "_entry.*")
+    day = F.expr(f"IF(unix_date({on}) > _last, _last, unix_date({on}))")
+    dated = Lookup(last_days, [key]).join(rows, "left").withColumn("_day", day)
+    return Lookup(daily, [key, "_day"]).join(dated, "left").select(*rows.columns, "_entry.*")

@@ -1,4 +1,8 @@
-"""Jobs that keep stored tables current without redoing history, and that resume after a stop."""
+"""Jobs that keep stored tables current without redoing history, and that resume after a stop.
+
+Run again with the same ``output_dir``, a job finishes what it had begun. The merging jobs then take
+the quotes fetched after the last one they have seen, and the backfill takes the new years.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +28,7 @@ from digitlens.plans.inputs import (
     quote_values,
     with_quote_year,
 )
-from digitlens.sources.arrivals import DEFAULT_BATCHES, arrival_batches, arrived_before
+from digitlens.sources.arrivals import DEFAULT_BATCHES, arrival_batches, zoneless
 from digitlens.sources.batch_table import CountsTable, KeyedTable
 from digitlens.sources.feeds import BAR_MEASURES, has_valid_close
 from digitlens.sources.folders import Folder, output_folder
@@ -132,11 +136,14 @@ class CurrentResults:
 
         ``history`` holds all quotes so far, the arrived ones included.
         """
+        finished = self.table.batch_ids()
+        if batch_id in finished:
+            return
         if arrived is not None:
             touched = Lookup(arrived.select("symbol").distinct(), ["symbol"])
             history = touched.join(history, "left_semi")
         results = results_table(history, run_time)
-        stored = self.table.read() if self.table.batch_ids() else results.limit(0)
+        stored = self.table.read() if finished else results.limit(0)
         known = stored.select(*self.table.keys, F.lit("updated").alias("outcome"))
         upserts = results.join(known, self.table.keys, "left").fillna("inserted", "outcome")
         self.table.commit(batch_id, upserts.withColumn("refreshed_in", F.lit(batch_id)))
@@ -200,7 +207,8 @@ class YearlyVerdicts:
         present = Folder(self.spark, self.path).names()
         for name in {f"quote_year={year}" for year in years}.intersection(present):
             Store(f"{self.path}/{name}").replace(graded.drop("quote_year").limit(0))
-        writer = graded.write.option("partitionOverwriteMode", "dynamic")
+        few_files = graded.hint("rebalance", "quote_year")
+        writer = few_files.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="quote_year")
         for year in years:
             self._finished.mark(f"{year}-{uuid.uuid4().hex}")
@@ -215,6 +223,10 @@ class YearlyVerdicts:
         return finished.selectExpr("quote_year", "* EXCEPT (quote_year)")
 
 
+def _fetched_batches(quotes: DataFrame, folder: str, count: int) -> list[DataFrame]:
+    return arrival_batches(quotes, "fetched_at", f"{folder}/_arrivals", count)
+
+
 def quotes_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -222,9 +234,9 @@ def quotes_upsert(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge the quotes, batch by batch as they arrived, into a table of the latest valid bars."""
-    bars = CurrentBars(spark, f"{output_folder(spark, output_dir)}/current_bars")
-    quotes = read_table(spark, data_dir, "quotes")
-    for batch_id, batch in enumerate(arrival_batches(quotes, "fetched_at", batches)):
+    folder = f"{output_folder(spark, output_dir)}/current_bars"
+    bars, quotes = CurrentBars(spark, folder), read_table(spark, data_dir, "quotes")
+    for batch_id, batch in enumerate(_fetched_batches(quotes, folder, batches)):
         bars.merge(batch_id, batch)
     return bars.read()
 
@@ -236,9 +248,9 @@ def histogram_merge(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep stored digit counts current batch by batch, taking back those of corrected quotes."""
-    counts = CurrentHistogram(spark, output_folder(spark, output_dir))
-    quotes = read_table(spark, data_dir, "quotes")
-    for batch_id, batch in enumerate(arrival_batches(quotes, "fetched_at", batches)):
+    folder = f"{output_folder(spark, output_dir)}/current_histogram"
+    counts, quotes = CurrentHistogram(spark, folder), read_table(spark, data_dir, "quotes")
+    for batch_id, batch in enumerate(_fetched_batches(quotes, folder, batches)):
         counts.merge(batch_id, batch)
     return counts.read()
 
@@ -250,11 +262,13 @@ def results_refresh(
     since: dt.datetime = DEFAULT_REFRESH_FROM,
 ) -> DataFrame:
     """Store the results as they stood at ``since``, then refresh the symbols quoted after it."""
-    results = CurrentResults(spark, f"{output_folder(spark, output_dir)}/current_results")
-    quotes = read_table(spark, data_dir, "quotes")
-    earlier = arrived_before("fetched_at", since)
+    folder = f"{output_folder(spark, output_dir)}/current_results"
+    results, quotes = CurrentResults(spark, folder), read_table(spark, data_dir, "quotes")
+    earlier = f"fetched_at < {zoneless(since)}"
     results.refresh(0, quotes.where(earlier))
-    results.refresh(1, quotes, arrived=quotes.where(f"NOT {earlier}"))
+    later = _fetched_batches(quotes.where(f"NOT {earlier}"), folder, count=1)
+    for batch_id, arrived in enumerate(later, start=1):
+        results.refresh(batch_id, quotes, arrived)
     return results.read().select(*HEADLINE_COLUMNS, "outcome")
 
 

@@ -108,7 +108,7 @@ def renamed_history_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_table(spark, data_dir, "listings")
     listed = Lookup(listings.selectExpr("symbol AS successor"), ["successor"])
     renames = listings.where("successor IS NOT NULL").selectExpr("symbol AS node", "successor")
-    roots = chain_roots(listed.join(renames, "left_semi"))
+    roots = chain_roots(listed.join(renames, "left_semi", salts=2))
 
     tallies = volume_tallies(read_table(spark, data_dir, "quotes"))
     families = (

@@ -1,32 +1,48 @@
-"""Cutting a table that has already landed into the batches in which it arrived."""
+"""Cutting a landed table into the batches in which it arrived."""
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from digitlens.sources.folders import Folder
+
 DEFAULT_BATCHES = 3
 
+_TICK = dt.timedelta(microseconds=1)
+
 
-def arrived_before(arrival: str, moment: dt.datetime) -> str:
-    """SQL for whether the zoneless timestamp column ``arrival`` lies before ``moment``."""
-    return f"{arrival} < TIMESTAMP_NTZ'{moment.isoformat()}'"
+def zoneless(moment: dt.datetime) -> str:
+    """A moment as a SQL constant that does not depend on the session's time zone."""
+    return f"TIMESTAMP_NTZ'{moment.isoformat()}'"
 
 
 def arrival_batches(
-    table: DataFrame, arrival: str, count: int = DEFAULT_BATCHES
+    table: DataFrame, arrival: str, record_dir: str, count: int = DEFAULT_BATCHES
 ) -> list[DataFrame]:
-    """Split ``table`` into ``count`` equal spans of its timestamp column ``arrival``, in order.
+    """Split ``table`` by its zoneless timestamp column ``arrival`` into batches, earliest first.
 
-    Every row is in exactly one batch, and one without a time is in the last. The same table is
-    always cut the same way, so a job that has stopped can go on with the next batch.
+    Where each batch ends is recorded in ``record_dir``. A later call gives the same batches again,
+    so a job can tell which it has done, followed by ``count`` equal spans of whatever has arrived
+    since. Rows without a time are in the first batch.
     """
     if count < 1:
         raise ValueError("there must be at least one batch")
-    first, last = table.selectExpr(f"min({arrival})", f"max({arrival})").first()
-    if first is None:
-        first = last = dt.datetime(1970, 1, 1)
-    cuts = [arrived_before(arrival, first + (last - first) * k / count) for k in range(1, count)]
-    starts = ["true", *(f"(NOT {cut} OR {arrival} IS NULL)" for cut in cuts)]
-    return [table.where(f"{start} AND {end}") for start, end in zip(starts, [*cuts, "true"])]
+    record = Folder(table.sparkSession, record_dir)
+    ends = [dt.datetime.min + int(name.partition("-")[2]) * _TICK for name in record.names()]
+
+    fresh = table.where(f"{arrival} > {zoneless(ends[-1])}") if ends else table
+    first, last = fresh.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    if first is not None:
+        new_ends = [first + (last - first) * step / count for step in range(1, count + 1)]
+    else:
+        new_ends = [] if ends else [dt.datetime.min]
+    for end in new_ends:
+        record.mark(f"{len(ends):09d}-{(end - dt.datetime.min) // _TICK}")
+        ends.append(end)
+
+    bounds = list(map(zoneless, ends))
+    later = (f"{arrival} > {start} AND {arrival} <= {end}" for start, end in pairwise(bounds))
+    return list(map(table.where, [f"{arrival} <= {bounds[0]} OR {arrival} IS NULL", *later]))

@@ -110,16 +110,17 @@ class StreamJob(ABC):
         """Feed a landed ``table`` to the job in its order of arrival, and return the result.
 
         While the job works on one batch, the next is written under a hidden name. It is then
-        renamed into the folder that the stream watches, so it appears whole. A replay that has
-        stopped goes on where it was.
+        renamed into the folder that the stream watches, so it appears whole. Another replay into
+        the same folder goes on where this one stopped or ended.
         """
         rows = table.select(self.arrival, *self.columns)
+        arrivals = arrival_batches(rows, self.arrival, f"{self.folder}/_arrivals", batches)
         inbox = Folder(self.spark, f"{self.folder}/inbox")
         inbox.mark("_opened")
         reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         query = self.start(reader.parquet(inbox.path), processingTime="0 seconds")
         try:
-            for number, batch in enumerate(arrival_batches(rows, self.arrival, batches)):
+            for number, batch in enumerate(arrivals):
                 name, hidden = f"batch-{number:05d}", f"_landing-{uuid.uuid4().hex}"
                 if name not in inbox.names():
                     batch.write.parquet(f"{inbox.path}/{hidden}")

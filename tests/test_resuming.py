@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from digitlens.cli import find_jobs
 from digitlens.plans import incremental, incremental_sql
+from digitlens.plans.analysis_sql import RESULT_HEADLINES
 from digitlens.plans.ingest_sql import INGEST_STATUS
 from digitlens.sources.arrivals import arrival_batches
 from digitlens.sources.batch_table import BatchTable, CountsTable, KeyedTable
@@ -64,7 +65,8 @@ def test_keyed_and_counts_tables_across_merges(spark, tmp_path):
 
 
 def test_upserts_in_any_order_and_twice_give_the_same_bars(spark, awkward_dir, tmp_path):
-    first, second, third = arrival_batches(read_table(spark, awkward_dir, "quotes"), "fetched_at")
+    quotes = read_table(spark, awkward_dir, "quotes")
+    first, second, third = arrival_batches(quotes, "fetched_at", f"{tmp_path}/_arrivals")
     bars = incremental.CurrentBars(spark, str(tmp_path))
     bars.merge(0, third)
     before = bars.read().toArrow()
@@ -83,8 +85,28 @@ def test_counts_resume_after_a_stop_between_their_two_tables(spark, awkward_dir,
         incremental.histogram_merge(spark, awkward_dir, str(tmp_path))
     resumed = incremental.histogram_merge(spark, awkward_dir, str(tmp_path))
     assert_same_rows(resumed, run_sql(awkward_dir, incremental_sql.HISTOGRAM_MERGE))
-    taken_back = incremental.CurrentHistogram(spark, str(tmp_path)).counts.changes(1)
-    assert not taken_back.where("observed < 0").isEmpty()
+    stored = incremental.CurrentHistogram(spark, f"{tmp_path}/current_histogram")
+    assert not stored.counts.changes(1).where("observed < 0").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quotes_upsert", incremental_sql.QUOTES_UPSERT),
+        ("results_refresh", RESULT_HEADLINES),
+        ("stream_first_alarm", final_tables_sql.STREAM_FIRST_ALARM),
+    ],
+    ids=["bars", "results", "stream"],
+)
+def test_a_later_run_takes_the_quotes_that_came_since(spark, awkward_dir, tmp_path, name, expected):
+    job, quotes = find_jobs()[name], read_table(spark, awkward_dir, "quotes")
+    quotes.where("year(fetched_at) < 2026").write.parquet(f"{tmp_path}/quotes.parquet")
+    job(spark, str(tmp_path), str(tmp_path))
+    batches_before = len(list(tmp_path.glob("**/_finished/[0-9]*")))
+
+    grown = job(spark, awkward_dir, str(tmp_path)).drop("outcome")
+    assert_same_rows(grown, run_sql(awkward_dir, expected))
+    assert len(list(tmp_path.glob("**/_finished/[0-9]*"))) > batches_before
 
 
 def test_a_refresh_stamps_only_the_touched_symbols(spark, tmp_path):
