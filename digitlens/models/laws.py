@@ -74,13 +74,21 @@ def with_mixture_fit(tallies: DataFrame) -> DataFrame:
 
 
 def generalized_law_fit(spark: SparkSession, data_dir: str, min_values: int = 30) -> DataFrame:
-    """Show whether each series leans to low first digits (``alpha`` above 1) or to high ones."""
+    """Show whether each series leans to low first digits (``alpha`` above 1) or to high ones.
+
+    ``alpha`` is searched from -10 to 10, and a series whose first digits are all 1 reaches 10. See
+    ``with_generalized_fit`` for the law.
+    """
     tallies = quote_tallies(read_table(spark, data_dir, "quotes")).where(f"n >= {min_values}")
     return with_generalized_fit(tallies).select(*SERIES, "n", "alpha", "log_likelihood")
 
 
 def contamination_mixture(spark: SparkSession, data_dir: str, min_trades: int = 30) -> DataFrame:
-    """Estimate what share of each broker's amounts is made up, with evenly spread first digits."""
+    """Estimate what share of each broker's amounts is made up, with evenly spread first digits.
+
+    Unlike a deviation, the ``weight`` of those digits in the mixture says how much is wrong: 0 for
+    wholly natural amounts and 1 for wholly even ones.
+    """
     tallies = amount_tallies(read_table(spark, data_dir, "trades"), ["broker_id"])
     fitted = with_mixture_fit(tallies.where(f"n >= {min_trades}"))
     return fitted.select("broker_id", "n", "weight", "log_likelihood")

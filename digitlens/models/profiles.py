@@ -74,7 +74,11 @@ def profile_clusters(
     min_values: int = 30,
     iterations: int = 10,
 ) -> DataFrame:
-    """Group the series of quotes by the shape of their first digits, and store the centres."""
+    """Group the series of quotes by the shape of their first digits, and store the centres.
+
+    Clusters 0 to 4 start as the law, a flat profile, and low, middle and high digits only, so a
+    ``cluster_id`` hints at how its series deviate.
+    """
     profiles = _profiles(quote_tallies(read_table(spark, data_dir, "quotes")), min_values)
     centres, sizes = fit_centres(profiles, iterations)
 

@@ -170,7 +170,11 @@ def downloads_to_results(
     output_dir: str | None = None,
     start: dt.date = HISTORY_START,
 ) -> DataFrame:
-    """Run the whole analysis for the watched symbols, from downloaded files to stored results."""
+    """Run the whole analysis for the watched symbols, from downloaded files to stored results.
+
+    It cleans like ``quotes_ingest`` and tests like ``quote_analysis``. A symbol that failed gets no
+    results and does not affect the others. ``analyse_downloads`` takes any symbols and stores.
+    """
     symbols = watched_symbols(read_table(spark, data_dir, "listings"))
     stores = AnalysisStores.under(output_folder(spark, output_dir))
     downloads = read_table(spark, data_dir, "downloads")
@@ -178,7 +182,11 @@ def downloads_to_results(
 
 
 def summary_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all seven digit tests on every series of quotes, and export them for grading."""
+    """Run all seven digit tests on every series of quotes, and export them for grading.
+
+    ``n`` differs by dimension, because short values have no second or third digit. Where it is 0,
+    the figures are null. The export is the CSV that ``grade_summary_csv`` reads.
+    """
     tests = quote_tests(read_table(spark, data_dir, "quotes"))
     return export_summaries(tests, SERIES, f"{output_folder(spark, output_dir)}/summaries")
 
@@ -186,7 +194,11 @@ def summary_stats(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def quotes_to_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from raw quotes through all seven dimensions to one verdict per series, written as CSV."""
+    """Go from raw quotes through all seven dimensions to one verdict per series, written as CSV.
+
+    ``n`` and ``mad_1`` are those of the first digit. ``grades`` has a letter for each of d1, oct1,
+    hex1, d12, d2, d3 and d123: C, A or N, or - where no value has that digit.
+    """
     quotes = read_table(spark, data_dir, "quotes").where(has_valid_close())
     output_path = f"{output_folder(spark, output_dir)}/verdicts"
     return export_verdicts(quotes, ["symbol"], QUOTE_MEASURES, output_path)

@@ -62,7 +62,11 @@ def series_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every series against users' own laws, which may omit digits or rule them out."""
+    """Test every series against users' own laws, which may omit digits or rule them out.
+
+    This suits data that is known not to follow Benford's law, such as prices in fixed ticks. There
+    is one row for each series, law and dimension; ``fit_to_laws`` explains the figures.
+    """
     counts = quote_histogram(read_table(spark, data_dir, "quotes"))
     return fit_to_laws(counts, SERIES, read_table(spark, data_dir, "digit_laws"))
 
@@ -130,7 +134,11 @@ def with_q_values(tests: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def false_discovery_screen(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
-    """Flag the tests of all series and dimensions so that about ``rate`` of the flags are false."""
+    """Flag the tests of all series and dimensions so that about ``rate`` of the flags are false.
+
+    Among thousands of tests, many have a small p-value by chance. The ``q_value`` allows for their
+    number, taking all tests as one family.
+    """
     keys = [*SERIES, "dimension"]
     tests = quote_tests(read_table(spark, data_dir, "quotes")).select(*keys, "p_value")
     adjusted = with_q_values(tests.where("p_value IS NOT NULL"), keys)
@@ -140,7 +148,11 @@ def false_discovery_screen(spark: SparkSession, data_dir: str, rate: float = 0.0
 def digit_spikes(
     spark: SparkSession, data_dir: str, z_above: float = 3.0, min_expected: float = 5.0
 ) -> DataFrame:
-    """Name the digits that a series has far too often or too seldom, absent ones included."""
+    """Name the digits that a series has far too often or too seldom, absent ones included.
+
+    ``z`` is the signed distance from the expected count in standard deviations. Bins that expect
+    fewer than ``min_expected`` values are too thin for it, and are left out.
+    """
     bins = with_expectation(quote_histogram(read_table(spark, data_dir, "quotes")), SERIES)
     # Most series are too short for any of the 900 three-digit bins, which then need no filling.
     most_expected = F.col("n") * per_dimension(lambda each: max(each.probabilities))
@@ -204,7 +216,11 @@ def mantissa_arc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def radix_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the true first digit of each volume's integer part in every base from 3 to 16."""
+    """Test the true first digit of each volume's integer part in every base from 3 to 16.
+
+    Natural data follows the law in every base, while figures tuned to pass in base 10 need not.
+    Volumes below 1 or beyond 64 bits are left out.
+    """
     bases = f"explode({array_of(SWEPT_BASES)}) AS base"
     bins = (
         usable_volumes(read_table(spark, data_dir, "quotes"))

@@ -60,7 +60,11 @@ def bootstrap_mad_interval(
     resamples: int = 1000,
     seed: int = 0,
 ) -> DataFrame:
-    """Put a 90% resampling interval around each first-digit deviation, to show how firm it is."""
+    """Put a 90% resampling interval around each first-digit deviation, to show how firm it is.
+
+    ``mad_low`` and ``mad_high`` estimate the 5th and 95th percentile of the deviation when as many
+    values are drawn from the series with replacement. A band is firm if it holds both.
+    """
     tallies = quote_tallies(read_table(spark, data_dir, "quotes")).where(f"n >= {min_values}")
     interval = bootstrap_mad_quantiles((0.05, 0.95), resamples, seed)
     # Tallies are small but costly, so by size alone Spark would give them too few tasks.
@@ -74,7 +78,11 @@ def bootstrap_mad_interval(
 def small_sample_pvalue(
     spark: SparkSession, data_dir: str, trials: int = 10_000, seed: int = 0
 ) -> DataFrame:
-    """Give first-digit p-values by random trials to series too short for the chi-square curve."""
+    """Give first-digit p-values by random trials to series too short for the chi-square curve.
+
+    That curve needs five expected values in every bin, which takes 110 values. ``p_estimate`` is
+    the share of ``trials`` in which as many digits drawn from the law fit as badly or worse.
+    """
     longest = LEAST_FOR_CHI_SQUARE - 1
     return (
         quote_tallies(read_table(spark, data_dir, "quotes"))

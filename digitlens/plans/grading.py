@@ -45,7 +45,11 @@ def grade_summary_csv(
 
 
 def summary_grading(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the submitted summaries as CSV, grade that file and write one verdict per series."""
+    """Land the submitted summaries as CSV, grade that file and write one verdict per series.
+
+    A label's verdict is null if it depends on a grade that is missing or in dispute. See
+    ``grade_summary_csv`` for what else is written.
+    """
     folder = output_folder(spark, output_dir)
     landed = Store(f"{folder}/submitted_summaries", "csv")
     landed.replace(read_table(spark, data_dir, "mad_summaries"))
@@ -53,13 +57,21 @@ def summary_grading(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def mad_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each labelled summary row, translate its dimension and grade its deviation."""
+    """Parse each labelled summary row, translate its dimension and grade its deviation.
+
+    Repeated rows stay. An unreadable deviation has no grade, and a negative or NaN one fails.
+    """
     graded = graded_rows(read_table(spark, data_dir, "mad_summaries"))
     return graded.select("label", "dimension", "mad", severity_wording().alias("mad_grade"))
 
 
 def grade_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each label's seven grades side by side, and count its failed dimensions by role."""
+    """Lay out each label's seven grades side by side, and count its failed dimensions by role.
+
+    A cell is null if it has no grade or its rows disagree. ``total_n``, ``sec_n`` and ``normal_n``
+    count the failures among all, the secondary and the normal dimensions, and are null if one of
+    their cells is.
+    """
     return judge_labels(graded_rows(read_table(spark, data_dir, "mad_summaries"))).select(
         "label",
         *(grade_of(each).alias(each.id) for each in DIMENSIONS),
@@ -70,7 +82,10 @@ def grade_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi_square_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add an upper-tail p-value to every submitted chi-square statistic."""
+    """Add an upper-tail p-value to every submitted chi-square statistic.
+
+    It is null where the statistic or its degrees of freedom make no sense, and 0 below 1e-300.
+    """
     return read_table(spark, data_dir, "mad_summaries").select(
         "label", "dimension", "chi_stat", "df", chi_square_tail().alias("p_value")
     )

@@ -233,7 +233,11 @@ def quotes_upsert(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Merge the quotes, batch by batch as they arrived, into a table of the latest valid bars."""
+    """Merge the quotes, batch by batch as they arrived, into a table of the latest valid bars.
+
+    For each symbol and day the version fetched last wins, then the greatest id. A winner without a
+    valid close removes the day. Returns the stored table after the last batch.
+    """
     folder = f"{output_folder(spark, output_dir)}/current_bars"
     bars, quotes = CurrentBars(spark, folder), read_table(spark, data_dir, "quotes")
     for batch_id, batch in enumerate(_fetched_batches(quotes, folder, batches)):
@@ -247,7 +251,11 @@ def histogram_merge(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Keep stored digit counts current batch by batch, taking back those of corrected quotes."""
+    """Keep stored digit counts current batch by batch, taking back those of corrected quotes.
+
+    The result equals a fresh count over the bars of ``quotes_upsert``, but a batch reads the digits
+    of only the bars that it changes.
+    """
     folder = f"{output_folder(spark, output_dir)}/current_histogram"
     counts, quotes = CurrentHistogram(spark, folder), read_table(spark, data_dir, "quotes")
     for batch_id, batch in enumerate(_fetched_batches(quotes, folder, batches)):
@@ -261,7 +269,11 @@ def results_refresh(
     output_dir: str | None = None,
     since: dt.datetime = DEFAULT_REFRESH_FROM,
 ) -> DataFrame:
-    """Store the results as they stood at ``since``, then refresh the symbols quoted after it."""
+    """Store the results as they stood at ``since``, then refresh the symbols quoted after it.
+
+    Those symbols are analysed again over their whole history. All other rows stay as they are, with
+    their time stamp. ``outcome`` says whether a series was kept, updated or inserted.
+    """
     folder = f"{output_folder(spark, output_dir)}/current_results"
     results, quotes = CurrentResults(spark, folder), read_table(spark, data_dir, "quotes")
     earlier = f"fetched_at < {zoneless(since)}"
@@ -273,7 +285,11 @@ def results_refresh(
 
 
 def yearly_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill a verdict for every series and calendar year, skipping the years already done."""
+    """Backfill a verdict for every series and calendar year, skipping the years already done.
+
+    A verdict for each year shows trouble that a long history would dilute. ``YearlyVerdicts`` can
+    also redo chosen years.
+    """
     yearly = YearlyVerdicts(spark, f"{output_folder(spark, output_dir)}/yearly_verdicts")
     yearly.backfill(read_table(spark, data_dir, "quotes"))
     return yearly.read()

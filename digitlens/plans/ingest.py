@@ -109,14 +109,21 @@ def quotes_ingest(
 
 
 def ingest_status(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
-    """Say for every watched symbol whether its download worked, what it gave and why it failed."""
+    """Say for every watched symbol whether its download worked, what it gave and why it failed.
+
+    ``clean_rows`` adds up to the rows of ``quotes_ingest``. See ``download_status`` for the rest.
+    """
     symbols = watched_symbols(read_table(spark, data_dir, "listings"))
     downloads = downloads_of(read_table(spark, data_dir, "downloads"), symbols)
     return download_status(downloads, symbols, start)
 
 
 def ohlcv_project(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
-    """Flatten the date-indexed price series into clean bars, tagged with their symbol."""
+    """Flatten the date-indexed price series into clean bars, tagged with their symbol.
+
+    A bar is kept if it is dated ``start`` or later and has a valid close. Repeated dates and
+    overlapping series all stay, and the adjusted price is dropped.
+    """
     return clean_bars(frame_bars(read_table(spark, data_dir, "price_frames")), start)
 
 

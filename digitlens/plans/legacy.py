@@ -67,7 +67,11 @@ def legacy_severity(mad: str = "mad") -> Column:
 
 
 def legacy_digit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every test how many digits earlier runs read differently, and with what effect."""
+    """Show for every test how many digits earlier runs read differently, and with what effect.
+
+    ``n`` and ``mad`` are today's figures, and ``legacy_n`` and ``legacy_mad`` the earlier ones.
+    ``changed`` counts the values whose digit differs, or that have it in only one reading.
+    """
     readings = with_signature(quote_values(read_table(spark, data_dir, "quotes")))
     signature = signature_columns()
     kept = readings.withColumn("standard", F.struct(*signature))
@@ -85,7 +89,11 @@ def legacy_quote_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which verdicts on the submitted summaries would differ on the scale of earlier runs."""
+    """Show which verdicts on the submitted summaries would differ on the scale of earlier runs.
+
+    That scale failed the best fits, whose deviations were printed with an exponent or with too few
+    decimals. Two undecided verdicts count as unchanged.
+    """
     return (
         graded_rows(read_table(spark, data_dir, "mad_summaries"))
         .withColumn("legacy_severity", legacy_severity())

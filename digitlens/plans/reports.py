@@ -32,20 +32,32 @@ _CHART_COLUMNS = ("x", "xlab", "actual", "expected_p", "chi_stat", "p_value", "m
 
 
 def digit_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every usable close and volume into its digit string and its seven digits."""
+    """Turn every usable close and volume into its digit string and its seven digits.
+
+    This is what all tests of quotes count, value by value, so any figure can be traced back to its
+    quotes. A digit is null where the string is too short to have it.
+    """
     values = quote_values(read_table(spark, data_dir, "quotes"), ["quote_id", "symbol"])
     return with_dimensions(with_signature(values)).select(*values.columns, *_DIGIT_COLUMNS)
 
 
 def exact_digit_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the digits of each trade's shares and amount exactly, however long they are."""
+    """Read the digits of each trade's shares and amount exactly, however long they are.
+
+    Each trade counts once, and only positive figures are read. Nothing passes through a double,
+    which would turn 199999999999999.9999 into 200000000000000.
+    """
     trades = once_each(read_table(spark, data_dir, "trades"), *TRADE_MEASURES)
     readings = read_digits(trades, ["trade_id"], TRADE_MEASURES)
     return with_dimensions(readings).select("trade_id", "measure", *_DIGIT_COLUMNS)
 
 
 def dense_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each series' digits over all 1,041 bins, beside what the law expects in each."""
+    """Count each series' digits over all 1,041 bins, beside what the law expects in each.
+
+    Unseen digits have the count 0. ``n`` is the total of the dimension, and ``expected`` is ``n``
+    times the probability ``expected_p``.
+    """
     counts = quote_histogram(read_table(spark, data_dir, "quotes"))
     return fill_domain(with_expectation(counts, SERIES), SERIES)
 
@@ -75,7 +87,10 @@ def base_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every test's figures for the run report and for the caption of its chart."""
+    """Format every test's figures for the run report and for the caption of its chart.
+
+    A p-value below 0.0001 is written in scientific notation. A test without values has null texts.
+    """
     return quote_tests(read_table(spark, data_dir, "quotes")).select(
         *SERIES,
         "dimension",
@@ -98,7 +113,10 @@ def symbol_lookup(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMB
 
 
 def first_digit_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every series of quotes in one of four bands by its first-digit deviation."""
+    """Place every series of quotes in one of four bands by its first-digit deviation.
+
+    This is the cheapest screen: one scan, and nine counters for each series.
+    """
     tallies = quote_tallies(read_table(spark, data_dir, "quotes"))
     return with_band(tallies).select(*SERIES, "n", "mad", "band")
 

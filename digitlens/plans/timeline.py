@@ -57,7 +57,11 @@ def rolling_conformity(spark: SparkSession, data_dir: str, width: int = 250) ->
 
 
 def band_transitions(spark: SparkSession, data_dir: str, min_values: int = 100) -> DataFrame:
-    """Count how series move between conformity bands from one year to the very next."""
+    """Count how series move between conformity bands from one year to the very next.
+
+    Only years with ``min_values`` values count, and staying in a band is a transition too. Many
+    moves in one year point to a change in a feed rather than in the companies.
+    """
     quotes = with_quote_year(read_table(spark, data_dir, "quotes"))
     years = quote_tallies(quotes, ["symbol", "quote_year"]).where(f"n >= {min_values}")
     by_year = Window.partitionBy(*SERIES).orderBy("to_year")

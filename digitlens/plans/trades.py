@@ -36,7 +36,10 @@ def _with_first_two_digits(trades: DataFrame) -> DataFrame:
 
 
 def broker_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every broker's trade sizes and amounts on all seven dimensions."""
+    """Grade every broker's trade sizes and amounts on all seven dimensions.
+
+    Trades without a broker are left out. The columns are those of ``verdicts``.
+    """
     trades = read_table(spark, data_dir, "trades").where("broker_id IS NOT NULL")
     return verdicts(once_each(trades, "broker_id", *TRADE_MEASURES), ["broker_id"], TRADE_MEASURES)
 
@@ -66,7 +69,11 @@ def suspect_trades(
     min_trades: int = 50,
     min_in_spike: int = 5,
 ) -> DataFrame:
-    """Drill down from each broker's most over-used first two digits to the trades behind them."""
+    """Drill down from each broker's most over-used first two digits to the trades behind them.
+
+    A broker's spike is the bin with the greatest ``z``. It is reported if the broker has
+    ``min_trades`` trades, and the bin has ``min_in_spike`` of them and a ``z`` above ``z_above``.
+    """
     brokered = _with_first_two_digits(read_table(spark, data_dir, "trades").where(_BROKERED))
     by_broker = Window.partitionBy("broker_id")
     bins = (
@@ -112,7 +119,11 @@ def limit_bunching(spark: SparkSession, data_dir: str, z_above: float = 3.0) ->
 
 
 def duplicate_amounts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List each broker's most often repeated amounts, the usual cause of a digit spike."""
+    """List each broker's most often repeated amounts, the usual cause of a digit spike.
+
+    Of equally frequent amounts the larger comes first. ``share`` is of all the broker's trades with
+    a positive amount. A redelivered row is no repeat.
+    """
     brokered = read_table(spark, data_dir, "trades").where(_BROKERED)
     amounts = (
         once_each(brokered, "broker_id", "amount")

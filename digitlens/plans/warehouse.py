@@ -36,7 +36,11 @@ def event_type_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_ledger_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each supplier's prices, quantities and discounts on all seven dimensions."""
+    """Grade each supplier's prices, quantities and discounts on all seven dimensions.
+
+    Each measure is filtered on its own. Whole quantities below 100 have no third digit, so their
+    last two grades are unknown.
+    """
     ledger = read_table(spark, data_dir, "lineitem").where("l_suppkey IS NOT NULL")
     return verdicts(ledger, ["l_suppkey"], LEDGER_MEASURES)
 

@@ -129,12 +129,15 @@ class KeyedTable(BatchTable):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows that agree with a row of ``matching`` in some key columns."""
+        return self._resolve(self._stored(matching))
+
+    def _stored(self, matching: DataFrame | None) -> DataFrame:
         rows = self._scan(self._live_parts())
-        if matching is not None:
-            same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
-            wanted = matching.distinct().alias("wanted")
-            rows = rows.alias("stored").join(wanted, F.expr(same), "left_semi")
-        return self._resolve(rows)
+        if matching is None:
+            return rows
+        same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
+        wanted = matching.distinct().alias("wanted")
+        return rows.alias("stored").join(wanted, F.expr(same), "left_semi")
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [BATCH_ID]).drop(BATCH_ID)
@@ -146,6 +149,10 @@ class CountsTable(KeyedTable):
     A key whose counts all come to zero has no row.
     """
 
+    def increments(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but not yet added up: for callers that go on to sum the counts anyway."""
+        return self._stored(matching).drop(BATCH_ID)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         counts = [column for column in rows.columns if column not in (*self.keys, BATCH_ID)]
         totals = rows.groupBy(*self.keys).agg(*(F.expr(f"sum({c}) AS {c}") for c in counts))

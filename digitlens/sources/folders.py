@@ -78,4 +78,5 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined back to its source.
+    return rows.toDF(*rows.columns).checkpoint()

@@ -41,7 +41,7 @@ class RunningTests(StreamJob):
 
     def derive(self, batch_id: int) -> None:
         changed = self.counts.changes(batch_id).select(*self.series)
-        counts = deal_to_dimensions(self.counts.read(matching=changed), self.series)
+        counts = deal_to_dimensions(self.counts.increments(matching=changed), self.series)
         self.findings.commit(batch_id, self.conclude(goodness_of_fit(counts, self.series)))
 
     def result(self) -> DataFrame:

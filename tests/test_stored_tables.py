@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import json
 import logging
+from types import SimpleNamespace
 
 import pytest
 
@@ -59,6 +60,12 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert len(folders) == 2 and all(folder.startswith(named) for folder in folders)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        output_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_ingest_sets_corrupt_lines_aside_and_replaces_the_table(spark, downloaded, reported):
     earlier = ingest.quotes_ingest(spark, downloaded, downloaded, start=dt.date(1990, 1, 1))
     assert earlier.count() == 2
@@ -146,7 +153,9 @@ def test_quotes_with_another_schema_are_refused(spark, tiny_dir, tmp_path):
         validation.quote_validation(spark, str(tmp_path))
 
 
-def test_faulty_summary_rows_are_quarantined_as_sent(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_faulty_summary_rows_are_quarantined_as_sent(spark, settings, tmp_path, adaptive):
+    settings({"spark.sql.adaptive.enabled": adaptive})
     first, second = "First Digit (Decimal)", "Second Digit (Decimal)"
     faulty = [
         ("", first, "0.001", "unlabelled"),
