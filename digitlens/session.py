@@ -1,8 +1,9 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Spark settings that suit these jobs. They work in any other session too."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,22 +20,60 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-LOCAL_SETTINGS = {
-    # On a local disk, the default manager starts shell commands for every file that it renames.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a local disk, the default manager starts shell commands for every file that it renames.
+_PLAIN_FILE_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
 
+# A cluster may still be growing when a stream starts, and state cannot be split up later.
+_LEAST_CLUSTER_PARTITIONS = 200
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without a ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("digitlens").config(map=RECOMMENDED_SETTINGS)
+    builder = SparkSession.builder.appName("digitlens")
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local"):
-        builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a stream starts, those of its settings that the session leaves unset.
+
+    The stream keeps them. State goes to RocksDB, with a partition for each core, since adaptive
+    execution cannot resize it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        defaults = {"spark.sql.shuffle.partitions": str(cores), **_PLAIN_FILE_RENAMES}
+    else:
+        defaults = {"spark.sql.shuffle.partitions": str(max(cores, _LEAST_CLUSTER_PARTITIONS))}
+    defaults.update(_STATE_ON_DISK)
+
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

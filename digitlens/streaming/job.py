@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
@@ -18,30 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from digitlens.session import streaming_defaults
 from digitlens.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from digitlens.sources.folders import Folder
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A streaming query keeps those that it started with."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 def without_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """The first row of ``stream`` for each id, however late its copies come.
@@ -97,7 +76,7 @@ class StreamJob(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._take_batch)
         )
-        with _default_settings(stream.sparkSession, _STATE_ON_DISK):
+        with streaming_defaults(stream.sparkSession):
             return writer.start()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -116,6 +95,7 @@ class StreamJob(ABC):
         rows = table.select(self.arrival, *self.columns)
         arrivals = arrival_batches(rows, self.arrival, f"{self.folder}/_arrivals", batches)
         inbox = Folder(self.spark, f"{self.folder}/inbox")
+        # A stream can only watch a folder that exists.
         inbox.mark("_opened")
         reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         query = self.start(reader.parquet(inbox.path), processingTime="0 seconds")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from digitlens.sources.batch_table import BatchTable, CountsTable, KeyedTable
 from digitlens.sources.folders import Folder
 from digitlens.sources.tables import read_table
 from digitlens.streaming import final_tables_sql
+from digitlens.streaming.trade_windows import SlidingAlerts
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
 
@@ -148,6 +150,24 @@ def test_a_backfill_skips_finished_years_and_redoes_only_those_asked(spark, tmp_
     assert files(2020) == untouched
 
 
+def test_a_live_stream_withdraws_an_alert_and_leaves_the_session_alone(spark, tmp_path):
+    noon = dt.datetime(2025, 3, 3, 12)
+    schema = "trade_id bigint, broker_id bigint, amount decimal(24,4), traded_at timestamp_ntz"
+    job, before = SlidingAlerts(spark, f"{tmp_path}/job"), spark.conf.getAll
+
+    def alerts_after(trades):
+        rows = [(trade_id, 7, Decimal(amount), noon) for trade_id, amount in trades]
+        frame(spark, schema, rows).write.mode("append").parquet(f"{tmp_path}/trades")
+        job.start(spark.readStream.schema(schema).parquet(f"{tmp_path}/trades")).awaitTermination()
+        return tuples(job.result().select("window_start", "n"))
+
+    ones = [(trade_id, 100) for trade_id in range(60)]
+    assert alerts_after(ones) == [(dt.datetime(2025, 3, day), 60) for day in (1, 2, 3)]
+    others = [(60 + place, int(200 * 5 ** (place / 140))) for place in range(140)]
+    assert alerts_after(ones + others) == []
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize(
     ("name", "commit"),
     [
