@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -39,6 +40,8 @@ _PLAIN_FILE_RENAMES = {
 # A cluster may still be growing when a stream starts, and state cannot be split up later.
 _LEAST_CLUSTER_PARTITIONS = 200
 
+_one_start_at_a_time = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -69,11 +72,12 @@ def streaming_defaults(spark: SparkSession) -> Iterator[None]:
         defaults = {"spark.sql.shuffle.partitions": str(max(cores, _LEAST_CLUSTER_PARTITIONS))}
     defaults.update(_STATE_ON_DISK)
 
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _one_start_at_a_time:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from digitlens.operators.joins import BROADCAST_LIMIT_SETTING
 from digitlens.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -64,14 +64,7 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Make small tables take the paths of large ones: no broadcast lookups, and several ranges."""
-    settings(
-        {
-            BROADCAST_LIMIT_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from digitlens.operators.joins import BROADCAST_LIMIT_SETTING
 from digitlens.sources.tables import SCHEMAS, table_path
 
+# These make small tables take the paths of large ones: no broadcast lookups, and several ranges.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 FIRST_DIGIT_LAW = np.array([math.log10(1 + 1 / digit) for digit in range(1, 10)])
 
 

@@ -1,13 +1,15 @@
 """Every job whose result DuckDB SQL can state is compared with that statement."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from digitlens.cli import find_jobs
 from digitlens.plans import analysis_sql
 from digitlens.streaming import final_tables_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 JOBS = find_jobs()
 
@@ -44,19 +46,54 @@ def statement(name):
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
 
 
-def check(spark, name, data_dir, output_dir):
-    job = JOBS[name]
-    options = {"output_dir": str(output_dir)} if "output_dir" in job.__annotations__ else {}
+def run_side_by_side(request, spark, data_dir):
+    """Yield the future result of each job that a selected test will ask the fixture for.
+
+    A job on small tables leaves most cores idle, so several run at once.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def result(name):
+        return JOBS[name](spark, data_dir).drop("run_time").toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(result, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    yield from run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    yield from run_side_by_side(request, session, awkward_dir)
+
+
+def check(result, name, data_dir):
     expected = run_sql(data_dir, statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, data_dir, **options).drop("run_time"), expected)
+    assert_same_rows(result.result(), expected)
 
 
 @every_job
-def test_on_the_sample_tables(spark, name, sample_dir, tmp_path):
-    check(spark, name, sample_dir, tmp_path)
+def test_on_the_sample_tables(name, sample_results, sample_dir):
+    check(sample_results[name], name, sample_dir)
 
 
 @every_job
-def test_on_awkward_tables_as_if_they_were_large(spark, name, awkward_dir, tmp_path, as_if_large):
-    check(spark, name, awkward_dir, tmp_path)
+def test_on_awkward_tables_as_if_they_were_large(name, awkward_results, awkward_dir):
+    check(awkward_results[name], name, awkward_dir)
+
+
+def test_the_comparison_notices_small_differences():
+    right = pa.table({"key": ["a", None], "p_value": [1e-200, None]})
+    assert_same_rows(right, right.take([1, 0]))
+    for wrong in ([1.00001e-200, None], [1e-200, float("nan")], [None, 1e-200]):
+        with pytest.raises(AssertionError):
+            assert_same_rows(right, right.set_column(1, "p_value", [wrong]))
