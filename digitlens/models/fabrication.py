@@ -122,7 +122,10 @@ def best_cutoffs(cases: DataFrame) -> DataFrame:
         }
     )
     curve = ranges.rows.where("positives > 0 AND negatives > 0").selectExpr(
-        *("dimension", "cutoff", "positives", "negatives"),
+        "dimension",
+        "cutoff",
+        "positives",
+        "negatives",
         "made_up_above + made_up AS true_flags",
         "genuine_above + genuine AS false_flags",
     )

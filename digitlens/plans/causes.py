@@ -148,11 +148,21 @@ def deviation_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(with_listing, read_table(spark, data_dir, "listings"), "issuer", "sector")
         .withColumn("causes", F.expr(f"concat_ws(',', {', '.join(names)})"))
         .selectExpr(
-            *(*SERIES, "issuer", "sector", "n", "mad_1", "grades", "final_grade"),
+            *SERIES,
+            "issuer",
+            "sector",
+            "n",
+            "mad_1",
+            "grades",
+            "final_grade",
             "substring_index(causes, ',', 1) AS cause",
             "causes",
             f"concat_ws('; ', {', '.join(words)}) AS explanation",
-            *("least_p", "log_spread", "stale_share", "round_share", "slip_days"),
+            "least_p",
+            "log_spread",
+            "stale_share",
+            "round_share",
+            "slip_days",
         )
     )
 

@@ -164,7 +164,10 @@ def feed_comparison(
         .agg(F.expr("count(*) AS months"), *TALLY.pool())
         .withColumns(totals)
         .select(
-            *(*SERIES, "feed", "months", "n"),
+            *SERIES,
+            "feed",
+            "months",
+            "n",
             F.expr("all_n - n AS other_n"),
             TALLY.mad(against=together - TALLY).alias("gap"),
             TALLY.homogeneity(together).alias("chi_stat"),

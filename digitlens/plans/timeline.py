@@ -177,7 +177,10 @@ def digit_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*TALLY.count(), F.expr("avg(int(d1 = previous)) AS repeat_share"))
         .withColumn("chi_stat", TALLY.chi_square())
         .selectExpr(
-            *(*SERIES, "n", "chi_stat", "repeat_share"),
+            *SERIES,
+            "n",
+            "chi_stat",
+            "repeat_share",
             f"greatest(coalesce({beyond_chance}, 1), 0) AS persistence",
         )
         .selectExpr("*", "greatest(n * (1 - persistence) / (1 + persistence), 1) AS effective_n")
@@ -200,7 +203,8 @@ def unit_slip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("factor", F.pow(10.0, slipped_decades("level", "before", "after")))
         .where("factor IS NOT NULL")
-        .selectExpr("quote_id", "symbol", "date", "close", "factor", "close / factor likely_close")
+        .select("quote_id", "symbol", "date", "close", "factor")
+        .withColumn("likely_close", F.expr("close / factor"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Spark settings that suit these jobs. They work in any other session too."""
+"""Spark settings that suit these jobs. The jobs work in any other session too."""
 
 from __future__ import annotations
 

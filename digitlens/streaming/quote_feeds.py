@@ -52,10 +52,13 @@ class DownloadIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         lines = download_lines(batch)
-        source = ("download_id", "symbol")
-        corrupt = corrupt_lines(lines).selectExpr(*source, "'corrupt_line' reason", "line detail")
-        failed = batch.where("error IS NOT NULL").selectExpr(*source, "'failed_download'", "error")
-        self.rejects.commit(batch_id, corrupt.union(failed))
+        corrupt = corrupt_lines(lines).selectExpr(
+            "download_id", "symbol", "'corrupt_line' AS reason", "line AS detail"
+        )
+        failed = batch.where("error IS NOT NULL").selectExpr(
+            "download_id", "symbol", "'failed_download' AS reason", "error AS detail"
+        )
+        self.rejects.commit(batch_id, corrupt.unionByName(failed))
         clean = lines.where(is_clean(self.history_start))
         return self.raw.commit(batch_id, clean.select("download_id", *BAR_COLUMNS))
 
@@ -126,7 +129,9 @@ class BlockAlarms(StreamJob):
             .agg(*TALLY.count(weight="weight"), *last)
             .withColumn("chi_stat", TALLY.chi_square())
             .selectExpr(
-                *("symbol", "block", *TALLY.columns),
+                "symbol",
+                "block",
+                *TALLY.columns,
                 f"bigint({finished}) AS blocks",
                 f"bigint({finished} AND chi_stat > {CHI_SQUARE_1_PER_MILLE}) AS alarms",
                 "quote_id AS first_alarm_id",
