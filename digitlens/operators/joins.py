@@ -13,6 +13,8 @@ SALTS_SETTING = "spark.digitlens.joinSalts"
 DEFAULT_SALTS = 32
 
 _BYTES_PER_HASH_ENTRY = 48
+# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
+_HOT_SHARE = 0.001
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,8 +28,8 @@ class Lookup:
     """A table with few rows for each key, to be joined to tables with very many for some.
 
     It is measured once, unless the caller knows whether it is ``small``. A small table is
-    broadcast. A larger one is repeated under several salts, so that the rows of a hot key meet it
-    in several tasks, which adaptive execution can split further.
+    broadcast. Of a larger one, the entries of hot keys are repeated under several salts, so that
+    such a key's rows meet them in several tasks, which adaptive execution can split further.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], small: bool | None = None):
@@ -35,20 +37,29 @@ class Lookup:
         self.keys = list(keys)
         self.small = fits_broadcast(table) if small is None else small
 
-    def join(self, rows: DataFrame, how: str = "inner", salts: int | None = None) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table.
 
-        Pass few ``salts`` if the table is not much smaller than the rows, and so dear to repeat.
+        If the table is large, the keys of ``rows`` are read once beforehand, without a shuffle.
         """
         if self.small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salts = salts or int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        hot = self._is_hot(rows)
         # A hot key fills many partitions. Their numbers tell even identical rows apart and, unlike
         # random salts, are the same when a task is run again.
-        salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-        repeated = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+        salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        last_salt = F.when(hot, salts - 1).otherwise(0)
+        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def _is_hot(self, rows: DataFrame) -> Column:
+        """Whether a key may be hot among ``rows``. No key that is hot is missed."""
+        types = dict(rows.dtypes)
+        key = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in self.keys)})"
+        found = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
+        return F.expr(f"{key} IN ({', '.join(f'{each}L' for each in found)})" if found else "false")
+
 
 def as_of_join(
     rows: DataFrame, history: DataFrame, key: str, on: str, valid_from: str

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from digitlens.session import is_local
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -57,16 +54,11 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as the session names it.
-
-    Only a local session that names none gets a temporary folder instead.
-    """
+    """The folder that all executors can reach, as the session names it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="digitlens-")
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

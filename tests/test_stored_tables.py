@@ -60,9 +60,9 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert len(folders) == 2 and all(folder.startswith(named) for folder in folders)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_session_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         output_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
