@@ -37,13 +37,15 @@ class Lookup:
         self.keys = list(keys)
         self.small = fits_broadcast(table) if small is None else small
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", once: bool = False) -> DataFrame:
         """Join ``rows``, as the left side, to the table.
 
         If the table is large, the keys of ``rows`` are read once beforehand, without a shuffle.
+        With ``once``, entries that are copies of each other count as one, at no extra shuffle.
         """
         if self.small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            table = self.table.dropDuplicates(self.keys) if once else self.table
+            return rows.join(F.broadcast(table), self.keys, how)
         salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
         hot = self._is_hot(rows)
         # A hot key fills many partitions. Their numbers tell even identical rows apart and, unlike
@@ -51,7 +53,9 @@ class Lookup:
         salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
         last_salt = F.when(hot, salts - 1).otherwise(0)
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        keys = [*self.keys, "_salt"]
+        repeated = repeated.dropDuplicates(keys) if once else repeated
+        return salted.join(repeated.hint("merge"), keys, how).drop("_salt")
 
     def _is_hot(self, rows: DataFrame) -> Column:
         """Whether a key may be hot among ``rows``. No key that is hot is missed."""
