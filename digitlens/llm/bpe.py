@@ -153,8 +153,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -
         "array<int>",
         ENCODING_CHUNK_BYTES,
     )
-    # A generator keeps Spark from copying the call into every expression that reads the ids.
-    return docs.withColumn(output, F.explode_outer(F.array(ids)))
+    return docs.withColumn(output, ids)
 
 
 def decode(

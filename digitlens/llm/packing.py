@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from digitlens.llm.arrays import offsets_of, to_lists
 from digitlens.llm.bpe import ENCODING_CHUNK_BYTES, encode_texts
@@ -153,7 +154,7 @@ def pack_documents(
         sequences = enumerate(plan.pack(encoded(chunks)), TaskContext.get().partitionId() << 32)
         return map(_to_batch, batched(sequences, max(1, _TOKENS_PER_BATCH // plan.capacity)))
 
-    in_order = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    in_order = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions(1, 2)
     return map_texts(in_order, packed, _SCHEMA, "doc_id", chunk_bytes=ENCODING_CHUNK_BYTES)
 
 

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from digitlens.llm import bpe
 from digitlens.llm.arrays import from_lists
 from digitlens.llm.host_rules import apply_host_rules
+from digitlens.llm.importance import select_by_quality
+from digitlens.llm.jaccard import JaccardJoin
+from digitlens.llm.language import LanguageIdentifier
 from digitlens.llm.packing import pack_documents, pieces_of
+from digitlens.llm.ppm import PPMModel
 from digitlens.llm.search import quantize, top_k
 from digitlens.llm.sharding import Ring, assign_shards
 from digitlens.llm.texts import from_bytes
+from digitlens.llm.unigram import unigram_scores
 from digitlens.llm.vocabulary import Vocabulary
 from digitlens.sources.tables import table_path
 
@@ -41,6 +46,11 @@ def _id_bytes(ids: str) -> Column:
     return F.arrow_udf(packed, "binary")(ids)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of ``folds`` parts, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every document against the quality rules, and against the record of its source."""
     return apply_host_rules(read_corpus_table(spark, data_dir)).select(
@@ -98,3 +108,34 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return assign_shards(described, Ring(SHARDS)).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    return JaccardJoin(width=3, threshold=0.9).components(read_corpus_table(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a third of them ``held_out`` of the training."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", _in_fold(1, 3))
+    identifier = LanguageIdentifier.train(docs.where("NOT held_out"))
+    return identifier.predict(docs).select("doc_id", "held_out", "language.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by partial matching and by word counts, with a seventh ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, 7)
+    training = docs.where(~held_out)
+    scores = unigram_scores(docs, training).join(PPMModel.train(training).score(docs), "doc_id")
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
+        F.expr("code_bits / n_bytes AS bits_per_byte"),
+    )
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to those labelled good, and draw as many as seem so."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return select_by_quality(read_corpus_table(spark, data_dir), labels)

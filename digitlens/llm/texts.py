@@ -61,13 +61,17 @@ def of_texts(
     result_type: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """The column that ``function`` computes from chunks of the whole ``text``."""
+    """The column that ``function`` computes from chunks of the whole ``text``.
+
+    It is wrapped in a generator of one row, which keeps Spark from copying the call into every
+    filter and expression that reads the result. So it cannot be nested in another expression.
+    """
 
     def chunked(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts, chunk_bytes)])
 
     bound_batches(spark)
-    return F.arrow_udf(chunked, result_type)(whole_text())
+    return F.explode_outer(F.array(F.arrow_udf(chunked, result_type)(whole_text())))
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
