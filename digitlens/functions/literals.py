@@ -6,6 +6,7 @@ a formula reaches Spark in one call rather than in one call for each operator.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 Scalar = str | int | float
@@ -18,6 +19,11 @@ def literal(value: Scalar) -> str:
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 
+def zoneless(moment: dt.datetime) -> str:
+    """A moment as a constant that does not depend on the session's time zone."""
+    return f"TIMESTAMP_NTZ'{moment.isoformat()}'"
+
+
 def array_of(values: Iterable[Scalar]) -> str:
     """A constant array."""
     return f"array({', '.join(map(literal, values))})"

@@ -59,6 +59,8 @@ class Lookup:
 
     def _is_hot(self, rows: DataFrame) -> Column:
         """Whether a key may be hot among ``rows``. No key that is hot is missed."""
+        if rows.isStreaming:
+            return F.lit(True)
         types = dict(rows.dtypes)
         key = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in self.keys)})"
         found = rows.selectExpr(f"{key} AS key").freqItems(["key"], _HOT_SHARE).first()[0]

@@ -120,33 +120,61 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return numbered.withColumn(name, F.expr(f"get({array_of(starts)}, {range_id}) + {within}"))
 
 
+def distinct_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str, weight: str = "1"
+) -> DataFrame:
+    """The distinct rows, with the ``weight`` of their group before them and in all.
+
+    Those two are added as ``place`` and ``total``. ``stretch`` is SQL that rises with ``order`` and
+    has a bounded number of values, such as a week. One shuffle brings each stretch of a group
+    together, to be thinned and sorted. What the other stretches weigh comes from their totals.
+    Unlike sorted ranges, this needs no sample and no checkpoint.
+    """
+    # Unlike single columns, structs join even where a key is null.
+    cell = F.struct(*keys, F.expr(stretch).alias("_stretch"))
+    cells = rows.withColumn("_cell", cell).drop(*keys).repartition("_cell").distinct()
+    names = [f"_cell.{quoted(key)}" for key in keys]
+    stretches = Window.partitionBy(*names).orderBy("_cell._stretch")
+    all_stretches = stretches.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = (
+        cells.groupBy("_cell")
+        .agg(F.expr(f"sum({weight}) AS _weight"))
+        .select(
+            "_cell",
+            (F.sum("_weight").over(stretches) - F.col("_weight")).alias("_offset"),
+            F.sum("_weight").over(all_stretches).alias("total"),
+        )
+    )
+    within = f"PARTITION BY _cell ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return (
+        cells.selectExpr("*", f"sum({weight}) OVER ({within}) - {weight} AS _within")
+        .join(offsets, "_cell")
+        .selectExpr(*names, "* EXCEPT (_cell, _offset, _within)", "_offset + _within AS place")
+    )
+
+
 def sliding_tallies(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    width: int,
-    block_size: int = 8192,
+    placed: DataFrame, keys: Sequence[str], width: int, block_size: int = 8192
 ) -> DataFrame:
     """Each row that ends a full window of ``width`` rows, with the ``TALLY`` of their ``d1``.
 
-    The sorted rows are worked on in blocks, each of which also gets a copy of the last rows of the
-    block before. The counts are running sums of the digit that enters less the digit that leaves,
-    so the cost of a row does not depend on ``width``.
+    The rows have their ``place`` in their group. They are worked on in blocks, each of which also
+    gets a copy of the last rows of the block before. The counts are running sums of the digit that
+    enters less the digit that leaves, so the cost of a row does not depend on ``width``.
     """
     block_size = max(block_size, width)
-    blocks = f"sequence(_place div {block_size}, (_place + {width - 1}) div {block_size})"
-    window = f"PARTITION BY {', '.join(['_block', *map(quoted, keys)])} ORDER BY _place"
+    blocks = f"sequence(place div {block_size}, (place + {width - 1}) div {block_size})"
+    window = f"PARTITION BY {', '.join([*map(quoted, keys), '_block'])} ORDER BY place"
     counts = (
         f"sum(int(d1 = {digit}) - int(_leaving = {digit}))"
         f" OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}"
         for digit, name in zip(D1.digits, TALLY.counts)
     )
     return (
-        with_position(rows, [*keys, *order], "_place")
-        .selectExpr("*", f"explode({blocks}) AS _block")
+        placed.selectExpr("*", f"explode({blocks}) AS _block")
         .selectExpr("*", f"lag(d1, {width}, 0) OVER ({window}) AS _leaving")
         .selectExpr("*", *counts)
         .withColumn("n", F.expr(" + ".join(TALLY.counts)))
-        .where(f"_block = _place div {block_size} AND n = {width}")
-        .select(*rows.columns, *TALLY.columns)
+        .where(f"_block = place div {block_size} AND n = {width}")
+        .select(*placed.columns, *TALLY.columns)
     )

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current without redoing history, and that resume after a stop.
 
 Run again with the same ``output_dir``, a job finishes what it had begun. The merging jobs then take
-the quotes fetched after the last one they have seen, and the backfill takes the new years.
+all quotes that have landed since, whenever they were fetched, and the backfill takes the new years.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ import logging
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from digitlens.functions.digits import is_usable
+from digitlens.functions.literals import zoneless
 from digitlens.operators.conformity import verdicts
 from digitlens.operators.histogram import count_signatures, deal_to_dimensions
 from digitlens.operators.joins import Lookup
@@ -28,7 +30,7 @@ from digitlens.plans.inputs import (
     quote_values,
     with_quote_year,
 )
-from digitlens.sources.arrivals import DEFAULT_BATCHES, arrival_batches, zoneless
+from digitlens.sources.arrivals import DEFAULT_BATCHES, Arrivals
 from digitlens.sources.batch_table import CountsTable, KeyedTable
 from digitlens.sources.feeds import BAR_MEASURES, has_valid_close
 from digitlens.sources.folders import Folder, output_folder
@@ -120,10 +122,15 @@ class CurrentHistogram:
 
 
 class CurrentResults:
-    """A stored results table in which only the symbols with new quotes are analysed again."""
+    """A stored results table in which only the symbols with new quotes are analysed again.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A row's ``outcome`` sets it against the table as it stood at ``since``. It is kept if its symbol
+    has no quote fetched since, updated if its series had values before, and otherwise inserted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, since: dt.datetime = DEFAULT_REFRESH_FROM):
         self.table = KeyedTable(spark, path, ["symbol", "column"])
+        self.earlier = F.expr(f"fetched_at < {zoneless(since)}")
 
     def refresh(
         self,
@@ -136,23 +143,26 @@ class CurrentResults:
 
         ``history`` holds all quotes so far, the arrived ones included.
         """
-        finished = self.table.batch_ids()
-        if batch_id in finished:
+        if batch_id in self.table.batch_ids():
             return
         if arrived is not None:
             touched = Lookup(arrived.select("symbol").distinct(), ["symbol"])
             history = touched.join(history, "left_semi")
-        results = results_table(history, run_time)
-        stored = self.table.read() if finished else results.limit(0)
-        known = stored.select(*self.table.keys, F.lit("updated").alias("outcome"))
-        upserts = results.join(known, self.table.keys, "left").fillna("inserted", "outcome")
-        self.table.commit(batch_id, upserts.withColumn("refreshed_in", F.lit(batch_id)))
+        results = results_table(history, run_time).join(self._outcomes(history), self.table.keys)
+        self.table.commit(batch_id, results)
+
+    def _outcomes(self, history: DataFrame) -> DataFrame:
+        def outcome(measure: str) -> Column:
+            known = F.bool_or(self.earlier & has_valid_close() & is_usable(measure))
+            changed = F.when(known, "updated").otherwise("inserted")
+            return F.when(F.bool_and(self.earlier), "kept").otherwise(changed).alias(measure)
+
+        symbols = history.groupBy("symbol").agg(*map(outcome, QUOTE_MEASURES))
+        return symbols.unpivot("symbol", list(QUOTE_MEASURES), "column", "outcome")
 
     def read(self) -> DataFrame:
-        """The results, each with the ``outcome`` of the last refresh: kept, updated or inserted."""
-        results = self.table.read()
-        outcome = F.expr(f"IF(refreshed_in = {self.table.batch_ids()[-1]}, outcome, 'kept')")
-        return results.withColumn("outcome", outcome).drop("refreshed_in")
+        """The results, each with its ``outcome``."""
+        return self.table.read()
 
 
 class YearlyVerdicts:
@@ -223,10 +233,6 @@ class YearlyVerdicts:
         return finished.selectExpr("quote_year", "* EXCEPT (quote_year)")
 
 
-def _fetched_batches(quotes: DataFrame, folder: str, count: int) -> list[DataFrame]:
-    return arrival_batches(quotes, "fetched_at", f"{folder}/_arrivals", count)
-
-
 def quotes_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -239,8 +245,9 @@ def quotes_upsert(
     valid close removes the day. Returns the stored table after the last batch.
     """
     folder = f"{output_folder(spark, output_dir)}/current_bars"
-    bars, quotes = CurrentBars(spark, folder), read_table(spark, data_dir, "quotes")
-    for batch_id, batch in enumerate(_fetched_batches(quotes, folder, batches)):
+    arrivals = Arrivals(spark, data_dir, "quotes", folder, batches=batches)
+    bars = CurrentBars(spark, arrivals.folder)
+    for batch_id, batch in enumerate(arrivals.batches()):
         bars.merge(batch_id, batch)
     return bars.read()
 
@@ -257,8 +264,9 @@ def histogram_merge(
     of only the bars that it changes.
     """
     folder = f"{output_folder(spark, output_dir)}/current_histogram"
-    counts, quotes = CurrentHistogram(spark, folder), read_table(spark, data_dir, "quotes")
-    for batch_id, batch in enumerate(_fetched_batches(quotes, folder, batches)):
+    arrivals = Arrivals(spark, data_dir, "quotes", folder, batches=batches)
+    counts = CurrentHistogram(spark, arrivals.folder)
+    for batch_id, batch in enumerate(arrivals.batches()):
         counts.merge(batch_id, batch)
     return counts.read()
 
@@ -275,23 +283,27 @@ def results_refresh(
     their time stamp. ``outcome`` says whether a series was kept, updated or inserted.
     """
     folder = f"{output_folder(spark, output_dir)}/current_results"
-    results, quotes = CurrentResults(spark, folder), read_table(spark, data_dir, "quotes")
-    earlier = f"fetched_at < {zoneless(since)}"
-    results.refresh(0, quotes.where(earlier))
-    later = _fetched_batches(quotes.where(f"NOT {earlier}"), folder, count=1)
-    for batch_id, arrived in enumerate(later, start=1):
-        results.refresh(batch_id, quotes, arrived)
+    columns = ("symbol", *QUOTE_MEASURES)
+    arrivals = Arrivals(spark, data_dir, "quotes", folder, columns, batches=1)
+    results = CurrentResults(spark, arrivals.folder, since)
+    first, *later = arrivals.deliveries()
+    history = arrivals.history()
+    results.refresh(0, first.where(results.earlier))
+    for batch_id, arrived in enumerate([first.where(~results.earlier), *later], start=1):
+        results.refresh(batch_id, history, arrived)
     return results.read().select(*HEADLINE_COLUMNS, "outcome")
 
 
-def yearly_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def yearly_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Collection[int] = ()
+) -> DataFrame:
     """Backfill a verdict for every series and calendar year, skipping the years already done.
 
-    A verdict for each year shows trouble that a long history would dilute. ``YearlyVerdicts`` can
-    also redo chosen years.
+    A verdict for each year shows trouble that a long history would dilute. The years in ``redo``
+    are graded again, as after late quotes, and only their folders are replaced.
     """
     yearly = YearlyVerdicts(spark, f"{output_folder(spark, output_dir)}/yearly_verdicts")
-    yearly.backfill(read_table(spark, data_dir, "quotes"))
+    yearly.backfill(read_table(spark, data_dir, "quotes"), redo=redo)
     return yearly.read()
 
 

@@ -13,7 +13,7 @@ from digitlens.functions.digits import is_usable
 from digitlens.functions.statistics import CHI_SQUARE_5_PERCENT, chi_square_tail, slipped_decades
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.conformity import with_band
-from digitlens.operators.ordered import sliding_tallies
+from digitlens.operators.ordered import distinct_in_order, sliding_tallies
 from digitlens.operators.ranking import top_per_group
 from digitlens.operators.series import with_first_digit
 from digitlens.plans.inputs import (
@@ -48,11 +48,13 @@ def daily_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_conformity(spark: SparkSession, data_dir: str, width: int = 250) -> DataFrame:
     """Track each symbol's first-digit deviation over its latest ``width`` volumes, quote by quote.
 
-    Redeliveries count once. Versions of one day are separate values, in the order of their ids.
+    Redeliveries count once. Versions of one day are separate values, in the order of their ids. They
+    are numbered week by week and then tallied block by block, so no task holds a whole symbol.
     """
     volumes = volume_digits(read_table(spark, data_dir, "quotes"))
-    once = volumes.select("quote_id", "symbol", "date", "d1").distinct()
-    windows = sliding_tallies(once, ["symbol"], ["date", "quote_id"], width)
+    needed = volumes.select("quote_id", "symbol", "date", "d1")
+    placed = distinct_in_order(needed, ["symbol"], ["date", "quote_id"], "trunc(date, 'week')")
+    windows = sliding_tallies(placed, ["symbol"], width)
     return windows.select("quote_id", "symbol", "date", TALLY.mad().alias("mad"))
 
 

@@ -1,48 +1,199 @@
-"""Cutting a landed table into the batches in which it arrived."""
+"""Taking a landed table in batches, and going on later with whatever has landed since.
+
+Progress is a record of the files and rows taken, never a value in the data. So a row counts
+whatever its time stamp, and a job that is run again ends with the result of a fresh run.
+
+A folder of files is read where it lies, and its new files are the new batches. A table that is a
+single file is cut into batches in the job's inbox. When that file has changed, its new rows are
+those that the inbox lacks. If rows already taken are gone, or cannot be told apart any more because
+a folder was rewritten, the job starts again in a subfolder ``restart-N`` and says so.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-from itertools import pairwise
+import json
+import logging
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from digitlens.sources.folders import Folder
+from digitlens.sources.tables import ARRIVAL_COLUMNS, SCHEMAS, table_path
+
+log = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 3
 
-_TICK = dt.timedelta(microseconds=1)
+# By default a stream would pass over files that are a week older than the newest.
+_ANY_AGE = "100000d"
 
 
-def zoneless(moment: dt.datetime) -> str:
-    """A moment as a SQL constant that does not depend on the session's time zone."""
-    return f"TIMESTAMP_NTZ'{moment.isoformat()}'"
+class Delivery(NamedTuple):
+    """What one run found: new ``files`` as path, size and time, and where its rows were cut."""
 
+    files: list[tuple[str, int, int]]
+    copy: str | None
+    batches: int
 
-def arrival_batches(
-    table: DataFrame, arrival: str, record_dir: str, count: int = DEFAULT_BATCHES
-) -> list[DataFrame]:
-    """Split ``table`` by its zoneless timestamp column ``arrival`` into batches, earliest first.
 
-    Where each batch ends is recorded in ``record_dir``. A later call gives the same batches again,
-    so a job can tell which it has done, followed by ``count`` equal spans of whatever has arrived
-    since. Rows without a time are in the first batch.
+class Arrivals:
+    """The batches in which one job takes the table ``name``, as of now.
+
+    Creating it records what has landed since the last time, in up to ``batches`` batches. The job
+    keeps its own tables in ``self.folder``, which is ``job_dir`` unless it had to start again.
+
+    Only the arrival time and ``columns`` are read, by default all. A job that needs its rows in
+    the ``order`` of some columns, of which the arrival time is the first, always gets them through
+    the inbox, and starts again if new rows sort before one that it has taken.
     """
-    if count < 1:
-        raise ValueError("there must be at least one batch")
-    record = Folder(table.sparkSession, record_dir)
-    ends = [dt.datetime.min + int(name.partition("-")[2]) * _TICK for name in record.names()]
-
-    fresh = table.where(f"{arrival} > {zoneless(ends[-1])}") if ends else table
-    first, last = fresh.selectExpr(f"min({arrival})", f"max({arrival})").first()
-    if first is not None:
-        new_ends = [first + (last - first) * step / count for step in range(1, count + 1)]
-    else:
-        new_ends = [] if ends else [dt.datetime.min]
-    for end in new_ends:
-        record.mark(f"{len(ends):09d}-{(end - dt.datetime.min) // _TICK}")
-        ends.append(end)
-
-    bounds = list(map(zoneless, ends))
-    later = (f"{arrival} > {start} AND {arrival} <= {end}" for start, end in pairwise(bounds))
-    return list(map(table.where, [f"{arrival} <= {bounds[0]} OR {arrival} IS NULL", *later]))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        job_dir: str,
+        columns: Sequence[str] = (),
+        order: Sequence[str] = (),
+        batches: int = DEFAULT_BATCHES,
+    ):
+        if batches < 1:
+            raise ValueError("there must be at least one batch")
+        self.spark, self.order, self.arrival = spark, list(order), ARRIVAL_COLUMNS[name]
+        declared = StructType.fromDDL(SCHEMAS[name])
+        wanted = {self.arrival, *(columns or declared.names)}
+        self.schema = StructType([field for field in declared if field.name in wanted])
+        self._table = Folder(spark, table_path(data_dir, name))
+        files = self._list_files()
+        self.in_place = bool(files) and self._table.is_folder() and not order
+
+        restarts = sum(each.startswith("restart-") for each in Folder(spark, job_dir).names())
+        self._open(f"{job_dir}/restart-{restarts}" if restarts else job_dir)
+        if not self._take(files, batches):
+            self._open(f"{job_dir}/restart-{restarts + 1}")
+            log.warning("%s has not just grown; starting again in %s", self._table.path, self.folder)
+            self._take(files, batches)
+
+    def batches(self) -> Iterator[DataFrame]:
+        """Every batch so far, the same ones in the same order in every run.
+
+        A batch of the inbox shows in ``stream`` from when it is first yielded, and then whole.
+        """
+        for delivery in self._deliveries:
+            for number, paths in enumerate(self._paths(delivery)):
+                if delivery.copy:
+                    paths = [self._release(delivery, number)]
+                yield self._read(paths)
+
+    def deliveries(self) -> list[DataFrame]:
+        """For each run that found something, all the rows that it found."""
+        return [self._rows([delivery]) for delivery in self._deliveries]
+
+    def history(self) -> DataFrame:
+        """All rows so far."""
+        return self._rows(self._deliveries)
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, of which Spark records the files that it has read."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
+        if self.in_place:
+            at_once = len(self._paths(self._deliveries[-1])[0])
+            return reader.option("maxFilesPerTrigger", at_once).parquet(self._table.path)
+        return reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
+
+    def _open(self, folder: str) -> None:
+        self.folder = folder
+        self._inbox = Folder(self.spark, f"{folder}/inbox")
+        self._record = Folder(self.spark, f"{folder}/_deliveries")
+        entries = (self._record.read(name) for name in self._record.names() if name.isdigit())
+        self._deliveries = [Delivery(**json.loads(entry)) for entry in entries]
+
+    def _list_files(self) -> list[tuple[str, int, int]]:
+        """The table's files, oldest first. No content is read."""
+        listing = self.spark.read.format("binaryFile").load(self._table.path)
+        found = listing.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
+        return sorted(map(tuple, found), key=lambda file: (file[2], file[0]))
+
+    def _take(self, files: list[tuple[str, int, int]], batches: int) -> bool:
+        """Record what is new. Returns false, and records nothing, if the job must start again."""
+        taken = {tuple(file) for delivery in self._deliveries for file in delivery.files}
+        new, intact = [file for file in files if file not in taken], taken.issubset(files)
+        if self._deliveries:
+            last = self._deliveries[-1]
+            if self.in_place != (last.copy is None) or (self.in_place and not intact):
+                return False
+            if (intact and not new) or list(map(tuple, last.files)) == files:
+                return True
+
+        copy = None
+        if not self.in_place:
+            new = new if intact else files
+            rows = self._read_table([path for path, _, _ in new])
+            if not intact:
+                if not self.history().exceptAll(rows).isEmpty():
+                    return False
+                rows = rows.exceptAll(self.history())
+            if self.order and self._deliveries and self._out_of_order(rows):
+                return False
+            copy = self._cut(rows, batches)
+        delivery = Delivery(new, copy, batches)
+        self._record.write(f"{len(self._deliveries):09d}", json.dumps(delivery._asdict()))
+        self._deliveries.append(delivery)
+        return True
+
+    def _out_of_order(self, rows: DataFrame) -> bool:
+        first = rows.agg(F.min(F.struct(*self.order))).first()[0]
+        last = self.history().agg(F.max(F.struct(*self.order))).first()[0]
+        return bool(first and last and first < last)
+
+    def _cut(self, rows: DataFrame, batches: int) -> str:
+        """Write ``rows`` once, by equal spans of their arrival, to a hidden folder of the inbox."""
+        seconds = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'2000-01-01', {self.arrival})")
+        first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
+        span = F.floor((F.coalesce(seconds, F.lit(first)) - first) * batches / (last - first + 1))
+        copy = uuid.uuid4().hex
+        staged = Folder(self.spark, f"{self._inbox.path}/_{copy}")
+        rows.withColumn("batch", span).write.partitionBy("batch").parquet(staged.path)
+        for empty in {f"batch={number}" for number in range(batches)}.difference(staged.names()):
+            rows.limit(0).write.parquet(f"{staged.path}/{empty}")
+        return copy
+
+    def _release(self, delivery: Delivery, number: int) -> str:
+        released = f"{delivery.copy}-{number}"
+        if not self._inbox.has(released):
+            self._inbox.rename(f"_{delivery.copy}/batch={number}", released)
+        return f"{self._inbox.path}/{released}"
+
+    def _paths(self, delivery: Delivery) -> list[Sequence[str]]:
+        """Where each batch of a delivery lies."""
+        if delivery.copy is None:
+            paths = [path for path, _, _ in delivery.files]
+            return list(batched(paths, max(1, len(paths) // delivery.batches)))
+        names = (
+            (f"{delivery.copy}-{number}", f"_{delivery.copy}/batch={number}")
+            for number in range(delivery.batches)
+        )
+        return [[f"{self._inbox.path}/{next(filter(self._inbox.has, both))}"] for both in names]
+
+    def _rows(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        batches = (paths for delivery in deliveries for paths in self._paths(delivery))
+        return self._read([path for paths in batches for path in paths])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if self.in_place:
+            return self._read_table(paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _read_table(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if self._table.is_folder():
+            reader = reader.option("basePath", self._table.path)
+        # Spark reads a path as a pattern.
+        literal_paths = (re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths)
+        return reader.parquet(*literal_paths).select(*self.schema.names)

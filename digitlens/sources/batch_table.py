@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from digitlens.operators.ranking import latest
 from digitlens.sources.folders import Folder
 
 BATCH_ID = "batch_id"
+SECTION = "section"
+
+_SCHEMA_FILE = "_schema"
 
 
 class _Part(NamedTuple):
@@ -36,14 +41,18 @@ class BatchTable:
     A batch goes to a new folder and counts only once an empty marker file names that folder. So a
     stop leaves the earlier table readable, a replayed batch is recognized, and a batch costs what
     it changes, not what the table holds. Nothing is ever deleted.
+
+    With ``section``, SQL for a non-null integer of few values, each of those gets a subfolder.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, section: str | None = None):
         self.spark = spark
         self.path = path
+        self.section = section
+        self._folder = Folder(spark, path)
         self._markers = Folder(spark, f"{path}/_finished")
         self._known: set[_Part] = set()
-        self._schema: StructType | None = None
+        self._is_writer = False
 
     def batch_ids(self) -> list[int]:
         """The finished batches, in order."""
@@ -68,6 +77,10 @@ class BatchTable:
         """The table after its last finished batch."""
         return self._scan(self._live_parts()).drop(BATCH_ID)
 
+    def read_section(self, section: int) -> DataFrame:
+        """The rows that the finished batches brought to one section."""
+        return self._scan(self._live_parts(), [section]).drop(BATCH_ID)
+
     def superseded_folders(self) -> list[str]:
         """The folders that no read needs any more, for whoever decides how long data is kept."""
         needed, last = set(self._live_parts()), max(self.batch_ids(), default=0)
@@ -75,7 +88,8 @@ class BatchTable:
         return [f"{self.path}/{part.name}" for part in spare]
 
     def _parts(self) -> list[_Part]:
-        if self._markers.size() != len(self._known):
+        # The writer knows what it has added, so only readers look for new markers.
+        if not self._is_writer and self._markers.size() != len(self._known):
             self._known = set(map(_Part.named, self._markers.names()))
         return sorted(self._known)
 
@@ -88,19 +102,32 @@ class BatchTable:
             live.append(part)
         return live
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read(_SCHEMA_FILE)))
+
+    def _scan(self, parts: Sequence[_Part], sections: Collection[int] | None = None) -> DataFrame:
         if not parts:
             raise LookupError(f"{self.path} holds no such finished batch")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        paths = [f"{self.path}/{part.name}" for part in parts]
+        if sections is not None:
+            wanted = {f"{SECTION}={section}" for section in sections}
+            held = ((path, Folder(self.spark, path).names()) for path in paths)
+            paths = [f"{path}/{name}" for path, names in held for name in names if name in wanted]
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, batch_id: int, level: int) -> None:
         name = f"{batch_id:09d}-{level}-{uuid.uuid4().hex}"
         stamped = rows.selectExpr("*", f"bigint({batch_id}) AS {BATCH_ID}")
-        stamped.write.parquet(f"{self.path}/{name}")
+        if not self._folder.has(_SCHEMA_FILE):
+            self._folder.write(_SCHEMA_FILE, stamped.schema.json())
+        writer = stamped.write
+        if self.section:
+            writer = stamped.withColumn(SECTION, F.expr(self.section)).write.partitionBy(SECTION)
+        writer.parquet(f"{self.path}/{name}")
         self._markers.mark(name)
         self._known.add(_Part.named(name))
-        self._schema = stamped.schema
+        self._is_writer = True
 
 
 class KeyedTable(BatchTable):
@@ -108,11 +135,19 @@ class KeyedTable(BatchTable):
 
     Changes are resolved on reading. Whenever ``merge_every`` folders of one level have gathered,
     they are merged into one of the next. A read thus opens few folders, and a row is rewritten
-    only a logarithmic number of times.
+    only a logarithmic number of times. A ``section`` must follow from the keys, such as their day
+    or a bucket of their hash. A read of some keys then opens only their sections.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        merge_every: int = 16,
+        section: str | None = None,
+    ):
+        super().__init__(spark, path, section)
         if merge_every < 2:
             raise ValueError("a merge needs at least two folders")
         self.keys = list(keys)
@@ -132,9 +167,12 @@ class KeyedTable(BatchTable):
         return self._resolve(self._stored(matching))
 
     def _stored(self, matching: DataFrame | None) -> DataFrame:
-        rows = self._scan(self._live_parts())
         if matching is None:
-            return rows
+            return self._scan(self._live_parts())
+        sections = None
+        if self.section:
+            sections = [each for (each,) in matching.selectExpr(self.section).distinct().collect()]
+        rows = self._scan(self._live_parts(), sections)
         same = " AND ".join(f"stored.`{key}` <=> wanted.`{key}`" for key in matching.columns)
         wanted = matching.distinct().alias("wanted")
         return rows.alias("stored").join(wanted, F.expr(same), "left_semi")

@@ -83,6 +83,12 @@ def download_lines(downloads: DataFrame) -> DataFrame:
     return dated.withColumns({**fields, "corrupt": F.isnull("date")}).drop("cells")
 
 
+def clean_or_corrupt_lines(downloads: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
+    """All that is kept of ``download_lines``: the clean bars, and each ``corrupt`` ``line``."""
+    kept = download_lines(downloads).where(F.col("corrupt") | is_clean(start))
+    return kept.selectExpr("download_id", *BAR_COLUMNS, "IF(corrupt, line, NULL) AS line", "corrupt")
+
+
 def frame_bars(price_frames: DataFrame) -> DataFrame:
     """One row for each element of each date-indexed series, tagged with the series' symbol."""
     return price_frames.selectExpr("symbol", "explode(bars) AS bar").select("symbol", "bar.*")

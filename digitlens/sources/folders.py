@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,14 @@ class Folder:
         """The names of the folder's entries in sorted order; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is not a single file."""
+        return self._files.isDirectory(self._root)
+
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._files.exists(self._to_path(self._root, name))
+
     def holds(self, path: str) -> bool:
         """Whether ``path`` is this folder or lies inside it, however the two are spelt."""
         other = self._to_path(path)
@@ -40,6 +49,18 @@ class Folder:
         """Create an empty file. It exists or it does not, so it can record a finished step."""
         self._files.create(self._to_path(self._root, name), True).close()
 
+    def write(self, name: str, text: str) -> None:
+        """Create a small text file, which appears whole or not at all."""
+        hidden = f"_{uuid.uuid4().hex}"
+        with closing(self._files.create(self._to_path(self._root, hidden))) as stream:
+            stream.write(text.encode())
+        self.rename(hidden, name)
+
+    def read(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._to_path(self._root, name))) as stream:
+            return stream.readAllBytes().decode()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""
         old, new = (self._to_path(self._root, each) for each in (name, new_name))

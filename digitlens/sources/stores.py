@@ -25,7 +25,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
+# Reading options for CSV in which no cell spans lines. Many tasks can then share one large file.
+ONE_LINE_ROWS = {"multiLine": "false"}
+
+# The column that says to which of several tables, written in one pass, a row belongs.
+TABLE = "table"
+
+_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", f"{TABLE}=")
 
 
 class WriteFailed(RuntimeError):
@@ -55,17 +61,18 @@ class Store:
             options.setdefault("nullValue", "\0")
         return spark.read.load(self.path, self.format, schema, **options)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Put ``rows`` in place of the stored table, and report and return how many there are.
 
         They are counted while being written. A failure is reported with its message and raised
-        as ``WriteFailed``.
+        as ``WriteFailed``. Spark overwrites in place, so the earlier table may then be gone too.
         """
         written = Observation()
         try:
             self._refuse_foreign_files(rows.sparkSession)
             counted = rows.observe(written, F.expr("count(*) AS row_count"))
-            counted.write.save(self.path, self.format, "overwrite", **self._all_options())
+            writer = counted.write.option("partitionOverwriteMode", "static")
+            writer.save(self.path, self.format, "overwrite", partition_by, **self._all_options())
         except (PySparkException, Py4JJavaError, FileExistsError) as error:
             cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
             log.error("could not write %s: %s", self, cause)
@@ -82,6 +89,14 @@ class Store:
             raise WriteFailed(f"wrote {written} rows to {self} but read {found} back")
         return stored
 
+    def publish_tables(self, rows: DataFrame) -> DataFrame:
+        """Replace several tables in one pass: a subfolder for each value of the column ``TABLE``.
+
+        Returns them all as read back. A filter on that column opens only one table's files.
+        """
+        self.replace(rows, partition_by=TABLE)
+        return self.read(rows.sparkSession, rows.schema)
+
     def _refuse_foreign_files(self, spark: SparkSession) -> None:
         """Keep a mistyped path from costing anything but an earlier output."""
         for name in Folder(spark, self.path).names() if self.path else ():

@@ -35,6 +35,15 @@ SCHEMAS = {
     "documents": "n_chars bigint",
 }
 
+# For the tables that are taken in batches, the time by which a single file is cut into them.
+ARRIVAL_COLUMNS = {
+    "quotes": "fetched_at",
+    "downloads": "fetched_at",
+    "mad_summaries": "received_at",
+    "trades": "received_at",
+    "events": "ts",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

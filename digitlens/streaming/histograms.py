@@ -14,22 +14,24 @@ from digitlens.plans.inputs import QUOTE_MEASURES, SERIES, quote_values
 from digitlens.sources.batch_table import CountsTable, KeyedTable
 from digitlens.sources.feeds import has_valid_close
 from digitlens.sources.folders import output_folder
-from digitlens.sources.tables import read_table
-from digitlens.streaming.job import StreamJob, without_redeliveries
+from digitlens.streaming.job import StreamJob
 
 
 class RunningTests(StreamJob):
     """Adds each batch to stored signature counts, then tests again the series that it changed.
 
-    ``plan`` must yield the ``series`` keys and a signature for each value.
+    ``plan`` must yield the ``series`` keys and a signature for each value. The counts are stored by
+    ``section``, and a batch reads only the sections that it touches.
     """
 
     series: tuple[str, ...]
     finding_keys: tuple[str, ...]
+    section: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = CountsTable(spark, f"{folder}/counts", [*self.series, *signature_columns()])
+        keys = [*self.series, *signature_columns()]
+        self.counts = CountsTable(spark, f"{folder}/counts", keys, section=self.section)
         self.findings = KeyedTable(spark, f"{folder}/findings", self.finding_keys)
 
     @abstractmethod
@@ -51,13 +53,13 @@ class RunningTests(StreamJob):
 class RunningVerdicts(RunningTests):
     """The verdict on every series of quotes. Redeliveries are ignored; corrections count."""
 
-    arrival = "fetched_at"
+    table = "quotes"
     columns = ("quote_id", "symbol", *QUOTE_MEASURES)
     series = finding_keys = SERIES
+    section = "pmod(xxhash64(symbol), 16)"
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        valid = stream.where(has_valid_close()).select(*self.columns)
-        once = without_redeliveries(valid, "quote_id")
+        once = stream.where(has_valid_close()).select(*self.columns).dropDuplicates(["quote_id"])
         return with_signature(quote_values(once)).select(*SERIES, *signature_columns())
 
     def conclude(self, tests: DataFrame) -> DataFrame:
@@ -67,10 +69,11 @@ class RunningVerdicts(RunningTests):
 class DailyEventTests(RunningTests):
     """The seven tests of each event type's values on each day. Repeated events all count."""
 
-    arrival = "ts"
+    table = "events"
     columns = ("event_type", "value")
     series = ("event_type", "event_day")
     finding_keys = (*series, "dimension")
+    section = "unix_date(event_day)"
 
     def plan(self, stream: DataFrame) -> DataFrame:
         events = stream.where("ts IS NOT NULL").where(is_usable("value"))
@@ -86,16 +89,16 @@ def stream_running_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every series' verdict current as the quotes stream in, ignoring redeliveries."""
-    job = RunningVerdicts(spark, f"{output_folder(spark, output_dir)}/running_verdicts")
-    return job.replay(read_table(spark, data_dir, "quotes"))
+    folder = f"{output_folder(spark, output_dir)}/running_verdicts"
+    return RunningVerdicts.over_table(spark, data_dir, folder)
 
 
 def stream_event_daily_tests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run all seven digit tests on each event type's values for every day of the event stream."""
-    job = DailyEventTests(spark, f"{output_folder(spark, output_dir)}/daily_event_tests")
-    return job.replay(read_table(spark, data_dir, "events"))
+    folder = f"{output_folder(spark, output_dir)}/daily_event_tests"
+    return DailyEventTests.over_table(spark, data_dir, folder)
 
 
 JOBS = (stream_running_verdicts, stream_event_daily_tests)

@@ -7,33 +7,14 @@ by id, and kept in RocksDB, on disk, unless the session chooses another state st
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from digitlens.session import streaming_defaults
-from digitlens.sources.arrivals import DEFAULT_BATCHES, arrival_batches
-from digitlens.sources.folders import Folder
-
-
-def without_redeliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """The first row of ``stream`` for each id, however late its copies come.
-
-    Unlike an aggregation, streaming deduplication combines nothing before its shuffle, so a row
-    that is redelivered in a loop would flood one task. So each task first thins its own rows.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
+from digitlens.sources.arrivals import Arrivals
 
 
 class StreamJob(ABC):
@@ -43,9 +24,10 @@ class StreamJob(ABC):
     the id, so every row takes effect exactly once.
     """
 
-    # The input's time of arrival, and the other columns that the job reads.
-    arrival: str
+    # The input table, the columns read besides its time of arrival, and any order that is needed.
+    table: str
     columns: tuple[str, ...]
+    order: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -85,28 +67,26 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         self.derive(batch_id)
 
-    def replay(self, table: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Feed a landed ``table`` to the job in its order of arrival, and return the result.
+    @classmethod
+    def over_table(cls, spark: SparkSession, data_dir: str, folder: str, **options: Any) -> DataFrame:
+        """Run the job, with ``options``, over its landed table, and return the result.
 
-        While the job works on one batch, the next is written under a hidden name. It is then
-        renamed into the folder that the stream watches, so it appears whole. Another replay into
-        the same folder goes on where this one stopped or ended.
+        Another run into the same ``folder`` goes on where this one stopped or ended, with whatever
+        has landed since. ``Arrivals`` says how.
         """
-        rows = table.select(self.arrival, *self.columns)
-        arrivals = arrival_batches(rows, self.arrival, f"{self.folder}/_arrivals", batches)
-        inbox = Folder(self.spark, f"{self.folder}/inbox")
-        # A stream can only watch a folder that exists.
-        inbox.mark("_opened")
-        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        query = self.start(reader.parquet(inbox.path), processingTime="0 seconds")
+        arrivals = Arrivals(spark, data_dir, cls.table, folder, cls.columns, cls.order)
+        job = cls(spark, arrivals.folder, **options)
+        job.take(arrivals)
+        return job.result()
+
+    def take(self, arrivals: Arrivals) -> None:
+        """Stream the batches that the job has not finished yet."""
+        if arrivals.in_place:
+            self.start(arrivals.stream()).awaitTermination()
+            return
+        query = self.start(arrivals.stream(), processingTime="0 seconds")
         try:
-            for number, batch in enumerate(arrivals):
-                name, hidden = f"batch-{number:05d}", f"_landing-{uuid.uuid4().hex}"
-                if name not in inbox.names():
-                    batch.write.parquet(f"{inbox.path}/{hidden}")
-                    query.processAllAvailable()
-                    inbox.rename(hidden, name)
-            query.processAllAvailable()
+            for _ in arrivals.batches():
+                query.processAllAvailable()
         finally:
             query.stop()
-        return self.result()

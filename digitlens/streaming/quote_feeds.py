@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from digitlens.dimensions import D1
 from digitlens.functions.statistics import CHI_SQUARE_1_PER_MILLE
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.joins import Lookup
-from digitlens.operators.ordered import Running, SortedRanges
-from digitlens.plans.ingest import corrupt_lines, downloads_of, watched_symbols
+from digitlens.operators.ordered import distinct_in_order
+from digitlens.plans.ingest import downloads_of, watched_symbols
 from digitlens.plans.inputs import (
     QUOTE_MEASURES,
     VERSION_ORDER,
@@ -20,63 +21,74 @@ from digitlens.plans.inputs import (
     volume_tallies,
     with_listing,
 )
+from digitlens.sources.arrivals import Arrivals
 from digitlens.sources.batch_table import BatchTable, CountsTable, KeyedTable
-from digitlens.sources.feeds import BAR_COLUMNS, HISTORY_START, download_lines, is_clean
-from digitlens.sources.folders import materialize, output_folder
+from digitlens.sources.feeds import BAR_COLUMNS, HISTORY_START, clean_or_corrupt_lines
+from digitlens.sources.folders import output_folder
 from digitlens.sources.tables import read_table
 from digitlens.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DRIFT_FROM = dt.date(2020, 1, 1)
 
 
 class DownloadIngest(StreamJob):
     """Appends the clean lines of the downloads of ``symbols`` to a raw table, exactly once.
 
-    Corrupt lines and failed downloads go to a table of rejects.
+    Corrupt lines and failed downloads go to a table of ``rejects``. The two are sections of one
+    stored table, so a batch is parsed once and both are committed together.
     """
 
-    arrival = "fetched_at"
+    table = "downloads"
     columns = ("download_id", "symbol", "error", "body")
 
+    _RAW, _REJECTED = range(2)
+
     def __init__(
         self, spark: SparkSession, folder: str, symbols: DataFrame, start: dt.date = HISTORY_START
     ):
         super().__init__(spark, folder)
         self.symbols = symbols
         self.history_start = start
-        self.raw = BatchTable(spark, f"{folder}/raw_quotes")
-        self.rejects = BatchTable(spark, f"{folder}/rejects")
+        section = f"IF(reason IS NULL, {self._RAW}, {self._REJECTED})"
+        self.lines = BatchTable(spark, f"{folder}/lines", section)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return downloads_of(stream, self.symbols)
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        lines = download_lines(batch)
-        corrupt = corrupt_lines(lines).selectExpr(
-            "download_id", "symbol", "'corrupt_line' AS reason", "line AS detail"
+        lines = clean_or_corrupt_lines(batch, self.history_start).selectExpr(
+            "download_id", *BAR_COLUMNS, "IF(corrupt, 'corrupt_line', NULL) AS reason", "line AS detail"
         )
         failed = batch.where("error IS NOT NULL").selectExpr(
             "download_id", "symbol", "'failed_download' AS reason", "error AS detail"
         )
-        self.rejects.commit(batch_id, corrupt.unionByName(failed))
-        clean = lines.where(is_clean(self.history_start))
-        return self.raw.commit(batch_id, clean.select("download_id", *BAR_COLUMNS))
+        return self.lines.commit(batch_id, lines.unionByName(failed, allowMissingColumns=True))
+
+    def rejects(self) -> DataFrame:
+        """Each corrupt line and failed download, with the ``reason`` and its text as ``detail``."""
+        rejected = self.lines.read_section(self._REJECTED)
+        return rejected.select("download_id", "symbol", "reason", "detail")
 
     def result(self) -> DataFrame:
-        return self.raw.read()
+        return self.lines.read_section(self._RAW).select("download_id", *BAR_COLUMNS)
 
 
 class BlockAlarms(StreamJob):
     """Cuts each symbol's volumes into blocks as they arrive, and tests every finished block.
 
     A symbol's stored row holds its totals, the tally of its unfinished block and the last quote it
-    has seen. Batches must come in the order of ``fetched_at`` and ``quote_id``, so any quote up to
-    that one is a redelivery, and no ids need to be remembered. A batch is numbered by sorted
-    ranges, so a symbol that fills much of it is still spread over all tasks.
+    has seen. Batches should come in the order of ``fetched_at`` and ``quote_id``, and over a landed
+    table they do. On a live stream, a quote that sorts before the last one seen is a redelivery, or
+    belongs in a block that has been tested. It is reported and kept in ``out_of_order``.
+
+    A batch is numbered hour by hour, so a symbol that fills much of it is spread over many tasks.
     """
 
-    arrival = "fetched_at"
+    table = "quotes"
     columns = ("quote_id", "symbol", *QUOTE_MEASURES)
+    order = VERSION_ORDER
 
     _VERSION = f"struct({', '.join(VERSION_ORDER)})"
 
@@ -84,15 +96,19 @@ class BlockAlarms(StreamJob):
         super().__init__(spark, folder)
         self.block_size = block_size
         self.symbols = KeyedTable(spark, f"{folder}/symbols", ["symbol"])
+        self.out_of_order = BatchTable(spark, f"{folder}/out_of_order")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return volume_digits(stream).select("symbol", *VERSION_ORDER, "d1")
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        values = batch.distinct().selectExpr("*", "1L AS weight")
+        values = batch.selectExpr("*", "1L AS weight")
         if self.symbols.batch_ids():
-            earlier = materialize(self.symbols.read(matching=batch.select("symbol")))
-            blocks = self._tested_blocks(self._continued(values, earlier))
+            earlier = self.symbols.read(matching=batch.select("symbol"))
+            seen = Lookup(earlier.select("symbol", "last_seen"), ["symbol"]).join(values, "left")
+            self._set_aside(seen.where(f"{self._VERSION} < last_seen"), batch_id)
+            unseen = seen.where(f"last_seen IS NULL OR {self._VERSION} > last_seen")
+            blocks = self._tested_blocks(self._continued(unseen.drop("last_seen"), earlier))
             blocks = blocks.unionByName(earlier.selectExpr("*", "-1L AS block"))
         else:
             blocks = self._tested_blocks(values)
@@ -106,26 +122,25 @@ class BlockAlarms(StreamJob):
         )
         return self.symbols.commit(batch_id, totals)
 
-    def _continued(self, values: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _set_aside(self, values: DataFrame, batch_id: int) -> None:
+        self.out_of_order.commit(batch_id, values.select("symbol", *VERSION_ORDER))
+        if count := self.out_of_order.changes(batch_id).count():
+            log.warning("%d quotes came out of order; see %s", count, self.out_of_order.path)
+
+    def _continued(self, unseen: DataFrame, earlier: DataFrame) -> DataFrame:
         """The unseen values, and the unfinished blocks' digits, which have no time and so lead."""
-        unseen = (
-            Lookup(earlier.select("symbol", "last_seen"), ["symbol"])
-            .join(values, "left")
-            .where(f"last_seen IS NULL OR {self._VERSION} > last_seen")
-            .drop("last_seen")
-        )
         digits = ", ".join(f"{digit}, {count}" for digit, count in zip(D1.digits, TALLY.counts))
         waiting = earlier.selectExpr("symbol", f"stack(9, {digits}) AS (d1, weight)")
         return unseen.unionByName(waiting.where("weight > 0"), allowMissingColumns=True)
 
     def _tested_blocks(self, values: DataFrame) -> DataFrame:
         """One row for each block, in the shape of a symbol's stored row."""
-        ranges = SortedRanges.cut(values, ["symbol"], [*VERSION_ORDER, "d1"])
+        hour = "timestampdiff(HOUR, TIMESTAMP_NTZ'2000-01-01', fetched_at)"
+        placed = distinct_in_order(values, ["symbol"], [*VERSION_ORDER, "d1"], hour, "weight")
         last = (F.expr(f"max_by({column}, place) AS {column}") for column in VERSION_ORDER)
         finished = f"n = {self.block_size}"
         return (
-            ranges.with_running({"place": Running("sum", "weight")})
-            .rows.groupBy("symbol", F.expr(f"place div {self.block_size} AS block"))
+            placed.groupBy("symbol", F.expr(f"place div {self.block_size} AS block"))
             .agg(*TALLY.count(weight="weight"), *last)
             .withColumn("chi_stat", TALLY.chi_square())
             .selectExpr(
@@ -146,7 +161,7 @@ class BlockAlarms(StreamJob):
 class SectorDrift(StreamJob):
     """Compares each month's volume digits in a sector with the sector's digits before ``since``."""
 
-    arrival = "fetched_at"
+    table = "quotes"
     columns = ("symbol", "date", *QUOTE_MEASURES)
 
     _BASELINE = Tally.named("baseline_")
@@ -161,13 +176,19 @@ class SectorDrift(StreamJob):
         super().__init__(spark, folder)
         self.listings = listings
         self.since = since
-        self.baselines = BatchTable(spark, f"{folder}/baselines")
+        self.baselines = CountsTable(spark, f"{folder}/baselines", ["sector"])
         self.months = CountsTable(spark, f"{folder}/months", ["sector", "month_start"])
 
-    def store_baselines(self, history: DataFrame) -> None:
-        """Store each sector's profile from the quotes before ``since``, unless that is done."""
-        earlier = self._by_sector(history.where(F.col("date") < self.since))
-        self.baselines.commit(0, earlier.groupBy("sector").agg(*self._BASELINE.pool(TALLY)))
+    def add_to_baselines(self, batch_id: int, quotes: DataFrame) -> None:
+        """Add those of ``quotes`` that are dated before ``since`` to their sectors' profiles."""
+        if batch_id not in self.baselines.batch_ids():
+            sectors = self._by_sector(quotes.where(F.col("date") < self.since)).groupBy("sector")
+            self.baselines.commit(batch_id, sectors.agg(*self._BASELINE.pool(TALLY)))
+
+    def take(self, arrivals: Arrivals) -> None:
+        for number, quotes in enumerate(arrivals.deliveries()):
+            self.add_to_baselines(number, quotes)
+        super().take(arrivals)
 
     def _by_sector(self, quotes: DataFrame, *keys: str) -> DataFrame:
         return with_listing(volume_tallies(quotes, ["symbol", *keys]), self.listings, "sector")
@@ -194,16 +215,16 @@ def stream_quotes_ingest(
 ) -> DataFrame:
     """Ingest the watched symbols' downloads continuously, appending each one exactly once."""
     symbols = watched_symbols(read_table(spark, data_dir, "listings"))
-    job = DownloadIngest(spark, f"{output_folder(spark, output_dir)}/download_ingest", symbols)
-    return job.replay(read_table(spark, data_dir, "downloads"))
+    folder = f"{output_folder(spark, output_dir)}/download_ingest"
+    return DownloadIngest.over_table(spark, data_dir, folder, symbols=symbols)
 
 
 def stream_first_alarm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Record for each symbol the quote at which a block of its volumes first fails at 0.1%."""
-    job = BlockAlarms(spark, f"{output_folder(spark, output_dir)}/block_alarms")
-    return job.replay(read_table(spark, data_dir, "quotes"))
+    folder = f"{output_folder(spark, output_dir)}/block_alarms"
+    return BlockAlarms.over_table(spark, data_dir, folder)
 
 
 def stream_sector_drift(
@@ -213,10 +234,9 @@ def stream_sector_drift(
     since: dt.date = DEFAULT_DRIFT_FROM,
 ) -> DataFrame:
     """Compare each month's incoming volume digits with the sector's stored historical profile."""
-    quotes, listings = (read_table(spark, data_dir, name) for name in ("quotes", "listings"))
-    job = SectorDrift(spark, f"{output_folder(spark, output_dir)}/sector_drift", listings, since)
-    job.store_baselines(quotes)
-    return job.replay(quotes)
+    listings = read_table(spark, data_dir, "listings")
+    folder = f"{output_folder(spark, output_dir)}/sector_drift"
+    return SectorDrift.over_table(spark, data_dir, folder, listings=listings, since=since)
 
 
 JOBS = (stream_quotes_ingest, stream_first_alarm, stream_sector_drift)

@@ -10,7 +10,6 @@ from digitlens.functions.grades import UNKNOWN_GRADE, grade_letters, verdict
 from digitlens.operators.summaries import graded_rows, in_cell
 from digitlens.sources.batch_table import KeyedTable
 from digitlens.sources.folders import output_folder
-from digitlens.sources.tables import read_table
 from digitlens.streaming.job import StreamJob
 
 
@@ -21,7 +20,7 @@ class SummaryGrading(StreamJob):
     labels wait in the query's state. ``complete_at`` is when the seventh dimension first came.
     """
 
-    arrival = "received_at"
+    table = "mad_summaries"
     columns = ("label", "dimension", "mad")
     output_mode = "update"
 
@@ -56,8 +55,8 @@ def stream_summary_grading(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Grade the submitted summaries as they arrive, revising a verdict on resubmission."""
-    job = SummaryGrading(spark, f"{output_folder(spark, output_dir)}/summary_grading")
-    return job.replay(read_table(spark, data_dir, "mad_summaries"))
+    folder = f"{output_folder(spark, output_dir)}/summary_grading"
+    return SummaryGrading.over_table(spark, data_dir, folder)
 
 
 JOBS = (stream_summary_grading,)

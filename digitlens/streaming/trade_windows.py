@@ -11,14 +11,12 @@ from digitlens.operators.conformity import with_band
 from digitlens.plans.inputs import UNKNOWN, amount_digits
 from digitlens.sources.batch_table import BatchTable, CountsTable, KeyedTable
 from digitlens.sources.folders import output_folder
-from digitlens.sources.tables import read_table
-from digitlens.streaming.job import StreamJob, without_redeliveries
+from digitlens.streaming.job import StreamJob
 
 
 def _brokered_once(stream: DataFrame) -> DataFrame:
     trades = amount_digits(stream.where("broker_id IS NOT NULL"))
-    needed = trades.select("trade_id", "broker_id", "traded_at", "d1")
-    return without_redeliveries(needed, "trade_id")
+    return trades.select("trade_id", "broker_id", "traded_at", "d1").dropDuplicates(["trade_id"])
 
 
 class HourlyConformity(StreamJob):
@@ -27,19 +25,20 @@ class HourlyConformity(StreamJob):
     Lateness is judged by a trade's own two times, so it does not depend on batch boundaries.
     """
 
-    arrival = "received_at"
+    table = "trades"
     columns = ("trade_id", "exchange", "amount", "traded_at")
 
     def __init__(self, spark: SparkSession, folder: str, late_after_minutes: int = 60):
         super().__init__(spark, folder)
         self.late_after_minutes = late_after_minutes
         self.late_trades = BatchTable(spark, f"{folder}/late_trades")
-        self.counts = CountsTable(spark, f"{folder}/counts", ["exchange", "window_start"])
-        self.scores = KeyedTable(spark, f"{folder}/scores", self.counts.keys)
+        keys, day = ["exchange", "window_start"], "unix_date(date(window_start))"
+        self.counts = CountsTable(spark, f"{folder}/counts", keys, section=day)
+        self.scores = KeyedTable(spark, f"{folder}/scores", keys)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         is_late = F.expr(f"received_at > traded_at + INTERVAL {self.late_after_minutes} MINUTES")
-        once = without_redeliveries(amount_digits(stream), "trade_id")
+        once = amount_digits(stream).dropDuplicates(["trade_id"])
         return once.fillna(UNKNOWN, "exchange").withColumn("is_late", is_late)
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
@@ -70,7 +69,7 @@ class SlidingAlerts(StreamJob):
     A window is judged again whenever a trade joins it, which may withdraw its alert.
     """
 
-    arrival = "received_at"
+    table = "trades"
     columns = ("trade_id", "broker_id", "amount", "traded_at")
     output_mode = "update"
 
@@ -107,7 +106,7 @@ class BrokerSessions(StreamJob):
     row, and a busy broker has no more slots than the clock allows.
     """
 
-    arrival = "received_at"
+    table = "trades"
     columns = ("trade_id", "broker_id", "amount", "traded_at")
     output_mode = "update"
 
@@ -147,24 +146,24 @@ def stream_hourly_conformity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each exchange's amounts hour by hour, setting aside trades over an hour late."""
-    job = HourlyConformity(spark, f"{output_folder(spark, output_dir)}/hourly_conformity")
-    return job.replay(read_table(spark, data_dir, "trades"))
+    folder = f"{output_folder(spark, output_dir)}/hourly_conformity"
+    return HourlyConformity.over_table(spark, data_dir, folder)
 
 
 def stream_sliding_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Alert whenever a broker's amounts over three sliding days clearly break the law."""
-    job = SlidingAlerts(spark, f"{output_folder(spark, output_dir)}/sliding_alerts")
-    return job.replay(read_table(spark, data_dir, "trades"))
+    folder = f"{output_folder(spark, output_dir)}/sliding_alerts"
+    return SlidingAlerts.over_table(spark, data_dir, folder)
 
 
 def stream_broker_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score the first digits of each burst of a broker's trading, open sessions included."""
-    job = BrokerSessions(spark, f"{output_folder(spark, output_dir)}/broker_sessions")
-    return job.replay(read_table(spark, data_dir, "trades"))
+    folder = f"{output_folder(spark, output_dir)}/broker_sessions"
+    return BrokerSessions.over_table(spark, data_dir, folder)
 
 
 JOBS = (stream_hourly_conformity, stream_sliding_alerts, stream_broker_sessions)

@@ -28,7 +28,7 @@ def frame(spark, schema, rows):
     """A DataFrame of tuples that needs no Python worker to be read."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
 
 def write_table(folder, name, rows):

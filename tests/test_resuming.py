@@ -10,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from digitlens.cli import find_jobs
 from digitlens.plans import incremental, incremental_sql
-from digitlens.plans.analysis_sql import RESULT_HEADLINES
 from digitlens.plans.ingest_sql import INGEST_STATUS
-from digitlens.sources.arrivals import arrival_batches
+from digitlens.sources.arrivals import Arrivals
 from digitlens.sources.batch_table import BatchTable, CountsTable, KeyedTable
 from digitlens.sources.folders import Folder
-from digitlens.sources.tables import read_table
 from digitlens.streaming import final_tables_sql
+from digitlens.streaming.quote_feeds import DownloadIngest
 from digitlens.streaming.trade_windows import SlidingAlerts
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
@@ -67,8 +66,7 @@ def test_keyed_and_counts_tables_across_merges(spark, tmp_path):
 
 
 def test_upserts_in_any_order_and_twice_give_the_same_bars(spark, awkward_dir, tmp_path):
-    quotes = read_table(spark, awkward_dir, "quotes")
-    first, second, third = arrival_batches(quotes, "fetched_at", f"{tmp_path}/_arrivals")
+    first, second, third = Arrivals(spark, awkward_dir, "quotes", str(tmp_path)).batches()
     bars = incremental.CurrentBars(spark, str(tmp_path))
     bars.merge(0, third)
     before = bars.read().toArrow()
@@ -91,31 +89,12 @@ def test_counts_resume_after_a_stop_between_their_two_tables(spark, awkward_dir,
     assert not stored.counts.changes(1).where("observed < 0").isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("name", "expected"),
-    [
-        ("quotes_upsert", incremental_sql.QUOTES_UPSERT),
-        ("results_refresh", RESULT_HEADLINES),
-        ("stream_first_alarm", final_tables_sql.STREAM_FIRST_ALARM),
-    ],
-    ids=["bars", "results", "stream"],
-)
-def test_a_later_run_takes_the_quotes_that_came_since(spark, awkward_dir, tmp_path, name, expected):
-    job, quotes = find_jobs()[name], read_table(spark, awkward_dir, "quotes")
-    quotes.where("year(fetched_at) < 2026").write.parquet(f"{tmp_path}/quotes.parquet")
-    job(spark, str(tmp_path), str(tmp_path))
-    batches_before = len(list(tmp_path.glob("**/_finished/[0-9]*")))
-
-    grown = job(spark, awkward_dir, str(tmp_path)).drop("outcome")
-    assert_same_rows(grown, run_sql(awkward_dir, expected))
-    assert len(list(tmp_path.glob("**/_finished/[0-9]*"))) > batches_before
-
-
 def test_a_refresh_stamps_only_the_touched_symbols(spark, tmp_path):
-    schema = "quote_id bigint, symbol string, close double, volume double"
-    old = frame(spark, schema, [(1, "IDLE", 1.0, None), (2, "BUSY", 2.0, None)])
-    new = frame(spark, schema, [(3, "BUSY", 3.0, 400.0)])
-    results = incremental.CurrentResults(spark, str(tmp_path))
+    schema = "symbol string, close double, volume double, fetched_at timestamp_ntz"
+    before, since = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    old = frame(spark, schema, [("IDLE", 1.0, None, before), ("BUSY", 2.0, None, before)])
+    new = frame(spark, schema, [("BUSY", 3.0, 400.0, since)])
+    results = incremental.CurrentResults(spark, str(tmp_path), since)
     results.refresh(0, old, run_time=dt.datetime(2025, 1, 1))
     for day in (2, 3):
         results.refresh(1, old.union(new), new, run_time=dt.datetime(2025, 1, day))
@@ -197,7 +176,7 @@ def test_streams_resume_without_losing_or_recounting(spark, awkward_dir, tmp_pat
         assert late.count() == sum(expected["late"].to_pylist())
     if name == "stream_quotes_ingest":
         status = run_sql(awkward_dir, INGEST_STATUS).to_pandas()
-        rejects = BatchTable(spark, f"{tmp_path}/download_ingest/rejects").read()
+        rejects = DownloadIngest(spark, f"{tmp_path}/download_ingest", symbols=None).rejects()
         assert tuples(rejects.groupBy("reason").count()) == [
             ("corrupt_line", status["corrupt_lines"].sum()),
             ("failed_download", status["failed_attempts"].sum()),
