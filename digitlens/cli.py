@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from digitlens import models, plans, streaming
 from digitlens.plans.analysis import AnalysisStores, analyse_downloads, export_verdicts
+from digitlens.plans.full_report import report_on_downloads
 from digitlens.plans.grading import grade_summary_csv
 from digitlens.session import build_session
 from digitlens.sources.feeds import HISTORY_START, read_history_files
-from digitlens.sources.folders import require_apart
-from digitlens.sources.stores import Store, WriteFailed
+from digitlens.sources.folders import SHARED_FOLDER_SETTING, require_apart
+from digitlens.sources.stores import ONE_LINE_ROWS, Store, WriteFailed
 from digitlens.sources.tables import SCHEMAS
 
 Job = Callable[..., DataFrame]
@@ -48,12 +49,14 @@ def find_jobs() -> dict[str, Job]:
 def _verdicts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     require_apart(spark, args.input, args.output)
     options = {"inferSchema": "true"} if args.format == "csv" else {}
+    if args.one_line_rows:
+        options |= ONE_LINE_ROWS
     table = Store(args.input, args.format, options).read(spark)
     return export_verdicts(table, args.keys, args.measures, args.output)
 
 
 def _grade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return grade_summary_csv(spark, args.input, args.output)
+    return grade_summary_csv(spark, args.input, args.output, one_line_rows=args.one_line_rows)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,8 +64,20 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         downloads = read_history_files(spark, args.downloads)
     else:
         downloads = Store(args.downloads, args.format).read(spark, SCHEMAS["downloads"])
-    stores = AnalysisStores.under(args.output_dir)
-    return analyse_downloads(downloads, args.symbols, stores, args.start).results
+    stores = AnalysisStores.under(args.output_dir, args.sink_format, dict(args.sink_option))
+    if args.report:
+        result = report_on_downloads(downloads, args.symbols, stores, args.start)
+    else:
+        result = analyse_downloads(downloads, args.symbols, stores, args.start).results
+    stores.status.read(spark).orderBy("status", "symbol").show(len(args.symbols), truncate=60)
+    return result
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
@@ -74,9 +89,11 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     command.add_argument("--output-dir", help="the folder for the result and any stored tables")
     parameters = inspect.signature(job).parameters
     for parameter in parameters.values():
+        option = f"--{parameter.name.replace('_', '-')}"
         if parse := _PARSERS.get(type(parameter.default)):
-            option = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(option, type=parse, help=f"default: {parameter.default}")
+        elif parameter.annotation == "Collection[int]":
+            command.add_argument(option, type=int, nargs="+")
 
     def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         given = {key: value for key, value in vars(args).items() if value is not None}
@@ -92,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser("digitlens", description="Test numbers against Benford's law.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--shared-dir", help=f"the working folder, if not {SHARED_FOLDER_SETTING}")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -108,12 +126,28 @@ def build_parser() -> argparse.ArgumentParser:
     grade.add_argument("output", help="the CSV folder for the verdicts")
     grade.set_defaults(run=_grade)
 
+    for command in (verdicts, grade):
+        about = "no CSV cell spans lines, so many tasks can read one large file"
+        command.add_argument("--one-line-rows", action="store_true", help=about)
+
     analyse = commands.add_parser("analyse", help="go from downloaded histories to stored results")
     analyse.add_argument("downloads", help="a folder of SYMBOL.csv files, or a downloads table")
     analyse.add_argument("output_dir")
     analyse.add_argument("--format", default="csv", help="csv for files, else that of the table")
     analyse.add_argument("--symbols", nargs="+", required=True)
     analyse.add_argument("--start", type=dt.date.fromisoformat, default=HISTORY_START)
+    analyse.add_argument(
+        "--report", action="store_true", help="also store bands, pages, summaries and verdicts"
+    )
+    analyse.add_argument("--sink-format", help="the Spark format in which to store the tables")
+    analyse.add_argument(
+        "--sink-option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of that format, in which {table} stands for a table's name",
+    )
     analyse.set_defaults(run=_analyse)
 
     run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
@@ -128,8 +162,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("digitlens").setLevel(logging.INFO)
+    settings = {SHARED_FOLDER_SETTING: args.shared_dir} if args.shared_dir else {}
     try:
-        args.run(build_session(args.master), args).show(args.show, truncate=False)
+        args.run(build_session(args.master, settings), args).show(args.show, truncate=False)
     except (AnalysisException, ValueError, WriteFailed) as error:
         print(f"digitlens: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1

@@ -50,8 +50,9 @@ def english_dimension(name: str = "dimension") -> Column:
 
 
 def series_label(keys: Sequence[str]) -> Column:
-    """The keys of a series joined by single spaces, as in ``ACME close``."""
-    return F.expr(f"concat_ws(' ', {', '.join(f'string({quoted(key)})' for key in keys)})")
+    """The keys of a series joined by single spaces, as in ``ACME close`` or ``<null> close``."""
+    parts = (f"coalesce(string({quoted(key)}), '<null>')" for key in keys)
+    return F.expr(f"concat_ws(' ', {', '.join(parts)})")
 
 
 def fixed_point(number: str, decimals: int) -> Column:

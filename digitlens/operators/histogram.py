@@ -40,12 +40,16 @@ def count_signatures(
 
 
 def deal_to_dimensions(
-    signatures: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
+    signatures: DataFrame,
+    keys: Sequence[str],
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Turn signature counts into a histogram: ``keys``, ``dimension``, ``digit``, ``observed``.
 
     Only digits that occur have a row. Values too short for a dimension are counted under a null
-    digit, so every series has a row in every dimension.
+    digit, so every series has a row in every dimension. The result is partitioned by the ``keys``,
+    or by those of them that are to stay ``together``.
     """
     names = [quoted(key) for key in keys]
     bins = ", ".join(
@@ -54,7 +58,7 @@ def deal_to_dimensions(
     )
     dimension = f"get({array_of(each.id for each in dimensions)}, bin.place) AS dimension"
     return (
-        signatures.repartition(*keys)
+        signatures.repartition(*(together or keys))
         .selectExpr(*names, f"stack({len(dimensions)}, {bins}) AS bin", "observed")
         .groupBy(*keys, "bin")
         .agg(F.expr("sum(observed) AS observed"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,15 @@ from digitlens.functions.laws import per_dimension
 from digitlens.functions.literals import recode
 from digitlens.functions.text import series_label
 from digitlens.operators.conformity import TEST_FIGURES, verdicts
-from digitlens.plans.ingest import download_status, downloads_of, watched_symbols
+from digitlens.plans.ingest import (
+    download_status,
+    downloads_of,
+    raw_quotes,
+    store_lines,
+    watched_symbols,
+)
 from digitlens.plans.inputs import QUOTE_MEASURES, SERIES, quote_tests
-from digitlens.sources.feeds import HISTORY_START, clean_bars, download_lines, has_valid_close
+from digitlens.sources.feeds import HISTORY_START, clean_or_corrupt_lines, has_valid_close
 from digitlens.sources.folders import materialize, output_folder
 from digitlens.sources.stores import Store, WriteFailed
 from digitlens.sources.tables import read_table
@@ -30,6 +36,11 @@ HEADLINE_COLUMNS = ("symbol", "column", "chi_1", "p_1", "mad_1")
 
 
 def results_table(quotes: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
+    """The ``results_of`` the series of ``quotes``, tested only as far as they need."""
+    return results_of(quote_tests(quotes, list(RESULT_DIMENSIONS.values())), run_time)
+
+
+def results_of(tests: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """One row for each series: four chi-square tests, the first-digit deviation and a time stamp.
 
     The clock is read once, so all rows of a run carry the same stamp.
@@ -45,8 +56,7 @@ def results_table(quotes: DataFrame, run_time: dt.datetime | None = None) -> Dat
     )
     stamp = (run_time or dt.datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
     return (
-        quote_tests(quotes, list(RESULT_DIMENSIONS.values()))
-        .groupBy(*SERIES)
+        tests.groupBy(*SERIES)
         .agg(*columns)
         .withColumnRenamed("measure", "column")
         .withColumn("run_time", F.lit(stamp))
@@ -55,64 +65,116 @@ def results_table(quotes: DataFrame, run_time: dt.datetime | None = None) -> Dat
 
 @dataclass(frozen=True)
 class AnalysisStores:
-    """Where a run from downloads keeps its three tables."""
+    """Where a run from downloads keeps its tables. Those after ``results`` are the full report's.
+
+    ``lines`` is a folder for the raw quotes and the corrupt lines. If there is a ``raw`` store, it
+    gets the raw quotes as well. The summaries and the verdicts are always CSV.
+    """
 
     status: Store
-    raw: Store
+    lines: Store
+    raw: Store | None
     results: Store
+    bands: Store
+    decimal_page: Store
+    base_page: Store
+    summaries_path: str
+    verdicts_path: str
 
     @classmethod
-    def under(cls, folder: str) -> AnalysisStores:
-        """The usual layout within one folder."""
+    def under(
+        cls, folder: str, sink_format: str | None = None, options: Mapping[str, str] | None = None
+    ) -> AnalysisStores:
+        """The usual layout within one folder: results as JSON documents and the rest as Parquet.
+
+        With a ``sink_format``, the raw quotes, results, bands and pages go to that, with its
+        ``options``. In those, ``{table}`` stands for a table's name. A sink that is addressed that
+        way, as a database is, gets no path.
+        """
+        options = options or {}
+        if options and not sink_format:
+            raise ValueError("name the format to which the sink options belong")
+        by_option = any("{table}" in value for value in options.values())
+
+        def sink(name: str, usual_format: str = "parquet") -> Store:
+            filled = {key: value.replace("{table}", name) for key, value in options.items()}
+            path = None if by_option else f"{folder}/{name}"
+            return Store(path, sink_format or usual_format, filled)
+
         return cls(
             status=Store(f"{folder}/ingest_status"),
-            raw=Store(f"{folder}/raw_quotes"),
-            results=Store(f"{folder}/results", "json"),
+            lines=Store(f"{folder}/ingested"),
+            raw=sink("raw_quotes") if sink_format else None,
+            results=sink("results", "json"),
+            bands=sink("bands"),
+            decimal_page=sink("decimal_report"),
+            base_page=sink("base_comparison"),
+            summaries_path=f"{folder}/summaries",
+            verdicts_path=f"{folder}/verdicts",
         )
 
 
 @dataclass(frozen=True)
-class AnalysisRun:
-    """What a run from downloads stored, and why the raw table is missing if it is."""
+class LoadedDownloads:
+    """The clean ``bars`` of a run, each symbol's ``status``, and why the raw table is missing."""
 
     status: DataFrame
     clean_rows: int
     raw_error: str | None
+    bars: DataFrame
+
+
+@dataclass(frozen=True)
+class AnalysisRun(LoadedDownloads):
+    """What a run from downloads loaded, and the ``results`` that it stored."""
+
     results: DataFrame
 
 
-def analyse_downloads(
+def load_downloads(
     downloads: DataFrame,
     symbols: DataFrame | Sequence[str],
     stores: AnalysisStores,
     start: dt.date = HISTORY_START,
-) -> AnalysisRun:
-    """Clean the downloads of ``symbols`` from ``start`` on, test them and store every stage.
+) -> LoadedDownloads:
+    """Parse the downloads of ``symbols`` once, and store their lines from ``start`` on.
 
-    The status table reports each symbol's row count or failure. The analysis reads the stored raw
-    table. If that could not be written, the failure is reported and the analysis parses the
-    downloads again.
+    The status table, which has each symbol's row count or failure, is counted from what was stored.
+    If the lines could not be stored, that is reported and each use of them parses them again.
     """
     if not isinstance(symbols, DataFrame):
         listed = [(symbol,) for symbol in dict.fromkeys(symbols)]
         symbols = downloads.sparkSession.createDataFrame(listed, "symbol string")
     requested = downloads_of(downloads, symbols)
 
-    status = stores.status.publish(download_status(requested, symbols, start))
+    lines, raw_error = clean_or_corrupt_lines(requested, start), None
+    try:
+        lines = store_lines(lines, stores.lines)
+        if stores.raw:
+            stores.raw.replace(raw_quotes(lines))
+    except WriteFailed as error:
+        raw_error = str(error)
+        log.warning("going on without a stored raw table")
+
+    status = stores.status.publish(download_status(requested, lines, symbols))
     clean_rows, failed = status.selectExpr(
         "coalesce(sum(clean_rows), 0)", "count_if(status <> 'ok')"
     ).first()
     log.info("%d clean rows in total; %d symbols failed or are missing", clean_rows, failed)
+    log.info("each symbol's row count or failure is in %s", stores.status)
+    return LoadedDownloads(status, clean_rows, raw_error, raw_quotes(lines))
 
-    bars, raw_error = clean_bars(download_lines(requested), start), None
-    try:
-        bars = stores.raw.publish(bars)
-    except WriteFailed as error:
-        raw_error = str(error)
-        log.warning("going on without a stored raw table")
 
-    results = stores.results.publish(results_table(bars), verify=True)
-    return AnalysisRun(status, clean_rows, raw_error, results)
+def analyse_downloads(
+    downloads: DataFrame,
+    symbols: DataFrame | Sequence[str],
+    stores: AnalysisStores,
+    start: dt.date = HISTORY_START,
+) -> AnalysisRun:
+    """Load the downloads of ``symbols`` as ``load_downloads`` does, and store their results."""
+    loaded = load_downloads(downloads, symbols, stores, start)
+    results = stores.results.publish(results_table(loaded.bars), verify=True)
+    return AnalysisRun(**vars(loaded), results=results)
 
 
 def export_summaries(tests: DataFrame, keys: Sequence[str], output_path: str) -> DataFrame:
@@ -136,13 +198,11 @@ def export_verdicts(
 ) -> DataFrame:
     """Grade every series of any table, and write its ``label`` and ``final_grade`` as CSV.
 
-    Returns the verdicts with the figures behind them.
+    Returns the verdicts with their keys and the figures behind them.
     """
+    judged = materialize(verdicts(table, keys, measures))
     label = series_label([*keys, "measure"]).alias("label")
-    judged = materialize(
-        verdicts(table, keys, measures).select(label, "n", "mad_1", "grades", "final_grade")
-    )
-    Store(output_path, "csv").replace(judged.select("label", "final_grade"))
+    Store(output_path, "csv").replace(judged.select(label, "final_grade"))
     return judged
 
 
@@ -201,7 +261,8 @@ def quotes_to_verdicts(
     """
     quotes = read_table(spark, data_dir, "quotes").where(has_valid_close())
     output_path = f"{output_folder(spark, output_dir)}/verdicts"
-    return export_verdicts(quotes, ["symbol"], QUOTE_MEASURES, output_path)
+    judged = export_verdicts(quotes, ["symbol"], QUOTE_MEASURES, output_path)
+    return judged.select(series_label(SERIES).alias("label"), "*").drop(*SERIES)
 
 
 JOBS = (quote_analysis, results_preview, downloads_to_results, summary_stats, quotes_to_verdicts)

@@ -11,7 +11,7 @@ from digitlens.functions.grades import failure_count, grade_of, severity_wording
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.operators.summaries import graded_rows, judge_labels
 from digitlens.sources.folders import materialize, output_folder, require_apart
-from digitlens.sources.stores import Store
+from digitlens.sources.stores import ONE_LINE_ROWS, Store
 from digitlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,11 @@ VERDICTS_VIEW = "digit_verdicts"
 
 
 def grade_summary_csv(
-    spark: SparkSession, input_path: str, output_path: str, conflicts_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    conflicts_path: str | None = None,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Decide one verdict for each label of a summary CSV, and write the verdicts as CSV.
 
@@ -29,9 +33,13 @@ def grade_summary_csv(
     ignored. Where repeated rows disagree in grade, that grade is unknown, and the label is listed
     at ``conflicts_path``, by default beside the output. The summaries and the verdicts can be
     queried afterwards as ``digit_summaries`` and ``digit_verdicts``.
+
+    A cell may span lines, so each file is read by one task. If none does, ``one_line_rows`` lets
+    many tasks share a large file.
     """
     require_apart(spark, input_path, output_path)
-    summaries = Store(input_path, "csv").read(spark).select("label", "dimension", "mad")
+    source = Store(input_path, "csv", ONE_LINE_ROWS if one_line_rows else {})
+    summaries = source.read(spark).select("label", "dimension", "mad")
     summaries.createOrReplaceTempView(SUMMARIES_VIEW)
     judged = materialize(judge_labels(graded_rows(summaries)))
 

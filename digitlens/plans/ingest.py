@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from digitlens.functions.statistics import chi_square_tail
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.joins import Lookup
 from digitlens.plans.inputs import SERIES, quote_tallies
 from digitlens.sources.feeds import (
+    BAR_COLUMNS,
     HISTORY_START,
     clean_bars,
+    clean_or_corrupt_lines,
     download_lines,
     frame_bars,
     has_valid_close,
-    is_clean,
 )
-from digitlens.sources.folders import output_folder
-from digitlens.sources.stores import Store
+from digitlens.sources.folders import materialize, output_folder
+from digitlens.sources.stores import TABLE, Store
 from digitlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def watched_symbols(listings: DataFrame) -> DataFrame:
     """The symbols that are to be ingested."""
@@ -41,15 +46,23 @@ def watched_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads_of(read_table(spark, data_dir, "downloads"), symbols)
 
 
-def corrupt_lines(lines: DataFrame) -> DataFrame:
-    """The downloaded lines that could not be read, with the download that each came from."""
-    return lines.where("corrupt").select("download_id", "symbol", "line")
+def store_lines(lines: DataFrame, store: Store) -> DataFrame:
+    """Write parsed ``lines`` as the tables ``raw_quotes`` and ``corrupt_lines``, and read them back.
+
+    One pass fills both, so no download is parsed twice.
+    """
+    table = F.expr("IF(corrupt, 'corrupt_lines', 'raw_quotes')")
+    stored = store.publish_tables(lines.withColumn(TABLE, table).drop("corrupt"))
+    return stored.withColumn("corrupt", F.col(TABLE) == "corrupt_lines").drop(TABLE)
 
 
-def download_status(
-    downloads: DataFrame, symbols: DataFrame, start: dt.date = HISTORY_START
-) -> DataFrame:
-    """One row for each of ``symbols``: how its ``downloads`` went and what they yielded.
+def raw_quotes(lines: DataFrame) -> DataFrame:
+    """The bars among the rows of ``clean_or_corrupt_lines``."""
+    return lines.where("NOT corrupt").select(*BAR_COLUMNS)
+
+
+def download_status(downloads: DataFrame, lines: DataFrame, symbols: DataFrame) -> DataFrame:
+    """One row for each of ``symbols``: how its ``downloads`` went and what ``lines`` they yielded.
 
     The status is 'missing' without any attempt, 'failed' if all attempts failed and otherwise
     'ok', even without a clean row. ``last_error`` is the message of the latest failed attempt.
@@ -60,9 +73,8 @@ def download_status(
         F.expr("count(error) AS failed_attempts"),
         F.expr(f"max_by(error, {latest_failure}) AS last_error"),
     )
-    yields = download_lines(downloads).groupBy("symbol").agg(
-        F.count_if(is_clean(start)).alias("clean_rows"),
-        F.count_if("corrupt").alias("corrupt_lines"),
+    yields = lines.groupBy("symbol").agg(
+        F.expr("count_if(NOT corrupt) AS clean_rows"), F.expr("count_if(corrupt) AS corrupt_lines")
     )
     counts = ["attempts", "failed_attempts", "clean_rows", "corrupt_lines"]
     status = """CASE WHEN attempts = 0 THEN 'missing'
@@ -102,10 +114,10 @@ def quotes_ingest(
     Failed downloads are skipped, and corrupt lines go to a table of their own. Repeated lines and
     overlapping downloads all stay. Returns the raw table as read back.
     """
-    folder = output_folder(spark, output_dir)
-    lines = download_lines(watched_downloads(spark, data_dir))
-    Store(f"{folder}/corrupt_lines").replace(corrupt_lines(lines))
-    return Store(f"{folder}/raw_quotes").publish(clean_bars(lines, start))
+    lines = clean_or_corrupt_lines(watched_downloads(spark, data_dir), start)
+    raw = raw_quotes(store_lines(lines, Store(f"{output_folder(spark, output_dir)}/ingested")))
+    log.info("wrote %d rows of raw quotes", raw.count())
+    return raw
 
 
 def ingest_status(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
@@ -115,7 +127,59 @@ def ingest_status(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_S
     """
     symbols = watched_symbols(read_table(spark, data_dir, "listings"))
     downloads = downloads_of(read_table(spark, data_dir, "downloads"), symbols)
-    return download_status(downloads, symbols, start)
+    return download_status(downloads, clean_or_corrupt_lines(downloads, start), symbols)
+
+
+def missing_stretches(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The runs of trading days on which each of ``symbols`` has no bar.
+
+    Trading days are the dates of all ``bars``. Each symbol's days are followed by one that stands
+    for the end, so every gap lies just before some row. The calendar bounds both windows.
+    """
+    covered = materialize(bars.select("symbol", F.unix_date("date").alias("day")).distinct())
+    end = F.lit(2**31 - 1)
+    days = covered.union(symbols.select("symbol", end))
+    in_order = Window.orderBy("day")
+    calendar = days.select("day").distinct().select(
+        "day",
+        F.row_number().over(in_order).alias("number"),
+        F.first("day").over(in_order).alias("opening"),
+        F.lag("day").over(in_order).alias("before"),
+        F.lead("day").over(in_order).alias("after"),
+    )
+    own_days = Window.partitionBy("symbol").orderBy("day")
+    is_first, is_end = F.lag("day").over(own_days).isNull(), F.col("day") == end
+    kind = F.when(is_first & is_end, "all").when(is_first, "before").when(is_end, "after")
+    first_missing = F.coalesce(F.lag("after").over(own_days), "opening")
+    skipped = F.col("number") - F.lag("number", 1, 0).over(own_days) - 1
+    return (
+        days.join(F.broadcast(calendar), "day")
+        .select(
+            "symbol",
+            F.date_from_unix_date(first_missing).alias("first_missing"),
+            F.date_from_unix_date("before").alias("last_missing"),
+            skipped.cast("long").alias("missing_days"),
+            kind.otherwise("inside").alias("kind"),
+        )
+        .where("missing_days > 0")
+    )
+
+
+def download_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: dt.date = HISTORY_START,
+) -> DataFrame:
+    """Store a worklist of the trading days that each watched symbol's downloads leave out.
+
+    A trading day is one on which any watched symbol has a clean line. A gap's ``kind`` says whether
+    it lies before, inside or after the symbol's history, or is all of it.
+    """
+    symbols = watched_symbols(read_table(spark, data_dir, "listings"))
+    bars = clean_bars(download_lines(watched_downloads(spark, data_dir)), start)
+    store = Store(f"{output_folder(spark, output_dir)}/download_gaps")
+    return store.publish(missing_stretches(bars, symbols))
 
 
 def ohlcv_project(spark: SparkSession, data_dir: str, start: dt.date = HISTORY_START) -> DataFrame:
@@ -149,6 +213,7 @@ def feed_comparison(
     Rounded, adjusted or garbled figures in one feed would make a verdict depend on the source.
     Only the months in which several feeds have the series are compared, because prices drift.
     ``gap`` is the mean difference of the nine shares, and ``chi_stat`` Pearson's for homogeneity.
+    Its ``df`` is one less than the digits that occur, and ``p_value`` is null if only one does.
     """
     bars = stack_feeds(quote_feeds(spark, data_dir), start)
     dated = bars.withColumn("month", F.trunc("date", "month"))
@@ -171,7 +236,9 @@ def feed_comparison(
             F.expr("all_n - n AS other_n"),
             TALLY.mad(against=together - TALLY).alias("gap"),
             TALLY.homogeneity(together).alias("chi_stat"),
+            F.expr(f"{' + '.join(f'int({count} > 0)' for count in together.counts)} - 1 AS df"),
         )
+        .withColumn("p_value", chi_square_tail())
     )
 
 
@@ -203,4 +270,12 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbols.unionByName(total, allowMissingColumns=True)
 
 
-JOBS = (quotes_ingest, ingest_status, ohlcv_project, union_batches, feed_comparison, row_counts)
+JOBS = (
+    quotes_ingest,
+    ingest_status,
+    download_gaps,
+    ohlcv_project,
+    union_batches,
+    feed_comparison,
+    row_counts,
+)

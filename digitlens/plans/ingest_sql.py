@@ -1,6 +1,6 @@
 """The results of ``ingest`` in DuckDB SQL."""
 
-from digitlens.plans.inputs_sql import SERIES, VALID_QUOTES, first_digit_bins, values_of
+from digitlens.plans.inputs_sql import SERIES, VALID_QUOTES, first_digit_bins, upper_tail, values_of
 
 
 def _number(place: int) -> str:
@@ -72,11 +72,11 @@ VALUES_IN_SHARED_MONTHS = f"""
     QUALIFY count(DISTINCT feed) OVER (PARTITION BY {SERIES}, date_trunc('month', date)) > 1
 """
 
-FEED_COMPARISON = f"""
+_FEED_STATISTICS = f"""
     SELECT {SERIES}, feed, months, n, other_n, avg(abs(share - others / other_n)) AS gap,
            sum((observed - n * pooled) ** 2 / (n * pooled)
                + (others - other_n * pooled) ** 2 / (other_n * pooled)) FILTER (pooled > 0)
-           AS chi_stat
+           AS chi_stat, (count(*) FILTER (pooled > 0) - 1)::INT AS df
     FROM (
         SELECT *, (sum(n) OVER one_digit - n)::BIGINT AS other_n,
                sum(observed) OVER one_digit - observed AS others,
@@ -88,3 +88,18 @@ FEED_COMPARISON = f"""
         FROM ({VALUES_IN_SHARED_MONTHS}) GROUP BY ALL) USING ({SERIES}, feed)
     GROUP BY ALL
 """
+
+FEED_COMPARISON = f"SELECT *, {upper_tail('chi_stat', 'df')} AS p_value FROM ({_FEED_STATISTICS})"
+
+DOWNLOAD_GAPS = f"""
+    WITH covered AS (SELECT DISTINCT symbol, date, true AS present FROM ({CLEAN_LINES})),
+    grid AS (
+        SELECT *, count(present) OVER (PARTITION BY symbol ORDER BY date) AS earlier,
+               count(present) OVER (PARTITION BY symbol) AS total
+        FROM (SELECT symbol FROM listings WHERE watched)
+        CROSS JOIN (SELECT DISTINCT date FROM covered) LEFT JOIN covered USING (symbol, date))
+    SELECT symbol, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing_days,
+           CASE WHEN total = 0 THEN 'all' WHEN earlier = 0 THEN 'before'
+                WHEN earlier = total THEN 'after' ELSE 'inside' END AS kind
+    FROM grid WHERE present IS NULL GROUP BY symbol, earlier, total
+"""

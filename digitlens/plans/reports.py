@@ -62,9 +62,20 @@ def dense_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_domain(with_expectation(counts, SERIES), SERIES)
 
 
-def _chart_data(quotes: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    tested = with_goodness_of_fit(quote_histogram(quotes, dimensions), SERIES)
-    return with_profile(fill_domain(tested, SERIES))
+def _chart_data(counts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    charted = counts.where(F.col("dimension").isin(*(each.id for each in dimensions)))
+    return with_profile(fill_domain(with_goodness_of_fit(charted, SERIES), SERIES))
+
+
+def decimal_page(counts: DataFrame) -> DataFrame:
+    """From a histogram of quotes, the rows of ``decimal_report``."""
+    return _chart_data(counts, DECIMAL_DIMENSIONS).select(*SERIES, "dimension", *_CHART_COLUMNS)
+
+
+def base_page(counts: DataFrame) -> DataFrame:
+    """From a histogram of quotes, the rows of ``base_comparison``."""
+    base = per_dimension(lambda each: each.base).alias("base")
+    return _chart_data(counts, FIRST_DIGIT_DIMENSIONS).select(*SERIES, base, *_CHART_COLUMNS)
 
 
 def decimal_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +83,7 @@ def decimal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series' rows come together and in domain order. The series themselves are in no order.
     """
-    bins = _chart_data(read_table(spark, data_dir, "quotes"), DECIMAL_DIMENSIONS)
-    return bins.select(*SERIES, "dimension", *_CHART_COLUMNS)
+    return decimal_page(quote_histogram(read_table(spark, data_dir, "quotes"), DECIMAL_DIMENSIONS))
 
 
 def base_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +91,7 @@ def base_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A series' rows come together and in domain order, with a to f after 9.
     """
-    bins = _chart_data(read_table(spark, data_dir, "quotes"), FIRST_DIGIT_DIMENSIONS)
-    base = per_dimension(lambda each: each.base).alias("base")
-    return bins.select(*SERIES, base, *_CHART_COLUMNS)
+    return base_page(quote_histogram(read_table(spark, data_dir, "quotes"), FIRST_DIGIT_DIMENSIONS))
 
 
 def report_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from digitlens.operators.summaries import (
     with_grades,
 )
 from digitlens.sources.folders import materialize, output_folder
-from digitlens.sources.stores import Store
+from digitlens.sources.stores import TABLE, Store
 from digitlens.sources.tables import read_checked_table, read_table
 
 log = logging.getLogger(__name__)
@@ -51,15 +51,18 @@ def quote_validation(
     """Quarantine the quotes that the analysis would drop or count twice, and accept the rest.
 
     A quote that is merely repeated is listed in quarantine, and one copy of it is accepted.
-    Returns the quarantine table and reports how many quotes break each rule.
+    One pass writes both tables. Returns the quarantine and reports how many quotes break each rule.
     """
-    folder = output_folder(spark, output_dir)
-    checked = materialize(check_quotes(read_checked_table(spark, data_dir, "quotes")))
-
-    accepted = checked.where("reasons IN ('', 'repeated')").drop("copies", "reasons")
-    Store(f"{folder}/accepted_quotes").replace(accepted)
-    findings = checked.select("quote_id", "symbol", "date", "copies", "reasons")
-    quarantine = Store(f"{folder}/quarantined_quotes").publish(findings.where("reasons <> ''"))
+    tables = """CASE reasons WHEN '' THEN array('accepted')
+                             WHEN 'repeated' THEN array('accepted', 'quarantined')
+                             ELSE array('quarantined') END"""
+    checked = check_quotes(read_checked_table(spark, data_dir, "quotes"))
+    store = Store(f"{output_folder(spark, output_dir)}/checked_quotes")
+    quarantine = (
+        store.publish_tables(checked.withColumn(TABLE, F.explode_outer(F.expr(tables))))
+        .where(F.col(TABLE) == "quarantined")
+        .select("quote_id", "symbol", "date", "copies", "reasons")
+    )
 
     per_rule = (f"count_if(find_in_set('{rule}', reasons) > 0) AS {rule}" for rule in QUOTE_RULES)
     log.info("quarantined quotes by reason: %s", quarantine.selectExpr(*per_rule).first().asDict())

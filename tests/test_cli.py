@@ -1,8 +1,14 @@
 """The command line."""
 
+import datetime as dt
+import re
+
 import pytest
 
 from digitlens.cli import main
+from digitlens.functions.grades import SEVERE
+from digitlens.plans.analysis import AnalysisStores
+from tests.support import tuples, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +35,36 @@ def test_analysis_of_a_folder_of_history_files(spark, tmp_path):
     assert sorted(row.symbol for row in results.collect()) == symbols
 
 
+def test_from_history_files_through_the_report_and_grading_to_verdicts(spark, tmp_path, capsys):
+    (tmp_path / "ACME.csv").write_text("2020-01-02,1,1,1,777,1,0\n" * 5)
+    options = ["--symbols", "ACME", "GONE", "--report", "--sink-format", "orc"]
+    options += ["--sink-option", "compression=zlib"]
+    assert main(["analyse", f"{tmp_path}/ACME.csv", f"{tmp_path}/out", *options]) == 0
+    assert re.search(r"GONE *\| *missing", capsys.readouterr().out)
+    sizes = {"raw_quotes": 5, "results": 1, "bands": 1, "decimal_report": 1019}
+    for name, rows in sizes.items():
+        assert spark.read.orc(f"{tmp_path}/out/{name}/*.zlib.orc").count() == rows
+
+    assert main(["grade", f"{tmp_path}/out/summaries", f"{tmp_path}/graded", "--one-line-rows"]) == 0
+    for folder in ("graded", "out/verdicts"):
+        assert tuples(spark.read.csv(f"{tmp_path}/{folder}", header=True)) == [("ACME close", SEVERE)]
+
+
+def test_a_sink_that_names_its_tables_in_options_gets_no_path():
+    stores = AnalysisStores.under("out", "documents", {"collection": "audit_{table}"})
+    assert (stores.raw.path, stores.raw.options) == (None, {"collection": "audit_raw_quotes"})
+
+
+def test_a_backfill_redoes_the_years_named(spark, tmp_path):
+    quotes = [{"symbol": "A", "date": dt.date(year, 1, 1), "close": 1.0} for year in (2020, 2021)]
+    command = ["run", "yearly_backfill", str(tmp_path), "--output-dir", f"{tmp_path}/out"]
+    for copies, options in ((1, []), (2, ["--redo", "2021"])):
+        write_table(tmp_path, "quotes", quotes * copies)
+        assert main(command + options) == 0
+    stored = spark.read.parquet(f"{tmp_path}/out/yearly_backfill_result")
+    assert tuples(stored.select("quote_year", "n")) == [(2020, 1), (2021, 2)]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path):
     options = ["--places", "1", "--output-dir", str(tmp_path)]
     assert main(["run", "worst_series_by_sector", tiny_dir, *options]) == 0

@@ -4,14 +4,15 @@ import csv
 import datetime as dt
 import json
 import logging
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from digitlens.functions.grades import CLOSE
-from digitlens.plans import analysis, grading, ingest, validation
+from digitlens.plans import analysis, full_report, grading, ingest, reports, validation
 from digitlens.sources.folders import SHARED_FOLDER_SETTING, output_folder
-from digitlens.sources.stores import Store, WriteFailed
+from digitlens.sources.stores import ONE_LINE_ROWS, Store, WriteFailed
 from digitlens.sources.tables import SchemaMismatch, read_table
 from tests.awkward_tables import ODD_LABELS
 from tests.support import assert_same_rows, frame, tuples, write_table
@@ -72,8 +73,8 @@ def test_ingest_sets_corrupt_lines_aside_and_replaces_the_table(spark, downloade
     assert tuples(ingest.quotes_ingest(spark, downloaded, downloaded)) == [
         (dt.date(2020, 1, 2), 1.0, 1.0, 1.0, 12.5, 300.0, "GOOD")
     ]
-    set_aside = spark.read.parquet(f"{downloaded}/corrupt_lines")
-    assert tuples(set_aside) == [(0, "GOOD", "2020-01-03,1,1")]
+    set_aside = spark.read.parquet(f"{downloaded}/ingested/table=corrupt_lines")
+    assert tuples(set_aside.select("download_id", "symbol", "line")) == [(0, "GOOD", "2020-01-03,1,1")]
     assert "wrote 1 rows" in reported.messages[-1]
 
 
@@ -84,9 +85,10 @@ def test_a_feed_without_rows_does_not_stop_the_others(spark, downloaded):
     assert tuples(combined.select("feed")) == [("downloads",)]
 
 
-def test_the_analysis_goes_on_after_a_failed_raw_write(spark, downloaded, reported):
+@pytest.mark.parametrize("broken", ["lines", "raw"])
+def test_the_analysis_goes_on_after_a_failed_raw_write(spark, downloaded, reported, broken):
     usual = analysis.AnalysisStores.under(downloaded)
-    stores = analysis.AnalysisStores(usual.status, Store(None, "no_such_format"), usual.results)
+    stores = replace(usual, **{broken: Store(None, "no_such_format")})
     downloads = read_table(spark, downloaded, "downloads")
     run = analysis.analyse_downloads(downloads, ["GOOD", "DOWN", "ABSENT", "GOOD"], stores)
 
@@ -100,6 +102,42 @@ def test_the_analysis_goes_on_after_a_failed_raw_write(spark, downloaded, report
     assert tuples(run.results.select("symbol", "column")) == [("GOOD", "close"), ("GOOD", "volume")]
 
 
+def test_the_full_report_stores_what_the_single_jobs_give(spark, awkward_dir, downloaded):
+    folder = f"{downloaded}/report"
+    full_report.downloads_to_report(spark, downloaded, folder)
+    report = full_report.downloads_to_report(spark, awkward_dir, folder)
+    stores = analysis.AnalysisStores.under(folder)
+    raw = spark.read.parquet(f"{stores.lines.path}/table=raw_quotes")
+    raw.write.parquet(f"{downloaded}/quotes.parquet")
+
+    for store, job in [
+        (stores.bands, reports.first_digit_band),
+        (stores.decimal_page, reports.decimal_report),
+        (stores.base_page, reports.base_comparison),
+        (stores.results, analysis.quote_analysis),
+    ]:
+        expected = job(spark, downloaded).drop("run_time")
+        assert_same_rows(store.read(spark, expected.schema), expected)
+    verdicts = Store(stores.verdicts_path, "csv").read(spark)
+    assert_same_rows(verdicts, report.select("label", "final_grade").distinct())
+
+
+def test_a_csv_file_of_one_line_rows_is_read_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "large.csv").write_text("label,mad\n" + '"a,b",0.001\n' * 500)
+    whole, split = (Store(str(tmp_path), "csv", each).read(spark) for each in ({}, ONE_LINE_ROWS))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert_same_rows(split, whole)
+
+
+def test_null_keys_stay_apart_in_labels(spark, tmp_path):
+    table = frame(spark, "a string, b string, v int", [(None, "x", 1), ("x", None, 2)])
+    judged = analysis.export_verdicts(table, ["a", "b"], ["v"], str(tmp_path))
+    assert tuples(judged.select("a", "b", "measure")) == [("x", None, "v"), (None, "x", "v")]
+    labels = Store(str(tmp_path), "csv").read(spark).select("label")
+    assert tuples(labels) == [("<null> x v",), ("x <null> v",)]
+
+
 def test_results_are_one_stamped_document_for_each_series(spark, tiny_dir, tmp_path):
     started = dt.datetime.now().replace(microsecond=0)
     count = analysis.quote_analysis(spark, tiny_dir, str(tmp_path)).count()
@@ -136,10 +174,10 @@ def test_grading_a_file_from_elsewhere(spark, tmp_path, reported):
 
 def test_every_quote_is_accepted_once_or_quarantined(spark, awkward_dir, tmp_path, reported):
     quarantined = validation.quote_validation(spark, awkward_dir, str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/accepted_quotes")
+    accepted = spark.read.parquet(f"{tmp_path}/checked_quotes/table=accepted")
     refused = quarantined.where("reasons <> 'repeated'")
     quotes = read_table(spark, awkward_dir, "quotes")
-    assert accepted.dtypes == quotes.dtypes
+    assert accepted.dtypes == [*quotes.dtypes, ("copies", "bigint"), ("reasons", "string")]
     placed = accepted.select("quote_id").union(refused.select("quote_id"))
     assert_same_rows(placed, quotes.select("quote_id").distinct())
     assert f"'repeated': {quarantined.where('copies > 1').count()}" in reported.text
