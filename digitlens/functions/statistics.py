@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import Dimension
-from digitlens.functions.laws import per_dimension
-from digitlens.functions.literals import literal
+from digitlens.dimensions import DIMENSIONS, Dimension
+from digitlens.functions.laws import bin_count, per_dimension
+from digitlens.functions.literals import array_of, literal
 
 # Chi-square values with 8 degrees of freedom that chance exceeds in 5% and in 0.1% of tests.
 CHI_SQUARE_5_PERCENT = 15.507
@@ -21,6 +21,8 @@ LEAST_FOR_CHI_SQUARE = 110
 
 SMALLEST_P_VALUE = 1e-300
 _BISECTION_STEPS = 44
+# A bin that expects fewer values is too thin for the normal approximation.
+_THIN_BELOW = 5
 
 
 def chi_square_tail(chi_stat: str = "chi_stat", df: str = "df") -> Column:
@@ -60,6 +62,26 @@ def chance_mad(n: str = "n", dimension: str = "dimension") -> Column:
     return F.try_divide(per_dimension(of_one_value, dimension), F.sqrt(n))
 
 
+def chance_mad_bound(n: str = "n", dimension: str = "dimension") -> Column:
+    """A deviation that ``n`` values drawn from the law seldom pass, however few they are.
+
+    It is the mean plus two standard deviations, with the bins taken as independent. A thin bin's
+    mean gap is de Moivre's exact one for a binomial count. It is null where ``n`` is 0.
+    """
+    laws = " ".join(f"WHEN '{each.id}' THEN {array_of(each.probabilities)}" for each in DIMENSIONS)
+    variance = f"{n} * p * (1 - p)"
+    exact = f"""aggregate(
+        sequence(0, int({n} * p)), 2 * pow(1 - p, {n} + 1),
+        (product, j) -> product * ({n} - j) * p / (1 - p) / greatest(j, 1))"""
+    gap = f"IF({n} * p < {_THIN_BELOW}, {exact}, sqrt(2 * {variance} / pi()))"
+    bins = f"transform(CASE {dimension} {laws} END, p -> array({gap}, {variance}))"
+    total = f"""aggregate(
+        {bins}, array(0D, 0D),
+        (sums, bin) -> array(sums[0] + bin[0], sums[1] + bin[1] - bin[0] * bin[0]),
+        sums -> sums[0] + 2 * sqrt(sums[1]))"""
+    return F.try_divide(F.expr(total), F.col(n) * bin_count(dimension))
+
+
 def slipped_decades(level: str, before: str, after: str) -> Column:
     """By how many powers of ten a value is in the wrong unit, or null if it seems right.
 

@@ -36,7 +36,8 @@ def trim_pools(members: DataFrame, pool: str, member: str, max_steps: int) -> Da
     removed = f"concat(removed, array({member})) AS removed"
     best_first = [F.round("rest_mad", _DECIMALS), member]
 
-    steps = [pools.selectExpr(pool, "0 AS step", f"NULL AS {member}", "pool_n AS n", "mad")]
+    nobody = f"CAST(NULL AS {dict(members.dtypes)[member]}) AS {member}"
+    steps = [pools.selectExpr(pool, "0 AS step", nobody, "pool_n AS n", "mad")]
     for step in range(1, max_steps + 1):
         failing = pools.where(f"round(mad, {_DECIMALS}) >= {CONFORMS_BELOW}").drop(member)
         if failing.isEmpty():

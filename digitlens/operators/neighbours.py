@@ -1,7 +1,8 @@
-"""Exact nearest neighbours among vectors of a few dimensions, without comparing all pairs.
+"""Nearest neighbours among vectors of a few dimensions, without comparing all pairs.
 
 Space is cut into cells of about equal population. A point first finds its nearest neighbour in
-its own cell. It then visits only those other cells that come closer than that neighbour.
+its own cell. It then visits only those other cells that come closer than that neighbour, or
+clearly closer if a tolerance is allowed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SAMPLE_PER_CELL = 16
 _MAX_DEPTH = 17
+_VISITORS_PER_RESIDENT = 16
 _DISTANCES_AT_ONCE = 4_000_000
 
 # Equal vectors are moved apart by at most this much, only to let a cut fall between them.
@@ -86,11 +88,23 @@ def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def nearest_neighbours(points: DataFrame, cell_size: int = 1024, seed: int = 0) -> DataFrame:
+def _in_lanes(present: DataFrame, visitors_per_lane: int) -> DataFrame:
+    """Deal each cell's visitors to lanes of bounded size, and copy its residents to every lane."""
+    lanes = present.groupBy("cell").agg(
+        F.expr(f"1 + count_if(NOT at_home) div {visitors_per_lane} AS lanes")
+    )
+    own = "IF(at_home, sequence(0L, lanes - 1), array(pmod(xxhash64(id), lanes)))"
+    return present.join(F.broadcast(lanes), "cell").withColumn("lane", F.explode(F.expr(own)))
+
+
+def nearest_neighbours(
+    points: DataFrame, cell_size: int = 1024, seed: int = 0, tolerance: float = 1.0
+) -> DataFrame:
     """For each string ``id`` of ``points``, the ``neighbour`` with the nearest ``vector``.
 
-    ``distance`` is Euclidean. The cuts are learned from a sample of 16 points for each cell, of
-    which there are 131,072 at most. Fewer than two points give no rows.
+    ``distance`` is Euclidean, and at most ``tolerance`` times that of the truly nearest. The cuts
+    are learned from a sample of 16 points for each cell, of which there are 131,072 at most. Fewer
+    than two points give no rows.
     """
     jitter = f"pmod(xxhash64(id, axis), {2**30}) * {_JITTER / 2**30}"
     placed = materialize(
@@ -110,7 +124,8 @@ def nearest_neighbours(points: DataFrame, cell_size: int = 1024, seed: int = 0)
     def search_at_home(residents: pd.DataFrame) -> pd.DataFrame:
         residents = residents.sort_values("id")
         found = _nearest(residents, residents)
-        rows, reached = cells.within(np.stack(found["spot"]), found["distance"].to_numpy())
+        radius = found["distance"].to_numpy() / tolerance
+        rows, reached = cells.within(np.stack(found["spot"]), radius)
         at_home = np.arange(len(rows)) < len(found)
         return found.drop(columns="spot").iloc[rows].assign(cell=reached, at_home=at_home)
 
@@ -121,11 +136,14 @@ def nearest_neighbours(points: DataFrame, cell_size: int = 1024, seed: int = 0)
         return pd.concat([residents, closer])[["id", "neighbour", "distance"]]
 
     result = "id string, neighbour string, distance double"
-    return (
+    present = materialize(
         placed.withColumn("cell", F.pandas_udf(home_cell, "int")("spot"))
         .groupBy("cell")
         .applyInPandas(search_at_home, f"{result}, vector array<double>, cell int, at_home boolean")
-        .groupBy("cell")
+    )
+    return (
+        _in_lanes(present, _VISITORS_PER_RESIDENT * cell_size)
+        .groupBy("cell", "lane")
         .applyInPandas(search_abroad, result)
         .where("neighbour IS NOT NULL")
         .groupBy("id")

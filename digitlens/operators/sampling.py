@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitlens.functions.literals import quoted
@@ -42,16 +42,17 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
 
     A group that has no more rows is taken whole. In the others every row waits for a random time,
     and the first to finish are drawn. The sample does not depend on the order or partitioning of
-    the input, and a task that is run again draws the same rows.
+    the input, and a task that is run again draws the same rows. One pass finds the large groups,
+    and a second draws.
     """
     # Unlike single columns, structs join even where a key is null.
     grouped = rows.withColumn("_group", F.struct(*keys))
-    sizes = materialize(grouped.groupBy("_group").agg(F.expr("count(*) AS n")))
-    sized = Lookup(sizes, ["_group"]).join(grouped).drop("_group")
+    large = grouped.groupBy("_group").agg(F.expr("count(*) AS n")).where(f"n > {size}")
+    sized = Lookup(materialize(large), ["_group"]).join(grouped, "left").drop("_group")
 
     # About 2 * size + 100 rows finish by this time, and too few do with a chance below 1e-40.
     # The rest need not be sorted.
-    in_time = f"-expm1(-_time) * n <= {2 * size + 100}"
-    timed = _with_random_time(sized.where(f"n > {size}"), size, seed).where(in_time)
-    drawn = top_per_group(timed, keys, ["_time"], size).select(*sized.columns)
-    return sized.where(f"n <= {size}").union(drawn)
+    in_time = f"n IS NULL OR -expm1(-_time) * n <= {2 * size + 100}"
+    drawn = top_per_group(_with_random_time(sized, size, seed).where(in_time), keys, ["_time"], size)
+    taken_whole = F.count("*").over(Window.partitionBy(*keys))
+    return drawn.select(*rows.columns, F.coalesce("n", taken_whole).alias("n"))

@@ -1,12 +1,13 @@
 """Explaining why a series fails.
 
-Most failures are innocent. Each innocent cause is checked against evidence in the series itself,
-and figures are suspected of being made up only where the deviation is beyond chance and nothing
-innocent accounts for it.
+Most failures are innocent. Each cause is checked against evidence in the series itself, and several
+may hold. Figures are suspected of being made up where some year's digits cannot be put down to how
+its values move, or where the deviation is beyond chance and nothing innocent accounts for it.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,9 +15,14 @@ from pyspark.sql import functions as F
 
 from digitlens.functions.grades import ACCEPTABLE_BELOW, NONCONFORMING, severity, verdict
 from digitlens.functions.literals import literal
-from digitlens.functions.statistics import slipped_decades
+from digitlens.functions.statistics import (
+    CHI_SQUARE_1_PER_MILLE,
+    CHI_SQUARE_5_PERCENT,
+    slipped_decades,
+)
+from digitlens.functions.tally import TALLY
 from digitlens.operators.conformity import series_grades
-from digitlens.operators.series import with_signature
+from digitlens.operators.series import with_first_digit, with_signature
 from digitlens.plans.inputs import SERIES, quote_tests, quote_values, with_listing
 from digitlens.sources.tables import read_table
 
@@ -35,7 +41,7 @@ NARROW_BELOW = 0.35
 
 TOO_FEW = Cause(
     "too_few_values",
-    "n < 30 OR least_p >= 0.001",
+    "n < 30 OR least_p >= IF(n < 300, 0.001, 0.05)",
     "with n = %d, chance alone can fail these tests",
     "n",
 )
@@ -47,10 +53,11 @@ STALE = Cause(
 )
 ROUND = Cause(
     "round_lots",
-    "round_share >= 0.5",
+    "round_share >= 0.5 AND measure = 'volume'",
     "%.0f%% of values have no more than two significant digits",
     "100 * round_share",
 )
+TICKS = ROUND._replace(name="round_prices", holds="round_share >= 0.5 AND measure <> 'volume'")
 NARROW = Cause(
     "narrow_range",
     f"log_spread < {NARROW_BELOW}",
@@ -69,51 +76,100 @@ COMMON_SLIPS = Cause(
     "%d of the days are off by a factor of about 100 or 1,000 from the days around them",
     "slip_days",
 )
-INNOCENT_CAUSES = (TOO_FEW, STALE, ROUND, COMMON_SLIPS, NARROW, SLOW)
+INNOCENT_CAUSES = (TOO_FEW, STALE, ROUND, TICKS, COMMON_SLIPS, NARROW, SLOW)
 
+CONTRIVED = Cause(
+    "made_up_figures",
+    "contrived_years > 0",
+    "in %d of its years the values move freely, yet their first digits are flat or far from the law",
+    "contrived_years",
+)
+_NO_OTHER = " AND ".join(f"NOT ({cause.holds})" for cause in (CONTRIVED, *INNOCENT_CAUSES))
 MADE_UP = Cause(
     "made_up_figures",
-    " AND ".join(f"NOT ({cause.holds})" for cause in INNOCENT_CAUSES),
+    f"least_p < 0.001 AND {_NO_OTHER}",
     "the values are varied, yet chance gives such digits only with probability %.1e",
     "least_p",
 )
+UNCLEAR = Cause(
+    "unclear",
+    f"least_p >= 0.001 AND {_NO_OTHER}",
+    "no cause stands out, and chance gives such digits with probability %.3f",
+    "least_p",
+)
 # A few slips are worth knowing of, but too few to fail a series or to clear it of suspicion.
 RARE_SLIPS = COMMON_SLIPS._replace(holds=f"slip_days > 0 AND NOT ({COMMON_SLIPS.holds})")
 
 # In order of precedence.
-CAUSES = (*INNOCENT_CAUSES, MADE_UP, RARE_SLIPS)
+CAUSES = (CONTRIVED, *INNOCENT_CAUSES, MADE_UP, UNCLEAR, RARE_SLIPS)
+
+# Whether a year is contrived. Its days must neither creep nor be mostly single digits and zeros,
+# and must fail the law beyond chance. Lognormal values of a narrow ``swing`` fail too, by about
+# ``narrow`` on the chi-square scale, but they are never as flat as digits picked at random.
+_IS_CONTRIVED = f"""
+    n >= 30 AND creeps < 0.6 * steps AND 2 * plain_days < n AND chi_stat > {CHI_SQUARE_1_PER_MILLE}
+    AND (sqrt(chi_stat) > sqrt({CHI_SQUARE_1_PER_MILLE}) + sqrt(narrow)
+         OR flat_stat < {CHI_SQUARE_5_PERCENT} + 0.02 * n)"""
 
 
 def series_evidence(quotes: DataFrame) -> DataFrame:
     """Describe how each series of quotes moves, from one summary row for each of its days.
 
     ``log_spread`` is the standard deviation of the decimal logarithms and ``creep_share`` the
-    share of days within about 25% of the day before.
+    share of days within about 25% of the day before. ``contrived_years`` counts the calendar years
+    whose first digits suggest made-up figures.
     """
     days = (
         with_signature(quote_values(quotes, ["symbol", "date"]))
         .selectExpr("*", "log10(value) AS level")
         .groupBy(*SERIES, "date")
         .agg(
-            F.expr("count(*) AS n"),
+            F.expr("count(*) AS value_count"),
             F.expr("count_if(trimmed_length <= 2) AS round_values"),
+            F.expr("max(trimmed_length) = 1 AS plain"),
             F.expr("sum(level) AS levels"),
             F.expr("sum(level * level) AS squares"),
             F.expr("max(level) AS level"),
+            F.expr("max(value) AS value"),
         )
     )
     by_date = Window.partitionBy(*SERIES).orderBy("date")
     steps = days.withColumns(
         {"before": F.lag("level").over(by_date), "after": F.lead("level").over(by_date)}
     )
-    variance = "sum(squares) / sum(n) - pow(sum(levels) / sum(n), 2)"
-    return steps.groupBy(*SERIES).agg(
-        F.expr("count(*) AS days"),
+    added_up = ("value_count", "round_values", "levels", "squares")
+    years = (
+        with_first_digit(steps)
+        .withColumn("step", F.expr("abs(level - before)"))
+        .groupBy(*SERIES, F.year("date"))
+        .agg(
+            *TALLY.count(),
+            *(F.sum(name).alias(name) for name in added_up),
+            F.expr("count_if(plain) AS plain_days"),
+            F.expr("count(step) AS steps"),
+            F.expr("count_if(step < 0.1) AS creeps"),
+            F.expr("count_if(step = 0) AS repeats"),
+            # The spread of the logarithms, judged from capped steps so that slips do not inflate it.
+            F.expr("avg(IF(step > 1.5, 1.5, step)) * sqrt(pi()) / 2 AS swing"),
+            F.count(slipped_decades("level", "before", "after")).alias("slip_days"),
+        )
+        .withColumns(
+            {
+                "chi_stat": TALLY.chi_square(),
+                "flat_stat": replace(TALLY, law=(1 / 9,) * 9).chi_square(),
+                "narrow": F.expr("2 * n * exp(-pow(2 * pi() * swing, 2))"),
+            }
+        )
+    )
+    variance = "sum(squares) / sum(value_count) - pow(sum(levels) / sum(value_count), 2)"
+    return years.groupBy(*SERIES).agg(
+        F.expr("sum(n) AS days"),
         F.expr(f"sqrt(greatest({variance}, 0)) AS log_spread"),
-        F.expr("coalesce(avg(int(abs(level - before) < 0.1)), 0) AS creep_share"),
-        F.expr("coalesce(avg(int(level = before)), 0) AS stale_share"),
-        F.expr("sum(round_values) / sum(n) AS round_share"),
-        F.count(slipped_decades("level", "before", "after")).alias("slip_days"),
+        F.expr("sum(creeps) / greatest(sum(steps), 1) AS creep_share"),
+        F.expr("sum(repeats) / greatest(sum(steps), 1) AS stale_share"),
+        F.expr("sum(round_values) / sum(value_count) AS round_share"),
+        F.expr("sum(slip_days) AS slip_days"),
+        F.expr(f"count_if({_IS_CONTRIVED}) AS contrived_years"),
     )
 
 
@@ -163,6 +219,7 @@ def deviation_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "stale_share",
             "round_share",
             "slip_days",
+            "contrived_years",
         )
     )
 

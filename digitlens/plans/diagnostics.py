@@ -12,11 +12,11 @@ from digitlens.functions.digits import PRECISION, is_usable, leading_digit
 from digitlens.functions.grades import severity, verdict
 from digitlens.functions.laws import bin_count, per_dimension
 from digitlens.functions.literals import array_of, literal
-from digitlens.functions.statistics import SMALLEST_P_VALUE, chance_mad, z_score
+from digitlens.functions.statistics import SMALLEST_P_VALUE, chance_mad, chance_mad_bound, z_score
 from digitlens.operators.alternatives import compare_readings, fit_to_laws
 from digitlens.operators.conformity import fit_bins, series_grades
 from digitlens.operators.histogram import fill_domain, with_expectation
-from digitlens.operators.ordered import Running, SortedRanges
+from digitlens.operators.ordered import Running, SortedRanges, distinct_in_order
 from digitlens.operators.series import stack_measures, with_rounding, with_signature
 from digitlens.plans.inputs import (
     QUOTE_MEASURES,
@@ -100,9 +100,9 @@ def adjusted_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     On the common scale short series fail by chance, and the first three digits can never fail,
     because a deviation cannot exceed 2 / bins. The adjusted grades are for the part of a deviation
-    that exceeds chance, scaled to the nine bins for which the cut-offs were made.
+    that chance seldom reaches, scaled to the nine bins for which the cut-offs were made.
     """
-    beyond_chance = F.greatest(F.col("mad") - chance_mad(), F.lit(0.0))
+    beyond_chance = F.greatest(F.col("mad") - chance_mad_bound(), F.lit(0.0))
     adjusted = F.when(F.expr("n > 0"), beyond_chance * bin_count() / len(D1.digits))
     return (
         quote_tests(read_table(spark, data_dir, "quotes"))
@@ -172,13 +172,12 @@ def mantissa_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     values = with_rounding(quote_values(read_table(spark, data_dir, "quotes")))
     steps = values.groupBy(*SERIES, "significand").agg(F.expr("count(*) AS equal"))
-    ranked = SortedRanges.cut(steps, SERIES, ["significand"]).with_running(
-        {"below": Running("sum", "equal"), "n": Running("sum", "equal", whole_group=True)}
-    )
+    first_two_digits = f"significand div {10 ** (PRECISION - 2)}"
     return (
-        ranked.rows.selectExpr("*", f"log10(significand / 1e{PRECISION - 1}) AS u")
+        distinct_in_order(steps, SERIES, ["significand"], first_two_digits, "equal")
+        .selectExpr("*", "total AS n", f"log10(significand / 1e{PRECISION - 1}) AS u")
         .groupBy(*SERIES, "n")
-        .agg(F.expr("max((below + equal) / n - u) AS over"), F.expr("max(u - below / n) AS under"))
+        .agg(F.expr("max((place + equal) / n - u) AS over"), F.expr("max(u - place / n) AS under"))
         .selectExpr(*SERIES, "n", "greatest(over, under) AS max_gap", "over + under AS gap_sum")
     )
 

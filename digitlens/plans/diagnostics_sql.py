@@ -62,9 +62,16 @@ EXCESS_MAD = f"""
         FROM ({QUOTE_BINS}) WHERE n > 0 GROUP BY ALL)
 """
 
+# A count's mean distance from its expectation is twice its mean shortfall.
+_MEAN_GAP = """IF(expected >= 5, sqrt(2 * expected * (1 - expected_p) / pi()), 2 * list_sum(
+    list_transform(range(floor(least(expected, 5))::INT + 1), lambda x: (expected - x)
+        * exp(lgamma(n + 1) - lgamma(x + 1) - lgamma(n - x + 1))
+        * expected_p ** x * (1 - expected_p) ** (n - x))))"""
+
 _ADJUSTED_TESTS = f"""
-    SELECT {SERIES}, dimension, n, greatest(excess, 0) * k / 9 AS mad
-    FROM ({EXCESS_MAD}) JOIN ({QUOTE_TESTS}) USING ({SERIES}, dimension, n)
+    SELECT {SERIES}, dimension, n, greatest(0, sum(abs(observed - expected)) - sum(gap)
+           - 2 * sqrt(sum(expected * (1 - expected_p) - gap * gap))) / max(n) / 9 AS mad
+    FROM (SELECT *, {_MEAN_GAP} AS gap FROM ({QUOTE_BINS}) WHERE n > 0) GROUP BY ALL
 """
 
 ADJUSTED_VERDICTS = f"""

@@ -155,14 +155,17 @@ def frequent_digit_strings(
     )
 
 
-def similar_digit_profiles(spark: SparkSession, data_dir: str, min_values: int = 100) -> DataFrame:
-    """Find for each symbol the one whose volumes' first digits look most alike.
+def similar_digit_profiles(
+    spark: SparkSession, data_dir: str, min_values: int = 100, tolerance: float = 1.2
+) -> DataFrame:
+    """Find for each symbol one whose volumes' first digits look most alike.
 
-    Such series may share a source. The distance is Euclidean, between the nine shares.
+    Such series may share a source. The distance is Euclidean, between the nine shares, and never
+    more than ``tolerance`` times that of the closest symbol. A tolerance of 1 searches further.
     """
     tallies = volume_tallies(read_table(spark, data_dir, "quotes")).where(f"n >= {min_values}")
     profiles = tallies.selectExpr("symbol AS id", f"array({', '.join(TALLY.shares)}) AS vector")
-    return nearest_neighbours(profiles).withColumnRenamed("id", "symbol")
+    return nearest_neighbours(profiles, tolerance=tolerance).withColumnRenamed("id", "symbol")
 
 
 JOBS = (

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
+from itertools import compress, product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from digitlens.dimensions import D1, D12
 from digitlens.functions.digits import exact_digit_string, exact_first_digit
-from digitlens.functions.grades import breaks_law
+from digitlens.functions.grades import LEAST_FOR_ALERT, breaks_law
 from digitlens.functions.literals import literal
 from digitlens.functions.statistics import z_score
 from digitlens.functions.tally import TALLY
@@ -44,21 +44,50 @@ def broker_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts(once_each(trades, "broker_id", *TRADE_MEASURES), ["broker_id"], TRADE_MEASURES)
 
 
+def _with_if_busy(trades: DataFrame, counted: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Add ``flag``, which is true if enough of ``counted`` share a trade's keys for an alert."""
+    busy = counted.groupBy(*keys).count().where(f"count >= {LEAST_FOR_ALERT}")
+    return Lookup(materialize(busy.select(*keys, F.lit(True).alias(flag))), keys).join(trades, "left")
+
+
+def slice_tallies(trades: DataFrame) -> DataFrame:
+    """The first-digit tally of every slice of trades that may be large enough for an alert.
+
+    A slice is no larger than its parents. So the brokers and symbols with enough trades are found
+    first, then the pairs of those, and a trade is counted only in slices that fix none of the rest.
+    Counting redeliveries there can only let too many through. The exchanges and days are few.
+    """
+    dated = amount_digits(trades).withColumn("trade_day", F.to_date("traded_at"))
+    flagged = _with_if_busy(dated, dated, ["broker_id"], "busy_broker")
+    flagged = _with_if_busy(flagged, dated, ["symbol"], "busy_symbol")
+    of_both = flagged.where("busy_broker AND busy_symbol")
+    flagged = _with_if_busy(flagged, of_both, ["broker_id", "symbol"], "busy_pair")
+
+    def cell(fixed: tuple[bool, ...]) -> str:
+        by_broker, _, by_symbol, _ = fixed
+        possible = ["true", "busy_symbol", "busy_broker", "busy_pair"][2 * by_broker + by_symbol]
+        known = (f"{name} IS NOT NULL" for name in compress(SLICE_COLUMNS, fixed))
+        fields = (f"IF({on}, {name}, NULL) AS {name}" for name, on in zip(SLICE_COLUMNS, fixed))
+        return f"IF({' AND '.join([possible, *known])}, struct({', '.join(fields)}), NULL)"
+
+    cells = [cell(fixed) for fixed in product((False, True), repeat=4) if any(fixed)]
+    return (
+        once_each(flagged, *SLICE_COLUMNS, "d1", "busy_broker", "busy_symbol", "busy_pair")
+        .selectExpr("d1", f"stack({len(cells)}, {', '.join(cells)}) AS slice")
+        .where("slice IS NOT NULL")
+        .select("d1", "slice.*")
+        .groupBy(*SLICE_COLUMNS)
+        .agg(*TALLY.count())
+    )
+
+
 def suspicious_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all combinations of broker, exchange, symbol and day for amounts that break the law.
 
     A slice fixes one or more of the four columns and shows null for those it leaves free. A trade
     with a null field therefore belongs only to slices that leave that field free.
     """
-    trades = amount_digits(read_table(spark, data_dir, "trades"))
-    dated = once_each(trades.withColumn("trade_day", F.to_date("traded_at")), *SLICE_COLUMNS, "d1")
-    free = " + ".join(f"grouping({column})" for column in SLICE_COLUMNS)
-    nulls = " + ".join(f"int({column} IS NULL)" for column in SLICE_COLUMNS)
-    slices = (
-        dated.cube(*SLICE_COLUMNS)
-        .agg(*TALLY.count(), F.expr(f"{free} AS free"))
-        .where(f"free < {len(SLICE_COLUMNS)} AND free = {nulls}")
-    )
+    slices = slice_tallies(read_table(spark, data_dir, "trades"))
     return with_band(slices).where(breaks_law()).select(*SLICE_COLUMNS, "n", "chi_stat", "mad")
 
 
@@ -92,29 +121,49 @@ def suspect_trades(
     return once_each(suspects, "broker_id", "amount", "d12", "z")
 
 
-def limit_bunching(spark: SparkSession, data_dir: str, z_above: float = 3.0) -> DataFrame:
+def limit_bunching(
+    spark: SparkSession, data_dir: str, z_above: float = 3.0, min_excess: float = 1.5
+) -> DataFrame:
     """Find brokers whose amounts crowd just under a round limit, as if to stay clear of it.
 
     The limits are 1 and 5 times each power of ten. The trades within a tenth ``below`` a limit are
-    set against those within a tenth ``above`` it; the limit itself is merely a round amount. Under
-    the law 52.5% of them are below, whatever the broker's usual size of trade.
+    set against those within the same factor ``above`` it; the limit itself is merely a round amount.
+    The next band on either side shows how the broker's trading slopes there anyway, which gives the
+    ``expected_share`` of those below. ``z`` allows for the noise of that estimate, and ``excess`` is
+    how many times higher the odds of being below are than expected. Both must pass their limit, so
+    that a slight bend does not become an alarm as trades add up.
     """
     trades = read_table(spark, data_dir, "trades").where(_BROKERED)
     decade = "int(floor(log10(amount) + 0.1))"
     nearest = f"IF(log10(amount) - {decade} < 0.4, '1e', '5e') || {decade}"
-    near = with_pinned(trades, {"round_limit": F.expr(nearest).cast("decimal(25,4)")}).where(
-        "10 * amount BETWEEN 9 * round_limit AND 11 * round_limit AND amount <> round_limit"
-    )
-    natural = literal(math.log(10 / 9) / math.log(11 / 9))
+    band = """CASE WHEN 100 * amount < 81 * round_limit THEN NULL
+                   WHEN 10 * amount < 9 * round_limit THEN 'far_below'
+                   WHEN amount < round_limit THEN 'below'
+                   WHEN amount = round_limit THEN NULL
+                   WHEN 9 * amount <= 10 * round_limit THEN 'above'
+                   WHEN 81 * amount <= 100 * round_limit THEN 'far_above' END"""
+    limited = with_pinned(trades, {"round_limit": F.expr(nearest).cast("decimal(25,4)")})
+    near = with_pinned(limited, {"band": F.expr(band)}).where("band IS NOT NULL")
+    counts = (f"count_if(band = '{b}') AS {b}" for b in ("far_below", "below", "above", "far_above"))
+
+    # On a log scale the outer bands lie three times as far apart as the inner ones.
+    spread = "(below + above) * expected_share * (1 - expected_share)"
+    noise = "(1 / (far_below + 1) + 1 / (far_above + 1)) / 9"
+    surplus = "below - (below + above) * expected_share"
+    z = f"try_divide({surplus}, sqrt({spread} * (1 + {spread} * {noise})))"
     return (
-        once_each(near, "broker_id", "round_limit", "amount")
+        once_each(near, "broker_id", "round_limit", "band")
         .groupBy("broker_id", "round_limit")
-        .agg(
-            F.expr("count_if(amount < round_limit) AS below"),
-            F.expr("count_if(amount > round_limit) AS above"),
+        .agg(*map(F.expr, counts))
+        .where("below > 0")
+        .selectExpr("*", "cbrt((far_below + 1) / (far_above + 1)) AS odds")
+        .selectExpr("*", "odds / (1 + odds) AS expected_share")
+        .selectExpr(
+            *("broker_id", "round_limit", "below", "above", "expected_share"),
+            "(below + 0.5D) / (above + 0.5D) / odds AS excess",
+            f"{z} AS z",
         )
-        .withColumn("z", z_score("below", "(below + above)", natural))
-        .where(f"z > {literal(z_above)}")
+        .where(f"z > {literal(z_above)} AND excess >= {literal(min_excess)}")
     )
 
 

@@ -93,11 +93,19 @@ LIMIT_BUNCHING = f"""
         SELECT (leading_digit || 'e' || decade)::DECIMAL(25, 4) AS round_limit
         FROM unnest([1, 5]) d(leading_digit), range(-4, 21) e(decade)),
     sides AS (
-        SELECT broker_id, round_limit, ln(1 / 0.9) / ln(1.1 / 0.9) AS p,
-               count(*) FILTER (amount < round_limit) AS below,
-               count(*) FILTER (amount > round_limit) AS above
-        FROM ({TRADE_AMOUNTS}) JOIN limits ON abs(amount - round_limit) * 10 <= round_limit
-        WHERE broker_id IS NOT NULL AND amount <> round_limit GROUP BY broker_id, round_limit)
-    SELECT * EXCLUDE (p), (below - (below + above) * p) / sqrt((below + above) * p * (1 - p)) AS z
-    FROM sides WHERE z > 3
+        SELECT broker_id, round_limit,
+               count(*) FILTER (amount < round_limit AND 10 * amount >= 9 * round_limit) AS below,
+               count(*) FILTER (amount > round_limit AND 9 * amount <= 10 * round_limit) AS above,
+               count(*) FILTER (amount < round_limit) - below + 1 AS lower,
+               count(*) FILTER (amount > round_limit) - above + 1 AS higher,
+               cbrt(lower) / (cbrt(lower) + cbrt(higher)) AS p,
+               (below + above) * p * (1 - p) AS variance
+        FROM ({TRADE_AMOUNTS})
+        JOIN limits ON 100 * amount >= 81 * round_limit AND 81 * amount <= 100 * round_limit
+        WHERE broker_id IS NOT NULL GROUP BY broker_id, round_limit)
+    SELECT broker_id, round_limit, below, above, p AS expected_share,
+           (below + 0.5) / (above + 0.5) * (1 - p) / p AS excess,
+           (below - (below + above) * p)
+           / sqrt(variance + variance ** 2 * (1 / lower + 1 / higher) / 9) AS z
+    FROM sides WHERE z > 3 AND excess >= 1.5
 """

@@ -8,8 +8,9 @@ import pytest
 
 from digitlens.cli import find_jobs
 from digitlens.plans import analysis_sql
+from digitlens.sources.tables import SCHEMAS
 from digitlens.streaming import final_tables_sql
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, write_table
 
 JOBS = find_jobs()
 
@@ -75,6 +76,19 @@ def awkward_results(request, spark, awkward_dir):
     yield from run_side_by_side(request, session, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    yield from run_side_by_side(request, spark, empty_dir)
+
+
 def check(result, name, data_dir):
     expected = run_sql(data_dir, statement(name))
     assert expected.num_rows > 0
@@ -91,6 +105,14 @@ def test_on_awkward_tables_as_if_they_were_large(name, awkward_results, awkward_
     check(awkward_results[name], name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_column_types_on_empty_tables(name, empty_results, empty_dir):
+    found = empty_results[name].result()
+    assert pa.null() not in found.schema.types
+    if name not in WITHOUT_SQL:
+        assert_same_rows(found, run_sql(empty_dir, statement(name)))
+
+
 def test_the_comparison_notices_small_differences():
     right = pa.table({"key": ["a", None], "p_value": [1e-200, None]})
     assert_same_rows(right, right.take([1, 0]))

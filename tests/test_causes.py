@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 
 from digitlens.plans.causes import deviation_cause_report
+from digitlens.sources.tables import read_table
 from tests.support import write_table
 
 
@@ -37,6 +38,32 @@ def test_planted_causes_are_named(spark, tmp_path):
     assert slipped.explanation.startswith("150 of the days")
 
 
+def test_evenly_invented_volumes_are_named_beside_their_narrow_range(spark, tmp_path):
+    rng, start = np.random.default_rng(9), dt.date(2010, 1, 1)
+    volumes = {"invented": rng.uniform(1e4, 1e5, 3000), "natural": 10 ** rng.normal(4.7, 0.25, 3000)}
+    quotes = [
+        {"symbol": symbol, "date": start + dt.timedelta(day), "close": 5.0, "volume": value.round()}
+        for symbol, values in volumes.items()
+        for day, value in enumerate(values)
+    ]
+    write_table(tmp_path, "quotes", quotes)
+    report = deviation_cause_report(spark, write_table(tmp_path, "listings", [])).collect()
+    causes = {(row.symbol, row.measure): row.causes for row in report}
+    assert causes["invented", "volume"] == "made_up_figures,narrow_range"
+    assert causes["natural", "volume"] == "narrow_range"
+    assert causes["natural", "close"] == "stale_prices,round_prices,narrow_range"
+
+
+def test_suspicion_agrees_with_the_audits(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    findings = read_table(spark, data_dir, "audits").toPandas().dropna().groupby("symbol").fabricated
+    report = deviation_cause_report(spark, data_dir).where("measure = 'volume' AND n >= 100")
+    suspected = report.toPandas().set_index("symbol").causes.str.contains("made_up_figures")
+    always, never = findings.all(), ~findings.any()
+    assert suspected.reindex(always.index[always]).dropna().mean() >= 0.85
+    assert suspected.reindex(never.index[never]).dropna().mean() <= 0.1
+
+
 def test_every_failing_series_gets_a_cause(spark, any_dir):
     rows = deviation_cause_report(spark, any_dir).collect()
     assert rows and all(row.cause and row.explanation for row in rows)

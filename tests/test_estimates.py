@@ -106,11 +106,12 @@ def test_frequent_digit_strings_are_all_found(spark, any_dir):
     assert not found
 
 
-def test_similar_profiles_are_the_nearest(spark, any_dir):
+@pytest.mark.parametrize("tolerance", [1.0, 1.2])
+def test_similar_profiles_are_the_nearest(spark, any_dir, tolerance):
     pairs = run_sql(any_dir, estimates_sql.PROFILE_DISTANCES).to_pandas()
     distances = pairs.set_index(["symbol", "neighbour"])["distance"]
-    rows = estimates.similar_digit_profiles(spark, any_dir).collect()
+    rows = estimates.similar_digit_profiles(spark, any_dir, tolerance=tolerance).collect()
     assert sorted(row.symbol for row in rows) == sorted(set(pairs["symbol"]))
     for symbol, neighbour, distance in rows:
         assert distance == pytest.approx(distances[symbol, neighbour], abs=1e-12)
-        assert distance == pytest.approx(distances[symbol].min(), abs=1e-9)
+        assert distance <= tolerance * distances[symbol].min() + 1e-9

@@ -12,7 +12,7 @@ from digitlens.functions.tally import TALLY
 from digitlens.operators.families import chain_roots
 from digitlens.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, as_of_join
 from digitlens.operators.neighbours import nearest_neighbours
-from digitlens.operators.ordered import Running, SortedRanges, sliding_tallies
+from digitlens.operators.ordered import Running, SortedRanges, distinct_in_order, sliding_tallies
 from digitlens.operators.sampling import sample_per_group
 from tests.support import assert_same_rows, frame, tuples
 
@@ -53,7 +53,9 @@ def test_running_figures_equal_plain_windows(skewed, as_if_large):
 def test_sliding_tallies_equal_a_plain_window(skewed, as_if_large, width, block_size):
     window = f"PARTITION BY key ORDER BY id ROWS {width - 1} PRECEDING"
     plain = skewed.select("*", *TALLY.count(over=window)).where(f"n = {width}")
-    assert_same_rows(sliding_tallies(skewed, ["key"], ["id"], width, block_size), plain)
+    placed = distinct_in_order(skewed.union(skewed), ["key"], ["id"], stretch="id div 100")
+    found = sliding_tallies(placed, ["key"], width, block_size)
+    assert_same_rows(found.drop("place", "total"), plain)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -73,6 +75,14 @@ def test_salts_spread_even_identical_rows(spark, as_if_large):
     assert sum(per_task) == 3200 and max(per_task) <= 800
 
 
+def test_a_large_lookup_repeats_only_its_hot_keys(spark, as_if_large):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(60_000).selectExpr("int(id) AS key")
+    hot = {key for (key,) in table.where(Lookup(table, ["key"])._is_hot(rows)).collect()}
+    assert 0 in hot and len(hot) <= 1000
+    assert Lookup(table.union(table), ["key"]).join(rows, once=True).count() == 60_000
+
+
 def test_as_of_join_takes_the_entry_in_force(spark):
     def day(number):
         return dt.date(1969, 10, 1) + dt.timedelta(number)
@@ -111,12 +121,14 @@ def test_chain_roots_equal_a_walk_along_the_links(spark):
     assert tuples(found) == sorted((node, root(node)) for node in links)
 
 
-def test_nearest_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("tolerance", [1.0, 1.2])
+def test_nearest_neighbours_equal_brute_force(spark, tolerance):
     rng = np.random.default_rng(3)
     copies, outlier = np.tile(np.eye(9)[0], (400, 1)), np.full(9, 9)
     vectors = np.vstack([rng.dirichlet(np.ones(9), 800), copies, outlier])
     rows = [(str(place), vector.tolist()) for place, vector in enumerate(vectors)]
-    found = nearest_neighbours(frame(spark, "id string, vector array<double>", rows), cell_size=40)
+    points = frame(spark, "id string, vector array<double>", rows)
+    found = nearest_neighbours(points, cell_size=20, tolerance=tolerance)
     distances = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
     np.fill_diagonal(distances, np.inf)
 
@@ -124,7 +136,7 @@ def test_nearest_neighbours_equal_brute_force(spark):
     assert sorted(int(row.id) for row in collected) == list(range(len(vectors)))
     for own, other, distance in collected:
         assert distance == pytest.approx(distances[int(own), int(other)], abs=1e-12)
-        assert distance == pytest.approx(distances[int(own)].min(), abs=1e-9)
+        assert distance <= tolerance * distances[int(own)].min() + 1e-9
 
 
 @pytest.mark.parametrize(("count", "pairs"), [(0, 0), (1, 0), (2, 2)])

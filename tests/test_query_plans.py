@@ -4,7 +4,20 @@ import re
 
 import pytest
 
-from digitlens.plans import diagnostics, market, reports, warehouse
+from digitlens.operators.sampling import sample_per_group
+from digitlens.plans import (
+    analysis,
+    diagnostics,
+    ingest,
+    market,
+    reports,
+    timeline,
+    validation,
+    warehouse,
+)
+from digitlens.plans.inputs import SERIES, quote_values
+from digitlens.sources.stores import Store
+from digitlens.sources.tables import read_table
 
 
 @pytest.fixture
@@ -34,6 +47,42 @@ def test_core_jobs_scan_once_without_joins_or_python(plan_of, job, shuffles):
     assert plan.count("format_number") == 1
 
 
+def sampled_values(spark, data_dir):
+    return sample_per_group(quote_values(read_table(spark, data_dir, "quotes")), SERIES, 100, seed=0)
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [(timeline.rolling_conformity, 4), (diagnostics.mantissa_distance, 5), (sampled_values, 2)],
+)
+def test_ordered_jobs_scan_the_quotes_once_without_sampling_ranges(plan_of, settings, job, shuffles):
+    """Two shuffles carry values. Any others carry totals: of weeks, leading digits or series."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(job)
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (1, shuffles)
+    assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (ingest.quotes_ingest, "body:string"),
+        (analysis.downloads_to_results, "body:string"),
+        (validation.quote_validation, "fetched_at:timestamp_ntz"),
+    ],
+)
+def test_one_write_reads_the_input_and_nothing_is_checkpointed(plan_of, monkeypatch, job, column):
+    replace = Store.replace
+
+    def explain_and_replace(store, rows, **options):
+        rows.explain()
+        return replace(store, rows, **options)
+
+    monkeypatch.setattr(Store, "replace", explain_and_replace)
+    plans = plan_of(job)
+    assert plans.count(column) == 1 and "ExistingRDD" not in plans
+
+
 def test_a_lookup_reads_only_its_symbol_and_columns(plan_of):
     scan = plan_of(reports.symbol_lookup).partition("PushedFilters")[2]
     assert "EqualTo(symbol,ZOQFUND)" in scan and "GreaterThan(close,0.0)" in scan
