@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digitlens.llm.texts import WORD, whole_text
+from digitlens.llm.words import WORD, whole_text
 from digitlens.operators.joins import Lookup
 from digitlens.sources.folders import materialize
 

@@ -130,11 +130,11 @@ def select_by_quality(
 ) -> DataFrame:
     """Resample ``docs`` towards those that ``labels`` gives a ``quality`` of 1.
 
-    The result is that of ``gumbel_top_k``, with a row for each row of ``docs``. By default, ``k`` is
-    the estimated number of good documents, so that a clean corpus is kept whole. For that a quarter
-    of the labels is kept out of the target. The weight that best parts good from bad among them is
-    found, and the documents that reach it are counted. If no such cut helps, as without labels or
-    without bad ones, every document with a token is selected.
+    The result is that of ``gumbel_top_k``, with a row for each row of ``docs``. By default, ``k``
+    is the estimated number of good documents, so that a clean corpus is kept whole. For that, a
+    quarter of the labels is kept out of the target. The weight that best parts good from bad among
+    them is found, and the documents that reach it are counted. If no such cut helps, as without
+    labels or without bad ones, every document with a token is kept.
 
     Labels that are null, or of other documents, are ignored. Where they disagree, good wins.
     """

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from digitlens.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets
 from digitlens.llm.texts import word_hashes
@@ -38,6 +39,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(shingles, repeats), offsets - np.searchsorted(repeats, offsets)
 
 
+def fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """A 128-bit hash of each row."""
+    rows = (shingles[start:end] for start, end in pairwise(offsets.tolist()))
+    return pa.array(map(xxhash.xxh3_128_digest, rows), pa.binary())
+
+
 def transpose(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The same block by columns: each distinct shingle, the rows that have it and their offsets."""
     order = np.argsort(shingles)

@@ -14,7 +14,9 @@ for, so only the blocks that can reach it are multiplied:
 4. A tile reports a spanning forest and counts of its links, never the pairs. The forests are
    merged into components.
 
-Shingles are told apart by 64-bit hashes, and sets by 128-bit ones.
+Exact copies cost linear work. Counting the links among n different near copies of one text takes
+n squared, which is spread over tiles. Shingles are told apart by 64-bit hashes, and sets by 128-bit
+ones.
 """
 
 from __future__ import annotations
@@ -27,21 +29,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitlens.llm.arrays import KeyIndex, from_lists, to_lists
 from digitlens.llm.components import connected_components, local_roots
 from digitlens.llm.counts import DEFAULT_HEAD_SIZE, most_frequent
-from digitlens.llm.incidence import overlaps, shingle_sets, transpose
+from digitlens.llm.incidence import fingerprints, overlaps, shingle_sets, transpose
 from digitlens.llm.texts import map_texts, of_texts
 from digitlens.operators.joins import Lookup
 from digitlens.sources.folders import materialize
 
 # A shingle is common if so many texts of one chunk have it.
 _COMMON_FROM = 3
-# An outline is longer than it must be by one shingle in so many, so that chance overlaps fall short.
+# An outline takes one more shingle in so many than it must, so that chance overlaps fall short.
 _MARGIN_EVERY = 12
 _OUTLINE = (
     "doc_id long, n_shingles long, fingerprint binary, need long, rare array<long>,"
@@ -75,9 +76,9 @@ class JaccardJoin:
         directly. A similarity exactly at the threshold links.
 
         A text that is null or has no word is linked with nothing. A row without an id is left out.
-        Ids should be unique; a repeated row is one more copy of its text, and different texts under
-        one id may be linked through that id or miss a link. Other columns are ignored, and an empty
-        table gives an empty result. The texts are read three times.
+        A repeated row is one more copy of its text. Ids should otherwise be unique: different sets
+        that have the same smallest id share their component and their links to other sets. Other
+        columns are ignored, and an empty table gives an empty result. Texts are read three times.
         """
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
         outlines = materialize(self._outlines(docs))
@@ -164,7 +165,7 @@ class JaccardJoin:
         return most_frequent(counts, self.max_common).toArrow().sort_by(order)
 
     def _outlines(self, docs: DataFrame) -> DataFrame:
-        """Each document's first shingles: the ``rare`` ones by hash, then the common ones' blocks."""
+        """Each text's first shingles: the ``rare`` ones by hash, then the common ones' blocks."""
         common = self._common_shingles(docs)
         shared = docs.sparkSession.sparkContext.broadcast(
             (KeyIndex(common["shingle"].to_numpy()), common["block"].to_numpy())
@@ -175,17 +176,16 @@ class JaccardJoin:
             shingles, offsets = shingle_sets(chunk["text"], self.width)
             places = index.find(shingles)
             lengths, need = self._outline_bounds(np.diff(offsets))
-            fingerprints, rare, common_blocks = [], [], []
+            rare, common_blocks = [], []
             for (start, end), length in zip(pairwise(offsets.tolist()), lengths.tolist()):
                 own, place = shingles[start:end], places[start:end]
-                fingerprints.append(xxhash.xxh3_128_digest(own))
                 rare.append(own[place < 0][:length])
                 common_blocks.append(blocks[np.sort(place[place >= 0])[: length - len(rare[-1])]])
             return pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_shingles": np.diff(offsets),
-                    "fingerprint": pa.array(fingerprints, pa.binary()),
+                    "fingerprint": fingerprints(shingles, offsets),
                     "need": need,
                     "rare": pa.array(rare, pa.list_(pa.int64())),
                     "common_blocks": pa.array(common_blocks, pa.list_(pa.int64())),
@@ -205,20 +205,26 @@ class JaccardJoin:
         return materialize(
             Lookup(materialize(blocks), ["block"])
             .join(members)
-            .groupBy("row")
-            .agg(F.max("copies").alias("copies"), F.expr("collect_set((block, strips)) AS blocks"))
+            .groupBy("row", "fingerprint", "copies")
+            .agg(F.expr("collect_list((block, strips)) AS blocks"))
         )
 
     def _multiply(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """Send the whole rows of the ``members`` to their tiles, and multiply each tile."""
-        shingles = of_texts(
-            docs.sparkSession,
-            lambda texts: to_lists(*shingle_sets(texts, self.width)),
-            "array<long>",
-        )
-        rows = Lookup(members, ["row"]).join(docs.withColumnRenamed("doc_id", "row"))
+
+        def whole_sets(texts: pa.Array) -> pa.Array:
+            sets = shingle_sets(texts, self.width)
+            columns = {"fingerprint": fingerprints(*sets), "shingles": to_lists(*sets)}
+            return pa.record_batch(columns).to_struct_array()
+
+        whole = of_texts(docs.sparkSession, whole_sets, "fingerprint binary, shingles array<long>")
         return (
-            rows.select("row", "copies", "blocks", shingles.alias("shingles"))
+            Lookup(members, ["row"])
+            .join(docs.withColumnRenamed("doc_id", "row"))
+            .withColumn("whole", whole)
+            .where("whole.fingerprint = fingerprint")
+            .select(*members.columns, "whole.shingles")
+            .dropDuplicates(["fingerprint"])
             .selectExpr("*", "inline(blocks)")
             .selectExpr("*", "pmod(xxhash64(row), strips) AS strip")
             .selectExpr("*", "explode(sequence(0L, strips - 1)) AS other")
@@ -239,8 +245,8 @@ class JaccardJoin:
         Two rows may meet in several tiles. Their link is counted in the first block that they
         share, and there in the tile of their two strips.
         """
-        ids, first = np.unique(tile["row"].to_numpy(), return_index=True)
-        tile = tile.take(first)
+        tile = tile.sort_by("row")
+        ids = tile["row"].to_numpy()
         shingles, offsets = from_lists(tile["shingles"].combine_chunks())
         sizes, (above, below) = np.diff(offsets), self._fraction
         least_overlap = -(-above * np.add.outer(sizes, sizes) // (above + below))
@@ -280,4 +286,6 @@ def _block_members(outlines: DataFrame, rows: DataFrame) -> DataFrame:
         "blocks", F.expr("concat(coalesce(shared_blocks, array()), common_blocks)")
     )
     leading = "array_distinct(slice(blocks, 1, int(greatest(0, size(blocks) - need + 1))))"
-    return ordered.selectExpr("row", "copies", "n_shingles", f"explode({leading}) AS block")
+    return ordered.selectExpr(
+        "row", "fingerprint", "copies", "n_shingles", f"explode({leading}) AS block"
+    )

@@ -111,13 +111,14 @@ class Calibration:
     ) -> Calibration:
         """Calibrate on unseen texts, each with the column of its true language.
 
-        A ceiling is the conformal quantile of the language's own excesses, so that at most the share
-        ``false_rejection`` of new texts pass it, given enough to calibrate on. It is raised to half
-        the usual excess of other languages' texts if there is that much room. A language without
-        texts has no ceiling. The sharpness is that with the least log loss.
+        A ceiling is the conformal quantile of the language's own excesses, so that at most the
+        share ``false_rejection`` of new texts pass it, given enough to calibrate on. It is raised
+        to half the usual excess of other languages' texts if there is that much room. A language
+        without texts has no ceiling. The sharpness is that with the least log loss.
         """
         own = [truth == column for column in range(entropies.shape[1])]
-        typical = np.array([np.median(h[its]) if its.any() else 0 for h, its in zip(entropies.T, own)])
+        medians = (np.median(bits[its]) if its.any() else 0 for bits, its in zip(entropies.T, own))
+        typical = np.fromiter(medians, float)
 
         def ceiling(excess: np.ndarray, its: np.ndarray) -> float:
             if not its.any():
@@ -203,7 +204,8 @@ class LanguageIdentifier:
             entropies = cross_entropies(shared.value.models, texts, shared.value.order)
             return to_lists(entropies.ravel(), entropies.shape[1] * np.arange(len(texts) + 1))
 
-        drawn = docs.where(F.col("text").rlike(_LETTER)).select(
+        usable = F.col("lang").isin(*self.languages) & F.col("text").rlike(_LETTER)
+        drawn = docs.where(usable).select(
             "lang",
             F.xxhash64("lang", "text").alias("draw"),
             F.length("text").alias("length"),

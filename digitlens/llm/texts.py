@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digitlens.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_offsets
+from digitlens.llm.words import whole_text
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -22,11 +21,6 @@ _BATCH_BYTES = 4 << 20
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def whole_text() -> Column:
-    """The column ``text``, with null as empty and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
-
-
 def bound_batches(spark: SparkSession) -> None:
     """Keep the batches that Spark sends to Python small, unless the session names their size."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
@@ -89,7 +83,7 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
 
 
 def in_word(data: np.ndarray) -> np.ndarray:
-    """Which bytes belong to a ``WORD``."""
+    """Which bytes belong to a word."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 

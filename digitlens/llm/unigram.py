@@ -40,10 +40,11 @@ def unigram_scores(
         return some.selectExpr("key", "double(1) AS known", "log10(count + 1) AS evidence")
 
     head = weighed(most_frequent(counts, head_size))
+    normaliser = math.log10(total + distinct + 1)
     return sum_weights(docs, _tokens, head, lambda _: weighed(counts)).select(
         "doc_id",
         F.col("n_keys").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("evidence") - F.col("n_keys") * math.log10(total + distinct + 1)).alias("base_score"),
+        (F.col("evidence") - F.col("n_keys") * normaliser).alias("base_score"),
     )

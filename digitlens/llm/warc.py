@@ -44,6 +44,8 @@ _WEB_URL = (
     r"([^?#>\s]*)(?:\?([^#>\s]*))?"
 )
 _FIELD = r"\n([^:\s]+):[ \t]*([^\r\n]*)"
+_IS_FULL = "record_type = 'response' AND status = 200 AND NOT truncated"
+_IS_PLACED = "url IS NOT NULL AND captured_at IS NOT NULL"
 
 
 def canonical_url(url: Column) -> Column:
@@ -141,21 +143,40 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return F.concat(F.filter(stored, lambda field: ~replaced(field)), F.filter(fresh, permitted))
 
 
-def _with_latest_response(events: DataFrame) -> DataFrame:
-    """The revisits among ``events``, each with the ``original_id`` of the response before it.
+def _revisits(records: DataFrame) -> DataFrame:
+    """Each revisit without its payload, and with the ``original_id`` of the response before it.
 
-    The timeline is worked on in sorted ranges that cut through a URL of any popularity.
+    The as-of join is a running maximum over the timeline of both kinds of record. That is worked
+    on in sorted ranges, which cut through a URL of any popularity.
     """
+    is_revisit = F.expr(f"record_type = 'revisit' AND endswith(profile, '{NOT_MODIFIED_PROFILE}')")
+    details = F.when(is_revisit, F.struct("target_uri", "headers", "etag", "last_modified"))
+    # Filtering before the checkpoint would make Spark parse a record again for each condition.
+    events = materialize(
+        records.select(
+            canonical_url(F.col("target_uri")).alias("url"),
+            "captured_at",
+            F.when(F.expr(_IS_FULL), True).when(is_revisit, False).alias("is_response"),
+            "record_id",
+            details.alias("revisit"),
+        )
+    ).where(f"NOT is_response OR (is_response AND record_id IS NOT NULL AND {_IS_PLACED})")
     timeline = SortedRanges.cut(events, ["url"], ["captured_at", "is_response", "record_id"])
     latest = Running("max", "IF(is_response, (captured_at, record_id), NULL)")
-    return (
+    return materialize(
         timeline.with_running({"latest": latest})
         .rows.where("NOT is_response")
-        .selectExpr("*", "latest.record_id AS original_id")
-        .drop("is_response", "latest")
+        .selectExpr("record_id", "url", "captured_at", "revisit", "latest.record_id AS original_id")
     )
 
 
+def _originals(records: DataFrame) -> DataFrame:
+    """Each full response as ``original``, under its id. The generator keeps it to one parse."""
+    stored = F.struct("record_id", "captured_at", "headers", "etag", "last_modified", "payload")
+    full = records.select(F.explode(F.when(F.expr(_IS_FULL), F.array(stored))).alias("original"))
+    return full.selectExpr("original.record_id AS original_id", "original")
+
+
 def resolve_revisits(records: DataFrame, require_validator: bool = True) -> DataFrame:
     """One row for each not-modified revisit among ``records``, as ``parse_records`` gives them.
 
@@ -175,33 +196,14 @@ def resolve_revisits(records: DataFrame, require_validator: bool = True) -> Data
     while a repeated revisit is resolved each time. Other records and columns are ignored, and an
     empty table gives an empty result. Payloads are shuffled once, and never sorted by URL.
     """
-    is_full = F.expr("record_type = 'response' AND status = 200 AND NOT truncated")
-    is_revisit = (F.col("record_type") == "revisit") & F.col("profile").endswith(NOT_MODIFIED_PROFILE)
-    details = F.when(is_revisit, F.struct("target_uri", "headers", "etag", "last_modified"))
-    # Nothing is filtered before the checkpoint, or Spark would parse each record for each condition.
-    events = materialize(
-        records.select(
-            canonical_url(F.col("target_uri")).alias("url"),
-            "captured_at",
-            F.when(is_full, True).when(is_revisit, False).alias("is_response"),
-            "record_id",
-            details.alias("revisit"),
-        )
-    )
-    placed = "url IS NOT NULL AND captured_at IS NOT NULL"
-    usable = events.where(f"NOT is_response OR (is_response AND record_id IS NOT NULL AND {placed})")
-    revisits = materialize(_with_latest_response(usable))
-
-    stored = F.struct("record_id", "captured_at", "headers", "etag", "last_modified", "payload")
-    originals = records.select(F.explode(F.when(is_full, F.array(stored))).alias("original"))
-    by_id = originals.selectExpr("coalesce(original.record_id, '') AS original_id", "original")
-    paired = Lookup(by_id, ["original_id"], small=False).join(revisits, "left", once=True)
+    originals = Lookup(_originals(records), ["original_id"], small=False)
+    paired = originals.join(_revisits(records), "left", once=True)
 
     same_tag = "regexp_replace(revisit.etag, '^W/', '') = regexp_replace(original.etag, '^W/', '')"
     same_date = "revisit.last_modified = original.last_modified"
     validator = f"""CASE WHEN ({same_tag}) IS NOT NULL THEN 'etag'
                          WHEN ({same_date}) IS NOT NULL THEN 'last-modified' END"""
-    outcome = f"""CASE WHEN NOT ({placed}) THEN 'malformed'
+    outcome = f"""CASE WHEN NOT ({_IS_PLACED}) THEN 'malformed'
                        WHEN original_id IS NULL THEN 'no_earlier_response'
                        WHEN NOT coalesce({same_tag}, {same_date}) THEN 'validator_mismatch'
                        WHEN {require_validator} AND validator IS NULL THEN 'no_validator'

@@ -12,6 +12,7 @@ from tests.llm.corpora import words_of
 from tests.support import frame, tuples
 
 keys = st.integers(-(2**63), 2**63 - 1) | st.integers(-5, 5)
+fragments = st.sampled_from(["a", "A", "é", "\0", "abcdefgh", " ", "\n"])
 
 
 @settings(deadline=None, database=None)
@@ -22,7 +23,7 @@ def test_an_index_finds_exactly_the_known_keys(known, others):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "\0", "abcdefgh", " ", "\n"])).map("".join)))
+@given(st.lists(st.lists(fragments).map("".join)))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashes, offsets = word_hashes(pa.array(["skipped", *texts])[1:])
     words = [word for text in texts for word in words_of(text)]

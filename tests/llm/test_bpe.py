@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def test_random_vocabularies_against_plain_merging(seed):
             spellings[len(spellings)] = joined
 
     def merged(tokens):
-        while found := [(merges[p], at) for at, p in enumerate(zip(tokens, tokens[1:])) if p in merges]:
+        while found := [(merges[p], at) for at, p in enumerate(pairwise(tokens)) if p in merges]:
             token, at = min(found)
             tokens[at : at + 2] = [token]
         return tokens

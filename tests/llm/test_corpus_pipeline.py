@@ -26,7 +26,8 @@ def planted(tmp_path_factory):
     labels = [{"doc_id": at, "quality": int(rows[at][0] == "clean")} for at in range(0, 300, 3)]
     for name, table in {"documents": docs, "labels": labels}.items():
         pq.write_table(pa.Table.from_pylist(table), folder / f"{name}.parquet")
-    return str(folder), {kind: {at for at, row in enumerate(rows) if row[0] == kind} for kind in kinds}
+    ids = {kind: {at for at, row in enumerate(rows) if row[0] == kind} for kind in kinds}
+    return str(folder), ids
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, planted, tmp_path):
@@ -47,7 +48,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_filter_passes_on_odd_rows_unchanged(spark, planted, name, stage):
-    once = documents(spark, odd_texts()).selectExpr("*", "'en' AS lang", "0 AS _salt")
+    once = documents(spark, odd_texts()).selectExpr("*", "'en' AS lang")
     nameless = once.withColumn("doc_id", once.doc_id + None)
     docs = once.union(once).union(nameless)
     result = stage(spark, docs, planted[0])
@@ -59,6 +60,6 @@ def test_a_filter_passes_on_odd_rows_unchanged(spark, planted, name, stage):
 
 
 def test_an_empty_corpus_passes_through(spark, planted, tmp_path):
-    for name in ("documents", "labels"):
-        pq.write_table(pq.read_table(f"{planted[0]}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(f"{planted[0]}/{name}")[:0], tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -36,7 +36,8 @@ def test_draws_follow_the_weights_and_depend_only_on_id_and_seed(spark):
     weights = spark.range(60_000).selectExpr("id AS doc_id", "ln(1 + id % 3) AS log_weight")
     drawn = tuples(gumbel_top_k(weights, 1800).where("kept").select("draw", "doc_id"))
     assert [draw for draw, _ in drawn] == list(range(1800))
-    assert np.bincount([doc_id % 3 for _, doc_id in drawn]) == pytest.approx([300, 600, 900], abs=70)
+    by_weight = np.bincount([doc_id % 3 for _, doc_id in drawn])
+    assert by_weight == pytest.approx([300, 600, 900], abs=70)
 
     for seed in (0, 1):
         again = gumbel_top_k(weights.repartition(7), 1800, seed).where("kept")

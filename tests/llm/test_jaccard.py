@@ -33,7 +33,8 @@ def brute_force(texts, width, threshold):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b])
     ]
     degrees = np.bincount(np.ravel(links).astype(int), minlength=len(sets)).tolist()
-    return list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links), degrees))
+    roots = smallest_reachable(len(sets), links)
+    return list(zip(range(len(sets)), map(len, sets), roots, degrees))
 
 
 def tangled_corpus():
@@ -47,7 +48,8 @@ def tangled_corpus():
     texts += [" ".join(long[-length:]) for length in range(1, 40)]
     for length in (30, 60, 100, 400) * 6:
         texts += [original := prose(rng, length), edited(rng, original, rng.randint(1, 4))]
-    texts += [" ".join(rng.choices("ab", k=rng.randint(3, 40))) for _ in range(40)] + odd_texts(3000)
+    texts += [" ".join(rng.choices("ab", k=rng.randint(3, 40))) for _ in range(40)]
+    texts += odd_texts(3000)
     return rng.sample(texts, len(texts))
 
 
@@ -67,16 +69,22 @@ def test_components_and_links_equal_brute_force(spark, settings, join, changes):
     assert tuples(found) == brute_force(texts, join.width, join.threshold)
 
 
-def test_a_tie_with_the_threshold_repeated_rows_and_null_ids(spark):
+def test_a_tie_with_the_threshold_repeated_rows_and_null_or_shared_ids(spark):
     words = [f"w{n}" for n in range(10)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:8])), (3, " ".join(words[3:]))]
-    docs = frame(spark, "doc_id int, text string", [*rows, rows[1], (None, rows[2][1]), (4, None)])
+    rows += [rows[1], (None, rows[2][1]), (4, None)]
+    rows += [(5, "a b c d"), (5, "p q r s"), (6, "a b c d e"), (7, "p q r s t")]
+    docs = frame(spark, "doc_id int, text string", rows)
     assert tuples(JaccardJoin(1, 0.8).components(docs)) == [
         (1, 10, 1, 2),
         (2, 8, 1, 2),
         (2, 8, 1, 2),
         (3, 7, 3, 0),
         (4, 0, 4, 0),
+        (5, 4, 5, 2),
+        (5, 4, 5, 2),
+        (6, 5, 5, 1),
+        (7, 5, 5, 1),
     ]
     assert JaccardJoin().components(docs.limit(0)).isEmpty()
 

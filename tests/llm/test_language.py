@@ -93,7 +93,8 @@ def test_without_labels_every_text_is_undetermined(spark):
 
 def test_pruned_models_stay_within_their_bound(spark):
     rng = random.Random(13)
-    small = trained(spark, [(lang, prose(rng, 2000, lang)) for lang in ("en", "fr")], max_ngrams=600)
+    rows = [(lang, prose(rng, 2000, lang)) for lang in ("en", "fr")]
+    small = trained(spark, rows, max_ngrams=600)
     assert all(200 < len(model.orders[-1][0].hashes) <= 300 for model in small.models)
     assert predictions(spark, small, [prose(rng, 30, "fr")])[0].lang_pred == "fr"
 

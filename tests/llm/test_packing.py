@@ -78,5 +78,5 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark, vocabulary):
     docs = frame(spark, "doc_id int, text string", [(5, "a"), (5, "a"), (None, None)]).coalesce(1)
     (sequence,) = pack_documents(docs, vocabulary, end_id=1).collect()
     assert sequence.token_ids == [1, 64, 1, 64, 1]
-    assert [(piece.doc_id, piece.offset) for piece in sequence.pieces] == [(None, 0), (5, 1), (5, 3)]
+    assert [(each.doc_id, each.offset) for each in sequence.pieces] == [(None, 0), (5, 1), (5, 3)]
     assert pack_documents(docs.limit(0), vocabulary, end_id=1).isEmpty()

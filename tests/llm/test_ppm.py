@@ -42,7 +42,8 @@ def test_scores_equal_the_textbook_whatever_is_broadcast(spark, order, head_size
     rng = random.Random(14)
     training = [prose(rng, 60, lang) for lang in ("en", "de") * 10] + [None, "Two words"] * 2
     texts = [*odd_texts(3000), training[0], prose(rng, 50), prose(rng, 50, "el")]
-    found = by_id(PPMModel.train(documents(spark, training), order).score(documents(spark, texts), head_size))
+    model = PPMModel.train(documents(spark, training), order)
+    found = by_id(model.score(documents(spark, texts), head_size))
     scores = [found[at].score for at in range(len(texts))]
     assert scores == pytest.approx(textbook_scores(texts, training, order), rel=1e-9)
 

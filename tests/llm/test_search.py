@@ -45,7 +45,8 @@ def test_the_postings_of_non_essential_terms_are_not_traversed():
 @pytest.mark.parametrize("kind", ["dense", "tied"])
 def test_merged_shards_and_blocks_equal_brute_force(spark, kind):
     vectors = made_up_vectors(kind, 1000)
-    rows = with_clashes(frame(spark, "vec_id long, weights array<long>", enumerate(vectors.tolist())))
+    numbered = enumerate(vectors.tolist())
+    rows = with_clashes(frame(spark, "vec_id long, weights array<long>", numbered))
     found = top_k(rows.where("vec_id % 20 = 0"), rows, k=4, shard_rows=300, block_rows=20)
     assert tuples(found) == list(brute_force(vectors, range(0, 1000, 20), 4))
 

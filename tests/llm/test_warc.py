@@ -59,7 +59,8 @@ def test_canonical_urls(spark):
 
 
 def test_payloads_survive_byte_for_byte(spark):
-    payloads = [b"", b"\r\n\r\n\n\n", b"\xff\xe2\x00\r\n\r\nWARC/1.1", random.Random(1).randbytes(3 << 20)]
+    long = random.Random(1).randbytes(3 << 20)
+    payloads = [b"", b"\r\n\r\n\n\n", b"\xff\xe2\x00\r\n\r\nWARC/1.1", long]
     blocks = [message(200, ["A: é", "Folded: one", "\ttwo"], payload) for payload in payloads]
     blocks.append(b"HTTP/1.0 200 OK\nA: \xe2\n\nbare")
     rows = parsed(spark, [record("response", "id", "", 0, block) for block in blocks]).collect()
@@ -68,8 +69,8 @@ def test_payloads_survive_byte_for_byte(spark):
     assert {(row.status, row.truncated) for row in rows} == {(200, False)}
 
 
-@pytest.mark.parametrize("require_validator", [True, False])
-def test_every_outcome(spark, require_validator):
+@pytest.mark.parametrize("strict", [True, False])
+def test_every_outcome(spark, strict):
     tag, other_tag, date = 'ETag: "1"', 'ETag: "2"', "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
     records = [
         response("old", "a", 1, other_tag),
@@ -93,10 +94,10 @@ def test_every_outcome(spark, require_validator):
         revisit("other_profile", "a", 5, tag, fields=["WARC-Profile: identical-payload-digest"]),
         *(None, b"", b"\xff\xfe not a record"),
     ]
-    found = resolve_revisits(with_clashes(parsed(spark, records)), require_validator)
-    bare = ("no_validator", None, "tie2", None) if require_validator else ("resolved", None, "tie2", b"tie2")
+    found = resolve_revisits(with_clashes(parsed(spark, records)), require_validator=strict)
+    bare_outcome, bare_payload = ("no_validator", None) if strict else ("resolved", b"tie2")
     assert tuples(found.select("record_id", "outcome", "validator", "original_id", "payload")) == [
-        ("bare", *bare),
+        ("bare", bare_outcome, None, "tie2", bare_payload),
         ("by_date", "resolved", "last-modified", "new", b"new"),
         ("by_tag", "resolved", "etag", "new", b"new"),
         ("by_tag", "resolved", "etag", "new", b"new"),
