@@ -53,3 +53,6 @@ D123 = Dimension("d123", "First Three Digits (Decimal)", Role.NORMAL, range(100,
 DIMENSIONS = (D1, OCT1, HEX1, D12, D2, D3, D123)
 DECIMAL_DIMENSIONS = (D1, D12, D123, D2, D3)
 FIRST_DIGIT_DIMENSIONS = (D1, OCT1, HEX1)
+# All that a verdict needs counted. A deviation cannot pass 2 / bins, so the first three digits get
+# the best grade whenever there is a third digit at all.
+DECISIVE_DIMENSIONS = (D1, OCT1, HEX1, D12, D2, D3)

@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import D1, DIMENSIONS, Dimension
+from digitlens.dimensions import D1, D3, D123, DECISIVE_DIMENSIONS, DIMENSIONS, Dimension
 from digitlens.functions.grades import band, grade_letters, severity, verdict
 from digitlens.functions.laws import bin_count
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.functions.tally import TALLY
+from digitlens.operators.counters import count_by_first_digit, fit_counters
 from digitlens.operators.histogram import bins_of_test, histogram, with_expectation
 from digitlens.operators.series import read_digits
 
@@ -59,6 +60,15 @@ def goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fit_bins(with_expectation(counts, keys), [*keys, "dimension"], bin_count())
 
 
+def fit_readings(
+    readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
+    """Count and test rows with a signature. Only the 900 three-digit bins call for a histogram."""
+    if D123 in dimensions:
+        return goodness_of_fit(histogram(readings, keys, dimensions), keys)
+    return fit_counters(count_by_first_digit(readings, keys, dimensions), keys, dimensions)
+
+
 def with_goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``with_expectation``, each with the figures of its dimension's test."""
     per_test = bins_of_test(keys)
@@ -78,8 +88,13 @@ def _figure(name: str, dimension: Dimension) -> str:
 
 
 def series_grades(level: str = "severity") -> Column:
-    """An aggregate for a series' string of grades, over its one row for each dimension."""
-    return grade_letters([_figure(level, each) for each in DIMENSIONS])
+    """An aggregate for a series' string of grades, over its one row for each dimension.
+
+    The rows of the ``DECISIVE_DIMENSIONS`` are enough.
+    """
+    levels = {each: _figure(level, each) for each in DIMENSIONS}
+    levels[D123] = f"coalesce({levels[D123]}, IF({levels[D3]} IS NULL, NULL, 0))"
+    return grade_letters(list(levels.values()))
 
 
 def judge(
@@ -115,11 +130,9 @@ def digit_tests(
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> DataFrame:
     """Test every series of ``table``, in one scan. See ``fit_bins`` for the figures."""
-    series = [*keys, "measure"]
-    counts = histogram(read_digits(table, keys, measures), series, dimensions)
-    return goodness_of_fit(counts, series)
+    return fit_readings(read_digits(table, keys, measures), [*keys, "measure"], dimensions)
 
 
 def verdicts(table: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Grade every series of ``table`` on all seven dimensions. See ``judge`` for the columns."""
-    return judge(digit_tests(table, keys, measures), [*keys, "measure"])
+    return judge(digit_tests(table, keys, measures, DECISIVE_DIMENSIONS), [*keys, "measure"])

@@ -1,10 +1,10 @@
 """Digit histograms of series, in up to seven dimensions.
 
 Counting takes two steps, so that neither the number of dimensions nor the size of a series is felt
-in the large shuffle. Values are first counted by *signature*, one narrow row for a value at most.
-That combines within each task and spreads a long series over thousands of keys. Only these counts,
-of which a series has a bounded number, are then brought together and dealt out to the dimensions.
-All later work on a series stays in that partitioning.
+in the large shuffle. Values are first counted by *mark*: one for their decimal digits and one for
+their octal and hexadecimal ones. A series has about a thousand marks at most, so that combines well
+within each task. Only these counts are then brought together and dealt out to the dimensions. All
+later work on a series stays in that partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import D1, DIMENSIONS, FIRST_DIGIT_DIMENSIONS, Dimension
+from digitlens.dimensions import D1, DIMENSIONS, Dimension
 from digitlens.functions.digits import dimension_digit_sql
 from digitlens.functions.laws import bin_label, bin_place, expected_probability, per_dimension
 from digitlens.functions.literals import array_of, quoted
@@ -25,41 +25,58 @@ def signature_columns(dimensions: Sequence[Dimension] = DIMENSIONS) -> list[str]
     return list(dict.fromkeys("prefix" if each.base == 10 else each.id for each in dimensions))
 
 
-def count_signatures(
+def _marks(dimensions: Sequence[Dimension]) -> dict[str, list[Dimension]]:
+    """SQL for as little of a signature as ``dimensions`` need, with those that each part serves.
+
+    Each is a number below 1,000. The decimal one reads like a ``prefix``.
+    """
+    decimal = [each for each in dimensions if each.base == 10]
+    marks = {dimension_digit_sql(D1) if decimal == [D1] else "prefix": decimal}
+    marks["coalesce(16 * oct1 + hex1, 0)"] = [each for each in dimensions if each.base != 10]
+    return {mark: served for mark, served in marks.items() if served}
+
+
+def count_marks(
     readings: DataFrame,
     keys: Sequence[str],
     dimensions: Sequence[Dimension] = DIMENSIONS,
     weight: str = "1",
 ) -> DataFrame:
-    """How often each signature is ``observed`` in each series. Such counts can be added up."""
-    if D1 in dimensions and set(dimensions) <= set(FIRST_DIGIT_DIMENSIONS):
-        # Later digits would only multiply the signatures.
-        readings = readings.withColumn("prefix", F.expr(dimension_digit_sql(D1)))
-    grouped = readings.groupBy(*keys, *signature_columns(dimensions))
-    return grouped.agg(F.expr(f"sum({weight}) AS observed"))
+    """How often each ``mark`` is ``observed`` in each series. Such counts can be added up."""
+    marks = ", ".join(f"{1000 * kind} + {mark}" for kind, mark in enumerate(_marks(dimensions)))
+    marked = readings.selectExpr(
+        *map(quoted, keys), f"{weight} AS observed", f"explode_outer(array({marks})) AS mark"
+    )
+    return marked.groupBy(*keys, "mark").agg(F.expr("sum(observed) AS observed"))
 
 
 def deal_to_dimensions(
-    signatures: DataFrame,
+    marks: DataFrame,
     keys: Sequence[str],
     dimensions: Sequence[Dimension] = DIMENSIONS,
     together: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn signature counts into a histogram: ``keys``, ``dimension``, ``digit``, ``observed``.
+    """Turn counts of marks into a histogram: ``keys``, ``dimension``, ``digit``, ``observed``.
 
     Only digits that occur have a row. Values too short for a dimension are counted under a null
     digit, so every series has a row in every dimension. The result is partitioned by the ``keys``,
     or by those of them that are to stay ``together``.
     """
     names = [quoted(key) for key in keys]
-    bins = ", ".join(
-        f"struct({place} AS place, {dimension_digit_sql(each)} AS digit)"
-        for place, each in enumerate(dimensions)
+
+    def bin_of(each: Dimension) -> str:
+        return f"struct({dimensions.index(each)} AS place, {dimension_digit_sql(each)} AS digit)"
+
+    bins = " ".join(
+        f"WHEN {kind} THEN array({', '.join(map(bin_of, served))})"
+        for kind, served in enumerate(_marks(dimensions).values())
     )
     dimension = f"get({array_of(each.id for each in dimensions)}, bin.place) AS dimension"
     return (
-        signatures.repartition(*(together or keys))
-        .selectExpr(*names, f"stack({len(dimensions)}, {bins}) AS bin", "observed")
+        marks.repartition(*(together or keys))
+        .selectExpr("*", "mark % 1000 AS prefix")
+        .selectExpr("*", "nullif(prefix div 16, 0) AS oct1", "nullif(prefix % 16, 0) AS hex1")
+        .selectExpr(*names, f"explode_outer(CASE mark div 1000 {bins} END) AS bin", "observed")
         .groupBy(*keys, "bin")
         .agg(F.expr("sum(observed) AS observed"))
         .selectExpr(*names, dimension, "bin.digit", "observed")
@@ -70,7 +87,7 @@ def histogram(
     readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """The histogram of each series, from rows with a signature. See ``deal_to_dimensions``."""
-    return deal_to_dimensions(count_signatures(readings, keys, dimensions), keys, dimensions)
+    return deal_to_dimensions(count_marks(readings, keys, dimensions), keys, dimensions)
 
 
 def bins_of_test(keys: Sequence[str]) -> WindowSpec:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -48,17 +49,18 @@ class Lookup:
             return rows.join(F.broadcast(table), self.keys, how)
         salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
         hot = self._is_hot(rows)
+        salt = f"salt_{uuid.uuid4().hex}"
         # A hot key fills many partitions. Their numbers tell even identical rows apart and, unlike
         # random salts, are the same when a task is run again.
-        salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        salted = rows.withColumn(salt, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
         last_salt = F.when(hot, salts - 1).otherwise(0)
-        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys = [*self.keys, "_salt"]
+        repeated = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+        keys = [*self.keys, salt]
         repeated = repeated.dropDuplicates(keys) if once else repeated
-        return salted.join(repeated.hint("merge"), keys, how).drop("_salt")
+        return salted.join(repeated.hint("merge"), keys, how).drop(salt)
 
     def _is_hot(self, rows: DataFrame) -> Column:
-        """Whether a key may be hot among ``rows``. No key that is hot is missed."""
+        """Whether a key may be hot among ``rows``. None is missed, and in a stream any may be."""
         if rows.isStreaming:
             return F.lit(True)
         types = dict(rows.dtypes)

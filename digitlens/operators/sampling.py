@@ -53,6 +53,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     # About 2 * size + 100 rows finish by this time, and too few do with a chance below 1e-40.
     # The rest need not be sorted.
     in_time = f"n IS NULL OR -expm1(-_time) * n <= {2 * size + 100}"
-    drawn = top_per_group(_with_random_time(sized, size, seed).where(in_time), keys, ["_time"], size)
+    timed = _with_random_time(sized, size, seed).where(in_time)
+    drawn = top_per_group(timed, keys, ["_time"], size)
     taken_whole = F.count("*").over(Window.partitionBy(*keys))
     return drawn.select(*rows.columns, F.coalesce("n", taken_whole).alias("n"))

@@ -21,7 +21,7 @@ from digitlens.functions.tally import TALLY
 RESERVED_NAMES = frozenset(
     "measure value digits significand exponent trimmed_length whole prefix oct1 hex1 bin dimension"
     " digit observed expected expected_p n k df chi_stat p_value mad mad_1 severity grades"
-    " final_grade".split()
+    " final_grade mark first_digit d1 d2 d3".split()
 )
 
 

@@ -81,7 +81,7 @@ INNOCENT_CAUSES = (TOO_FEW, STALE, ROUND, TICKS, COMMON_SLIPS, NARROW, SLOW)
 CONTRIVED = Cause(
     "made_up_figures",
     "contrived_years > 0",
-    "in %d of its years the values move freely, yet their first digits are flat or far from the law",
+    "in %d of its years the values move freely, yet have flat or very unlikely first digits",
     "contrived_years",
 )
 _NO_OTHER = " AND ".join(f"NOT ({cause.holds})" for cause in (CONTRIVED, *INNOCENT_CAUSES))
@@ -149,7 +149,7 @@ def series_evidence(quotes: DataFrame) -> DataFrame:
             F.expr("count(step) AS steps"),
             F.expr("count_if(step < 0.1) AS creeps"),
             F.expr("count_if(step = 0) AS repeats"),
-            # The spread of the logarithms, judged from capped steps so that slips do not inflate it.
+            # The spread of the logarithms, from capped steps so that slips do not inflate it.
             F.expr("avg(IF(step > 1.5, 1.5, step)) * sqrt(pi()) / 2 AS swing"),
             F.count(slipped_decades("level", "before", "after")).alias("slip_days"),
         )

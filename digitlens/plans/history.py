@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import D123
-from digitlens.operators.conformity import goodness_of_fit, judge
-from digitlens.operators.histogram import count_signatures, deal_to_dimensions
+from digitlens.operators.conformity import judge
+from digitlens.operators.counters import count_by_first_digit, fit_counters
 from digitlens.operators.series import with_signature
 from digitlens.plans.inputs import SERIES, quote_values
 from digitlens.sources.folders import output_folder
@@ -20,28 +19,22 @@ _RUN = (*SERIES, "month")
 def monthly_verdicts(quotes: DataFrame) -> DataFrame:
     """The verdict on each series at the end of each ``month`` from its first arrival to its last.
 
-    The quotes are counted once, by month of arrival. A bin's running count then stands for all
-    months until it changes. The calendar and the digit domain bound the rows of a series.
+    The quotes are counted once, by month of arrival. A first digit's running counts then stand for
+    all months until they change, so a series has at most nine rows for each month.
     """
     dated = quotes.withColumn("month", F.expr("year(fetched_at) * 12 + month(fetched_at) - 1"))
-    signatures = count_signatures(with_signature(quote_values(dated, ["symbol", "month"])), _RUN)
-    # No deviation over 900 bins can leave the best grade, so one bin can stand for them all.
-    digit = f"IF(dimension = '{D123.id}' AND digit IS NOT NULL, {D123.digits[0]}, digit)"
-    over_time = Window.partitionBy(*SERIES, "dimension", "digit").orderBy("month")
-    last_month = F.max("month").over(Window.partitionBy(*SERIES))
-    running = (
-        deal_to_dimensions(signatures, _RUN, together=SERIES)
-        .groupBy(*_RUN, "dimension", F.expr(digit).alias("digit"))
-        .agg(F.sum("observed").alias("observed"))
-        .withColumns(
-            {
-                "observed": F.sum("observed").over(over_time),
-                "until": F.coalesce(F.lead("month").over(over_time) - 1, last_month),
-            }
-        )
-        .withColumn("month", F.explode(F.sequence("month", "until")))
+    counters = count_by_first_digit(with_signature(quote_values(dated, ["symbol", "month"])), _RUN)
+    series = f"PARTITION BY {', '.join(SERIES)}"
+    over_time = f"OVER ({series}, first_digit ORDER BY month)"
+    counts = counters.drop(*_RUN, "first_digit").columns
+    running = counters.repartition(*SERIES).selectExpr(
+        *_RUN,
+        "first_digit",
+        *(f"sum({count}) {over_time} AS {count}" for count in counts),
+        f"coalesce(lead(month) {over_time} - 1, max(month) OVER ({series})) AS until",
     )
-    judged = judge(goodness_of_fit(running, _RUN), _RUN)
+    every_month = running.withColumn("month", F.explode(F.sequence("month", "until")))
+    judged = judge(fit_counters(every_month, _RUN), _RUN)
     return judged.withColumn("month", F.expr("make_date(month div 12, month % 12 + 1, 1)"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from digitlens.functions.digits import is_usable
 from digitlens.functions.literals import zoneless
 from digitlens.operators.conformity import verdicts
-from digitlens.operators.histogram import count_signatures, deal_to_dimensions
+from digitlens.operators.histogram import count_marks, deal_to_dimensions
 from digitlens.operators.joins import Lookup
 from digitlens.operators.series import with_signature
 from digitlens.plans.analysis import HEADLINE_COLUMNS, results_table
@@ -113,7 +113,7 @@ class CurrentHistogram:
             " AS (weight, close, volume)",
         )
         readings = with_signature(quote_values(signed, ["symbol", "weight"]))
-        change = deal_to_dimensions(count_signatures(readings, SERIES, weight="weight"), SERIES)
+        change = deal_to_dimensions(count_marks(readings, SERIES, weight="weight"), SERIES)
         self.counts.commit(batch_id, change.where("digit IS NOT NULL AND observed <> 0"))
 
     def read(self) -> DataFrame:

@@ -47,7 +47,7 @@ def watched_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Write parsed ``lines`` as the tables ``raw_quotes`` and ``corrupt_lines``, and read them back.
+    """Write ``lines`` as the tables ``raw_quotes`` and ``corrupt_lines``, and read them back.
 
     One pass fills both, so no download is parsed twice.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from digitlens.dimensions import DIMENSIONS, Dimension
 from digitlens.functions.digits import exact_first_digit, is_usable
 from digitlens.functions.tally import TALLY
-from digitlens.operators.conformity import goodness_of_fit
+from digitlens.operators.conformity import fit_readings
 from digitlens.operators.histogram import histogram
 from digitlens.operators.ranking import latest
 from digitlens.operators.series import (
@@ -49,7 +49,7 @@ def quote_histogram(quotes: DataFrame, dimensions: Sequence[Dimension] = DIMENSI
 
 def quote_tests(quotes: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The test figures of each symbol's closes and volumes, one row for each dimension."""
-    return goodness_of_fit(quote_histogram(quotes, dimensions), SERIES)
+    return fit_readings(with_signature(quote_values(quotes)), SERIES, dimensions)
 
 
 def with_quote_year(quotes: DataFrame) -> DataFrame:

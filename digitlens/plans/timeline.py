@@ -48,8 +48,8 @@ def daily_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_conformity(spark: SparkSession, data_dir: str, width: int = 250) -> DataFrame:
     """Track each symbol's first-digit deviation over its latest ``width`` volumes, quote by quote.
 
-    Redeliveries count once. Versions of one day are separate values, in the order of their ids. They
-    are numbered week by week and then tallied block by block, so no task holds a whole symbol.
+    Redeliveries count once. Versions of one day are separate values, in the order of their ids.
+    They are numbered week by week and then tallied block by block, so no task holds a whole symbol.
     """
     volumes = volume_digits(read_table(spark, data_dir, "quotes"))
     needed = volumes.select("quote_id", "symbol", "date", "d1")

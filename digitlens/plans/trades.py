@@ -47,7 +47,8 @@ def broker_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_if_busy(trades: DataFrame, counted: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add ``flag``, which is true if enough of ``counted`` share a trade's keys for an alert."""
     busy = counted.groupBy(*keys).count().where(f"count >= {LEAST_FOR_ALERT}")
-    return Lookup(materialize(busy.select(*keys, F.lit(True).alias(flag))), keys).join(trades, "left")
+    flags = materialize(busy.select(*keys, F.lit(True).alias(flag)))
+    return Lookup(flags, keys).join(trades, "left")
 
 
 def slice_tallies(trades: DataFrame) -> DataFrame:
@@ -127,11 +128,11 @@ def limit_bunching(
     """Find brokers whose amounts crowd just under a round limit, as if to stay clear of it.
 
     The limits are 1 and 5 times each power of ten. The trades within a tenth ``below`` a limit are
-    set against those within the same factor ``above`` it; the limit itself is merely a round amount.
-    The next band on either side shows how the broker's trading slopes there anyway, which gives the
-    ``expected_share`` of those below. ``z`` allows for the noise of that estimate, and ``excess`` is
-    how many times higher the odds of being below are than expected. Both must pass their limit, so
-    that a slight bend does not become an alarm as trades add up.
+    set against those within the same factor ``above`` it; the limit itself is merely a round
+    amount. The next band on either side shows how the broker's trading slopes there anyway, which
+    gives the ``expected_share`` of those below. ``z`` allows for the noise of that estimate, and
+    ``excess`` is how many times higher the odds of being below are than expected. Both must pass
+    their limit, so that a slight bend does not become an alarm as trades add up.
     """
     trades = read_table(spark, data_dir, "trades").where(_BROKERED)
     decade = "int(floor(log10(amount) + 0.1))"
@@ -144,7 +145,8 @@ def limit_bunching(
                    WHEN 81 * amount <= 100 * round_limit THEN 'far_above' END"""
     limited = with_pinned(trades, {"round_limit": F.expr(nearest).cast("decimal(25,4)")})
     near = with_pinned(limited, {"band": F.expr(band)}).where("band IS NOT NULL")
-    counts = (f"count_if(band = '{b}') AS {b}" for b in ("far_below", "below", "above", "far_above"))
+    names = ("far_below", "below", "above", "far_above")
+    counts = (f"count_if(band = '{name}') AS {name}" for name in names)
 
     # On a log scale the outer bands lie three times as far apart as the inner ones.
     spread = "(below + above) * expected_share * (1 - expected_share)"

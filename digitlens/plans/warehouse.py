@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import DIMENSIONS
+from digitlens.dimensions import DECISIVE_DIMENSIONS, DIMENSIONS
 from digitlens.functions.grades import UNKNOWN_GRADE
 from digitlens.functions.literals import array_of, literal
-from digitlens.operators.conformity import goodness_of_fit, judge, verdicts, with_band
-from digitlens.operators.histogram import histogram
+from digitlens.operators.conformity import fit_readings, judge, verdicts, with_band
 from digitlens.operators.series import read_digits, series_values, tally_first_digits
 from digitlens.sources.tables import read_table
 
@@ -64,10 +63,10 @@ def column_screening(
             )
         )
     keys = ["table_name", "measure"]
-    counts = histogram(reduce(DataFrame.unionByName, readings), keys)
+    tests = fit_readings(reduce(DataFrame.unionByName, readings), keys, DECISIVE_DIMENSIONS)
     return (
         reduce(DataFrame.unionByName, sizes)
-        .join(judge(goodness_of_fit(counts, keys), keys), keys, "left")
+        .join(judge(tests, keys), keys, "left")
         .fillna({"n": 0, "grades": UNKNOWN_GRADE * len(DIMENSIONS)})
         .withColumnRenamed("measure", "column_name")
     )

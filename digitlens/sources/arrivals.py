@@ -77,7 +77,7 @@ class Arrivals:
         self._open(f"{job_dir}/restart-{restarts}" if restarts else job_dir)
         if not self._take(files, batches):
             self._open(f"{job_dir}/restart-{restarts + 1}")
-            log.warning("%s has not just grown; starting again in %s", self._table.path, self.folder)
+            log.warning("cannot go on with %s; starting again in %s", name, self.folder)
             self._take(files, batches)
 
     def batches(self) -> Iterator[DataFrame]:

@@ -86,7 +86,8 @@ def download_lines(downloads: DataFrame) -> DataFrame:
 def clean_or_corrupt_lines(downloads: DataFrame, start: dt.date = HISTORY_START) -> DataFrame:
     """All that is kept of ``download_lines``: the clean bars, and each ``corrupt`` ``line``."""
     kept = download_lines(downloads).where(F.col("corrupt") | is_clean(start))
-    return kept.selectExpr("download_id", *BAR_COLUMNS, "IF(corrupt, line, NULL) AS line", "corrupt")
+    text = "IF(corrupt, line, NULL) AS line"
+    return kept.selectExpr("download_id", *BAR_COLUMNS, text, "corrupt")
 
 
 def frame_bars(price_frames: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from digitlens.functions.digits import is_usable
 from digitlens.operators.conformity import goodness_of_fit, judge
-from digitlens.operators.histogram import count_signatures, deal_to_dimensions, signature_columns
+from digitlens.operators.histogram import count_marks, deal_to_dimensions, signature_columns
 from digitlens.operators.series import with_signature
 from digitlens.plans.inputs import QUOTE_MEASURES, SERIES, quote_values
 from digitlens.sources.batch_table import CountsTable, KeyedTable
@@ -18,7 +18,7 @@ from digitlens.streaming.job import StreamJob
 
 
 class RunningTests(StreamJob):
-    """Adds each batch to stored signature counts, then tests again the series that it changed.
+    """Adds each batch to stored counts of marks, then tests again the series that it changed.
 
     ``plan`` must yield the ``series`` keys and a signature for each value. The counts are stored by
     ``section``, and a batch reads only the sections that it touches.
@@ -30,7 +30,7 @@ class RunningTests(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        keys = [*self.series, *signature_columns()]
+        keys = [*self.series, "mark"]
         self.counts = CountsTable(spark, f"{folder}/counts", keys, section=self.section)
         self.findings = KeyedTable(spark, f"{folder}/findings", self.finding_keys)
 
@@ -39,7 +39,7 @@ class RunningTests(StreamJob):
         """The rows to upsert into the findings, from the tests of the changed series."""
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
-        return self.counts.commit(batch_id, count_signatures(batch, self.series))
+        return self.counts.commit(batch_id, count_marks(batch, self.series))
 
     def derive(self, batch_id: int) -> None:
         changed = self.counts.changes(batch_id).select(*self.series)

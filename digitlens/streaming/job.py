@@ -68,7 +68,9 @@ class StreamJob(ABC):
         self.derive(batch_id)
 
     @classmethod
-    def over_table(cls, spark: SparkSession, data_dir: str, folder: str, **options: Any) -> DataFrame:
+    def over_table(
+        cls, spark: SparkSession, data_dir: str, folder: str, **options: Any
+    ) -> DataFrame:
         """Run the job, with ``options``, over its landed table, and return the result.
 
         Another run into the same ``folder`` goes on where this one stopped or ended, with whatever

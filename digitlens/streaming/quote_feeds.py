@@ -59,7 +59,10 @@ class DownloadIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> bool:
         lines = clean_or_corrupt_lines(batch, self.history_start).selectExpr(
-            "download_id", *BAR_COLUMNS, "IF(corrupt, 'corrupt_line', NULL) AS reason", "line AS detail"
+            "download_id",
+            *BAR_COLUMNS,
+            "IF(corrupt, 'corrupt_line', NULL) AS reason",
+            "line AS detail",
         )
         failed = batch.where("error IS NOT NULL").selectExpr(
             "download_id", "symbol", "'failed_download' AS reason", "error AS detail"

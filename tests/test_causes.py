@@ -40,7 +40,10 @@ def test_planted_causes_are_named(spark, tmp_path):
 
 def test_evenly_invented_volumes_are_named_beside_their_narrow_range(spark, tmp_path):
     rng, start = np.random.default_rng(9), dt.date(2010, 1, 1)
-    volumes = {"invented": rng.uniform(1e4, 1e5, 3000), "natural": 10 ** rng.normal(4.7, 0.25, 3000)}
+    volumes = {
+        "invented": rng.uniform(1e4, 1e5, 3000),
+        "natural": 10 ** rng.normal(4.7, 0.25, 3000),
+    }
     quotes = [
         {"symbol": symbol, "date": start + dt.timedelta(day), "close": 5.0, "volume": value.round()}
         for symbol, values in volumes.items()
@@ -56,7 +59,8 @@ def test_evenly_invented_volumes_are_named_beside_their_narrow_range(spark, tmp_
 
 def test_suspicion_agrees_with_the_audits(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    findings = read_table(spark, data_dir, "audits").toPandas().dropna().groupby("symbol").fabricated
+    decided = read_table(spark, data_dir, "audits").dropna().toPandas()
+    findings = decided.groupby("symbol").fabricated
     report = deviation_cause_report(spark, data_dir).where("measure = 'volume' AND n >= 100")
     suspected = report.toPandas().set_index("symbol").causes.str.contains("made_up_figures")
     always, never = findings.all(), ~findings.any()

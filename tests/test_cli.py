@@ -45,9 +45,11 @@ def test_from_history_files_through_the_report_and_grading_to_verdicts(spark, tm
     for name, rows in sizes.items():
         assert spark.read.orc(f"{tmp_path}/out/{name}/*.zlib.orc").count() == rows
 
-    assert main(["grade", f"{tmp_path}/out/summaries", f"{tmp_path}/graded", "--one-line-rows"]) == 0
+    paths = [f"{tmp_path}/out/summaries", f"{tmp_path}/graded"]
+    assert main(["grade", *paths, "--one-line-rows"]) == 0
     for folder in ("graded", "out/verdicts"):
-        assert tuples(spark.read.csv(f"{tmp_path}/{folder}", header=True)) == [("ACME close", SEVERE)]
+        verdicts = spark.read.csv(f"{tmp_path}/{folder}", header=True)
+        assert tuples(verdicts) == [("ACME close", SEVERE)]
 
 
 def test_a_sink_that_names_its_tables_in_options_gets_no_path():

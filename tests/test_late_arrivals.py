@@ -39,8 +39,9 @@ def second_runs(request, spark, awkward_dir, tmp_path_factory):
 
     def land(half):
         for name, arrival in ARRIVAL_COLUMNS.items():
-            table = pq.read_table(f"{awkward_dir}/{name}.parquet").sort_by([(arrival, "descending")])
-            rows, path = table[half::2], folder / f"{name}.parquet"
+            table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+            rows = table.sort_by([(arrival, "descending")])[half::2]
+            path = folder / f"{name}.parquet"
             if request.param == "rewritten_file":
                 pq.write_table(table if half else rows, path)
             else:
@@ -65,7 +66,7 @@ def test_a_second_run_ends_like_a_fresh_one(second_runs, awkward_dir, name):
     assert_same_rows(second_runs[name], run_sql(awkward_dir, getattr(statements, name.upper())))
 
 
-def test_blocks_go_on_without_starting_again_if_only_later_quotes_land(spark, awkward_dir, tmp_path):
+def test_blocks_are_continued_if_only_later_quotes_land(spark, awkward_dir, tmp_path):
     quotes = pq.read_table(f"{awkward_dir}/quotes.parquet").to_pylist()
     write_table(tmp_path, "quotes", [row for row in quotes if row["fetched_at"].year < 2020])
     JOBS["stream_first_alarm"](spark, str(tmp_path), str(tmp_path))
@@ -102,7 +103,8 @@ def test_a_folder_is_streamed_in_place_and_a_day_reads_only_its_own_counts(spark
     # A file that is moved in keeps its old time.
     os.utime(*set(tmp_path.glob("events.parquet/part-*")) - known, (10**9, 10**9))
     tests = stream_event_daily_tests(spark, str(tmp_path), str(tmp_path))
-    assert [row.n for row in tests.where("dimension = 'd1'").sort("event_day").collect()] == [1, 5, 1]
+    days = tests.where("dimension = 'd1'").sort("event_day").collect()
+    assert [row.n for row in days] == [1, 5, 1]
 
     job = DailyEventTests(spark, f"{tmp_path}/daily_event_tests")
     assert job.counts.batch_ids() == [0, 1, 2, 3] and not list(tmp_path.glob("*/inbox"))
@@ -116,7 +118,7 @@ def test_a_table_that_lost_rows_is_taken_afresh_once(spark, tmp_path, caplog, as
     def taken(*values):
         if as_folder:
             events = frame(spark, "value double, event_type string", [(v, "a[1]") for v in values])
-            events.write.partitionBy("event_type").parquet(f"{tmp_path}/events.parquet", "overwrite")
+            events.write.parquet(f"{tmp_path}/events.parquet", "overwrite", ["event_type"])
         else:
             write_table(tmp_path, "events", [{"value": v, "event_type": "a[1]"} for v in values])
         first, again = (Arrivals(spark, str(tmp_path), "events", f"{tmp_path}/job") for _ in "12")

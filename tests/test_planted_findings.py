@@ -6,6 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from digitlens.dimensions import D1
 from digitlens.functions.grades import ACCEPTABLE, NONCONFORMING, SEVERE
 from digitlens.models import fabrication, trimming
 from digitlens.plans import diagnostics, ingest, legacy, timeline, trades, validation
@@ -39,7 +40,8 @@ def by_symbol(rows):
 
 
 def test_bunching_is_not_a_steep_but_honest_slope(spark, tmp_path):
-    usual = spark.range(1_004_000).selectExpr("id AS trade_id", "exp(7.5 + 0.8 * randn(1)) AS usual")
+    lognormal = "exp(7.5 + 0.8 * randn(1)) AS usual"
+    usual = spark.range(0, 1_004_000, numPartitions=4).selectExpr("id AS trade_id", lognormal)
     crowded = "trade_id < 4000 AND usual BETWEEN 5000 AND 5500"
     usual.selectExpr(
         "trade_id",
@@ -61,12 +63,12 @@ def test_adjusted_verdicts_spare_short_honest_series_and_fail_a_constant_one(spa
 
 
 def test_a_feed_in_another_unit_differs_from_the_rest(spark, tmp_path, rng):
-    write_quotes(tmp_path, {name: 1000 + 999 * rng.random(300) * 3 for name in "AB"}, days_apart=0)
+    write_quotes(tmp_path, {name: rng.uniform(1000, 3999, 300) for name in "AB"}, days_apart=0)
     frames = [
         {
             "symbol": symbol,
             "bars": [
-                {"date": START, "close": 1.0, "volume": int(factor * (1000 + 2997 * rng.random()))}
+                {"date": START, "close": 1.0, "volume": int(factor * rng.uniform(1000, 3999))}
                 for _ in range(300)
             ],
         }
@@ -105,14 +107,15 @@ def test_a_slip_is_not_a_lasting_change_of_unit(spark, tmp_path):
 
 
 def test_the_earlier_grading_fails_a_near_perfect_fit_but_not_an_ordinary_one(spark, tmp_path, rng):
-    series = {"perfect": (10 ** np.linspace(8, 9, 9000, False)).round(), "usual": natural(rng, 6000)}
+    evenly_spread = (10 ** np.linspace(8, 9, 9000, endpoint=False)).round()
+    series = {"perfect": evenly_spread, "usual": natural(rng, 6000)}
     found = by_symbol(legacy.legacy_quote_verdicts(spark, write_quotes(tmp_path, series)))
     assert found["perfect"].mad_1 < found["usual"].mad_1
     assert (found["perfect"].grades[0], found["usual"].grades[0]) == ("N", "C")
 
 
 def test_figures_that_no_test_can_give_are_listed(spark, tmp_path):
-    sound = {"dimension": "First Digit (Decimal)", "n": 1000, "df": 8, "chi_stat": 8.0, "mad": "0.007"}
+    sound = {"dimension": D1.name, "n": 1000, "df": 8, "chi_stat": 8.0, "mad": "0.007"}
     faults = {"sound": {}, "df": {"df": 9}, "mad": {"mad": "0.5"}, "chi": {"chi_stat": 0.01}}
     rows = [sound | fault | {"label": label} for label, fault in faults.items()]
     found = validation.impossible_summaries(spark, write_table(tmp_path, "mad_summaries", rows))

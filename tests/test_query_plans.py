@@ -48,14 +48,15 @@ def test_core_jobs_scan_once_without_joins_or_python(plan_of, job, shuffles):
 
 
 def sampled_values(spark, data_dir):
-    return sample_per_group(quote_values(read_table(spark, data_dir, "quotes")), SERIES, 100, seed=0)
+    values = quote_values(read_table(spark, data_dir, "quotes"))
+    return sample_per_group(values, SERIES, 100, seed=0)
 
 
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [(timeline.rolling_conformity, 4), (diagnostics.mantissa_distance, 5), (sampled_values, 2)],
 )
-def test_ordered_jobs_scan_the_quotes_once_without_sampling_ranges(plan_of, settings, job, shuffles):
+def test_ordered_jobs_scan_once_without_sampling_ranges(plan_of, settings, job, shuffles):
     """Two shuffles carry values. Any others carry totals: of weeks, leading digits or series."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(job)

@@ -74,7 +74,8 @@ def test_ingest_sets_corrupt_lines_aside_and_replaces_the_table(spark, downloade
         (dt.date(2020, 1, 2), 1.0, 1.0, 1.0, 12.5, 300.0, "GOOD")
     ]
     set_aside = spark.read.parquet(f"{downloaded}/ingested/table=corrupt_lines")
-    assert tuples(set_aside.select("download_id", "symbol", "line")) == [(0, "GOOD", "2020-01-03,1,1")]
+    (line,) = set_aside.select("download_id", "symbol", "line").collect()
+    assert tuple(line) == (0, "GOOD", "2020-01-03,1,1")
     assert "wrote 1 rows" in reported.messages[-1]
 
 
