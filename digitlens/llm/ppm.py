@@ -6,6 +6,7 @@ method D: of n counts of d bytes, a byte seen c times gets (2c - 1) / 2n and the
 
 The contexts form a trie that branches on the latest byte first. It is held as a table of all its
 leaves, with nothing pruned. Below the first two levels, its subtrees are priced independently.
+However large the corpus, a subtree has at most 256 to the power ``order - 1`` leaves.
 
 A leaf's key is its context followed by its byte, as a big-endian integer. Dropping the key's
 leading bytes thus walks up the trie.
