@@ -20,7 +20,7 @@ from digitlens.operators.ranking import top_per_group
 _NO_SCORE = np.iinfo(np.int64).min
 # A shard is read in windows that double in size, so that thresholds rise early.
 _FIRST_WINDOW, _LARGEST_WINDOW = 64, 2048
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 64
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -61,27 +61,30 @@ class Postings:
         weakest_first = np.argsort(bounds, axis=1)
         reach = np.cumsum(np.take_along_axis(bounds, weakest_first, axis=1), axis=1)
         optional = (reach <= thresholds[:, None]).sum(axis=1)
-        reach = np.pad(reach, ((0, 0), (1, 0)))
         essential = (np.argsort(weakest_first, axis=1) >= optional[:, None]) & (queries != 0)
 
-        partial = np.zeros((len(self.vectors), len(queries)), np.int64)
+        partial = np.zeros((len(queries), len(self.vectors)), np.int64)
         for term in np.flatnonzero(essential.any(axis=0)):
-            rows, weights = self.rows[term], queries[:, term] * essential[:, term]
-            partial[rows] += np.outer(self.vectors[rows, term], weights)
-
-        row, query = np.nonzero(partial + reach[np.arange(len(queries)), optional] > thresholds)
-        pairs, passed = np.stack([query, row, partial[row, query], optional[query]]), []
-        while True:
-            done = pairs[3] == 0
-            passed.append(pairs[:3].compress(done, axis=1))
-            if done.all():
-                return tuple(np.concatenate(passed, axis=1))
-            query, row, score, unprobed = pairs
-            unprobed -= 1
-            term = weakest_first[query, unprobed]
-            score += queries[query, term] * self.vectors[row, term]
-            competitive = ~done & (score + reach[query, unprobed] > thresholds[query])
-            pairs = pairs.compress(competitive, axis=1)
+            asking, rows = np.flatnonzero(essential[:, term]), self.rows[term]
+            cells = np.add.outer(asking * len(self.vectors), rows).ravel()
+            gains = np.outer(queries[asking, term], self.vectors[rows, term]).ravel()
+            np.add.at(partial.ravel(), cells, gains)
+
+        # What a row must have scored, while so many of its query's weakest terms are unprobed.
+        needed = thresholds[:, None] - np.pad(reach, ((0, 0), (1, 0)))
+        query = row = score = np.empty(0, np.int64)
+        for unprobed in range(optional.max(), -1, -1):
+            starting = np.flatnonzero(optional == unprobed)
+            own, rows = np.nonzero(partial[starting] > needed[starting, unprobed, None])
+            competitive = np.flatnonzero(score > needed[:, unprobed].take(query))
+            query = np.append(query.take(competitive), starting[own])
+            row = np.append(row.take(competitive), rows)
+            score = np.append(score.take(competitive), partial[starting[own], rows])
+            if unprobed:
+                terms = weakest_first[:, unprobed - 1]
+                weights = queries[np.arange(len(queries)), terms]
+                score += weights.take(query) * self.vectors[row, terms.take(query)]
+        return query, row, score
 
 
 def _matrix(weights: pa.ChunkedArray, width: int) -> np.ndarray:
