@@ -107,8 +107,9 @@ def sum_weights(
                 names=["doc_id", "n_keys", "rare", *names],
             )
 
-    schema = "doc_id long, n_keys long, rare array<long>" + "".join(f", {n} double" for n in names)
-    partial = map_texts(docs, summed, schema, F.col("doc_id").cast("long"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    fields = [f"doc_id {id_type}, n_keys long, rare array<long>", *(f"{n} double" for n in names)]
+    partial = map_texts(docs, summed, ", ".join(fields), "doc_id")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     rare = partial.select("row", F.explode("rare").alias("key"))
     rest = (

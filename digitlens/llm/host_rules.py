@@ -163,8 +163,8 @@ def apply_host_rules(
     ``base_failed`` and ``kept``: it fails none of ``base_rules`` and its host is not rejected.
 
     A null text is empty, and so too short. A document without a host is judged by its text alone.
-    Repeated rows each count. A rate equal to the limit passes. Other columns are ignored, and an
-    empty table gives an empty result.
+    Repeated rows each count, and a null id stays null. A rate equal to the limit passes. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     failed = F.array(*(F.when(F.expr(fails), F.lit(rule)) for rule, fails in rules.items()))
     measured = materialize(measure_texts(docs, source))

@@ -101,9 +101,9 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Draw ``k`` rows by their ``log_weight``. Each row gets its ``draw``, from 0, and ``kept``.
 
     The noise depends only on ``doc_id`` and ``seed``, so a task that is run again draws the same.
-    Ties go to the smaller id, and repeated rows are drawn one after the other. A row with a null
-    weight is never selected, so fewer than ``k`` may be. The rows are ranked in sorted ranges, and
-    ``k`` can be of any size.
+    Ties go to the smaller id, a null one first, and repeated rows are drawn one after the other. A
+    row with a null weight is never kept, so fewer than ``k`` may be. The rows are ranked in sorted
+    ranges, and ``k`` can be of any size.
     """
     uniform = f"(shiftrightunsigned(xxhash64(bigint(doc_id), {seed}L), 12) + 0.5d) / {2**52}"
     key = f"-coalesce(log_weight - ln(-ln({uniform})), double('-inf'))"

@@ -141,8 +141,10 @@ class PPMModel:
         """For each row its ``doc_id``, the log10 probability of its text and its code length.
 
         The columns are ``score``, ``code_bits`` and ``n_bytes``, which includes the end. A null or
-        empty text is just its end, and other columns are ignored. A model that has seen nothing
-        gives each byte 8 bits. ``head_size`` bounds what is broadcast and changes no result.
+        empty text is just its end, and a repeated row is scored each time. The id may be null or of
+        any type, other columns are ignored, and an empty table gives an empty result. A model that
+        has seen nothing gives each byte 8 bits. ``head_size`` bounds what is broadcast and changes
+        no result.
         """
         top = self.leaves.groupBy(F.expr(f"key & {_mask(_SHARED_DEPTH - 1)} AS key")).agg(
             F.sum("count").alias("count"), F.count("*").alias("leaves")

@@ -126,8 +126,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by partial matching and by word counts, with a seventh ``held_out``."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, 7)
     training = docs.where(~held_out)
-    scores = unigram_scores(docs, training).join(PPMModel.train(training).score(docs), "doc_id")
-    return scores.select(
+    # The two models' scores are paired by content, so that a repeated row is not multiplied.
+    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS content) AS doc_id", "text")
+    by_bytes = PPMModel.train(training).score(keyed).dropDuplicates(["doc_id"])
+    scores = unigram_scores(keyed, training).join(by_bytes, "doc_id")
+    return scores.withColumn("doc_id", F.col("doc_id.doc_id")).select(
         "doc_id",
         held_out.alias("held_out"),
         *("n_tokens", "n_known", "train_tokens", "base_score", "score"),

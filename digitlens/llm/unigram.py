@@ -30,8 +30,9 @@ def unigram_scores(
     ``train_tokens`` and ``base_score``: the sum of log10((c + 1) / (N + V + 1)), for a token seen c
     times among N, of which V are distinct.
 
-    A null or empty text is just its end. Repeated rows count, and are scored, each time. Other
-    columns are ignored. Without training rows every score is 0.
+    A null or empty text is just its end. Repeated rows count, and are scored, each time. The id
+    may be null or of any type, and other columns are ignored. Without training rows every score is
+    0, and an empty table gives an empty result.
     """
     counts = count_keys(training, _tokens)
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()

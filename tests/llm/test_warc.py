@@ -112,7 +112,7 @@ def test_every_outcome(spark, strict):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = ["ETag: x", "Content-Length: 4", "Vary: a", "Vary: b", "Server: old", "Hop: stored"]
-    fresh = ["ETag: x", "Content-Length: 0", "VARY: c", "Age: 1", "Connection: close, Hop", "Hop: 1"]
+    fresh = ["ETag: x", "Content-Length: 0", "VARY: c", "Age: 1", "Connection: a, Hop", "Hop: 1"]
     records = parsed(spark, [response("page", "", 1, *stored), revisit("again", "", 2, *fresh)])
     assert list(map(tuple, resolve_revisits(records).first().headers)) == [
         ("content-length", "4"),
