@@ -51,16 +51,12 @@ def count_marks(
 
 
 def deal_to_dimensions(
-    marks: DataFrame,
-    keys: Sequence[str],
-    dimensions: Sequence[Dimension] = DIMENSIONS,
-    together: Sequence[str] = (),
+    marks: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Turn counts of marks into a histogram: ``keys``, ``dimension``, ``digit``, ``observed``.
 
     Only digits that occur have a row. Values too short for a dimension are counted under a null
-    digit, so every series has a row in every dimension. The result is partitioned by the ``keys``,
-    or by those of them that are to stay ``together``.
+    digit, so every series has a row in every dimension.
     """
     names = [quoted(key) for key in keys]
 
@@ -73,7 +69,7 @@ def deal_to_dimensions(
     )
     dimension = f"get({array_of(each.id for each in dimensions)}, bin.place) AS dimension"
     return (
-        marks.repartition(*(together or keys))
+        marks.repartition(*keys)
         .selectExpr("*", "mark % 1000 AS prefix")
         .selectExpr("*", "nullif(prefix div 16, 0) AS oct1", "nullif(prefix % 16, 0) AS hex1")
         .selectExpr(*names, f"explode_outer(CASE mark div 1000 {bins} END) AS bin", "observed")

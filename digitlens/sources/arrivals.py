@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 3
 
+# A larger backlog makes more batches, so that a stop costs little.
+_MOST_FILES_PER_BATCH = 1000
 # By default a stream would pass over files that are a week older than the newest.
 _ANY_AGE = "100000d"
 
@@ -45,8 +47,8 @@ class Delivery(NamedTuple):
 class Arrivals:
     """The batches in which one job takes the table ``name``, as of now.
 
-    Creating it records what has landed since the last time, in up to ``batches`` batches. The job
-    keeps its own tables in ``self.folder``, which is ``job_dir`` unless it had to start again.
+    Creating it records what has landed since the last time, as ``batches`` batches if it can. The
+    job keeps its own tables in ``self.folder``, which is ``job_dir`` unless it had to start again.
 
     Only the arrival time and ``columns`` are read, by default all. A job that needs its rows in
     the ``order`` of some columns, of which the arrival time is the first, always gets them through
@@ -174,7 +176,8 @@ class Arrivals:
         """Where each batch of a delivery lies."""
         if delivery.copy is None:
             paths = [path for path, _, _ in delivery.files]
-            return list(batched(paths, max(1, len(paths) // delivery.batches)))
+            at_once = min(max(1, len(paths) // delivery.batches), _MOST_FILES_PER_BATCH)
+            return list(batched(paths, at_once))
         names = (
             (f"{delivery.copy}-{number}", f"_{delivery.copy}/batch={number}")
             for number in range(delivery.batches)

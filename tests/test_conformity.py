@@ -7,14 +7,15 @@ from itertools import product
 import pytest
 
 from digitlens import digit_tests, verdicts
-from digitlens.dimensions import D1, D2, D3, DIMENSIONS, HEX1
+from digitlens.dimensions import D1, D2, D3, DECISIVE_DIMENSIONS, DIMENSIONS, HEX1
 from digitlens.functions import grades
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.functions.text import caption, p_value_text
 from digitlens.operators.conformity import goodness_of_fit
 from digitlens.plans.legacy import legacy_severity
 from digitlens.plans.reports import base_comparison, decimal_report
-from tests.support import frame, tuples
+from digitlens.sources.tables import read_table
+from tests.support import assert_same_rows, frame, tuples
 
 
 def test_every_law_sums_to_one_and_has_its_published_values():
@@ -71,6 +72,13 @@ def test_known_series_reach_all_four_verdicts(spark):
     assert tested["fibonacci"].mad == pytest.approx(0.018227, abs=1e-6)
 
 
+def test_counters_and_histograms_give_the_same_tests(spark, awkward_dir):
+    quotes = read_table(spark, awkward_dir, "quotes")
+    from_histograms = digit_tests(quotes, ["symbol"], ["close", "volume"])
+    from_counters = digit_tests(quotes, ["symbol"], ["close", "volume"], DECISIVE_DIMENSIONS)
+    assert_same_rows(from_counters, from_histograms.where("dimension <> 'd123'"))
+
+
 def test_a_whole_table_can_be_one_series(spark):
     table = frame(spark, "price double", [(777.0,)] * 3)
     assert tuples(verdicts(table, [], ["price"]).select("measure", "n")) == [("price", 3)]
