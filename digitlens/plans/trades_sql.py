@@ -107,5 +107,5 @@ LIMIT_BUNCHING = f"""
            (below + 0.5) / (above + 0.5) * (1 - p) / p AS excess,
            (below - (below + above) * p)
            / sqrt(variance + variance ** 2 * (1 / lower + 1 / higher) / 9) AS z
-    FROM sides WHERE z > 3 AND excess >= 1.5
+    FROM sides WHERE below > 0 AND z > 3 AND excess >= 1.5
 """

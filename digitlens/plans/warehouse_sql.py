@@ -14,23 +14,33 @@ SUPPLIER_LEDGER_VERDICTS = verdicts(
     "l_suppkey, measure",
 )
 
-WAREHOUSE_CELLS = """
-    SELECT 'lineitem' AS table_name, 'l_quantity' AS column_name, l_quantity AS cell FROM lineitem
-    UNION ALL SELECT 'lineitem', 'l_extendedprice', l_extendedprice FROM lineitem
-    UNION ALL SELECT 'lineitem', 'l_discount', l_discount FROM lineitem
-    UNION ALL SELECT 'lineitem', 'l_tax', l_tax FROM lineitem
-    UNION ALL SELECT 'orders', 'o_totalprice', o_totalprice FROM orders
-    UNION ALL SELECT 'customer', 'c_acctbal', c_acctbal FROM customer
-    UNION ALL SELECT 'supplier', 's_acctbal', s_acctbal FROM supplier
-    UNION ALL SELECT 'part', 'p_retailprice', p_retailprice FROM part
-    UNION ALL SELECT 'events', 'value', value FROM events
-    UNION ALL SELECT 'documents', 'n_chars', n_chars FROM documents
-"""
+_COLUMNS = (
+    ("lineitem", "l_quantity"),
+    ("lineitem", "l_extendedprice"),
+    ("lineitem", "l_discount"),
+    ("lineitem", "l_tax"),
+    ("orders", "o_totalprice"),
+    ("customer", "c_acctbal"),
+    ("supplier", "s_acctbal"),
+    ("part", "p_retailprice"),
+    ("events", "value"),
+    ("documents", "n_chars"),
+)
+
+
+def _for_each_column(figure: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {figure.format(column)}"
+        f" FROM {table}"
+        for table, column in _COLUMNS
+    )
+
+
+WAREHOUSE_CELLS = _for_each_column("{} AS cell")
 
 COLUMN_SCREENING = f"""
     SELECT * REPLACE (coalesce(n, 0) AS n, coalesce(grades, '-------') AS grades)
-    FROM (
-        SELECT table_name, column_name, count(*) AS row_count FROM ({WAREHOUSE_CELLS}) GROUP BY ALL)
+    FROM ({_for_each_column("count(*) AS row_count")})
     LEFT JOIN ({verdicts(values_of(WAREHOUSE_CELLS, ("cell",)), "table_name, column_name")})
     USING (table_name, column_name)
 """
