@@ -150,7 +150,7 @@ def test_a_live_stream_withdraws_an_alert_and_leaves_the_session_alone(spark, tm
 @pytest.mark.parametrize(
     ("name", "commit"),
     [
-        ("stream_quotes_ingest", 4),
+        ("stream_quotes_ingest", 2),
         ("stream_running_verdicts", 4),
         ("stream_event_daily_tests", 2),
         ("stream_summary_grading", 2),
