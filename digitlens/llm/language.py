@@ -23,7 +23,6 @@ from digitlens.llm.arrays import from_lists, offsets_of, row_sums, to_lists
 from digitlens.llm.counts import combined, most_frequent
 from digitlens.llm.kneser_ney import KneserNey, gram_hashes
 from digitlens.llm.texts import from_bytes, map_texts, of_texts, to_bytes
-from digitlens.operators.ranking import top_per_group
 from digitlens.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -211,7 +210,10 @@ class LanguageIdentifier:
             F.length("text").alias("length"),
             of_texts(docs.sparkSession, measured, "array<double>").alias("entropies"),
         )
-        sample = top_per_group(drawn.distinct(), ["lang"], ["draw"], limit).toArrow()
+        # Taken as counts, the inverted draws are cut without bringing a language's texts together.
+        inverted = F.expr(f"{2**62} div (1 + shiftrightunsigned(draw, 2))")
+        ranked = materialize(drawn.distinct().withColumn("count", inverted))
+        sample = most_frequent(ranked, limit, within="lang").toArrow()
         entropies = from_lists(sample["entropies"].combine_chunks())[0]
         truth = pc.index_in(sample["lang"], pa.array(self.languages)).to_numpy()
         return entropies.reshape(-1, len(self.models)), sample["length"].to_numpy(), truth
