@@ -150,9 +150,15 @@ class Arrivals:
         return True
 
     def _out_of_order(self, rows: DataFrame) -> bool:
-        first = rows.agg(F.min(F.struct(*self.order))).first()[0]
-        last = self.history().agg(F.max(F.struct(*self.order))).first()[0]
-        return bool(first and last and first < last)
+        """Whether one of ``rows`` sorts before the last one taken, and is no mere redelivery."""
+        history, place = self.history().select(*self.order), F.struct(*self.order)
+        as_text = f"struct<{', '.join(f'{name} string' for name in self.order)}>"
+        last = history.agg(F.max(place).cast(as_text)).first()[0]
+        if last is None:
+            return False
+        before_last = place < F.struct(*map(F.lit, last)).cast(history.schema)
+        early = rows.select(*self.order).where(before_last)
+        return not early.isEmpty() and not early.subtract(history).isEmpty()
 
     def _cut(self, rows: DataFrame, batches: int) -> str:
         """Write ``rows`` once, by equal spans of their arrival, to a hidden folder of the inbox."""

@@ -66,11 +66,12 @@ def test_a_second_run_ends_like_a_fresh_one(second_runs, awkward_dir, name):
     assert_same_rows(second_runs[name], run_sql(awkward_dir, getattr(statements, name.upper())))
 
 
-def test_blocks_are_continued_if_only_later_quotes_land(spark, awkward_dir, tmp_path):
+def test_blocks_are_continued_after_later_quotes_and_redeliveries(spark, awkward_dir, tmp_path):
     quotes = pq.read_table(f"{awkward_dir}/quotes.parquet").to_pylist()
     write_table(tmp_path, "quotes", [row for row in quotes if row["fetched_at"].year < 2020])
     JOBS["stream_first_alarm"](spark, str(tmp_path), str(tmp_path))
-    grown = JOBS["stream_first_alarm"](spark, awkward_dir, str(tmp_path))
+    write_table(tmp_path, "quotes", quotes + quotes[:50])
+    grown = JOBS["stream_first_alarm"](spark, str(tmp_path), str(tmp_path))
     assert_same_rows(grown, run_sql(awkward_dir, final_tables_sql.STREAM_FIRST_ALARM))
     assert len(list(tmp_path.glob("block_alarms/symbols/_finished/[0-9]*"))) == 6
 
