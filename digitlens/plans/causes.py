@@ -7,12 +7,14 @@ its values move, or where the deviation is beyond chance and nothing innocent ac
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from digitlens.dimensions import D1, DECISIVE_DIMENSIONS
 from digitlens.functions.grades import ACCEPTABLE_BELOW, NONCONFORMING, severity, verdict
 from digitlens.functions.literals import literal
 from digitlens.functions.statistics import (
@@ -51,13 +53,15 @@ STALE = Cause(
     "%.0f%% of days repeat the figure of the day before",
     "100 * stale_share",
 )
+# It takes far less rounding to fail the later digits alone.
+_ROUNDED = "round_share >= IF(startswith(grades, 'N') AND first_p < 0.001, 0.5, 0.15)"
 ROUND = Cause(
     "round_lots",
-    "round_share >= 0.5 AND measure = 'volume'",
+    f"{_ROUNDED} AND measure = 'volume'",
     "%.0f%% of values have no more than two significant digits",
     "100 * round_share",
 )
-TICKS = ROUND._replace(name="round_prices", holds="round_share >= 0.5 AND measure <> 'volume'")
+TICKS = ROUND._replace(name="round_prices", holds=f"{_ROUNDED} AND measure <> 'volume'")
 NARROW = Cause(
     "narrow_range",
     f"log_spread < {NARROW_BELOW}",
@@ -87,14 +91,14 @@ CONTRIVED = Cause(
 _NO_OTHER = " AND ".join(f"NOT ({cause.holds})" for cause in (CONTRIVED, *INNOCENT_CAUSES))
 MADE_UP = Cause(
     "made_up_figures",
-    f"least_p < 0.001 AND {_NO_OTHER}",
-    "the values are varied, yet chance gives such digits only with probability %.1e",
-    "least_p",
+    f"first_p < 0.001 AND {_NO_OTHER}",
+    "the values are varied, yet chance gives such first digits only with probability %.1e",
+    "first_p",
 )
 UNCLEAR = Cause(
     "unclear",
-    f"least_p >= 0.001 AND {_NO_OTHER}",
-    "no cause stands out, and chance gives such digits with probability %.3f",
+    f"first_p >= 0.001 AND {_NO_OTHER}",
+    "no cause stands out, and chance gives such digits with probability %.1e",
     "least_p",
 )
 # A few slips are worth knowing of, but too few to fail a series or to clear it of suspicion.
@@ -103,13 +107,23 @@ RARE_SLIPS = COMMON_SLIPS._replace(holds=f"slip_days > 0 AND NOT ({COMMON_SLIPS.
 # In order of precedence.
 CAUSES = (CONTRIVED, *INNOCENT_CAUSES, MADE_UP, UNCLEAR, RARE_SLIPS)
 
-# Whether a year is contrived. Its days must neither creep nor be mostly single digits and zeros,
-# and must fail the law beyond chance. Lognormal values of a narrow ``swing`` fail too, by about
-# ``narrow`` on the chi-square scale, but they are never as flat as digits picked at random.
+# Whether a year is contrived. Its days must neither creep nor keep to a few lot sizes. Its first
+# digits must fail the law, or ``lean`` to the high ones, beyond chance. Lognormal values of a narrow
+# ``swing`` do that too, by about ``narrow`` standard deviations, but they are never as flat as
+# digits picked at random.
 _IS_CONTRIVED = f"""
-    n >= 30 AND creeps < 0.6 * steps AND 2 * plain_days < n AND chi_stat > {CHI_SQUARE_1_PER_MILLE}
-    AND (sqrt(chi_stat) > sqrt({CHI_SQUARE_1_PER_MILLE}) + sqrt(narrow)
-         OR flat_stat < {CHI_SQUARE_5_PERCENT} + 0.02 * n)"""
+    n >= 15 AND creeps < 0.6 * steps
+    AND (2 * plain_days < n OR least({", ".join(TALLY.counts)}) > 0)
+    AND (sqrt(chi_stat) > sqrt({CHI_SQUARE_1_PER_MILLE}) + narrow OR lean > 3.3 + narrow
+         OR chi_stat > {CHI_SQUARE_1_PER_MILLE} AND flat_stat < {CHI_SQUARE_5_PERCENT} + n / 50)"""
+
+
+def _lean() -> Column:
+    """By how many standard deviations the mean first digit lies above that of the law."""
+    mean = math.sumprod(D1.digits, D1.probabilities)
+    variance = math.sumprod([(digit - mean) ** 2 for digit in D1.digits], D1.probabilities)
+    total = " + ".join(f"{digit} * {count}" for digit, count in zip(D1.digits, TALLY.counts))
+    return F.expr(f"({total} - n * {literal(mean)}) / sqrt(n * {literal(variance)})")
 
 
 def series_evidence(quotes: DataFrame) -> DataFrame:
@@ -157,7 +171,8 @@ def series_evidence(quotes: DataFrame) -> DataFrame:
             {
                 "chi_stat": TALLY.chi_square(),
                 "flat_stat": replace(TALLY, law=(1 / 9,) * 9).chi_square(),
-                "narrow": F.expr("2 * n * exp(-pow(2 * pi() * swing, 2))"),
+                "lean": _lean(),
+                "narrow": F.expr("sqrt(2 * n * exp(-pow(2 * pi() * swing, 2)))"),
             }
         )
     )
@@ -182,12 +197,13 @@ def deviation_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     quotes = read_table(spark, data_dir, "quotes")
     failing = (
-        quote_tests(quotes)
+        quote_tests(quotes, DECISIVE_DIMENSIONS)
         .withColumn("severity", severity())
         .groupBy(*SERIES)
         .agg(
             F.expr("max(n) AS n"),
             F.expr("max(IF(dimension = 'd1', mad, NULL)) AS mad_1"),
+            F.expr("max(IF(dimension = 'd1', p_value, NULL)) AS first_p"),
             F.expr(f"min(IF(mad >= {ACCEPTABLE_BELOW}, p_value, NULL)) AS least_p"),
             series_grades().alias("grades"),
         )

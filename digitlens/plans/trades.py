@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import compress, product
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ SLICE_COLUMNS = ("broker_id", "exchange", "symbol", "trade_day")
 
 _BROKERED = "amount > 0 AND broker_id IS NOT NULL"
 _ENDINGS = 100
+_BUSY_FLAGS = {
+    ("broker_id",): "busy_broker",
+    ("symbol",): "busy_symbol",
+    ("broker_id", "symbol"): "busy_pair",
+}
 
 
 def _with_first_two_digits(trades: DataFrame) -> DataFrame:
@@ -44,10 +49,10 @@ def broker_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts(once_each(trades, "broker_id", *TRADE_MEASURES), ["broker_id"], TRADE_MEASURES)
 
 
-def _with_if_busy(trades: DataFrame, counted: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    """Add ``flag``, which is true if enough of ``counted`` share a trade's keys for an alert."""
+def _with_if_busy(trades: DataFrame, counted: DataFrame, *keys: str) -> DataFrame:
+    """Flag the trades whose ``keys`` enough of ``counted`` share for an alert."""
     busy = counted.groupBy(*keys).count().where(f"count >= {LEAST_FOR_ALERT}")
-    flags = materialize(busy.select(*keys, F.lit(True).alias(flag)))
+    flags = materialize(busy.select(*keys, F.lit(True).alias(_BUSY_FLAGS[keys])))
     return Lookup(flags, keys).join(trades, "left")
 
 
@@ -59,22 +64,21 @@ def slice_tallies(trades: DataFrame) -> DataFrame:
     Counting redeliveries there can only let too many through. The exchanges and days are few.
     """
     dated = amount_digits(trades).withColumn("trade_day", F.to_date("traded_at"))
-    flagged = _with_if_busy(dated, dated, ["broker_id"], "busy_broker")
-    flagged = _with_if_busy(flagged, dated, ["symbol"], "busy_symbol")
+    flagged = _with_if_busy(_with_if_busy(dated, dated, "broker_id"), dated, "symbol")
     of_both = flagged.where("busy_broker AND busy_symbol")
-    flagged = _with_if_busy(flagged, of_both, ["broker_id", "symbol"], "busy_pair")
+    flagged = _with_if_busy(flagged, of_both, "broker_id", "symbol")
 
-    def cell(fixed: tuple[bool, ...]) -> str:
-        by_broker, _, by_symbol, _ = fixed
-        possible = ["true", "busy_symbol", "busy_broker", "busy_pair"][2 * by_broker + by_symbol]
-        known = (f"{name} IS NOT NULL" for name in compress(SLICE_COLUMNS, fixed))
-        fields = (f"IF({on}, {name}, NULL) AS {name}" for name, on in zip(SLICE_COLUMNS, fixed))
-        return f"IF({' AND '.join([possible, *known])}, struct({', '.join(fields)}), NULL)"
+    def cell(fixed: tuple[str, ...]) -> str:
+        conditions = [f"{name} IS NOT NULL" for name in fixed]
+        conditions += [flag for keys, flag in _BUSY_FLAGS.items() if set(keys) <= set(fixed)]
+        fields = (name if name in fixed else f"NULL AS {name}" for name in SLICE_COLUMNS)
+        return f"IF({' AND '.join(conditions)}, struct({', '.join(fields)}), NULL)"
 
-    cells = [cell(fixed) for fixed in product((False, True), repeat=4) if any(fixed)]
+    sizes = range(1, len(SLICE_COLUMNS) + 1)
+    cells = [cell(fixed) for size in sizes for fixed in combinations(SLICE_COLUMNS, size)]
     return (
-        once_each(flagged, *SLICE_COLUMNS, "d1", "busy_broker", "busy_symbol", "busy_pair")
-        .selectExpr("d1", f"stack({len(cells)}, {', '.join(cells)}) AS slice")
+        once_each(flagged, *SLICE_COLUMNS, "d1", *_BUSY_FLAGS.values())
+        .selectExpr("d1", f"explode_outer(array({', '.join(cells)})) AS slice")
         .where("slice IS NOT NULL")
         .select("d1", "slice.*")
         .groupBy(*SLICE_COLUMNS)
