@@ -108,9 +108,9 @@ RARE_SLIPS = COMMON_SLIPS._replace(holds=f"slip_days > 0 AND NOT ({COMMON_SLIPS.
 CAUSES = (CONTRIVED, *INNOCENT_CAUSES, MADE_UP, UNCLEAR, RARE_SLIPS)
 
 # Whether a year is contrived. Its days must neither creep nor keep to a few lot sizes. Its first
-# digits must fail the law, or ``lean`` to the high ones, beyond chance. Lognormal values of a narrow
-# ``swing`` do that too, by about ``narrow`` standard deviations, but they are never as flat as
-# digits picked at random.
+# digits must fail the law, or ``lean`` to the high ones, beyond chance. Lognormal values of a
+# narrow ``swing`` do that too, by about ``narrow`` standard deviations, but they are never as flat
+# as digits picked at random.
 _IS_CONTRIVED = f"""
     n >= 15 AND creeps < 0.6 * steps
     AND (2 * plain_days < n OR least({", ".join(TALLY.counts)}) > 0)
