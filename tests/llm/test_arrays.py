@@ -15,14 +15,14 @@ keys = st.integers(-(2**63), 2**63 - 1) | st.integers(-5, 5)
 fragments = st.sampled_from(["a", "A", "é", "\0", "abcdefgh", " ", "\n"])
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(keys, unique=True), st.lists(keys))
 def test_an_index_finds_exactly_the_known_keys(known, others):
     found = KeyIndex(np.array(known, np.int64)).find(np.array(known + others, np.int64))
     assert found.tolist() == [known.index(key) if key in known else -1 for key in known + others]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(fragments).map("".join)))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashes, offsets = word_hashes(pa.array(["skipped", *texts])[1:])

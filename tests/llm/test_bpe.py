@@ -30,7 +30,7 @@ def library_ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, database=None, max_examples=200)
+@settings(deadline=None, derandomize=True, max_examples=200)
 @given(st.lists(texts, min_size=1))
 def test_ids_equal_those_of_the_tokenizers_library(vocabulary, tokenizer, some):
     assert encoded(vocabulary, some) == [library_ids(tokenizer, text) for text in some]

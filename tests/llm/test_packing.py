@@ -16,7 +16,7 @@ def packed(plan, lengths):
     return list(plan.pack(Piece(at, size, 0, np.arange(size)) for at, size in enumerate(lengths)))
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(
     st.builds(Harmonic, st.integers(1, 64), st.integers(1, 20), st.integers(0, 64)),
     st.lists(st.integers(1, 200)),
