@@ -20,9 +20,6 @@ from digitlens.llm.pretokens import word_offsets
 from digitlens.llm.texts import bound_batches, from_bytes, of_texts, to_bytes
 from digitlens.llm.vocabulary import NEVER, Vocabulary
 
-# Larger chunks repeat more of their words.
-ENCODING_CHUNK_BYTES = 4 << 20
-
 # An encoding is held byte by byte: a token's id at its first byte, and this at its others.
 _COVERED = -1
 _LONG_WORD_BYTES = 256
@@ -148,10 +145,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "token_ids") -
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     ids = of_texts(
-        docs.sparkSession,
-        lambda texts: to_lists(*encode_texts(shared.value, texts)),
-        "array<int>",
-        ENCODING_CHUNK_BYTES,
+        docs.sparkSession, lambda texts: to_lists(*encode_texts(shared.value, texts)), "array<int>"
     )
     return docs.withColumn(output, ids)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digitlens.llm.arrays import offsets_of, to_lists
-from digitlens.llm.bpe import ENCODING_CHUNK_BYTES, encode_texts
+from digitlens.llm.bpe import encode_texts
 from digitlens.llm.texts import map_texts
 from digitlens.llm.vocabulary import Vocabulary
 
@@ -32,7 +32,7 @@ _SCHEMA = (
     "sequence_id long, token_ids array<int>,"
     f" pieces array<struct<{', '.join(f'{name} long' for name in SPAN_FIELDS)}>>"
 )
-_TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_BATCH = 1 << 18
 
 
 class Piece(NamedTuple):
@@ -155,7 +155,7 @@ def pack_documents(
         return map(_to_batch, batched(sequences, max(1, _TOKENS_PER_BATCH // plan.capacity)))
 
     in_order = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions(1, 2)
-    return map_texts(in_order, packed, _SCHEMA, "doc_id", chunk_bytes=ENCODING_CHUNK_BYTES)
+    return map_texts(in_order, packed, _SCHEMA, "doc_id")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -27,10 +27,14 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    """Runs of whole texts that pass ``chunk_bytes`` by one text at most."""
+def _chunks(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts that pass ``CHUNK_BYTES`` by one text at most.
+
+    Workers outlive their tasks, so afterwards Arrow gives back the memory that it holds in reserve.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (slice(*ends) for ends in pairwise(run_offsets(starts // chunk_bytes).tolist()))
+    yield from (slice(*ends) for ends in pairwise(run_offsets(starts // CHUNK_BYTES).tolist()))
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -38,12 +42,11 @@ def map_texts(
     task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
     *columns: Column | str,
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Run ``task`` on each partition, as chunks that hold the whole ``text`` and ``columns``."""
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return task(each[rows] for each in batches for rows in _chunks(each["text"], chunk_bytes))
+        return task(each[rows] for each in batches for rows in _chunks(each["text"]))
 
     bound_batches(docs.sparkSession)
     return docs.select(whole_text(), *columns).mapInArrow(chunked, schema)
@@ -53,7 +56,6 @@ def of_texts(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],
     result_type: str,
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """The column that ``function`` computes from chunks of the whole ``text``.
 
@@ -62,7 +64,7 @@ def of_texts(
     """
 
     def chunked(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts, chunk_bytes)])
+        return pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts)])
 
     bound_batches(spark)
     return F.explode_outer(F.array(F.arrow_udf(chunked, result_type)(whole_text())))
