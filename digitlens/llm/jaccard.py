@@ -15,8 +15,8 @@ for, so only the blocks that can reach it are multiplied:
    merged into components.
 
 Exact copies cost linear work. Counting the links among n different near copies of one text takes
-n squared, which is spread over tiles. Shingles are told apart by 64-bit hashes, and sets by 128-bit
-ones.
+n squared, which is spread over tiles. Merely grouping them does not, since rows that are already
+connected need not be compared. Shingles are told apart by 64-bit hashes, and sets by 128-bit ones.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digitlens.llm.arrays import KeyIndex, from_lists, to_lists
@@ -48,6 +48,11 @@ _OUTLINE = (
     "doc_id long, n_shingles long, fingerprint binary, need long, rare array<long>,"
     " common_blocks array<long>"
 )
+# Which strips of its block a row meets: all of them, or the two beside its own on a ring.
+_ALL_STRIPS = "sequence(0L, strips - 1)"
+_NEIGHBOURS = "array_distinct(array(pmod(strip - 1, strips), pmod(strip + 1, strips)))"
+# On a ring of up to so many strips, each is a neighbour of every other.
+_ALL_NEIGHBOURS = 3
 
 
 @dataclass(frozen=True)
@@ -80,49 +85,34 @@ class JaccardJoin:
         that have the same smallest id share their component and their links to other sets. Other
         columns are ignored, and an empty table gives an empty result. Texts are read three times.
         """
-        docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+        docs = _identified(docs)
         outlines = materialize(self._outlines(docs))
-        sets = (
-            outlines.where("n_shingles > 0")
-            .groupBy("fingerprint")
-            .agg(
-                F.min("doc_id").alias("row"),
-                F.count("*").alias("copies"),
-                *(F.first(c).alias(c) for c in ("n_shingles", "need", "rare", "common_blocks")),
-            )
-        )
-        rows = materialize(sets.drop("rare"))
-        members = self._strips(_block_members(sets.select("row", "rare"), rows))
-        found = materialize(self._multiply(docs, members))
-
-        forests = found.where("root < row").selectExpr("row AS node", "root AS parent")
-        roots = connected_components(forests).selectExpr("node AS row", "parent AS root")
-        outcomes = (
-            found.select("row", "links")
-            .unionByName(roots, allowMissingColumns=True)
-            .groupBy("row")
-            .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-        )
-        linked = (
-            rows.join(outcomes, "row", "left")
-            .selectExpr(
-                "fingerprint",
-                "coalesce(root, row) AS component_id",
-                "copies - 1 + coalesce(links, 0) AS n_links",
-            )
-            .where("n_links > 0")
-        )
-        documents = outlines.select("doc_id", "n_shingles", "fingerprint")
-        return (
-            Lookup(materialize(linked), ["fingerprint"])
-            .join(documents, "left")
-            .selectExpr(
-                "doc_id",
-                "n_shingles",
-                "coalesce(component_id, doc_id) AS component_id",
-                "coalesce(n_links, 0) AS n_links",
-            )
+        rows, members = self._rows_and_members(outlines)
+        found = materialize(self._multiply(docs, members, _ALL_STRIPS))
+        return _report(outlines, rows, found, connected_components(_forests(found))).drop("linked")
+
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """The result of ``components``, with whether a row is ``linked`` in place of ``n_links``.
+
+        Only neighbouring strips of a block are multiplied at first, which connects a group of near
+        copies in linear work. Every row that this leaves outside the block's largest component is
+        then compared with the whole block, so no link between two components is missed. If there
+        is such a row, the texts are read a fourth time.
+        """
+        docs = _identified(docs)
+        outlines = materialize(self._outlines(docs))
+        rows, members = self._rows_and_members(outlines)
+        found = materialize(self._multiply(docs, members, _NEIGHBOURS))
+        roots = connected_components(_forests(found))
+
+        large = members.selectExpr("* EXCEPT (blocks)", "inline(blocks)").where(
+            f"strips > {_ALL_NEIGHBOURS}"
         )
+        rest = large if large.isEmpty() else self._strips(_with_settled(large, roots))
+        if not rest.isEmpty():
+            more = materialize(self._multiply(docs, rest, _ALL_STRIPS))
+            found, roots = found.union(more), connected_components(roots.union(_forests(more)))
+        return _report(outlines, rows, found, roots).drop("n_links")
 
     @cached_property
     def _fraction(self) -> tuple[int, int]:
@@ -194,23 +184,51 @@ class JaccardJoin:
 
         return map_texts(docs, lambda chunks: map(outlined, chunks), _OUTLINE, "doc_id")
 
+    def _rows_and_members(self, outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A row for each distinct set, and those of them that have company with their strips."""
+        sets = (
+            outlines.where("n_shingles > 0")
+            .groupBy("fingerprint")
+            .agg(
+                F.min("doc_id").alias("row"),
+                F.count("*").alias("copies"),
+                *(F.first(c).alias(c) for c in ("n_shingles", "need", "rare", "common_blocks")),
+            )
+        )
+        rows = materialize(sets.drop("rare"))
+        members = _block_members(sets.select("row", "rare"), rows)
+        return rows, self._strips(members.withColumn("settled", F.lit(False)))
+
     def _strips(self, members: DataFrame) -> DataFrame:
-        """Each ``row`` that has company, with its ``blocks`` and the number of strips of each."""
+        """Each ``row`` that has company, and in its ``blocks`` its strip and how many it meets.
+
+        A block's ``settled`` rows need not meet each other, so they get the last strips to
+        themselves and meet only those before.
+        """
+
+        def strips(among: str) -> Column:
+            rows, shingles = f"count_if({among})", f"sum(IF({among}, n_shingles, 0))"
+            load = f"greatest({rows} / {self.strip_rows}, {shingles} / {self.strip_shingles})"
+            return F.expr(f"least(ceil({load}), {rows})")
+
         members = materialize(members)
         sizes = members.groupBy("block").agg(
-            F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")
+            F.count("*").alias("rows"),
+            strips("NOT settled").alias("open"),
+            strips("settled").alias("closed"),
         )
-        strips = f"ceil(greatest(rows / {self.strip_rows}, shingles / {self.strip_shingles}))"
-        blocks = sizes.where("rows > 1").selectExpr("block", f"least({strips}, rows) AS strips")
+        blocks = materialize(sizes.where("rows > 1 AND open > 0").drop("rows"))
+        strip = "IF(settled, open + pmod(xxhash64(row), closed), pmod(xxhash64(row), open))"
+        place = f"(block, {strip} AS strip, IF(settled, open, open + closed) AS strips)"
         return materialize(
-            Lookup(materialize(blocks), ["block"])
+            Lookup(blocks, ["block"])
             .join(members)
-            .groupBy("row", "fingerprint", "copies")
-            .agg(F.expr("collect_list((block, strips)) AS blocks"))
+            .groupBy("row", "fingerprint", "copies", "n_shingles")
+            .agg(F.expr(f"collect_list({place}) AS blocks"))
         )
 
-    def _multiply(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """Send the whole rows of the ``members`` to their tiles, and multiply each tile."""
+    def _multiply(self, docs: DataFrame, members: DataFrame, partners: str) -> DataFrame:
+        """Send the whole rows of the ``members`` to their tiles with ``partners``, and multiply."""
 
         def whole_sets(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, self.width)
@@ -226,8 +244,7 @@ class JaccardJoin:
             .select(*members.columns, "whole.shingles")
             .dropDuplicates(["fingerprint"])
             .selectExpr("*", "inline(blocks)")
-            .selectExpr("*", "pmod(xxhash64(row), strips) AS strip")
-            .selectExpr("*", "explode(sequence(0L, strips - 1)) AS other")
+            .selectExpr("*", f"explode({partners}) AS other")
             .selectExpr(
                 "block",
                 "least(strip, other) AS low",
@@ -262,6 +279,61 @@ class JaccardJoin:
         return pa.table(table).filter(linked.any(axis=1))
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+
+
+def _forests(found: DataFrame) -> DataFrame:
+    return found.where("root < row").selectExpr("row AS node", "root AS parent")
+
+
+def _with_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the members of each block that are in its largest component so far."""
+    rooted = materialize(
+        members.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn(
+            "root", F.coalesce("parent", "row")
+        )
+    )
+    sizes = rooted.groupBy("block", "root").count()
+    largest = materialize(sizes.groupBy("block").agg(F.expr("max((count, root)).root AS largest")))
+    return (
+        Lookup(largest, ["block"])
+        .join(rooted)
+        .withColumn("settled", F.expr("root = largest"))
+        .select("row", "fingerprint", "copies", "n_shingles", "block", "settled")
+    )
+
+
+def _report(outlines: DataFrame, rows: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+    """Carry the links ``found`` among ``rows``, and their ``roots``, back to every document."""
+    outcomes = (
+        found.select("row", "links")
+        .unionByName(roots.selectExpr("node AS row", "parent AS root"), allowMissingColumns=True)
+        .groupBy("row")
+        .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
+    )
+    linked = (
+        rows.join(outcomes, "row", "left")
+        .where("copies > 1 OR links IS NOT NULL")
+        .selectExpr(
+            "fingerprint",
+            "coalesce(root, row) AS component_id",
+            "copies - 1 + coalesce(links, 0) AS n_links",
+        )
+    )
+    return (
+        Lookup(materialize(linked), ["fingerprint"])
+        .join(outlines.select("doc_id", "n_shingles", "fingerprint"), "left")
+        .selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(component_id, doc_id) AS component_id",
+            "coalesce(n_links, 0) AS n_links",
+            "component_id IS NOT NULL AS linked",
+        )
+    )
+
+
 def _block_members(outlines: DataFrame, rows: DataFrame) -> DataFrame:
     """Each ``block`` that each of ``rows`` must join, given the ``rare`` part of its outline.
 

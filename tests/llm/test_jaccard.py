@@ -37,6 +37,10 @@ def brute_force(texts, width, threshold):
     return list(zip(range(len(sets)), map(len, sets), roots, degrees))
 
 
+def without_counts(rows):
+    return [(*rest, links > 0) for *rest, links in rows]
+
+
 def tangled_corpus():
     """Copies, near copies at every distance, a drifting chain, boilerplate and odd texts."""
     rng = random.Random(7)
@@ -65,8 +69,31 @@ def tangled_corpus():
 def test_components_and_links_equal_brute_force(spark, settings, join, changes):
     settings(changes)
     texts = tangled_corpus()
-    found = join.components(documents(spark, texts))
-    assert tuples(found) == brute_force(texts, join.width, join.threshold)
+    docs, expected = documents(spark, texts), brute_force(texts, join.width, join.threshold)
+    assert tuples(join.components(docs)) == expected
+    assert tuples(join.groups(docs)) == without_counts(expected)
+
+
+def test_grouping_finds_the_single_links_that_neighbouring_strips_miss(spark):
+    rng, words = random.Random(10), [f"w{n}" for n in range(24)]
+    texts = [" ".join(rng.sample(words, 12)) for _ in range(300)]
+    found = JaccardJoin(1, 0.7, strip_rows=12).groups(documents(spark, texts))
+    assert tuples(found) == without_counts(brute_force(texts, 1, 0.7))
+
+
+def test_grouping_near_copies_takes_linear_work(spark):
+    rng, tiled = random.Random(11), spark.sparkContext.accumulator(0)
+
+    class Counting(JaccardJoin):
+        def _link_tile(self, tile):
+            tiled.add(len(tile))
+            return super()._link_tile(tile)
+
+    base = prose(rng, 100)
+    docs = documents(spark, [f"{base} page{n}" for n in range(2000)])
+    found = Counting(strip_rows=32).groups(docs)
+    assert tuples(found.groupBy("component_id", "linked").count()) == [(0, True, 2000)]
+    assert tiled.value == 2 * 2000
 
 
 def test_a_tie_with_the_threshold_repeated_rows_and_null_or_shared_ids(spark):
@@ -75,7 +102,7 @@ def test_a_tie_with_the_threshold_repeated_rows_and_null_or_shared_ids(spark):
     rows += [rows[1], (None, rows[2][1]), (4, None)]
     rows += [(5, "a b c d"), (5, "p q r s"), (6, "a b c d e"), (7, "p q r s t")]
     docs = frame(spark, "doc_id int, text string", rows)
-    assert tuples(JaccardJoin(1, 0.8).components(docs)) == [
+    expected = [
         (1, 10, 1, 2),
         (2, 8, 1, 2),
         (2, 8, 1, 2),
@@ -86,7 +113,10 @@ def test_a_tie_with_the_threshold_repeated_rows_and_null_or_shared_ids(spark):
         (6, 5, 5, 1),
         (7, 5, 5, 1),
     ]
+    assert tuples(JaccardJoin(1, 0.8).components(docs)) == expected
+    assert tuples(JaccardJoin(1, 0.8).groups(docs)) == without_counts(expected)
     assert JaccardJoin().components(docs.limit(0)).isEmpty()
+    assert JaccardJoin().groups(docs.limit(0)).isEmpty()
 
 
 def test_the_block_product_counts_sparse_and_dense_columns():
