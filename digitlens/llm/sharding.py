@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from digitlens.functions.literals import quoted
 from digitlens.llm.arrays import GOLDEN, mix
+from digitlens.operators.ordered import Running, SortedRanges
 
 _ROUTE_COLUMNS = ("position", "first_rank", "end_rank", "shard", "first_slot")
+# Only a repeated key gives a position so many times its even share of a large table.
+_CROWDED_FROM = 8
 
 
 @dataclass(frozen=True)
@@ -81,8 +84,22 @@ class Ring:
         return pa.table(dict(zip(_ROUTE_COLUMNS, columns)))
 
 
+def _ranked(placed: DataFrame, crowded: Sequence[int]) -> DataFrame:
+    """Number the rows of each position from 0. Those of ``crowded`` ones are cut into ranges."""
+    placed = placed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    rank = F.row_number().over(Window.partitionBy("position").orderBy("key", "content")) - 1
+    if not crowded:
+        return placed.withColumn("rank", rank)
+    is_crowded = F.col("position").isin(*crowded)
+    # Identical rows can swap ranks unnoticed, so the partitions they come from may part them.
+    parted = placed.where(is_crowded).withColumn("origin", F.spark_partition_id())
+    ranges = SortedRanges.cut(parted, ["position"], ["key", "content", "origin"])
+    spread = ranges.with_running({"rank": Running("sum", "1")}).rows.drop("origin")
+    return placed.where(~is_crowded).withColumn("rank", rank).unionByName(spread)
+
+
 def assign_shards(
-    rows: DataFrame, ring: Ring, key: str = "doc_id", slack: float = 0.0
+    rows: DataFrame, ring: Ring, key: str = "doc_id", slack: float = 0.0, task_rows: int = 10_000
 ) -> DataFrame:
     """Give every row a ``shard``, and a ``slot`` in it that counts from 0 without gaps.
 
@@ -90,9 +107,10 @@ def assign_shards(
     the shards' sizes are at most one apart; with some, fewer rows move when the ring or the table
     changes. The outcome does not depend on how ``rows`` are ordered or partitioned.
 
-    ``key`` should identify a row. Rows with equal or null keys still get a slot each, and overflow
-    like any others. All columns are kept, but for an earlier ``shard`` or ``slot``. An empty table
-    gives an empty result. The keys are read twice, so ``rows`` must not change meanwhile.
+    Rows with equal or null keys get a slot each, and overflow like any others. A key with more than
+    ``task_rows`` rows and far more than its share is spread over tasks, which changes no result.
+    All columns are kept, but for an earlier ``shard`` or ``slot``. An empty table gives an empty
+    result. The keys are read more than once, so ``rows`` must not change meanwhile.
     """
     if slack < 0:
         raise ValueError("the slack cannot be negative")
@@ -106,9 +124,9 @@ def assign_shards(
     positions, counts = (column.to_numpy() for column in census.columns)
     routes = ring.routes(positions, counts, ring.capacities(int(counts.sum()), slack))
 
-    in_turn = Window.partitionBy("position").orderBy("key", F.xxhash64(F.col("row").cast("string")))
+    crowded = positions[counts > max(task_rows, _CROWDED_FROM * counts.sum() / ring.positions)]
     return (
-        placed.withColumn("rank", F.row_number().over(in_turn) - 1)
+        _ranked(placed, crowded.tolist())
         .join(F.broadcast(rows.sparkSession.createDataFrame(routes)), "position")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr("row.*", "int(shard) AS shard", "first_slot + rank - first_rank AS slot")

@@ -53,6 +53,16 @@ def test_equal_and_null_keys_overflow_and_all_columns_stay(spark):
     assert assign_shards(rows.limit(0), Ring(5)).isEmpty()
 
 
+def test_hot_keys_are_spread_over_tasks_with_the_same_outcome(spark, as_if_large):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS doc_id"
+    rows = spark.range(0, 6000, 1, 16).selectExpr(key, "IF(id % 3 = 0, 0, id) AS origin")
+    spread = assign_shards(rows, Ring(5), task_rows=100)
+    assert tuples(spread) == tuples(assign_shards(rows, Ring(5)))
+    assert_balanced_and_gapless(spread, 5)
+    by_task = spread.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(count for _, count in tuples(by_task)) < 1000
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     docs = documents(spark, odd_texts()).select("doc_id", "text")
     write_shards(assign_shards(docs, Ring(3)), f"{tmp_path}/shards")
