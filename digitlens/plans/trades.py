@@ -180,17 +180,18 @@ def duplicate_amounts(spark: SparkSession, data_dir: str, places: int = 10) -> D
     a positive amount. A redelivered row is no repeat.
     """
     brokered = read_table(spark, data_dir, "trades").where(_BROKERED)
-    amounts = (
+    counts = (
         once_each(brokered, "broker_id", "amount")
-        .groupBy("broker_id", "amount")
+        .groupingSets([["broker_id", "amount"], ["broker_id"]], "broker_id", "amount")
         .agg(F.expr("count(*) AS occurrences"))
     )
-    totals = amounts.groupBy("broker_id").agg(F.expr("sum(occurrences) AS trades"))
-    most_first = [F.desc("occurrences"), F.desc("amount")]
+    # A broker's total has no amount and sorts first, so it travels with the list without a join.
+    most_first = [F.desc("occurrences"), F.desc_nulls_first("amount")]
     return (
-        top_per_group(amounts.where("occurrences > 1"), ["broker_id"], most_first, places)
-        .join(totals, "broker_id")
-        .selectExpr("broker_id", "place", "amount", "occurrences", "occurrences / trades AS share")
+        top_per_group(counts.where("occurrences > 1"), ["broker_id"], most_first, places + 1)
+        .selectExpr("*", "occurrences / max(occurrences) OVER (PARTITION BY broker_id) AS share")
+        .where("place > 1")
+        .selectExpr("broker_id", "place - 1 AS place", "amount", "occurrences", "share")
     )
 
 

@@ -12,6 +12,7 @@ from digitlens.plans import (
     market,
     reports,
     timeline,
+    trades,
     validation,
     warehouse,
 )
@@ -94,6 +95,12 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(market.worst_series_by_sector))
 
 
+def test_repeated_amounts_get_their_shares_from_one_scan_without_a_join(plan_of):
+    plan = plan_of(trades.duplicate_amounts)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 3)
+    assert re.search(r"WindowGroupLimit .* Partial", plan) and "Join" not in plan
+
+
 @pytest.mark.parametrize("job", [reports.report_text, diagnostics.radix_sweep])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, job):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen"))
