@@ -1,11 +1,13 @@
 """All archive records here are made up, and some are corrupted on purpose."""
 
 import datetime as dt
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from digitlens.llm.archives import read_archives
 from digitlens.llm.warc import NOT_MODIFIED_PROFILE, canonical_url, parse_records, resolve_revisits
 from tests.llm.corpora import with_clashes
 from tests.support import frame, tuples
@@ -69,6 +71,32 @@ def test_payloads_survive_byte_for_byte(spark):
     assert {(row.status, row.truncated) for row in rows} == {(200, False)}
 
 
+@pytest.mark.parametrize(("suffix", "pack"), [("warc", bytes), ("warc.gz", gzip.compress)])
+def test_files_give_back_their_records_even_if_pages_quote_others(spark, tmp_path, suffix, pack):
+    quoted = response("quoted", "", 0) * 2
+    payloads = [b"", quoted, b"\r\n\r", b"\xff\r\n\r\nWARC/", random.Random(2).randbytes(3 << 20)]
+    blocks = [b"", quoted, *(message(200, ["ETag: 1"], payload) for payload in payloads)]
+    records = [record("response", f"id{at}", "", at, block) for at, block in enumerate(blocks)]
+    cut_short = response("cut short", "other", 0)[:-8]
+    files = {"a": [*records, cut_short], "b": [], "c": [revisit("again", "", 60, "ETag: 1")] * 2}
+    for name, own in files.items():
+        (tmp_path / f"{name}.{suffix}").write_bytes(b"".join(map(pack, own)))
+
+    found = parse_records(read_archives(spark, str(tmp_path)))
+    assert tuples(found) == tuples(parsed(spark, files["a"] + files["c"]))
+    resolved = resolve_revisits(found).select("outcome", "payload")
+    assert tuples(resolved) == [("resolved", payloads[-1])] * 2
+
+
+def test_a_large_plain_file_is_shared_between_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4999"})
+    records = [(revisit if n % 2 else response)(f"id{n}", n, n) for n in range(200)]
+    (tmp_path / "large.warc").write_bytes(b"".join(records))
+    found = read_archives(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() > 5
+    assert tuples(parse_records(found)) == tuples(parsed(spark, records))
+
+
 @pytest.mark.parametrize("strict", [True, False])
 def test_every_outcome(spark, strict):
     tag, other_tag, date = 'ETag: "1"', 'ETag: "2"', "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
