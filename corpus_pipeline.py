@@ -55,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts are linked if their five-word shingles are at least 80% alike. Those without words stay,
     and rows without an id go.
     """
-    grouped = JaccardJoin(width=5, threshold=0.8).components(docs).where("n_links > 0")
+    grouped = JaccardJoin(width=5, threshold=0.8).groups(docs).where("linked")
     surplus = materialize(
         grouped.groupBy("doc_id")
         .agg(F.expr("max(component_id = doc_id) AS leads"), F.count("*").alias("rows"))
