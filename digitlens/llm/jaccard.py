@@ -14,9 +14,10 @@ for, so only the blocks that can reach it are multiplied:
 4. A tile reports a spanning forest and counts of its links, never the pairs. The forests are
    merged into components.
 
-Exact copies cost linear work. Counting the links among n different near copies of one text takes
-n squared, which is spread over tiles. Merely grouping them does not, since rows that are already
-connected need not be compared. Shingles are told apart by 64-bit hashes, and sets by 128-bit ones.
+Exact copies cost linear work. So do near copies that are close enough to their common text to be
+all linked, since their links are counted without comparing them. Each further row of their block is
+compared with all, in tiles. Merely grouping is cheaper still: rows that are already connected need
+not be compared. Shingles are told apart by 64-bit hashes, and sets by 128-bit ones.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from digitlens.llm.arrays import KeyIndex, from_lists, to_lists
+from digitlens.llm.arrays import KeyIndex, from_lists, row_sums, to_lists
 from digitlens.llm.components import connected_components, local_roots
 from digitlens.llm.counts import DEFAULT_HEAD_SIZE, most_frequent
 from digitlens.llm.incidence import fingerprints, overlaps, shingle_sets, transpose
@@ -48,11 +49,12 @@ _OUTLINE = (
     "doc_id long, n_shingles long, fingerprint binary, need long, rare array<long>,"
     " common_blocks array<long>"
 )
-# Which strips of its block a row meets: all of them, or the two beside its own on a ring.
-_ALL_STRIPS = "sequence(0L, strips - 1)"
+# Which strips of its block a row meets: its own, the two beside that on a ring, or all.
+_OWN_STRIP = "array(strip)"
 _NEIGHBOURS = "array_distinct(array(pmod(strip - 1, strips), pmod(strip + 1, strips)))"
-# On a ring of up to so many strips, each is a neighbour of every other.
-_ALL_NEIGHBOURS = 3
+_ALL_STRIPS = "sequence(0L, strips - 1)"
+# A block is large if it has more strips than this. Up to here, all are neighbours.
+_FEW_STRIPS = 3
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,13 @@ class JaccardJoin:
         A text that is null or has no word is linked with nothing. A row without an id is left out.
         A repeated row is one more copy of its text. Ids should otherwise be unique: different sets
         that have the same smallest id share their component and their links to other sets. Other
-        columns are ignored, and an empty table gives an empty result. Texts are read three times.
+        columns are ignored, and an empty table gives an empty result. Texts are read three times,
+        and once more if there is a large block.
         """
         docs = _identified(docs)
         outlines = materialize(self._outlines(docs))
         rows, members = self._rows_and_members(outlines)
-        found = materialize(self._multiply(docs, members, _ALL_STRIPS))
+        found = materialize(self._count_links(docs, members))
         return _report(outlines, rows, found, connected_components(_forests(found))).drop("linked")
 
     def groups(self, docs: DataFrame) -> DataFrame:
@@ -105,10 +108,11 @@ class JaccardJoin:
         found = materialize(self._multiply(docs, members, _NEIGHBOURS))
         roots = connected_components(_forests(found))
 
-        large = members.selectExpr("* EXCEPT (blocks)", "inline(blocks)").where(
-            f"strips > {_ALL_NEIGHBOURS}"
-        )
-        rest = large if large.isEmpty() else self._strips(_with_settled(large, roots))
+        rest = _memberships(members).where(f"strips > {_FEW_STRIPS}")
+        if not rest.isEmpty():
+            rooted = rest.join(roots.withColumnRenamed("node", "row"), "row", "left")
+            parties = materialize(rooted.withColumn("party", F.coalesce("parent", "row")))
+            rest = self._strips(_with_settled(parties))
         if not rest.isEmpty():
             more = materialize(self._multiply(docs, rest, _ALL_STRIPS))
             found, roots = found.union(more), connected_components(roots.union(_forests(more)))
@@ -197,13 +201,14 @@ class JaccardJoin:
         )
         rows = materialize(sets.drop("rare"))
         members = _block_members(sets.select("row", "rare"), rows)
-        return rows, self._strips(members.withColumn("settled", F.lit(False)))
+        alone = members.selectExpr("*", "fingerprint AS party", "false AS settled")
+        return rows, self._strips(alone)
 
     def _strips(self, members: DataFrame) -> DataFrame:
         """Each ``row`` that has company, and in its ``blocks`` its strip and how many it meets.
 
-        A block's ``settled`` rows need not meet each other, so they get the last strips to
-        themselves and meet only those before.
+        Rows of one ``party`` need not meet each other. A block's ``settled`` rows are all of one,
+        so they get the last strips to themselves and meet only those before.
         """
 
         def strips(among: str) -> Column:
@@ -219,16 +224,62 @@ class JaccardJoin:
         )
         blocks = materialize(sizes.where("rows > 1 AND open > 0").drop("rows"))
         strip = "IF(settled, open + pmod(xxhash64(row), closed), pmod(xxhash64(row), open))"
-        place = f"(block, {strip} AS strip, IF(settled, open, open + closed) AS strips)"
+        place = f"(IF(settled, open, open + closed) AS strips, block, {strip} AS strip)"
         return materialize(
             Lookup(blocks, ["block"])
             .join(members)
-            .groupBy("row", "fingerprint", "copies", "n_shingles")
+            .groupBy("row", "fingerprint", "copies", "n_shingles", "party")
             .agg(F.expr(f"collect_list({place}) AS blocks"))
         )
 
+    def _count_links(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """Multiply all tiles, but first find in the large blocks the rows that are surely linked.
+
+        Those near one centre form a party, in which each is linked to all the others.
+        """
+        in_largest = members.withColumn("blocks", F.array(F.array_max("blocks")))
+        crowded = in_largest.where(f"blocks[0].strips > {_FEW_STRIPS}")
+        if crowded.isEmpty():
+            return self._multiply(docs, members, _ALL_STRIPS)
+        centres = self._tiles(docs, crowded, _OWN_STRIP).applyInArrow(
+            lambda strip: self._near_centre(strip), "party binary, centre binary"
+        )
+        centred = members.join(centres, "party", "left")
+        members = materialize(
+            centred.selectExpr("* EXCEPT (party, centre)", "coalesce(centre, party) AS party")
+        )
+        parties = members.groupBy("party").agg(
+            F.min("row").alias("root"), F.sum("copies").alias("total"), F.count("*").alias("rows")
+        )
+        within = Lookup(materialize(parties.where("rows > 1")), ["party"]).join(members)
+        rest = self._strips(_with_settled(_memberships(members)))
+        between = self._multiply(docs, rest, _ALL_STRIPS)
+        return between.union(within.selectExpr("row", "root", "total - copies AS links"))
+
+    def _near_centre(self, strip: pa.Table) -> pa.Table:
+        """The rows near a strip's ``centre``, which is the set of shingles that most of them have.
+
+        Two sets with a and b of the centre's c shingles share at least a + b - c. A row is near if
+        it does its half of making that a link. Any centre would be right, but random strips of one
+        text's near copies all arrive at the same.
+        """
+        shingles, offsets = from_lists(strip["shingles"].combine_chunks())
+        distinct, place, heights = np.unique(shingles, return_inverse=True, return_counts=True)
+        central = 2 * heights > len(strip)
+        size, (above, below) = central.sum(), self._fraction
+        shared = row_sums(central[place], offsets).astype(np.int64)
+        near = (2 * shared - size) * (above + below) >= 2 * above * np.diff(offsets)
+        centre = pa.repeat(fingerprints(distinct[central], np.array([0, size]))[0], len(strip))
+        return pa.table({"party": strip["party"], "centre": centre}).filter(near)
+
     def _multiply(self, docs: DataFrame, members: DataFrame, partners: str) -> DataFrame:
-        """Send the whole rows of the ``members`` to their tiles with ``partners``, and multiply."""
+        """Multiply each tile of the ``members`` with the strips that are their ``partners``."""
+        return self._tiles(docs, members, partners).applyInArrow(
+            lambda tile: self._link_tile(tile), "row long, root long, links long"
+        )
+
+    def _tiles(self, docs: DataFrame, members: DataFrame, partners: str) -> GroupedData:
+        """Send the whole rows of the ``members`` to their tiles."""
 
         def whole_sets(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, self.width)
@@ -250,17 +301,16 @@ class JaccardJoin:
                 "least(strip, other) AS low",
                 "greatest(strip, other) AS high",
                 "filter(blocks.block, earlier -> earlier < block) AS earlier_blocks",
-                *("strip", "row", "copies", "shingles"),
+                *("strip", "row", "party", "copies", "shingles"),
             )
             .groupBy("block", "low", "high")
-            .applyInArrow(lambda tile: self._link_tile(tile), "row long, root long, links long")
         )
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         """For each linked row of a tile, the smallest that it reaches there, and its ``links``.
 
-        Two rows may meet in several tiles. Their link is counted in the first block that they
-        share, and there in the tile of their two strips.
+        Two rows may meet in several tiles. Unless they are of one party, their link is counted in
+        the first block that they share, and there in the tile of their two strips.
         """
         tile = tile.sort_by("row")
         ids = tile["row"].to_numpy()
@@ -271,6 +321,8 @@ class JaccardJoin:
         np.fill_diagonal(linked, False)
 
         counted = linked & (overlaps(*from_lists(tile["earlier_blocks"].combine_chunks())) == 0)
+        parties = tile["party"].combine_chunks().dictionary_encode().indices.to_numpy()
+        counted &= parties[:, None] != parties
         if tile["low"][0] != tile["high"][0]:
             strips = tile["strip"].to_numpy()
             counted &= strips[:, None] != strips
@@ -287,21 +339,16 @@ def _forests(found: DataFrame) -> DataFrame:
     return found.where("root < row").selectExpr("row AS node", "root AS parent")
 
 
-def _with_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Mark as ``settled`` the members of each block that are in its largest component so far."""
-    rooted = materialize(
-        members.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn(
-            "root", F.coalesce("parent", "row")
-        )
-    )
-    sizes = rooted.groupBy("block", "root").count()
-    largest = materialize(sizes.groupBy("block").agg(F.expr("max((count, root)).root AS largest")))
-    return (
-        Lookup(largest, ["block"])
-        .join(rooted)
-        .withColumn("settled", F.expr("root = largest"))
-        .select("row", "fingerprint", "copies", "n_shingles", "block", "settled")
-    )
+def _memberships(members: DataFrame) -> DataFrame:
+    return members.selectExpr("* EXCEPT (blocks)", "inline(blocks)")
+
+
+def _with_settled(memberships: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the members of each block that are of its largest ``party``."""
+    sizes = memberships.groupBy("block", "party").count()
+    largest = sizes.groupBy("block").agg(F.expr("max((count, party)).party AS largest"))
+    marked = Lookup(materialize(largest), ["block"]).join(memberships)
+    return marked.selectExpr("* EXCEPT (strip, strips, largest)", "party = largest AS settled")
 
 
 def _report(outlines: DataFrame, rows: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:

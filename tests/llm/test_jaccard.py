@@ -81,7 +81,7 @@ def test_grouping_finds_the_single_links_that_neighbouring_strips_miss(spark):
     assert tuples(found) == without_counts(brute_force(texts, 1, 0.7))
 
 
-def test_grouping_near_copies_takes_linear_work(spark):
+def test_near_copies_of_one_text_take_linear_work(spark):
     rng, tiled = random.Random(11), spark.sparkContext.accumulator(0)
 
     class Counting(JaccardJoin):
@@ -90,11 +90,25 @@ def test_grouping_near_copies_takes_linear_work(spark):
             return super()._link_tile(tile)
 
     base = prose(rng, 100)
-    docs = documents(spark, [f"{base} page{n}" for n in range(2000)])
-    found = Counting(strip_rows=32).groups(docs)
+    texts, join = [f"{base} page{n}" for n in range(2000)], Counting(strip_rows=32)
+    found = join.groups(documents(spark, texts))
     assert tuples(found.groupBy("component_id", "linked").count()) == [(0, True, 2000)]
     assert tiled.value == 2 * 2000
 
+    tiled.value, outlier = 0, f"{base} {prose(rng, 18)}"
+    found = join.components(documents(spark, [*texts, outlier]))
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 2000, 2001)]
+    assert 2000 < tiled.value < 2 * 2000
+
+
+def test_links_around_several_centres_equal_brute_force(spark):
+    rng = random.Random(12)
+    bases = [first := prose(rng, 120), edited(rng, first, 2), prose(rng, 90)]
+    texts = [edited(rng, base, rng.choice([0, 1, 1, 1, 2, 3, 4])) for base in bases * 100]
+    texts += texts[:40]
+    found = JaccardJoin(3, 0.8, strip_rows=16).components(documents(spark, texts))
+    assert tuples(found) == brute_force(texts, 3, 0.8)
+
 
 def test_a_tie_with_the_threshold_repeated_rows_and_null_or_shared_ids(spark):
     words = [f"w{n}" for n in range(10)]
