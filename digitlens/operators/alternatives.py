@@ -13,6 +13,10 @@ from digitlens.functions.laws import bin_count, expected_probability
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.operators.histogram import bins_of_test, signature_columns
 from digitlens.operators.joins import Lookup
+from digitlens.operators.layout import Layout
+
+# Each of a thousand prefixes can come with some forty pairs of an octal and a hexadecimal digit.
+_SIGNATURES_PER_SERIES = 40_000
 
 
 def _outline(laws: DataFrame) -> DataFrame:
@@ -75,11 +79,13 @@ def _paired_histogram(
         f"'{each.id}', {dimension_digit_sql(each)}, {dimension_digit_sql(each, other)}"
         for each in dimensions
     )
+    layout = Layout.measure(readings, keys, _SIGNATURES_PER_SERIES)
+    weights = layout.count(
+        readings, lambda rows, by: rows.groupBy(*by, *signatures).agg(F.expr("count(*) AS weight"))
+    )
     # A value that keeps its digit needs one row for both readings; one that changes it needs two.
     return (
-        readings.groupBy(*keys, *signatures)
-        .agg(F.expr("count(*) AS weight"))
-        .repartition(*keys)
+        layout.together(weights)
         .selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, own, other)")
         .selectExpr("*", "stack(2, true, own, false, other) AS (is_own, digit)")
         .where("is_own OR own IS DISTINCT FROM other")

@@ -74,9 +74,12 @@ def legacy_digit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = with_signature(quote_values(read_table(spark, data_dir, "quotes")))
     signature = signature_columns()
-    kept = readings.withColumn("standard", F.struct(*signature))
+    # Kept in a struct, they would make the generated code too long for the JVM to compile.
+    kept = readings.withColumns({f"standard_{part}": F.col(part) for part in signature})
     both = with_legacy_signature(kept).selectExpr(
-        *SERIES, "standard.*", *(f"{part} AS legacy_{part}" for part in signature)
+        *SERIES,
+        *(f"standard_{part} AS {part}" for part in signature),
+        *(f"{part} AS legacy_{part}" for part in signature),
     )
     return compare_readings(both, SERIES, "legacy_")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +63,10 @@ class Folder:
         with closing(self._files.open(self._to_path(self._root, name))) as stream:
             return stream.readAllBytes().decode()
 
+    def bytes(self) -> int:
+        """The length of the file at this path, or of all files under it."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""
         old, new = (self._to_path(self._root, each) for each in (name, new_name))
@@ -74,6 +80,12 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"the output {output_path} would replace the input {input_path}")
 
 
+def reads_more_than(rows: DataFrame, size: int) -> bool:
+    """Whether the files behind ``rows`` hold more than ``size`` bytes. No content is read."""
+    sizes = (Folder(rows.sparkSession, unquote(uri)).bytes() for uri in rows.inputFiles())
+    return any(total > size for total in accumulate(sizes))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it."""
     context = spark.sparkContext
