@@ -4,7 +4,8 @@ Counting takes two steps, so that neither the number of dimensions nor the size
 in the large shuffle. Values are first counted by *mark*: one for their decimal digits and one for
 their octal and hexadecimal ones. A series has about a thousand marks at most, so that combines well
 within each task. Only these counts are then brought together and dealt out to the dimensions. All
-later work on a series stays in that partitioning.
+later work on a series stays in that partitioning. Where the series are many, a ``Layout`` gives
+both steps more tasks, each with a bounded share of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from digitlens.dimensions import D1, DIMENSIONS, Dimension
 from digitlens.functions.digits import dimension_digit_sql
 from digitlens.functions.laws import bin_label, bin_place, expected_probability, per_dimension
 from digitlens.functions.literals import array_of, quoted
+from digitlens.operators.layout import Layout, spread
+
+_MARKS_PER_SERIES = 1100
 
 
 def signature_columns(dimensions: Sequence[Dimension] = DIMENSIONS) -> list[str]:
@@ -51,13 +55,22 @@ def count_marks(
 
 
 def deal_to_dimensions(
-    marks: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
+    marks: DataFrame,
+    keys: Sequence[str],
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn counts of marks into a histogram: ``keys``, ``dimension``, ``digit``, ``observed``.
 
     Only digits that occur have a row. Values too short for a dimension are counted under a null
     digit, so every series has a row in every dimension.
     """
+    return _deal_in_place(spread(marks, keys, tasks), keys, dimensions)
+
+
+def _deal_in_place(
+    marks: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension]
+) -> DataFrame:
     names = [quoted(key) for key in keys]
 
     def bin_of(each: Dimension) -> str:
@@ -69,8 +82,7 @@ def deal_to_dimensions(
     )
     dimension = f"get({array_of(each.id for each in dimensions)}, bin.place) AS dimension"
     return (
-        marks.repartition(*keys)
-        .selectExpr("*", "mark % 1000 AS prefix")
+        marks.selectExpr("*", "mark % 1000 AS prefix")
         .selectExpr("*", "nullif(prefix div 16, 0) AS oct1", "nullif(prefix % 16, 0) AS hex1")
         .selectExpr(*names, f"explode_outer(CASE mark div 1000 {bins} END) AS bin", "observed")
         .groupBy(*keys, "bin")
@@ -83,7 +95,9 @@ def histogram(
     readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """The histogram of each series, from rows with a signature. See ``deal_to_dimensions``."""
-    return deal_to_dimensions(count_marks(readings, keys, dimensions), keys, dimensions)
+    layout = Layout.measure(readings, keys, _MARKS_PER_SERIES)
+    marks = layout.count(readings, lambda rows, by: count_marks(rows, by, dimensions))
+    return _deal_in_place(layout.together(marks), keys, dimensions)
 
 
 def bins_of_test(keys: Sequence[str]) -> WindowSpec:

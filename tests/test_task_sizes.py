@@ -17,6 +17,7 @@ ROWS_PER_TASK = 200
 SIZED_JOBS = [
     "legacy_digit_changes",
     "padding_effect",
+    "custom_law_fit",
 ]
 
 
