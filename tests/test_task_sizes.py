@@ -18,6 +18,7 @@ SIZED_JOBS = [
     "legacy_digit_changes",
     "padding_effect",
     "custom_law_fit",
+    "dense_histogram",
 ]
 
 
