@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "padding_effect",
     "custom_law_fit",
     "dense_histogram",
+    "digit_spikes",
 ]
 
 
