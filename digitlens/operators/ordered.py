@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from digitlens.dimensions import D1
 from digitlens.functions.literals import array_of, quoted
 from digitlens.functions.tally import TALLY
+from digitlens.operators.layout import spread
 from digitlens.sources.folders import materialize
 
 # How the results of an aggregate over two sets of rows combine. Either may be null.
@@ -63,8 +64,8 @@ class SortedRanges:
         Spark finds the cuts by sampling. They are fixed by a checkpoint, so that every later pass,
         and any task that is run again, sees the same ranges.
         """
-        spread = rows.repartitionByRange(*keys, *order)
-        ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
+        in_ranges = rows.repartitionByRange(*keys, *order)
+        ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
         return cls(ranged, keys, order, max(1, ranged.rdd.getNumPartitions()))
 
     @property
@@ -105,8 +106,8 @@ class SortedRanges:
             )
             for name, each in figures.items()
         }
-        spread = per_range.withColumns({**across, "_ranges": F.count("*").over(group)})
-        return spread.where("_ranges > 1")
+        carried = per_range.withColumns({**across, "_ranges": F.count("*").over(group)})
+        return carried.where("_ranges > 1")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -121,18 +122,24 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
 
 
 def distinct_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str, weight: str = "1"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: str,
+    weight: str = "1",
+    tasks: int | None = None,
 ) -> DataFrame:
     """The distinct rows, with the ``weight`` of their group before them and in all.
 
     Those two are added as ``place`` and ``total``. ``stretch`` is SQL that rises with ``order`` and
     has a bounded number of values, such as a week. One shuffle brings each stretch of a group
     together, to be thinned and sorted. What the other stretches weigh comes from their totals.
-    Unlike sorted ranges, this needs no sample and no checkpoint.
+    Unlike sorted ranges, this needs no sample and no checkpoint. ``tasks`` is the ``task_count`` of
+    the rows, which the caller can often take more cheaply.
     """
     # Unlike single columns, structs join even where a key is null.
     cell = F.struct(*keys, F.expr(stretch).alias("_stretch"))
-    cells = rows.withColumn("_cell", cell).drop(*keys).repartition("_cell").distinct()
+    cells = spread(rows.withColumn("_cell", cell).drop(*keys), ["_cell"], tasks).distinct()
     names = [f"_cell.{quoted(key)}" for key in keys]
     stretches = Window.partitionBy(*names).orderBy("_cell._stretch")
     all_stretches = stretches.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -154,7 +161,11 @@ def distinct_in_order(
 
 
 def sliding_tallies(
-    placed: DataFrame, keys: Sequence[str], width: int, block_size: int = 8192
+    placed: DataFrame,
+    keys: Sequence[str],
+    width: int,
+    block_size: int = 8192,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each row that ends a full window of ``width`` rows, with the ``TALLY`` of their ``d1``.
 
@@ -170,8 +181,9 @@ def sliding_tallies(
         f" OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}"
         for digit, name in zip(D1.digits, TALLY.counts)
     )
+    in_blocks = placed.selectExpr("*", f"explode({blocks}) AS _block")
     return (
-        placed.selectExpr("*", f"explode({blocks}) AS _block")
+        spread(in_blocks, [*keys, "_block"], tasks)
         .selectExpr("*", f"lag(d1, {width}, 0) OVER ({window}) AS _leaving")
         .selectExpr("*", *counts)
         .withColumn("n", F.expr(" + ".join(TALLY.counts)))

@@ -16,6 +16,7 @@ from digitlens.functions.statistics import SMALLEST_P_VALUE, chance_mad, chance_
 from digitlens.operators.alternatives import compare_readings, fit_to_laws
 from digitlens.operators.conformity import fit_bins, series_grades
 from digitlens.operators.histogram import fill_domain, with_expectation
+from digitlens.operators.layout import task_count
 from digitlens.operators.ordered import Running, SortedRanges, distinct_in_order
 from digitlens.operators.series import stack_measures, with_rounding, with_signature
 from digitlens.plans.inputs import (
@@ -173,8 +174,9 @@ def mantissa_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     values = with_rounding(quote_values(read_table(spark, data_dir, "quotes")))
     steps = values.groupBy(*SERIES, "significand").agg(F.expr("count(*) AS equal"))
     first_two_digits = f"significand div {10 ** (PRECISION - 2)}"
+    tasks = task_count(values)
     return (
-        distinct_in_order(steps, SERIES, ["significand"], first_two_digits, "equal")
+        distinct_in_order(steps, SERIES, ["significand"], first_two_digits, "equal", tasks)
         .selectExpr("*", "total AS n", f"log10(significand / 1e{PRECISION - 1}) AS u")
         .groupBy(*SERIES, "n")
         .agg(F.expr("max((place + equal) / n - u) AS over"), F.expr("max(u - place / n) AS under"))

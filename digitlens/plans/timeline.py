@@ -13,6 +13,7 @@ from digitlens.functions.digits import is_usable
 from digitlens.functions.statistics import CHI_SQUARE_5_PERCENT, chi_square_tail, slipped_decades
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.conformity import with_band
+from digitlens.operators.layout import task_count
 from digitlens.operators.ordered import distinct_in_order, sliding_tallies
 from digitlens.operators.ranking import top_per_group
 from digitlens.operators.series import with_first_digit
@@ -53,8 +54,9 @@ def rolling_conformity(spark: SparkSession, data_dir: str, width: int = 250) ->
     """
     volumes = volume_digits(read_table(spark, data_dir, "quotes"))
     needed = volumes.select("quote_id", "symbol", "date", "d1")
-    placed = distinct_in_order(needed, ["symbol"], ["date", "quote_id"], "trunc(date, 'week')")
-    windows = sliding_tallies(placed, ["symbol"], width)
+    week, tasks = "trunc(date, 'week')", task_count(needed)
+    placed = distinct_in_order(needed, ["symbol"], ["date", "quote_id"], week, tasks=tasks)
+    windows = sliding_tallies(placed, ["symbol"], width, tasks=tasks)
     return windows.select("quote_id", "symbol", "date", TALLY.mad().alias("mad"))
 
 

@@ -20,6 +20,8 @@ SIZED_JOBS = [
     "custom_law_fit",
     "dense_histogram",
     "digit_spikes",
+    "rolling_conformity",
+    "mantissa_distance",
 ]
 
 
