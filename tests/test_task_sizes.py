@@ -22,6 +22,7 @@ SIZED_JOBS = [
     "digit_spikes",
     "rolling_conformity",
     "mantissa_distance",
+    "excess_mad",
 ]
 
 
