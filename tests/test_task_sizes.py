@@ -23,6 +23,7 @@ SIZED_JOBS = [
     "rolling_conformity",
     "mantissa_distance",
     "excess_mad",
+    "adjusted_verdicts",
 ]
 
 
