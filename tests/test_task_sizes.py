@@ -24,6 +24,7 @@ SIZED_JOBS = [
     "mantissa_distance",
     "excess_mad",
     "adjusted_verdicts",
+    "false_discovery_screen",
 ]
 
 
