@@ -25,6 +25,7 @@ SIZED_JOBS = [
     "excess_mad",
     "adjusted_verdicts",
     "false_discovery_screen",
+    "legacy_quote_verdicts",
 ]
 
 
