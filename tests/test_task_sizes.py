@@ -26,6 +26,7 @@ SIZED_JOBS = [
     "adjusted_verdicts",
     "false_discovery_screen",
     "legacy_quote_verdicts",
+    "summary_stats",
 ]
 
 
