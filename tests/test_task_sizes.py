@@ -27,6 +27,7 @@ SIZED_JOBS = [
     "false_discovery_screen",
     "legacy_quote_verdicts",
     "summary_stats",
+    "report_text",
 ]
 
 
