@@ -28,6 +28,7 @@ SIZED_JOBS = [
     "legacy_quote_verdicts",
     "summary_stats",
     "report_text",
+    "decimal_report",
 ]
 
 
