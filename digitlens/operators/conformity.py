@@ -17,7 +17,7 @@ from digitlens.functions.grades import band, grade_letters, severity, verdict
 from digitlens.functions.laws import bin_count
 from digitlens.functions.statistics import chi_square_tail
 from digitlens.functions.tally import TALLY
-from digitlens.operators.counters import count_by_first_digit, fit_counters
+from digitlens.operators.counters import fit_counters, series_counters
 from digitlens.operators.histogram import bins_of_test, histogram, with_expectation
 from digitlens.operators.series import read_digits
 
@@ -66,7 +66,7 @@ def fit_readings(
     """Count and test rows with a signature. Only the 900 three-digit bins call for a histogram."""
     if D123 in dimensions:
         return goodness_of_fit(histogram(readings, keys, dimensions), keys)
-    return fit_counters(count_by_first_digit(readings, keys, dimensions), keys, dimensions)
+    return fit_counters(series_counters(readings, keys, dimensions), keys, dimensions)
 
 
 def with_goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -129,7 +129,7 @@ def digit_tests(
     measures: Sequence[str],
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> DataFrame:
-    """Test every series of ``table``, in one scan. See ``fit_bins`` for the figures."""
+    """Test every series of ``table``, reading digits once. See ``fit_bins`` for the figures."""
     return fit_readings(read_digits(table, keys, measures), [*keys, "measure"], dimensions)
 
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from digitlens.dimensions import D1, D2, D12, DECISIVE_DIMENSIONS, Dimension
 from digitlens.functions.literals import array_of, quoted
 from digitlens.functions.statistics import chi_square_tail
+from digitlens.operators.layout import Layout
 from digitlens.operators.series import with_dimensions
 
+# A series' nine rows of counters take the memory of about this many rows with a single count.
+_COUNTS_PER_SERIES = 40
+
 
 def _counted(dimensions: Sequence[Dimension]) -> list[Dimension]:
     """The dimensions that need counters. The second digit's also give the first two digits."""
@@ -44,6 +48,19 @@ def count_by_first_digit(
     )
 
 
+def series_counters(
+    readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DECISIVE_DIMENSIONS
+) -> DataFrame:
+    """The rows of ``count_by_first_digit``, also for more series than one task can count."""
+    layout = Layout.measure(readings, keys, _COUNTS_PER_SERIES)
+    counters = layout.count(readings, lambda rows, by: count_by_first_digit(rows, by, dimensions))
+    if not (layout.tasks and layout.long):
+        return counters
+    row = [*keys, "first_digit"]
+    sums = (F.expr(f"sum({name}) AS {name}") for name in counters.drop(*row).columns)
+    return layout.together(counters).groupBy(*row).agg(*sums)
+
+
 def fit_counters(
     counters: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DECISIVE_DIMENSIONS
 ) -> DataFrame:
