@@ -30,6 +30,7 @@ SIZED_JOBS = [
     "report_text",
     "decimal_report",
     "supplier_ledger_verdicts",
+    "mad_cutoff_calibration",
 ]
 
 
