@@ -31,6 +31,7 @@ SIZED_JOBS = [
     "decimal_report",
     "supplier_ledger_verdicts",
     "mad_cutoff_calibration",
+    "verdict_audit_agreement",
 ]
 
 
