@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from digitlens.operators.layout import spread, tasks_to_hold
 from digitlens.operators.ranking import latest
 from digitlens.sources.folders import Folder
 
@@ -20,6 +21,7 @@ BATCH_ID = "batch_id"
 SECTION = "section"
 
 _SCHEMA_FILE = "_schema"
+_MOST_BROADCAST_IDS = 100_000
 
 
 class _Part(NamedTuple):
@@ -181,6 +183,39 @@ class KeyedTable(BatchTable):
         return latest(rows, self.keys, [BATCH_ID]).drop(BATCH_ID)
 
 
+class FirstRowsTable(KeyedTable):
+    """A table that keeps the first row for each value of an integer ``id_column``.
+
+    The ``changes`` of a batch are thus its rows without repeats, however late those come. Of the
+    stored rows only the ids are read, and only within the range of the batch's own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str, merge_every: int = 16):
+        super().__init__(spark, path, [id_column], merge_every)
+        self.id_column = id_column
+
+    def commit(self, batch_id: int, rows: DataFrame) -> bool:
+        return batch_id not in self.batch_ids() and super().commit(batch_id, self._unseen(rows))
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        row_id = F.col(self.id_column)
+        size, least, greatest = rows.agg(F.count("*"), F.min(row_id), F.max(row_id)).first()
+        # Null is an id too. A null-safe join would not reuse the shuffle that thins the batch.
+        key = {"_id": F.coalesce(row_id, F.lit(0)), "_no_id": row_id.isNull()}
+        keyed, names = rows.withColumns(key), list(key)
+        once = spread(keyed, names, tasks_to_hold(rows, size)).dropDuplicates(names)
+        if self.batch_ids():
+            in_range = self.read().where(row_id.between(least, greatest) | row_id.isNull())
+            seen = in_range.withColumns(key).select(*names)
+            if size <= _MOST_BROADCAST_IDS:
+                seen = seen.join(F.broadcast(keyed.select(*names)), names, "left_semi")
+            once = once.join(seen.hint("merge"), names, "left_anti")
+        return once.select(*rows.columns)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(BATCH_ID)
+
+
 class CountsTable(KeyedTable):
     """A table of counts: a batch's counts, which may be negative, are added to the stored ones.
 

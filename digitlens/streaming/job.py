@@ -1,8 +1,9 @@
 """What all streaming jobs share: starting, resuming, and replaying a landed table.
 
 The jobs count a row however late it comes, so they set no watermark: Spark would drop late rows
-behind it. A job that ignores redeliveries therefore remembers every id. Its state is spread evenly
-by id, and kept in RocksDB, on disk, unless the session chooses another state store.
+behind it. A job that ignores redeliveries therefore remembers every id, in a stored table or in
+its state. That is spread evenly by id, and kept in RocksDB, on disk, unless the session chooses
+another state store.
 """
 
 from __future__ import annotations
