@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from digitlens.dimensions import D1, DIMENSIONS, Dimension
+from digitlens.dimensions import D1, D123, DIMENSIONS, Dimension
 from digitlens.functions.digits import dimension_digit_sql
 from digitlens.functions.laws import bin_label, bin_place, expected_probability, per_dimension
 from digitlens.functions.literals import array_of, quoted
@@ -95,7 +95,10 @@ def histogram(
     readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """The histogram of each series, from rows with a signature. See ``deal_to_dimensions``."""
-    layout = Layout.measure(readings, keys, _MARKS_PER_SERIES)
+    # A value fills a bin in every dimension, so a short series has several times more bins than
+    # values. The marks stand for the three-digit bins, and the null digit is one bin more.
+    bins = [len(each.digits) + 1 for each in dimensions if each != D123]
+    layout = Layout.measure(readings, keys, _MARKS_PER_SERIES, bins)
     marks = layout.count(readings, lambda rows, by: count_marks(rows, by, dimensions))
     return _deal_in_place(layout.together(marks), keys, dimensions)
 

@@ -67,16 +67,24 @@ class Layout:
     long: Sequence[int] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], counts_per_group: int) -> Layout:
+    def measure(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        counts_per_group: int,
+        further_counts: Sequence[int] = (),
+    ) -> Layout:
         """The layout for groups whose counts fill about ``counts_per_group`` rows at most.
 
+        If each row is counted in several ways, ``further_counts`` has that bound for the others.
         A long group has more rows than a task's share. Only their hashes reach this process.
         """
         if not keys or not _may_be_large(rows):
             return cls(keys)
         sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.expr("count(*) AS n"))
+        filled = " + ".join(f"least(n, {most})" for most in (counts_per_group, *further_counts))
         held, long = sizes.selectExpr(
-            f"coalesce(sum(least(n, {counts_per_group})), 0)",
+            f"coalesce(sum({filled}), 0)",
             f"collect_list(key) FILTER (WHERE n > {_share(rows)})",
         ).first()
         return cls(keys, tasks_to_hold(rows, held), sorted(long))

@@ -5,9 +5,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from digitlens.cli import find_jobs
 from digitlens.operators.layout import Layout
+from digitlens.plans.inputs import quote_histogram
+from digitlens.sources.tables import read_table
 from tests.support import FIRST_DIGIT_LAW, assert_same_rows, run_sql, tuples, write_table
 from tests.test_against_sql import statement
 
@@ -34,6 +37,10 @@ SIZED_JOBS = [
     "verdict_audit_agreement",
 ]
 
+HISTOGRAM_JOBS = [
+    "dense_histogram",
+]
+
 
 @pytest.fixture(scope="module", params=[0, 5], ids=["even", "skewed"])
 def market_dir(request, tmp_path_factory):
@@ -64,6 +71,25 @@ def market_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def short_series_dir(tmp_path_factory):
+    """Tables made up for the test: four audited symbols of forty quotes, and 300 of just one."""
+    symbols = [f"S{owner}" for owner in [*range(4)] * 40 + [*range(4, 304)]]
+    figures = 10 ** np.random.default_rng(0).uniform(0, 4, (len(symbols), 2))
+    date = dt.date(2024, 1, 2)
+    quotes = (
+        {"quote_id": number, "symbol": symbol, "date": date, "close": price, "volume": size}
+        for number, (symbol, (price, size)) in enumerate(zip(symbols, figures.round(2).tolist()))
+    )
+    audits = (
+        {"audit_id": owner, "symbol": f"S{owner}", "audit_year": 2024, "fabricated": owner < 2}
+        for owner in range(4)
+    )
+    folder = tmp_path_factory.mktemp("short_series")
+    write_table(folder, "audits", audits)
+    return write_table(folder, "quotes", quotes)
+
+
 @pytest.fixture(autouse=True)
 def small_shares(settings):
     settings({"spark.sql.shuffle.partitions": "2", "spark.digitlens.rowsPerTask": ROWS_PER_TASK})
@@ -91,6 +117,22 @@ def test_each_task_gets_a_bounded_share(spark, market_dir, widest_stage, name):
     assert widest_stage() >= 60 * 60 / ROWS_PER_TASK
 
 
+def most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_task_holds_its_share_of_the_bins_of_short_series(spark, short_series_dir):
+    bins = quote_histogram(read_table(spark, short_series_dir, "quotes"))
+    assert most_rows_in_a_task(bins) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", HISTOGRAM_JOBS)
+def test_short_series_get_tasks_for_all_seven_bins(spark, short_series_dir, widest_stage, name):
+    expected = run_sql(short_series_dir, statement(name))
+    assert_same_rows(JOBS[name](spark, short_series_dir), expected)
+    assert widest_stage() >= 7 * 300 / ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("long_groups", [1, 12])
 def test_long_groups_are_counted_in_parts_even_under_a_null_key(spark, tmp_path, long_groups):
     key = f"IF(id % 2 = 0, nullif(id div 2 % {long_groups}, 0), -id) AS key"
