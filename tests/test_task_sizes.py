@@ -39,6 +39,7 @@ SIZED_JOBS = [
 
 HISTOGRAM_JOBS = [
     "dense_histogram",
+    "digit_spikes",
 ]
 
 
