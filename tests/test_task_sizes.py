@@ -40,6 +40,7 @@ SIZED_JOBS = [
 HISTOGRAM_JOBS = [
     "dense_histogram",
     "digit_spikes",
+    "excess_mad",
 ]
 
 
