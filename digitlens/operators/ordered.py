@@ -57,14 +57,20 @@ class SortedRanges:
 
     @classmethod
     def cut(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        tasks: int | None = None,
     ) -> SortedRanges:
         """Cut ``rows``, which ``order`` must tell apart within a group.
 
         Spark finds the cuts by sampling. They are fixed by a checkpoint, so that every later pass,
-        and any task that is run again, sees the same ranges.
+        and any task that is run again, sees the same ranges. There is one for each of ``tasks``, or
+        else for each of the session's partitions at most.
         """
-        in_ranges = rows.repartitionByRange(*keys, *order)
+        by = [*keys, *order]
+        in_ranges = rows.repartitionByRange(tasks, *by) if tasks else rows.repartitionByRange(*by)
         ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
         return cls(ranged, keys, order, max(1, ranged.rdd.getNumPartitions()))
 

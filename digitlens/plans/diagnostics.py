@@ -16,7 +16,7 @@ from digitlens.functions.statistics import SMALLEST_P_VALUE, chance_mad, chance_
 from digitlens.operators.alternatives import compare_readings, fit_to_laws
 from digitlens.operators.conformity import fit_bins, series_grades
 from digitlens.operators.histogram import fill_domain, with_expectation
-from digitlens.operators.layout import task_count
+from digitlens.operators.layout import task_count, tasks_to_hold
 from digitlens.operators.ordered import Running, SortedRanges, distinct_in_order
 from digitlens.operators.series import stack_measures, with_rounding, with_signature
 from digitlens.plans.inputs import (
@@ -126,7 +126,8 @@ def with_q_values(tests: DataFrame, keys: list[str]) -> DataFrame:
     the first has the rank that they share, so they all get the same q-value.
     """
     family = materialize(tests.withColumn("_family", F.lit(0)))
-    ranked = SortedRanges.cut(family, ["_family"], [F.desc("p_value"), *keys]).with_running(
+    tasks = tasks_to_hold(family, family.count())
+    ranked = SortedRanges.cut(family, ["_family"], [F.desc("p_value"), *keys], tasks).with_running(
         {"_larger": Running("sum", "1"), "_m": Running("sum", "1", whole_group=True)}
     )
     adjusted = "p_value * (_m / (_m - _larger))"

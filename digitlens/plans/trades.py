@@ -15,6 +15,7 @@ from digitlens.functions.statistics import z_score
 from digitlens.functions.tally import TALLY
 from digitlens.operators.conformity import verdicts, with_band
 from digitlens.operators.joins import Lookup
+from digitlens.operators.layout import task_count
 from digitlens.operators.ordered import Running, SortedRanges
 from digitlens.operators.ranking import top_per_group
 from digitlens.operators.series import with_pinned
@@ -232,7 +233,8 @@ def second_order_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trades = read_table(spark, data_dir, "trades").where("amount > 0").fillna(UNKNOWN, "exchange")
     amounts = trades.select("exchange", "amount").distinct()
-    neighbours = SortedRanges.cut(amounts, ["exchange"], ["amount"]).with_running(
+    tasks = task_count(trades)
+    neighbours = SortedRanges.cut(amounts, ["exchange"], ["amount"], tasks).with_running(
         {"previous": Running("max", "amount")}
     )
     bins = ", ".join(

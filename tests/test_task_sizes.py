@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from digitlens.cli import find_jobs
 from digitlens.operators.layout import Layout
+from digitlens.operators.ordered import SortedRanges
+from digitlens.plans.diagnostics import with_q_values
 from digitlens.plans.inputs import quote_histogram
 from digitlens.sources.tables import read_table
 from tests.support import FIRST_DIGIT_LAW, assert_same_rows, run_sql, tuples, write_table
@@ -42,6 +45,7 @@ HISTOGRAM_JOBS = [
     "digit_spikes",
     "excess_mad",
     "adjusted_verdicts",
+    "false_discovery_screen",
 ]
 
 
@@ -153,3 +157,31 @@ def test_two_readings_stay_small_enough_for_the_jvm_to_compile(spark, market_dir
     JOBS["legacy_digit_changes"](spark, market_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 0 < max(map(int, sizes)) < 8000
+
+
+@pytest.fixture
+def largest_range(monkeypatch):
+    """A function for the most rows that one sorted range of this test has had."""
+    sizes, with_running = [], SortedRanges.with_running
+
+    def measured(ranges, figures):
+        sizes.append(ranges.ranged.groupBy("_range").count().agg(F.max("count")).first()[0])
+        return with_running(ranges, figures)
+
+    monkeypatch.setattr(SortedRanges, "with_running", measured)
+    return lambda: max(sizes)
+
+
+def test_a_large_family_of_tests_is_ranked_in_bounded_ranges(spark, largest_range):
+    tests = spark.range(4000).selectExpr("id", "pow((id div 4 + 1) / 1000, 2) AS p_value")
+    q_values = [row.q_value for row in with_q_values(tests, ["id"]).orderBy("id").collect()]
+    assert q_values == pytest.approx([(number // 4 + 1) / 1000 for number in range(4000)])
+    assert largest_range() <= 2 * ROWS_PER_TASK
+
+
+def test_the_gaps_of_many_amounts_are_taken_in_bounded_ranges(spark, tmp_path, largest_range):
+    # These trades are made up for the test.
+    trades = ({"trade_id": n, "exchange": "X", "amount": Decimal(n * n)} for n in range(4000))
+    folder, name = write_table(tmp_path, "trades", trades), "second_order_digits"
+    assert_same_rows(JOBS[name](spark, folder), run_sql(folder, statement(name)))
+    assert largest_range() <= 2 * ROWS_PER_TASK
