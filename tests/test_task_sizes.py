@@ -47,6 +47,7 @@ HISTOGRAM_JOBS = [
     "adjusted_verdicts",
     "false_discovery_screen",
     "legacy_quote_verdicts",
+    "summary_stats",
 ]
 
 
