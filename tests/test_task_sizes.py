@@ -48,6 +48,7 @@ HISTOGRAM_JOBS = [
     "false_discovery_screen",
     "legacy_quote_verdicts",
     "summary_stats",
+    "report_text",
 ]
 
 
