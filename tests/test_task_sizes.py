@@ -49,6 +49,7 @@ HISTOGRAM_JOBS = [
     "legacy_quote_verdicts",
     "summary_stats",
     "report_text",
+    "decimal_report",
 ]
 
 
