@@ -17,6 +17,7 @@ from digitlens.dimensions import D1, D2
 from digitlens.functions.tally import TALLY, Tally
 from digitlens.operators.conformity import goodness_of_fit, judge
 from digitlens.operators.histogram import histogram
+from digitlens.operators.layout import Layout, tasks_to_hold
 from digitlens.operators.ordered import Running, SortedRanges
 from digitlens.operators.ranking import latest, top_per_group
 from digitlens.operators.series import with_dimensions, with_signature
@@ -110,10 +111,11 @@ def best_cutoffs(cases: DataFrame) -> DataFrame:
     The best has the greatest true-positive rate less false-positive rate (Youden's index), compared
     in exact integers; on ties it is the largest. A dimension needs cases with both findings.
     """
-    levels = cases.groupBy("dimension", F.col("mad").alias("cutoff")).agg(
-        F.expr("count_if(fabricated) AS made_up"), F.expr("count_if(NOT fabricated) AS genuine")
-    )
-    ranges = SortedRanges.cut(levels, ["dimension"], [F.desc("cutoff")]).with_running(
+    cases = materialize(cases.selectExpr("dimension", "mad AS cutoff", "fabricated"))
+    layout = Layout(["dimension", "cutoff"], tasks_to_hold(cases, cases.count()))
+    findings = ("count_if(fabricated) AS made_up", "count_if(NOT fabricated) AS genuine")
+    levels = layout.count(cases, lambda rows, by: rows.groupBy(*by).agg(*map(F.expr, findings)))
+    ranges = SortedRanges.cut(levels, ["dimension"], [F.desc("cutoff")], layout.tasks).with_running(
         {
             "made_up_above": Running("sum", "made_up"),
             "genuine_above": Running("sum", "genuine"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from digitlens.cli import find_jobs
+from digitlens.models.fabrication import best_cutoffs
 from digitlens.operators.layout import Layout
 from digitlens.operators.ordered import SortedRanges
 from digitlens.plans.diagnostics import with_q_values
@@ -50,6 +51,7 @@ HISTOGRAM_JOBS = [
     "summary_stats",
     "report_text",
     "decimal_report",
+    "mad_cutoff_calibration",
 ]
 
 
@@ -189,3 +191,11 @@ def test_the_gaps_of_many_amounts_are_taken_in_bounded_ranges(spark, tmp_path, l
     folder, name = write_table(tmp_path, "trades", trades), "second_order_digits"
     assert_same_rows(JOBS[name](spark, folder), run_sql(folder, statement(name)))
     assert largest_range() <= 2 * ROWS_PER_TASK
+
+
+def test_many_cutoffs_are_tried_in_bounded_ranges(spark, largest_range):
+    cases = spark.range(4000).selectExpr(
+        "'d1' AS dimension", "id div 2 / 2000 AS mad", "id > 3000 AS fabricated"
+    )
+    assert tuples(best_cutoffs(cases)) == [("d1", 0.75, 999, 3001, 999, 1)]
+    assert largest_range() <= 2 * ROWS_PER_TASK
