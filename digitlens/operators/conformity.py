@@ -19,7 +19,7 @@ from digitlens.functions.statistics import chi_square_tail
 from digitlens.functions.tally import TALLY
 from digitlens.operators.counters import fit_counters, series_counters
 from digitlens.operators.histogram import bins_of_test, histogram, with_expectation
-from digitlens.operators.series import read_digits
+from digitlens.operators.series import ALREADY_READ, Reader, read_digits
 
 TEST_FIGURES = ("n", "k", "df", "chi_stat", "p_value", "mad")
 
@@ -61,12 +61,20 @@ def goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fit_readings(
-    readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
+    rows: DataFrame,
+    keys: Sequence[str],
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    reader: Reader = ALREADY_READ,
 ) -> DataFrame:
-    """Count and test rows with a signature. Only the 900 three-digit bins call for a histogram."""
+    """Count and test rows that have a signature, or get theirs from a ``reader``.
+
+    Only the 900 three-digit bins call for a histogram.
+    """
+    series = reader.series(keys)
     if D123 in dimensions:
-        return goodness_of_fit(histogram(readings, keys, dimensions), keys)
-    return fit_counters(series_counters(readings, keys, dimensions), keys, dimensions)
+        return goodness_of_fit(histogram(rows, keys, dimensions, reader), series)
+    counters = series_counters(reader.readings(rows, keys), series, dimensions)
+    return fit_counters(counters, series, dimensions)
 
 
 def with_goodness_of_fit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

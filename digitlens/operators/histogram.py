@@ -20,6 +20,7 @@ from digitlens.functions.digits import dimension_digit_sql
 from digitlens.functions.laws import bin_label, bin_place, expected_probability, per_dimension
 from digitlens.functions.literals import array_of, quoted
 from digitlens.operators.layout import Layout, spread
+from digitlens.operators.series import ALREADY_READ, Reader
 
 _MARKS_PER_SERIES = 1100
 
@@ -92,14 +93,29 @@ def _deal_in_place(
 
 
 def histogram(
-    readings: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension] = DIMENSIONS
+    rows: DataFrame,
+    keys: Sequence[str],
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    reader: Reader = ALREADY_READ,
 ) -> DataFrame:
-    """The histogram of each series, from rows with a signature. See ``deal_to_dimensions``."""
+    """The histogram of each series, from rows with a signature. See ``deal_to_dimensions``.
+
+    With a ``reader``, the rows are a table's own, and their digits are read where they are counted.
+    A task of the scan may buffer all that it deals out, which is then one narrow row for each of
+    the table's rather than a wide one for each value.
+    """
+
+    def count(part: DataFrame, by: Sequence[str]) -> DataFrame:
+        return count_marks(reader.readings(part, by), reader.series(by), dimensions)
+
     # A value fills a bin in every dimension, so a short series has several times more bins than
     # values. The marks stand for the three-digit bins, and the null digit is one bin more.
     bins = [len(each.digits) + 1 for each in dimensions if each != D123]
-    layout = Layout.measure(readings, keys, _MARKS_PER_SERIES, bins)
-    marks = layout.count(readings, lambda rows, by: count_marks(rows, by, dimensions))
+    layout = Layout.measure(rows, keys, _MARKS_PER_SERIES, bins, reader.values_per_row)
+    marks = layout.count(rows, count)
+    if reader.measures:
+        # The measures of a row were counted in one task, but single series spread more evenly.
+        return deal_to_dimensions(marks, reader.series(keys), dimensions, layout.tasks)
     return _deal_in_place(layout.together(marks), keys, dimensions)
 
 

@@ -73,10 +73,12 @@ class Layout:
         keys: Sequence[str],
         counts_per_group: int,
         further_counts: Sequence[int] = (),
+        values_per_row: int = 1,
     ) -> Layout:
         """The layout for groups whose counts fill about ``counts_per_group`` rows at most.
 
         If each row is counted in several ways, ``further_counts`` has that bound for the others.
+        Each of the ``values_per_row`` has such counts of its own.
         A long group has more rows than a task's share. Only their hashes reach this process.
         """
         if not keys or not _may_be_large(rows):
@@ -87,7 +89,7 @@ class Layout:
             f"coalesce(sum({filled}), 0)",
             f"collect_list(key) FILTER (WHERE n > {_share(rows)})",
         ).first()
-        return cls(keys, tasks_to_hold(rows, held), sorted(long))
+        return cls(keys, tasks_to_hold(rows, held * values_per_row), sorted(long))
 
     def count(
         self, rows: DataFrame, by_keys: Callable[[DataFrame, Sequence[str]], DataFrame]

@@ -6,7 +6,8 @@ usable if it is finite and positive; negative values are dropped, not made posit
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +142,11 @@ def with_dimensions(rows: DataFrame, dimensions: Sequence[Dimension] = DIMENSION
     )
 
 
+def read_as_doubles(table: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The rows of ``series_values``, with the columns of ``with_signature``."""
+    return with_signature(series_values(table, keys, measures))
+
+
 def read_digits(table: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row for each usable value: ``keys``, ``measure``, its ``digits`` and its signature.
 
@@ -148,7 +154,7 @@ def read_digits(table: DataFrame, keys: Sequence[str], measures: Sequence[str])
     """
     kinds = _measure_types(table, keys, measures)
     if all(isinstance(kind, (DoubleType, FloatType)) for kind in kinds.values()):
-        readings = with_signature(series_values(table, keys, measures))
+        readings = read_as_doubles(table, keys, measures)
     else:
         readings = with_radix_digits(
             _digit_strings(table, keys, kinds).selectExpr(
@@ -175,6 +181,33 @@ def _digit_strings(
     return _stack(table, keys, cells, "digits").where("digits IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class Reader:
+    """How to ``read`` the digits of a table's ``measures``, for operators that choose when to.
+
+    Without measures, it stands for rows that already have a signature.
+    """
+
+    measures: Sequence[str] = ()
+    read: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = read_digits
+
+    @property
+    def values_per_row(self) -> int:
+        """The most readings that one row gives."""
+        return len(self.measures) or 1
+
+    def series(self, keys: Sequence[str]) -> Sequence[str]:
+        """The keys of a series in the ``readings``."""
+        return [*keys, "measure"] if self.measures else keys
+
+    def readings(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row with a signature for each usable value."""
+        return self.read(rows, keys, self.measures) if self.measures else rows
+
+
+ALREADY_READ = Reader()
+
+
 def tally_first_digits(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each group of usable values, with its first-digit ``TALLY``."""
     return with_first_digit(values).groupBy(*keys).agg(*TALLY.count())

@@ -13,10 +13,11 @@ from digitlens.operators.conformity import fit_readings
 from digitlens.operators.histogram import histogram
 from digitlens.operators.ranking import latest
 from digitlens.operators.series import (
+    Reader,
+    read_as_doubles,
     series_values,
     tally_first_digits,
     with_first_digit,
-    with_signature,
 )
 from digitlens.sources.feeds import has_valid_close
 
@@ -31,6 +32,8 @@ VERSION_ORDER = ("fetched_at", "quote_id")
 
 UNKNOWN = "unknown"
 
+_QUOTE_READER = Reader(QUOTE_MEASURES, read_as_doubles)
+
 
 def quote_values(quotes: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """The usable closes and volumes of the quotes that have a valid close. Repeats count."""
@@ -44,12 +47,12 @@ def quote_tallies(quotes: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataF
 
 def quote_histogram(quotes: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The histogram of each symbol's closes and volumes."""
-    return histogram(with_signature(quote_values(quotes)), SERIES, dimensions)
+    return histogram(quotes.where(has_valid_close()), ["symbol"], dimensions, _QUOTE_READER)
 
 
 def quote_tests(quotes: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The test figures of each symbol's closes and volumes, one row for each dimension."""
-    return fit_readings(with_signature(quote_values(quotes)), SERIES, dimensions)
+    return fit_readings(quotes.where(has_valid_close()), ["symbol"], dimensions, _QUOTE_READER)
 
 
 def with_quote_year(quotes: DataFrame) -> DataFrame:

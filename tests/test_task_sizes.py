@@ -55,6 +55,16 @@ HISTOGRAM_JOBS = [
     "verdict_audit_agreement",
 ]
 
+TWO_MEASURE_JOBS = [
+    "digit_spikes",
+    "excess_mad",
+    "summary_stats",
+    "report_text",
+    "adjusted_verdicts",
+    "legacy_quote_verdicts",
+    "decimal_report",
+]
+
 
 @pytest.fixture(scope="module", params=[0, 5], ids=["even", "skewed"])
 def market_dir(request, tmp_path_factory):
@@ -147,6 +157,43 @@ def test_short_series_get_tasks_for_all_seven_bins(spark, short_series_dir, wide
     assert widest_stage() >= 7 * 300 / ROWS_PER_TASK
 
 
+@pytest.fixture(scope="module", params=[20, 400], ids=["even", "skewed"])
+def dirty_quotes_dir(request, tmp_path_factory):
+    """Quotes made up for the test: 600 with a valid close, some of which lack a usable volume."""
+    unusable = [None, 0.0, -3.0, float("nan"), float("inf")]
+    closes, volumes = (10 ** np.random.default_rng(0).uniform(0, 4, (2, 604))).round(2).tolist()
+    # An infinite close is still valid, so its volume counts.
+    closes[-5:] = unusable
+    volumes[:70:10] = [*unusable, 15e6, 1e20]
+    symbols = ["S0"] * request.param + [f"S{n % 20 + 1}" for n in range(604 - request.param)]
+    quotes = (
+        {"symbol": symbol, "close": close, "volume": None if symbol == "S1" else volume}
+        for symbol, close, volume in zip(symbols, closes, volumes)
+    )
+    return write_table(tmp_path_factory.mktemp("dirty_quotes"), "quotes", quotes)
+
+
+@pytest.fixture
+def rows_dealt(monkeypatch):
+    """How many rows this test has dealt out to be counted, for each time that it did."""
+    sizes, count = [], Layout.count
+
+    def measured(layout, rows, by_keys):
+        if layout.tasks:
+            sizes.append(rows.count())
+        return count(layout, rows, by_keys)
+
+    monkeypatch.setattr(Layout, "count", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("name", TWO_MEASURE_JOBS)
+def test_a_quote_is_dealt_out_once_for_both_measures(spark, dirty_quotes_dir, rows_dealt, name):
+    expected = run_sql(dirty_quotes_dir, statement(name))
+    assert_same_rows(JOBS[name](spark, dirty_quotes_dir), expected)
+    assert rows_dealt == [600]
+
+
 @pytest.mark.parametrize("long_groups", [1, 12])
 def test_long_groups_are_counted_in_parts_even_under_a_null_key(spark, tmp_path, long_groups):
     key = f"IF(id % 2 = 0, nullif(id div 2 % {long_groups}, 0), -id) AS key"
