@@ -39,7 +39,12 @@ _FOLD = """CASE WHEN fabricated IS NULL THEN 'unlabelled'
 def case_labels(audits: DataFrame) -> DataFrame:
     """The latest decided finding, ``fabricated``, for each symbol and year that has one."""
     decided = audits.where("fabricated IS NOT NULL").withColumnRenamed("audit_year", "quote_year")
-    return latest(decided, CASE, ["reviewed_on", "audit_id"]).select(*CASE, "fabricated")
+    order = ["reviewed_on", "audit_id"]
+    layout = Layout.measure(decided, CASE, counts_per_group=1)
+    findings = layout.count(decided, lambda rows, by: latest(rows, by, order))
+    if layout.tasks and layout.long:
+        findings = latest(layout.together(findings), CASE, order)
+    return findings.select(*CASE, "fabricated")
 
 
 def _case_readings(quotes: DataFrame) -> DataFrame:

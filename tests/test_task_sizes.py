@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from digitlens.cli import find_jobs
-from digitlens.models.fabrication import best_cutoffs
+from digitlens.models.fabrication import best_cutoffs, case_labels
 from digitlens.operators.layout import Layout
 from digitlens.operators.ordered import SortedRanges
 from digitlens.plans.diagnostics import with_q_values
@@ -247,3 +247,18 @@ def test_many_cutoffs_are_tried_in_bounded_ranges(spark, largest_range):
     )
     assert tuples(best_cutoffs(cases)) == [("d1", 0.75, 999, 3001, 999, 1)]
     assert largest_range() <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("further_reviews", [0, 1000], ids=["even", "skewed"])
+def test_the_latest_of_many_audits_are_chosen_in_bounded_tasks(spark, tmp_path, further_reviews):
+    # These audits are made up for the test. The higher the id, the earlier the review.
+    spark.range(0, 6000 + further_reviews).selectExpr(
+        "id AS audit_id",
+        "concat('S', IF(id < 6000, id % 2000, 0)) AS symbol",
+        "2024 AS audit_year",
+        "date_sub(DATE '2025-12-31', int(id div 2000)) AS reviewed_on",
+        "IF(id < 2000, NULL, id < 4000) AS fabricated",
+    ).repartition(8).write.parquet(f"{tmp_path}/audits.parquet")
+    labels = case_labels(read_table(spark, str(tmp_path), "audits"))
+    assert tuples(labels) == sorted((f"S{owner}", 2024, True) for owner in range(2000))
+    assert most_rows_in_a_task(labels) <= 2 * ROWS_PER_TASK
