@@ -79,17 +79,29 @@ class Layout:
 
         If each row is counted in several ways, ``further_counts`` has that bound for the others.
         Each of the ``values_per_row`` has such counts of its own.
-        A long group has more rows than a task's share. Only their hashes reach this process.
+        A long group has more rows than a task's share, and such counts for each of its parts.
+        Only the hashes of the long groups reach this process.
         """
         if not keys or not _may_be_large(rows):
             return cls(keys)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.expr("count(*) AS n"))
-        filled = " + ".join(f"least(n, {most})" for most in (counts_per_group, *further_counts))
-        held, long = sizes.selectExpr(
-            f"coalesce(sum({filled}), 0)",
-            f"collect_list(key) FILTER (WHERE n > {_share(rows)})",
+
+        def held(parts: str) -> str:
+            bounds = (counts_per_group, *further_counts)
+            filled = " + ".join(f"least(n, {most}L * {parts})" for most in bounds)
+            return f"{values_per_row} * coalesce(sum({filled}), 0)"
+
+        placed = rows.select(F.xxhash64(*keys).alias("key"), F.spark_partition_id().alias("part"))
+        # The span of a group's partitions bounds their number, and needs no shuffle of its own.
+        span = F.expr("max(part) - min(part) + 1 AS span")
+        sizes = placed.groupBy("key").agg(F.expr("count(*) AS n"), span)
+        is_long = f"n > {_share(rows)}"
+        whole, in_parts, long = sizes.selectExpr(
+            held("1"),
+            held(f"IF({is_long}, span, 1)"),
+            f"collect_list(key) FILTER (WHERE {is_long})",
         ).first()
-        return cls(keys, tasks_to_hold(rows, held * values_per_row), sorted(long))
+        tasks = tasks_to_hold(rows, in_parts) if tasks_to_hold(rows, whole) else None
+        return cls(keys, tasks, sorted(long))
 
     def count(
         self, rows: DataFrame, by_keys: Callable[[DataFrame, Sequence[str]], DataFrame]

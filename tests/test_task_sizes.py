@@ -5,6 +5,7 @@ import re
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from digitlens.operators.layout import Layout
 from digitlens.operators.ordered import SortedRanges
 from digitlens.plans.diagnostics import with_q_values
 from digitlens.plans.inputs import quote_histogram
-from digitlens.sources.tables import read_table
+from digitlens.sources.tables import read_table, table_path
 from tests.support import FIRST_DIGIT_LAW, assert_same_rows, run_sql, tuples, write_table
 from tests.test_against_sql import statement
 
@@ -65,6 +66,11 @@ TWO_MEASURE_JOBS = [
     "decimal_report",
 ]
 
+LONG_HISTORY_JOBS = [
+    "dense_histogram",
+    "digit_spikes",
+]
+
 
 @pytest.fixture(scope="module", params=[0, 5], ids=["even", "skewed"])
 def market_dir(request, tmp_path_factory):
@@ -194,6 +200,52 @@ def test_a_quote_is_dealt_out_once_for_both_measures(spark, dirty_quotes_dir, ro
     assert rows_dealt == [600]
 
 
+@pytest.fixture(scope="module")
+def long_histories_dir(tmp_path_factory):
+    """Quotes made up for the test: eight symbols of 8,000, each in all sixteen row groups."""
+    figures = 10 ** np.random.default_rng(0).uniform(0, 4, (64_000, 2))
+    quotes = (
+        {"symbol": f"S{number % 8}", "close": price, "volume": size}
+        for number, (price, size) in enumerate(figures.round(2).tolist())
+    )
+    folder = write_table(tmp_path_factory.mktemp("long_histories"), "quotes", quotes)
+    path = table_path(folder, "quotes")
+    pq.write_table(pq.read_table(path), path, row_group_size=4000)
+    return folder
+
+
+@pytest.fixture
+def most_counts(monkeypatch):
+    """A function for the most counts that one counting task of this test has held."""
+    sizes, count = [], Layout.count
+
+    def measured(layout, rows, by_keys):
+        counts = count(layout, rows, by_keys)
+        sizes.append(most_rows_in_a_task(counts))
+        return counts
+
+    monkeypatch.setattr(Layout, "count", measured)
+    return lambda: max(sizes)
+
+
+@pytest.mark.parametrize("name", LONG_HISTORY_JOBS)
+def test_long_histories_get_tasks_for_all_their_parts(
+    spark, long_histories_dir, settings, most_counts, name
+):
+    share = 4000
+    settings({"spark.digitlens.rowsPerTask": share, "spark.sql.files.maxPartitionBytes": "32k"})
+    expected = run_sql(long_histories_dir, statement(name))
+    assert_same_rows(JOBS[name](spark, long_histories_dir), expected)
+    assert most_counts() <= 2 * share
+
+
+def test_a_few_long_groups_are_counted_where_they_are_read(spark, tmp_path):
+    spark.range(0, 8000).selectExpr("id % 8 AS key", "id").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").repartition(4, "id")
+    layout = Layout.measure(rows, ["key"], counts_per_group=100)
+    assert (layout.tasks, len(layout.long)) == (None, 8)
+
+
 @pytest.mark.parametrize("long_groups", [1, 12])
 def test_long_groups_are_counted_in_parts_even_under_a_null_key(spark, tmp_path, long_groups):
     key = f"IF(id % 2 = 0, nullif(id div 2 % {long_groups}, 0), -id) AS key"
