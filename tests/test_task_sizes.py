@@ -69,6 +69,7 @@ TWO_MEASURE_JOBS = [
 LONG_HISTORY_JOBS = [
     "dense_histogram",
     "digit_spikes",
+    "excess_mad",
 ]
 
 
