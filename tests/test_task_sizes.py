@@ -70,6 +70,7 @@ LONG_HISTORY_JOBS = [
     "dense_histogram",
     "digit_spikes",
     "excess_mad",
+    "summary_stats",
 ]
 
 
