@@ -71,6 +71,7 @@ LONG_HISTORY_JOBS = [
     "digit_spikes",
     "excess_mad",
     "summary_stats",
+    "report_text",
 ]
 
 
