@@ -74,6 +74,7 @@ LONG_HISTORY_JOBS = [
     "report_text",
     "adjusted_verdicts",
     "legacy_quote_verdicts",
+    "decimal_report",
 ]
 
 
